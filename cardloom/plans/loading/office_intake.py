@@ -1,0 +1,93 @@
+"""Inspect the offices' raw files before a load: which files and which lines are usable."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cardloom.operators.joins import lookup
+from cardloom.operators.sequence import running_totals
+from cardloom.schema import EXTRACT_COLUMNS, EXTRACT_LINES, Table
+from cardloom.session import materialize
+from cardloom.sources.office_files import describe_files, parse_lines
+from cardloom.sources.warehouse import Warehouse, open_tables
+
+TYPED_LINES = Table("office_rows", {"line_id": "bigint", "file_name": "string", **EXTRACT_COLUMNS})
+REJECTED_LINES = Table(
+    "quarantined_lines",
+    {**EXTRACT_LINES.columns, "cell_count": "int", "reason": "string", "bad_columns": "string"},
+)
+
+# A file's lines are numbered in slices of about this many.
+_LINES_PER_SLICE = 2000
+
+
+def classify_files(lines: DataFrame) -> DataFrame:
+    """Each file's status, with ``repeat`` for one that equals a file of a smaller name."""
+    files = materialize(describe_files(lines), "office-files")
+    loadable = files.where("status = 'new'")
+    shared_sizes = loadable.groupBy("data_lines").count().where("count > 1")
+    suspects = lookup(loadable, shared_sizes, "data_lines", "semi")
+    prints = _fingerprints(lookup(lines, suspects, "file_name", "inner"))
+    originals = prints.groupBy("fingerprint").agg(F.expr("min(file_name) as repeat_of"))
+    repeats = lookup(prints, originals, "fingerprint", "inner", where="file_name != repeat_of")
+    return files.join(repeats, "file_name", "left").selectExpr(
+        "file_name", "if(repeat_of is null, status, 'repeat') as status", "data_lines", "repeat_of"
+    )
+
+
+def _fingerprints(lines: DataFrame) -> DataFrame:
+    """Per file, the sum of 180 bits of SHA-256 over each line and its position.
+
+    A sum can be added up in any order by many tasks, and the positions still make it depend on
+    the order of the lines.
+    """
+    slices = f"1 + data_lines div {_LINES_PER_SLICE}"
+    slice_by = F.expr(f"width_bucket(line_id, header_id, last_id, {slices})")
+    digests = lines.select(
+        "file_name", "line_id", slice_by.alias("slice"), F.expr("unhex(sha2(line_text, 256)) digest")
+    )
+    numbered = running_totals(digests, ["file_name"], ["line_id"], F.col("slice"), position=F.lit(1))
+    words = (f"conv(substr(hash, {at}, 15), 16, 10)" for at in (1, 16, 31))
+    sums = ", ".join(f"sum(cast({word} as decimal(20)))" for word in words)
+    return (
+        numbered.selectExpr("file_name", "sha2(concat(hex(digest), position), 256) as hash")
+        .groupBy("file_name")
+        .agg(F.expr(f"concat_ws(':', {sums}) as fingerprint"))
+    )
+
+
+def store_parsed_lines(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Type the lines of all usable files; store the readable ones and quarantine the others."""
+    with warehouse.transaction("parse-office-lines") as txn:
+        parsed = parse_lines(lines, describe_files(lines))
+        text_if_rejected = F.expr("if(reason is null, null, line_text)")
+        txn.drop(TYPED_LINES)
+        txn.drop(REJECTED_LINES)
+        txn.append_either(
+            parsed.withColumn("line_text", text_if_rejected),
+            "reason is null",
+            TYPED_LINES,
+            REJECTED_LINES,
+        )
+
+
+def _parsed_archive(spark: SparkSession, location: str) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    store_parsed_lines(warehouse, open_tables(spark, location).read(EXTRACT_LINES))
+    return warehouse
+
+
+def extract_file_intake(spark: SparkSession, location: str) -> DataFrame:
+    """Per office file: whether it is new, empty, a repeat, ignored or has a bad header."""
+    return classify_files(open_tables(spark, location).read(EXTRACT_LINES))
+
+
+def extract_parse_typed(spark: SparkSession, location: str) -> DataFrame:
+    """The readable lines of the office files as the 20 typed columns, matched by header name."""
+    return _parsed_archive(spark, location).read(TYPED_LINES)
+
+
+def extract_parse_rejects(spark: SparkSession, location: str) -> DataFrame:
+    """The lines that cannot be typed, with the reason, to send back to the offices."""
+    return _parsed_archive(spark, location).read(REJECTED_LINES)

@@ -1,0 +1,128 @@
+"""Load a folder of the offices' raw text files into the warehouse."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cardloom.operators.constraints import RowChecks
+from cardloom.operators.dimensions import apply_images, latest_images
+from cardloom.plans.fraud.feed_report import RECENT_ACTIVITY, report_rows, stored_activity
+from cardloom.plans.fraud.rules import DEFAULT_RULES, Rules
+from cardloom.plans.loading.dimensions import store_versions
+from cardloom.plans.loading.facts import IdRange, id_range, to_facts, unseen_transactions
+from cardloom.plans.loading.office_intake import REJECTED_LINES, TYPED_LINES
+from cardloom.schema import DIMENSIONS, FACTS, LANDING, REPORT, STAR_TABLES, Dimension, Table
+from cardloom.session import scratch_folder
+from cardloom.sources.extracts import DAY_IN_NAME
+from cardloom.sources.office_files import describe_files, ignored_files, parse_lines, read_lines
+from cardloom.sources.replay import lay_out_office_files
+from cardloom.sources.report_files import export_report, read_exports
+from cardloom.sources.warehouse import Transaction, Warehouse, Written, open_tables
+
+# Every file ever seen, with its status; the refused ones are those that were not ``new``.
+OFFICE_FILES = Table(
+    "office_files", {"file_name": "string", "status": "string", "data_lines": "bigint"}
+)
+# The fact table read with the name of the office file that a row came from, null for other rows.
+FACTS_WITH_FILE = Table(FACTS.name, {**FACTS.columns, "file_name": "string"})
+
+
+def load_office_files(
+    folder: str, warehouse: Warehouse, rules: Rules | None = None, line_break: str = "\n"
+) -> None:
+    """Load the files in ``folder`` that the warehouse has not seen, together, in one commit.
+
+    Offices deliver on their own schedules, so the central feed's mark neither applies nor moves:
+    a transaction is loaded unless its id is stored. With ``rules``, the new transactions are
+    judged among the stored ones around them and the hits are appended to the fraud report.
+    """
+    with warehouse.transaction("load-office-files") as txn:
+        lines = read_lines(txn.spark, folder, line_break)
+        good = _land_good_lines(txn, parse_lines(lines, _register_files(txn, folder, lines)))
+        unseen = unseen_transactions(
+            good.rows.select(*TYPED_LINES.columns),
+            txn.read(FACTS),
+            IdRange(*good.figures["ids"]),
+            order=("file_name", "line_id"),
+        )
+        named_day = f"try_cast(regexp_substr(file_name, '{DAY_IN_NAME}') as date)"
+        received = unseen.selectExpr(
+            "*", "line_id as row_id", f"coalesce({named_day}, to_date(trans_date)) as extract_date"
+        )
+        loaded = txn.keep(received, "loaded_rows").rows
+
+        txn.append(FACTS, to_facts(loaded, "file_name"))
+        for dimension in DIMENSIONS:
+            _upsert_unless_outdated(txn, dimension, loaded)
+        txn.drop(RECENT_ACTIVITY)
+        if rules is not None:
+            txn.append(REPORT, report_rows(loaded, stored_activity(txn.base, loaded, rules), rules))
+
+
+def run_office_daily(
+    folder: str,
+    warehouse: Warehouse,
+    report_folder: str,
+    rules: Rules = DEFAULT_RULES,
+    run_time: datetime | None = None,
+) -> str:
+    """The daily job for office files: load, report and export; gives the path of the export."""
+    load_office_files(folder, warehouse, rules)
+    return export_report(warehouse.read(REPORT), report_folder, run_time or datetime.now())
+
+
+def _register_files(txn: Transaction, folder: str, lines: DataFrame) -> DataFrame:
+    """Record and give the files not loaded before. A refused file may be sent again, corrected."""
+    known = txn.read(OFFICE_FILES).selectExpr("file_name as known_name", "status as known_status")
+    ignored = ignored_files(txn.spark, folder).selectExpr("file_name", "'ignored' as status")
+    files = describe_files(lines).unionByName(ignored, allowMissingColumns=True)
+    is_known = F.expr("file_name = known_name and known_status in ('new', status)")
+    return txn.append(OFFICE_FILES, files.join(known, is_known, "anti")).result().rows
+
+
+def _land_good_lines(txn: Transaction, parsed: DataFrame) -> Written:
+    """Land the lines that are readable and meet the constraints, and quarantine the others."""
+    checks = RowChecks.declared(LANDING)
+    is_invalid = F.expr("reason is null") & ~checks.passed()
+    judged = parsed.withColumn("violations", F.when(is_invalid, checks.violations())).selectExpr(
+        *TYPED_LINES.columns,
+        "cell_count",
+        "if(reason is null and violations is null, null, line_text) as line_text",
+        "coalesce(reason, violations[0].violation) as reason",
+        "coalesce(bad_columns, array_join(violations.column_name, ',')) as bad_columns",
+    )
+    txn.drop(TYPED_LINES)
+    landing = txn.append_either(judged, "reason is null", TYPED_LINES, REJECTED_LINES, ids=id_range())
+    return landing.result()
+
+
+def _upsert_unless_outdated(txn: Transaction, dimension: Dimension, loaded: DataFrame) -> None:
+    """A file that comes days late must not undo what newer extracts have said since."""
+    stored = txn.read(dimension.current)
+    held_since = stored.selectExpr(dimension.key, "coalesce(update_dt, create_dt) as held_since")
+    images = (
+        latest_images(loaded, dimension)
+        .join(held_since, dimension.key, "left")
+        .where("(load_dt >= held_since) is not false")
+        .drop("held_since")
+    )
+    store_versions(txn, dimension, apply_images(stored, images, dimension))
+
+
+def extract_files_to_warehouse(spark: SparkSession, location: str) -> DataFrame:
+    """The facts, with their files, after the archived office files fill an empty warehouse."""
+    warehouse = Warehouse.scratch(spark)
+    load_office_files(lay_out_office_files(open_tables(spark, location)), warehouse)
+    return warehouse.read(FACTS_WITH_FILE)
+
+
+def extract_files_to_report(spark: SparkSession, location: str) -> DataFrame:
+    """The exported report after the office files are loaded into a copy of the warehouse."""
+    tables = open_tables(spark, location)
+    warehouse = Warehouse.scratch_copy(tables, STAR_TABLES)
+    folder = lay_out_office_files(tables)
+    export = run_office_daily(folder, warehouse, scratch_folder(spark, "reports"))
+    return read_exports(spark, [export]).select(*REPORT.columns)
