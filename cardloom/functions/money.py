@@ -14,3 +14,17 @@ def to_cents(column: str) -> Column:
 def total(amount: str) -> Column:
     """The sum of the non-null values of a SQL expression, 0 if there are none."""
     return F.expr(f"coalesce(sum(cast({amount} as decimal(38,2))), 0)")
+
+
+def finite(column: str) -> Column:
+    """A delivered amount, or null if it is infinite or not a number and so compares with nothing."""
+    return F.expr(f"if(abs({column}) < double('infinity'), {column}, null)")
+
+
+def traffic_figures() -> list[Column]:
+    """The aggregates that every traffic report shows: transactions, refusals and turnover."""
+    return [
+        F.expr("count(1) as transactions"),
+        F.expr("count_if(oper_result = 'REJECT') as rejected"),
+        total("if(oper_result = 'SUCCESS', amt, null)").alias("success_amt"),
+    ]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.operators.joins import lookup
-from cardloom.session import materialize
+from cardloom.sources.scratch import materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

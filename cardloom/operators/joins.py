@@ -1,8 +1,9 @@
-"""A key join whose hot keys Spark is always free to split."""
+"""Putting tables together: a key join whose hot keys Spark is free to split, and stacking."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,3 +33,8 @@ def lookup(
     same_key = " and ".join(f"{key} <=> {other}" for key, other in renamed.items())
     joined = rows.join(keyed.withColumnsRenamed(renamed), F.expr(f"{same_key} and ({where})"), how)
     return joined.drop(*renamed.values())
+
+
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables with the same columns, matched by name."""
+    return reduce(lambda stacked, table: stacked.unionByName(table), tables)

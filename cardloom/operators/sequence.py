@@ -23,28 +23,29 @@ def with_previous(
     carry: Sequence[str],
     depth: int = 1,
 ) -> DataFrame:
-    """Add ``prev1`` to ``prev<depth>``: the ``carry`` columns of the key's preceding rows.
+    """Add ``prev1`` to ``prev<depth>``, the ``carry`` columns of the key's preceding rows.
+
+    Also adds ``is_tail``, true for the key's last ``depth`` rows, which rows to come would see.
 
     Only the first ``depth`` rows of a slice look back beyond it, and all they can see are the
-    last ``depth`` rows of earlier slices. Just those edge rows meet in the per-key window.
+    last ``depth`` rows of earlier slices. So in the second window just those edge rows of a key
+    meet, while the inner rows, which are settled, stay apart in their slices.
     """
-
-    def previous(window: Window) -> dict[str, Column]:
-        carried = F.struct(*carry)
-        return {f"prev{back}": F.lag(carried, back).over(window) for back in range(1, depth + 1)}
-
+    carried = F.struct(*carry)
+    lags = {f"prev{back}": F.lag(carried, back) for back in range(1, depth + 1)}
+    is_followed = F.lead(F.lit(True), depth)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    in_key = Window.partitionBy(*keys).orderBy(*order)
+    in_edges = Window.partitionBy(*keys, "_inner_of").orderBy(*order)
     placed = rows.withColumn("_slice", slice_by).withColumns(
-        {
-            "_leading": F.row_number().over(in_slice) <= depth,
-            "_trailing": F.lead(F.lit(True), depth).over(in_slice).isNull(),
-            **previous(in_slice),
-        }
+        {name: value.over(in_slice) for name, value in {**lags, "_followed": is_followed}.items()}
+    )
+    stitched = {name: F.coalesce(name, lag.over(in_edges)) for name, lag in lags.items()}
+    is_tail = F.expr("_inner_of is null") & is_followed.over(in_edges).isNull()
+    return (
+        placed.selectExpr("*", f"if(prev{depth} is not null and _followed, _slice, null) _inner_of")
+        .withColumns({**stitched, "is_tail": is_tail})
+        .drop("_slice", "_followed", "_inner_of")
     )
-    stitched = placed.where("_leading or _trailing").withColumns(previous(in_key))
-    settled = placed.where("not _leading").unionByName(stitched.where("_leading"))
-    return settled.drop("_slice", "_leading", "_trailing")
 
 
 def running_totals(
@@ -52,7 +53,8 @@ def running_totals(
 ) -> DataFrame:
     """Add, for each of ``terms``, its sum over the key's rows up to and including this one.
 
-    ``order`` must have no ties within a key. The per-key window sees one subtotal per slice.
+    ``order`` must have no ties within a key, and the terms no nulls. The per-key window sees one
+    subtotal per slice.
     """
     sliced = rows.withColumn("_slice", F.struct(*keys, slice_by.alias("_number")))
     earlier_slices = (

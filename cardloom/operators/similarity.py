@@ -13,9 +13,10 @@ from __future__ import annotations
 from itertools import combinations, product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardloom.operators.joins import lookup
-from cardloom.session import materialize
+from cardloom.sources.scratch import materialize
 
 MAX_EDITS = 2
 
@@ -23,32 +24,72 @@ MAX_EDITS = 2
 # cost more signatures, which pays only in blocks of more texts than this.
 FEW_PIECES, MANY_PIECES, LARGE_BLOCK = 3, 8, 2000
 
+# The rows that share one text are paired up in tiles of about this many.
+TILE = 1000
 
-def near_pairs(texts: DataFrame, block: str, text: str, large_block: int = LARGE_BLOCK) -> DataFrame:
-    """Each two different texts of a block that are one or two edits apart, once.
 
-    The result has ``block``, ``text_a``, ``text_b`` and ``distance``.
+def near_rows(
+    rows: DataFrame,
+    key: str,
+    block: str,
+    text: str,
+    large_block: int = LARGE_BLOCK,
+    tile: int = TILE,
+) -> DataFrame:
+    """Each two rows of a block whose texts are at most two edits apart: ``a``, ``b``, ``distance``.
+
+    Only different texts are compared; rows come back in at the end, where every pair formed is a
+    row of the result. The pairs of a text that very many rows share are spread over all tasks.
     """
-    distinct = texts.select(block, text).distinct()
-    sizes = distinct.groupBy(block).count().where("count > 1")
-    sized = lookup(distinct, sizes, block, "inner").selectExpr(
-        block, f"{text} as text", f"if(count > {large_block}, {MANY_PIECES}, {FEW_PIECES}) pieces"
+    counted = rows.groupBy(block, F.col(text).alias("text")).agg(F.expr("count(1) as copies"))
+    blocks = counted.groupBy(block).agg(F.expr("count(1) texts"), F.expr("sum(copies) members"))
+    texts = lookup(counted, blocks.where("members > 1"), block, "inner").selectExpr(
+        block, "text", "copies", f"if(texts > {large_block}, {MANY_PIECES}, {FEW_PIECES}) pieces"
+    )
+    texts = materialize(texts, "texts")
+    equal = texts.where("copies > 1").selectExpr(
+        block, "text as text_a", "text as text_b", "copies", "0 as distance"
+    )
+    tiles = f"ceil(copies / {tile})"
+    tiled_pairs = (
+        _near_texts(texts, block)
+        .unionByName(equal)
+        .selectExpr("*", f"explode(sequence(0, {tiles} - 1)) as tile")
+    )
+    whole = rows.selectExpr(block, f"{text} as text", "struct(*) as row")
+    left = whole.selectExpr(block, "text as text_a", "row as a")
+    right = lookup(whole, texts, [block, "text"], "inner").selectExpr(
+        block, "text as text_b", f"pmod(xxhash64(row.{key}), {tiles}) as tile", "row as b"
     )
-    sized = materialize(sized, "texts")
+    # An explicit number of partitions keeps Spark from merging small inputs with large outputs.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_tile = [block, "text_b", "tile"]
+    return (
+        lookup(left, tiled_pairs, [block, "text_a"], "inner")
+        .repartition(tasks, *in_tile)
+        .join(right, in_tile)
+        .where(f"distance > 0 or a.{key} < b.{key}")
+        .select("a", "b", "distance")
+    )
+
+
+def _near_texts(texts: DataFrame, block: str) -> DataFrame:
+    """Each two different texts of a block that are near, with the ``copies`` of the second."""
     # An edit lengthens its piece by -1, 0 or 1, and the second text is never the shorter one.
     growths = [pair for pair in product((-1, 0, 1), repeat=2) if sum(pair) >= 0]
-    shorter = _signatures(sized, block, [(0, 0)]).withColumnRenamed("text", "text_a")
-    longer = _signatures(sized, block, growths).withColumnRenamed("text", "text_b")
+    shorter = _signatures(texts.drop("copies"), [(0, 0)]).withColumnRenamed("text", "text_a")
+    longer = _signatures(texts, growths).withColumnRenamed("text", "text_b")
     in_order = "length(text_a) < length(text_b) or text_a < text_b"
+    distance = f"levenshtein(text_a, text_b, {MAX_EDITS}) as distance"
     return (
         lookup(longer, shorter, [block, "size", "signature"], "inner", where=in_order)
-        .selectExpr(block, "text_a", "text_b", f"levenshtein(text_a, text_b, {MAX_EDITS}) distance")
+        .selectExpr(block, "text_a", "text_b", "copies", distance)
         .where("distance > 0")
         .distinct()
     )
 
 
-def _signatures(texts: DataFrame, block: str, growths: list[tuple[int, int]]) -> DataFrame:
+def _signatures(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
     """The signatures that each text has if two pieces of a text of ``size`` grew by ``growths``."""
 
     def guesses(pieces: int) -> str:
@@ -65,5 +106,6 @@ def _signatures(texts: DataFrame, block: str, growths: list[tuple[int, int]]) ->
     return (
         texts.selectExpr("*", f"inline({cases}) as (i, j, grow_i, grow_j)")
         .selectExpr("*", "length(text) - grow_i - grow_j as size")
-        .selectExpr(block, "text", "size", f"xxhash64(i, j, {before}, {between}, {after}) signature")
+        .selectExpr("*", f"xxhash64(i, j, {before}, {between}, {after}) as signature")
+        .drop("pieces", "i", "j", "grow_i", "grow_j")
     )

@@ -2,7 +2,9 @@
 
 Both are equi-joins with a range condition. By key alone such a join compares each row with all
 periods of its key, which is fine for a few dozen. The time axis of a key with more is cut into
-cells, and the cell becomes part of the join key.
+cells, a cell that is still crowded is cut again, and the cell becomes part of the join key.
+
+Periods are ``[start_date, end_date)``, where a null end means no end.
 """
 
 from __future__ import annotations
@@ -12,11 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.operators.joins import lookup
-from cardloom.session import materialize
+from cardloom.operators.joins import lookup, stack
+from cardloom.sources.scratch import materialize
+
+# A cell in which more periods than this start or end is cut into this many cells.
+CELL_CAPACITY = 64
 
-# A key with more periods than this gets cells.
-CROWDED_PERIODS = 64
+_TICK = "interval '0.000001' second"
+# In a cell a period runs from ``_from`` until ``_until``; a null bound lies on or beyond its edge.
+_SPANS_CELL = "_from is null and _until is null"
 
 # Cuts a cell's versions at all their starts and ends, and names the winner of each piece.
 _WINNING_PIECES = """inline(transform(cuts, (cut, i) -> struct(
@@ -26,111 +32,141 @@ _WINNING_PIECES = """inline(transform(cuts, (cut, i) -> struct(
 )))"""
 
 
-def join_as_of(
-    rows: DataFrame, time: str, versions: DataFrame, key: str, wanted: Sequence[str]
-) -> DataFrame:
-    """Add the ``wanted`` columns of the key's version that covers ``time``, null if none does.
+class VersionIndex:
+    """A dimension's versions, ready to be looked up by key and time.
 
     ``versions`` holds the key, attributes, ``start_date`` and ``end_date``. Where versions overlap
     the latest start wins, then the greatest attributes from left to right. Overlaps are resolved
-    among the versions before the join, so no row is multiplied and none needs regrouping.
+    among the versions before any join, so no joined row is multiplied and none needs regrouping.
     """
-    attributes = [name for name in versions.columns if name not in (key, "start_date", "end_date")]
-    grid = TimeGrid(versions, key)
-    # Of the versions that outlast a cell on both sides, only the best can win in it.
-    edges = "if(_first_cell < _cell and _cell < _last_cell, null, struct(start_date, end_date))"
-    pieces = (
-        grid.spread(versions)
-        .groupBy(key, "_cell", F.expr(edges))
-        .agg(F.expr(f"max(struct(start_date, {', '.join(attributes)}, end_date)) as version"))
-        .groupBy(key, "_cell")
-        .agg(F.expr("sort_array(collect_list(version), false) as ranked"))
-        .selectExpr("*", "sort_array(array_union(ranked.start_date, ranked.end_date)) as cuts")
-        .selectExpr(key, "_cell", _WINNING_PIECES)
-        .where("winner is not null")
-        .selectExpr(key, "_cell", "_from", "_until", *(f"winner.{name}" for name in wanted))
-    )
-    covers = f"_from <= {time} and ({time} < _until) is not false"
-    joined = lookup(grid.locate(rows, time), pieces, [key, "_cell"], where=covers)
-    return joined.drop("_cell", "_from", "_until")
-
-
-def intersect_periods(periods: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """One row for each two periods of a key that overlap, with the time that they share."""
-    grid = TimeGrid(others, key)
-    renamed = {"start_date": "_start", "end_date": "_end", "_first_cell": "_other_first_cell"}
-    # Two periods may share many cells; they are paired in the first of them.
-    overlap = """_cell = greatest(_first_cell, _other_first_cell)
-        and (greatest(start_date, _start) < least(end_date, _end)) is not false"""
-    paired = lookup(
-        grid.spread(periods),
-        grid.spread(others).drop("_last_cell").withColumnsRenamed(renamed),
-        [key, "_cell"],
-        "inner",
-        where=overlap,
-    )
-    shared = {
-        "start_date": F.greatest("start_date", "_start"),
-        "end_date": F.least("end_date", "_end"),
-    }
-    return paired.withColumns(shared).drop("_cell", "_first_cell", "_last_cell", *renamed.values())
 
+    def __init__(self, versions: DataFrame, key: str, capacity: int = CELL_CAPACITY):
+        attributes = ", ".join(versions.drop(key, "start_date", "end_date").columns)
+        version = f"struct(start_date, {attributes}, end_date) as version"
+        entries = _in_one_cell(versions).selectExpr(key, "_cell", "_from", "_until", version)
+        self._key = key
+        self._cuts: list[_Cut] = []
+        while cut := _Cut.of_crowded_cells(entries, key, capacity):
+            self._cuts.append(cut)
+            # Of the versions that cover the same part of a cell, only the best can win in it.
+            same_part = cut.divide(entries).groupBy(key, "_cell", "_from", "_until")
+            entries = materialize(same_part.agg(F.expr("max(version) as version")), "versions")
+        # No cell has more than ``capacity`` + 1 versions now, which bounds the collected list.
+        self._pieces = (
+            entries.groupBy(key, "_cell")
+            .agg(F.expr("sort_array(collect_list(version), false) as ranked"))
+            .selectExpr("*", "sort_array(array_union(ranked.start_date, ranked.end_date)) as cuts")
+            .selectExpr(key, "_cell", _WINNING_PIECES)
+            .where("winner is not null")
+        )
 
-class TimeGrid:
-    """Cells of time for the crowded keys of a table of periods; every other key has one cell."""
+    def add_to(self, rows: DataFrame, time: str, wanted: Sequence[str]) -> DataFrame:
+        """Add the ``wanted`` columns of the key's version that covers ``time``, null if none does."""
+        located = rows.selectExpr("*", "0L as _cell")
+        for cut in self._cuts:
+            located = cut.locate(located, time)
+        pieces = self._pieces.selectExpr("* except (winner)", *(f"winner.{n}" for n in wanted))
+        joined = lookup(located, pieces, [self._key, "_cell"], where=_covers(time))
+        return joined.drop("_cell", "_from", "_until")
 
-    def __init__(self, periods: DataFrame, key: str):
-        self._key = key
-        crowded = periods.groupBy(key).count().where(f"count > {CROWDED_PERIODS}")
-        self._axes = None if crowded.isEmpty() else self._measure(periods, crowded)
 
-    def locate(self, rows: DataFrame, time: str) -> DataFrame:
-        """Add the ``_cell`` of each row's instant."""
-        return self._with_cells(rows, _cell=self._cell_of(time))
-
-    def spread(self, periods: DataFrame) -> DataFrame:
-        """Repeat each period in every ``_cell`` from its ``_first_cell`` to its ``_last_cell``."""
-        last = f"if(end_date is null, _cells + 1, {self._cell_of('end_date')})"
-        placed = self._with_cells(periods, _first_cell=self._cell_of("start_date"), _last_cell=last)
-        return placed.selectExpr("*", "explode(sequence(_first_cell, _last_cell)) as _cell")
-
-    def _with_cells(self, rows: DataFrame, **cells: str) -> DataFrame:
-        if self._axes is None:
-            return rows.selectExpr("*", *(f"0L as {name}" for name in cells))
-        return lookup(rows, self._axes, self._key).selectExpr(
-            *rows.columns, *(f"coalesce({cell}, 0) as {name}" for name, cell in cells.items())
-        )
+def intersect_periods(
+    periods: DataFrame, others: DataFrame, key: str, capacity: int = CELL_CAPACITY
+) -> DataFrame:
+    """One row for each two periods of a key that overlap, with the time that they share.
 
-    def _measure(self, periods: DataFrame, crowded: DataFrame) -> DataFrame:
-        """Per crowded key: the span that holds nearly all its boundaries, and its number of cells.
+    Of two periods that overlap one starts within the other, so each side's starts are looked up
+    among the other side's periods. The work follows the number of overlaps, not of pairs.
+    """
 
-        Outliers such as a start in 1900 fall into one extra cell on either side. A clean history
-        gets a cell for every four periods. Where periods lie ``depth`` deep each is repeated in
-        many cells, and making the cells wider by the root of that balances the two costs.
-        """
-        key = self._key
-        timed = lookup(periods, crowded, key, "inner").selectExpr(
-            key, f"{_seconds('start_date')} as opens", f"{_seconds('end_date')} as closes"
+    def starting_within(later: DataFrame, earlier: DataFrame, where: str) -> DataFrame:
+        starts = later.withColumnsRenamed({"start_date": "_start", "end_date": "_end"})
+        return (
+            _join_covering(starts, "_start", earlier, key, capacity)
+            .where(where)
+            .withColumns({"start_date": F.col("_start"), "end_date": F.least("end_date", "_end")})
+            .drop("_start", "_end")
         )
-        spans = (
-            timed.selectExpr(key, "explode(array(opens, closes)) as second")
-            .groupBy(key)
-            .agg(F.expr("percentile_approx(distinct second, array(0.001, 0.999)) as span"))
-            .selectExpr(key, "span[0] as _low", "span[1] + 1 as _high")
-        )
-        inside = "greatest(least(closes, _high) - greatest(opens, _low), 0)"
-        depth = f"greatest(sum({inside}) / (_high - _low), 1)"
-        axes = (
-            lookup(timed, spans, key, "inner")
-            .groupBy(key, "_low", "_high")
-            .agg(F.expr(f"ceil(count(1) / (4 * sqrt({depth}))) as _cells"))
-        )
-        return materialize(axes, "time-grid")
 
-    @staticmethod
-    def _cell_of(time: str) -> str:
-        return f"width_bucket({_seconds(time)}, _low, _high, _cells)"
+    return starting_within(periods, others, "true").unionByName(
+        starting_within(others, periods, "_start > start_date")
+    )
+
+
+def _join_covering(
+    rows: DataFrame, time: str, periods: DataFrame, key: str, capacity: int
+) -> DataFrame:
+    """Join each row to all periods of its key that cover ``time``.
+
+    A period that spans a whole cell is joined there and takes no part in cutting it further.
+    """
+    located, entries, pairs = rows.selectExpr("*", "0L as _cell"), _in_one_cell(periods), []
+    while cut := _Cut.of_crowded_cells(entries, key, capacity):
+        located = materialize(cut.locate(located, time), "instants")
+        entries = materialize(cut.divide(entries), "periods")
+        pairs.append(lookup(located, entries.where(_SPANS_CELL), [key, "_cell"], "inner"))
+        entries = entries.where(f"not ({_SPANS_CELL})")
+    pairs.append(lookup(located, entries, [key, "_cell"], "inner", where=_covers(time)))
+    return stack(pairs).drop("_cell", "_from", "_until")
+
+
+def _in_one_cell(periods: DataFrame) -> DataFrame:
+    return periods.selectExpr("*", "0L as _cell", "start_date as _from", "end_date as _until")
+
 
+def _covers(time: str) -> str:
+    return f"(_from is null or _from <= {time}) and (_until is null or {time} < _until)"
 
-def _seconds(time: str) -> str:
-    return f"double(({time} - timestamp_ntz'0001-01-01') div interval '1' second)"
+
+class _Cut:
+    """One division of crowded cells.
+
+    The time from a cell's first bound to its last is divided evenly, with one more cell on either
+    side. Each cut thus narrows a crowd ``parts``-fold, and a few cuts thin out any crowd.
+    """
+
+    def __init__(self, crowded: DataFrame, key: str, parts: int):
+        self._crowded, self._key, self._parts = crowded, key, parts
+
+    @classmethod
+    def of_crowded_cells(cls, entries: DataFrame, key: str, capacity: int) -> _Cut | None:
+        crowded = (
+            entries.groupBy(key, "_cell")
+            .agg(
+                F.expr("count(coalesce(_from, _until)) as _bounded"),
+                F.expr("min(least(_from, _until)) as _low"),
+                F.expr("max(greatest(_from, _until)) as _high"),
+            )
+            .where(f"_bounded > {capacity}")
+        )
+        return None if crowded.isEmpty() else cls(materialize(crowded, "crowded"), key, capacity)
+
+    def locate(self, rows: DataFrame, time: str) -> DataFrame:
+        """Move each row on to the new cell that holds its instant."""
+        cell = self._cell(self._place(time))
+        return self._with_crowds(rows).withColumn("_cell", F.expr(cell)).select(rows.columns)
+
+    def divide(self, entries: DataFrame) -> DataFrame:
+        """Repeat each period in all new cells that it reaches, clipped to each."""
+        first = f"if(_from is null, 0, {self._place('_from')})"
+        last = f"if(_until is null, {self._parts + 1}, {self._place(f'_until - {_TICK}')})"
+        places = f"explode_outer(if(_low is null, null, sequence({first}, {last}))) as _place"
+        clipped = {
+            "_cell": F.expr(self._cell("_place")),
+            "_from": F.expr(f"if({self._place(f'_from - {_TICK}')} != _place, null, _from)"),
+            "_until": F.expr(f"if({self._place('_until')} != _place, null, _until)"),
+        }
+        spread = self._with_crowds(entries).selectExpr("*", places)
+        return spread.withColumns(clipped).select(entries.columns)
+
+    def _with_crowds(self, rows: DataFrame) -> DataFrame:
+        return lookup(rows, self._crowded, [self._key, "_cell"])
+
+    def _place(self, time: str) -> str:
+        """Which of a cell's new cells holds an instant; null if the cell is not cut."""
+        width = f"((_high - _low) / {self._parts} + {_TICK})"
+        return f"""case when {time} < _low then 0 when {time} >= _high then {self._parts + 1}
+            else 1 + ({time} - _low) div {width} end"""
+
+    def _cell(self, place: str) -> str:
+        return f"coalesce(_cell * {self._parts + 2} + {place} + 1, _cell)"

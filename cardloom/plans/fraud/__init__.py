@@ -1 +1 @@
-"""Fraud rules, the fraud report, rule tuning and learned scores."""
+"""Fraud rules, the fraud report, further signs of fraud, and the tuning of the rules."""

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.text import full_name
 from cardloom.functions.times import instant
+from cardloom.operators.joins import lookup
 from cardloom.operators.picking import first_per_key
 from cardloom.plans.fraud.rules import is_expired
 from cardloom.schema import DELIVERY_ORDER, REPORT
-from cardloom.session import materialize, scratch_folder, small_table
 from cardloom.sources.extracts import archived_extracts, read_archive
 from cardloom.sources.report_files import export_name, export_report, read_exports
+from cardloom.sources.scratch import materialize, scratch_folder
 from cardloom.sources.warehouse import Warehouse, open_tables
 
 MORNING_RUN = time(6, 5, 9)
@@ -61,9 +62,10 @@ def report_append_export(
         run_time = datetime.combine(extract.day + timedelta(days=1), at)
         new_hits = found.where(F.col("extract_date") == extract.day)
         paths.append(append_and_export(warehouse, new_hits, report_folder, run_time))
-        runs.append((export_name(run_time), run_time))
+        runs.append(F.struct(F.lit(export_name(run_time)), instant(run_time)))
 
-    exports = small_table(spark, runs, "export_name string, run_time timestamp_ntz")
+    listed = F.array(*runs).cast("array<struct<export_name: string, run_time: timestamp_ntz>>")
+    exports = spark.range(1).select(F.inline(listed))
     contents = (
         lookup(read_exports(spark, paths), exports, "export_name")
         .groupBy("export_name")

@@ -1,29 +1,31 @@
 """Report the fraud hits of a load.
 
-New transactions are judged on the values they were delivered with. The sequence rules also need
+New transactions are checked on the values they were delivered with. The sequence rules also need
 each client's transactions from just before the load. A daily job carries those over in a small
 table; where that table is missing they are looked up in the stored facts.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardloom.functions.money import finite
 from cardloom.functions.text import full_name
 from cardloom.functions.times import instant, on_days
 from cardloom.operators.joins import lookup
 from cardloom.operators.picking import last_per_key
 from cardloom.operators.sequence import last_rows
-from cardloom.plans.fraud.rules import Rules, hits, judge
+from cardloom.plans.fraud.rules import Rules, hits, with_flags
 from cardloom.plans.star import client_transactions
-from cardloom.schema import REPORT, Table
-from cardloom.sources.warehouse import Tables, Transaction
+from cardloom.schema import FACTS, REPORT, Table
+from cardloom.sources.tables import Snapshot, read_parquet
+from cardloom.sources.transaction import Transaction
 
-# A load that adds facts without reporting on them drops this table, as it would be out of date.
-RECENT_ACTIVITY = Table(
+_ACTIVITY = Table(
     "recent_activity",
     {
         "client_id": "string",
@@ -37,24 +39,39 @@ RECENT_ACTIVITY = Table(
 _ORDER = ("trans_date", "trans_id", "city", "oper_result", "amt")
 
 
-def feed_activity(rows: DataFrame) -> DataFrame:
-    """Extract rows with the columns the rules read. An amount that is not finite is unknown."""
-    return rows.selectExpr(
-        "*",
-        "client as client_id",
-        "account_valid_to as valid_to",
-        "if(abs(amount) < double('infinity'), amount, null) as amt",
-    )
+def report_on_load(txn: Transaction, loaded: DataFrame, mark: datetime | None, rules: Rules) -> None:
+    """Append the hits of a daily load, and carry over what the next load can still reach."""
+    # Named after its reach, so that a run with other limits does not rely on it.
+    reach = f"{rules.depth}_within_{rules.horizon.total_seconds():.0f}s"
+    recent = Table(f"{_ACTIVITY.name}_{reach}", _ACTIVITY.columns)
+    if txn.base.has_table(recent):
+        earlier = txn.read(recent)
+    else:
+        earlier = stored_activity(txn.base, loaded, rules)
+    txn.append(REPORT, report_rows(loaded, earlier, rules))
+    if mark is not None:
+        activity = _feed_activity(loaded).select(*recent.columns).unionByName(earlier)
+        in_reach = activity.where(F.col("trans_date") >= instant(mark - rules.horizon))
+        txn.replace(recent, last_rows(in_reach, ["client_id"], _ORDER, rules.depth))
+
 
+def forget_recent_activity(txn: Transaction) -> None:
+    """Drop what earlier loads carried over; adding facts puts it out of date."""
+    for table in txn.base.tables.values():
+        if table.name.startswith(_ACTIVITY.name):
+            txn.drop(table)
 
-def stored_activity(tables: Tables, loaded: DataFrame, rules: Rules) -> DataFrame:
+
+def stored_activity(stored: Snapshot, loaded: DataFrame, rules: Rules) -> DataFrame:
     """The stored transactions of those days that the rules can reach from the loaded rows."""
+    if not stored.row_count(FACTS):
+        return read_parquet(stored.spark, _ACTIVITY, [])
     loaded_days = loaded.selectExpr("to_date(trans_date) as day").distinct().collect()
-    reach = range(-(-rules.horizon // timedelta(days=1)) + 1)
-    days = {row.day - timedelta(days=back) for row in loaded_days for back in reach}
+    days_back = range(math.ceil(rules.horizon / timedelta(days=1)) + 1)
+    days = {row.day - timedelta(days=back) for row in loaded_days for back in days_back}
     casts = {"trans_id": F.expr("try_cast(trans_id as bigint)"), "amt": F.expr("double(amt)")}
-    nearby = client_transactions(tables).where(on_days("trans_date", days))
-    return nearby.withColumns(casts).select(*RECENT_ACTIVITY.columns)
+    nearby = client_transactions(stored).where(on_days("trans_date", days))
+    return nearby.withColumns(casts).select(*_ACTIVITY.columns)
 
 
 def report_rows(loaded: DataFrame, earlier: DataFrame, rules: Rules) -> DataFrame:
@@ -63,10 +80,10 @@ def report_rows(loaded: DataFrame, earlier: DataFrame, rules: Rules) -> DataFram
     Contact details are those of the client's last transaction in the same extract, and the report
     time is the midnight that ends the extract's day.
     """
-    activity = feed_activity(loaded).unionByName(earlier, allowMissingColumns=True)
-    found = hits(judge(activity, _ORDER, rules).where("extract_date is not null"))
+    activity = _feed_activity(loaded).unionByName(earlier, allowMissingColumns=True)
+    found = hits(with_flags(activity, _ORDER, rules).where("extract_date is not null"))
     of_client = ["client_id", "extract_date"]
-    described = feed_activity(loaded).select(
+    described = _feed_activity(loaded).select(
         *of_client, "trans_date", "trans_id", "passport", full_name().alias("fio"), "phone"
     )
     contacts = last_per_key(described, of_client, ["trans_date", "trans_id"])
@@ -79,14 +96,7 @@ def report_rows(loaded: DataFrame, earlier: DataFrame, rules: Rules) -> DataFram
     return lookup(timed, contacts, of_client).select(*REPORT.columns)
 
 
-def report_on_load(txn: Transaction, loaded: DataFrame, mark: datetime | None, rules: Rules) -> None:
-    """Append the hits of a daily load, and carry over what the next load can still reach."""
-    if txn.base.has_table(RECENT_ACTIVITY):
-        earlier = txn.read(RECENT_ACTIVITY)
-    else:
-        earlier = stored_activity(txn.base, loaded, rules)
-    txn.append(REPORT, report_rows(loaded, earlier, rules))
-    if mark is not None:
-        activity = feed_activity(loaded).select(*RECENT_ACTIVITY.columns).unionByName(earlier)
-        in_reach = activity.where(F.col("trans_date") >= instant(mark - rules.horizon))
-        txn.replace(RECENT_ACTIVITY, last_rows(in_reach, ["client_id"], _ORDER, rules.depth))
+def _feed_activity(rows: DataFrame) -> DataFrame:
+    """Extract rows with the columns that the rules read."""
+    renamed = rows.selectExpr("*", "client as client_id", "account_valid_to as valid_to")
+    return renamed.withColumn("amt", finite("amount"))

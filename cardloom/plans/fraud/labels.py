@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardloom.operators.joins import lookup
 from cardloom.schema import CHARGEBACKS, FACTS
-from cardloom.sources.warehouse import Tables
+from cardloom.sources.tables import Tables
 
 
 def confirmed_fraud(tables: Tables) -> DataFrame:

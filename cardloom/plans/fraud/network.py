@@ -11,7 +11,7 @@ from cardloom.functions.times import duration
 from cardloom.operators.joins import lookup
 from cardloom.plans.fraud.labels import defrauded_cards
 from cardloom.schema import FACTS
-from cardloom.session import materialize
+from cardloom.sources.scratch import materialize
 from cardloom.sources.warehouse import open_tables
 
 

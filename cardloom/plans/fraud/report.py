@@ -12,11 +12,12 @@ from cardloom.functions.text import matches
 from cardloom.functions.times import duration, instant, time_slice
 from cardloom.operators.constraints import RowChecks
 from cardloom.operators.joins import lookup
-from cardloom.plans.fraud.rules import DEFAULT_RULES, FRAUD_TYPES, Rules, hits, judge
+from cardloom.plans.fraud.rules import DEFAULT_RULES, FRAUD_TYPES, Rules, hits, with_flags
 from cardloom.plans.history.as_of import with_versions
 from cardloom.plans.star import FACT_ORDER, client_transactions, clients, transactions
 from cardloom.schema import REPORT, VIOLATIONS, Table
-from cardloom.sources.warehouse import Tables, Warehouse, open_tables
+from cardloom.sources.tables import Tables
+from cardloom.sources.warehouse import Warehouse, open_tables
 
 DEFAULT_RUN_TIME = datetime(2024, 3, 1)
 CASE_GAP = timedelta(hours=24)
@@ -27,16 +28,16 @@ UNREPORTED_HITS = Table(
 )
 
 
-def judged_transactions(tables: Tables, rules: Rules) -> DataFrame:
-    """Every transaction that reaches a client, judged by the current dimensions."""
-    return judge(client_transactions(tables), FACT_ORDER, rules).select(
+def flagged_transactions(tables: Tables, rules: Rules) -> DataFrame:
+    """Every transaction that reaches a client, with a flag per rule by the current dimensions."""
+    return with_flags(client_transactions(tables), FACT_ORDER, rules).select(
         "client_id", "trans_id", "trans_date", "amt", *FRAUD_TYPES
     )
 
 
 def _hits_with_contact(tables: Tables, rules: Rules) -> DataFrame:
     """Names and phones are joined to the hits, instead of being shuffled with every fact."""
-    return lookup(hits(judged_transactions(tables, rules)), clients(tables), "client_id")
+    return lookup(hits(flagged_transactions(tables, rules)), clients(tables), "client_id")
 
 
 def build_report(
@@ -62,7 +63,9 @@ def build_report(
     )
     checked = rows.withColumn("violations", RowChecks(REPORT, REPORT.required).violations())
     with warehouse.transaction(run) as txn:
-        txn.append_either(checked, "size(violations) = 0", REPORT, UNREPORTED_HITS)
+        txn.distribute(
+            checked, {REPORT: "size(violations) = 0", UNREPORTED_HITS: "size(violations) > 0"}
+        )
 
 
 def fraud_report(
@@ -91,7 +94,7 @@ def fraud_report_as_of(
         .where("has_client")
         .withColumnRenamed("terminal_city", "city")
     )
-    return hits(judge(activity, FACT_ORDER, rules)).selectExpr(
+    return hits(with_flags(activity, FACT_ORDER, rules)).selectExpr(
         "trans_id",
         "trans_date as fraud_dt",
         "card_num",
@@ -125,7 +128,7 @@ def fraud_cases(
     first, so the window over a client holds one row per stretch, however many hits there are.
     """
     stretches = (
-        judged_transactions(open_tables(spark, location), rules)
+        flagged_transactions(open_tables(spark, location), rules)
         .where(" or ".join(FRAUD_TYPES))
         .groupBy("client_id", time_slice("trans_date", gap))
         .agg(

@@ -20,9 +20,9 @@ from cardloom.sources.warehouse import open_tables
 def hop_revisions(archive: DataFrame, rules: Rules) -> DataFrame:
     """The hops that each extract adds or withdraws.
 
-    Judging all earlier rows again after every extract would grow with the square of the archive.
+    Checking all earlier rows again after every extract would grow with the square of the archive.
     But a hop depends only on the client's rows within the limit before it. So time is cut into
-    spans of that length, each with the span before it as context, and a client's span is judged
+    spans of that length, each with the span before it as context, and a client's span is checked
     again only for the extracts that deliver into it.
     """
     needed = ["trans_id", "trans_date", "client", "city"]

@@ -84,7 +84,7 @@ def with_earlier(
     return with_previous(activity, ["client_id"], order, slices, ["trans_date", *carry], depth)
 
 
-def judge(activity: DataFrame, order: Sequence[str], rules: Rules) -> DataFrame:
+def with_flags(activity: DataFrame, order: Sequence[str], rules: Rules) -> DataFrame:
     """Add one boolean per fraud type; both sequence rules share one ordering of the rows."""
     sequenced = with_earlier(
         with_expiry_flags(activity), order, ["city", "oper_result", "amt"], rules.depth
@@ -97,11 +97,11 @@ def judge(activity: DataFrame, order: Sequence[str], rules: Rules) -> DataFrame:
     )
 
 
-def hits(judged: DataFrame, fraud_types: Sequence[str] = FRAUD_TYPES) -> DataFrame:
+def hits(flagged: DataFrame, fraud_types: Sequence[str] = FRAUD_TYPES) -> DataFrame:
     """One row per transaction and ``fraud_type`` that it breaks."""
     labels = ", ".join(f"if({fraud_type}, '{fraud_type}', null)" for fraud_type in fraud_types)
     return (
-        judged.where(" or ".join(fraud_types))
+        flagged.where(" or ".join(fraud_types))
         .selectExpr("*", f"explode(array({labels})) as fraud_type")
         .where("fraud_type is not null")
     )

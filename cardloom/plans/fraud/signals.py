@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardloom.functions.money import total
 from cardloom.functions.times import duration, time_slice
 from cardloom.operators.joins import lookup
 from cardloom.plans.history.timelines import read_timeline
-from cardloom.plans.star import card_holders
+from cardloom.plans.star import card_holders, transactions
 from cardloom.schema import CLIENTS, FACTS
-from cardloom.sources.warehouse import Tables, open_tables
+from cardloom.sources.scratch import materialize
+from cardloom.sources.tables import Tables
+from cardloom.sources.warehouse import open_tables
 
-_MICROSECOND = timedelta(microseconds=1)
+_TICK = timedelta(microseconds=1)
 
 
 def card_velocity_alerts(
@@ -23,25 +25,25 @@ def card_velocity_alerts(
 ) -> DataFrame:
     """Per card and day: the transactions that make ``uses`` or more ``within`` a short time.
 
-    Transactions are first counted per card and instant, and each day gets a copy of the minutes
-    before it. The window thus holds one day's instants of a card, whatever its volume. A burst is
-    the difference of two running counts, which costs the same for any length of time.
+    Transactions are first counted per card and instant. Time is cut into spans, each with a copy
+    of the minutes before it, so a window holds one span of a card however busy the card is. A
+    burst is the difference of two running counts, which costs the same for any length of time.
     """
-    facts = open_tables(spark, location).read(FACTS).where("trans_date is not null").distinct()
-    reached_days = f"sequence(to_date(trans_date), to_date(trans_date + {duration(within)}))"
+    width = 12 * within + _TICK
     instants = (
-        facts.groupBy("card_num", "trans_date")
+        transactions(open_tables(spark, location))
+        .groupBy("card_num", "trans_date")
         .count()
-        .selectExpr("*", f"explode({reached_days}) as alert_day")
-        .withColumn("tick", time_slice("trans_date", _MICROSECOND))
+        .withColumn("span", _spans_reached("trans_date", within, width))
+        .withColumn("tick", time_slice("trans_date", _TICK))
     )
-    day = Window.partitionBy("card_num", "alert_day").orderBy("tick")
-    too_old = day.rangeBetween(Window.unboundedPreceding, -(within // _MICROSECOND) - 1)
-    burst = F.sum("count").over(day) - F.coalesce(F.sum("count").over(too_old), F.lit(0))
+    so_far = Window.partitionBy("card_num", "span").orderBy("tick")
+    too_old = so_far.rangeBetween(Window.unboundedPreceding, -(within // _TICK) - 1)
+    burst = F.sum("count").over(so_far) - F.coalesce(F.sum("count").over(too_old), F.lit(0))
     return (
         instants.withColumn("burst", burst)
-        .where(f"burst >= {uses} and alert_day = to_date(trans_date)")
-        .groupBy("card_num", "alert_day")
+        .where((F.col("burst") >= uses) & (F.col("span") == time_slice("trans_date", width)))
+        .groupBy("card_num", F.to_date("trans_date").alias("alert_day"))
         .agg(
             F.expr("sum(count) as flagged"),
             F.expr("max(burst) as max_burst"),
@@ -64,60 +66,61 @@ def phone_changes(tables: Tables) -> DataFrame:
     )
 
 
-def spend_after_phone_change(spark: SparkSession, location: str) -> DataFrame:
-    """Possible account takeovers: successful spending within 24 hours of a change of phone.
+def spend_after_phone_change(
+    spark: SparkSession, location: str, within: timedelta = timedelta(hours=24)
+) -> DataFrame:
+    """Possible account takeovers: successful spending ``within`` a day of a change of phone.
 
-    Joining changes to transactions would pair all of them for a busy client. The 24 hours are the
-    rest of one day and the start of the next, so a change is instead placed as a marker among the
-    client's instants of both days, and reads its two halves off running totals.
+    Joining changes to transactions would pair all of them for a busy client. Instead a change is
+    placed as a marker among the client's transactions in each span of time that it reaches. It
+    reads off running totals what comes after it there, or in its last span what comes before.
     """
     tables = open_tables(spark, location)
-    halves = "stack(2, changed_at, true, changed_at + interval 24 hours, false) as (moment, opens)"
+    width, until = within / 6, f"changed_at + {duration(within)}"
     markers = (
-        phone_changes(tables)
-        .selectExpr("client_id", "changed_at", halves)
-        .selectExpr("*", "to_date(moment) as day")
-    )
-    watched_cards = lookup(
-        card_holders(tables).select("card_num", "client_id"), markers, "client_id", "semi"
-    )
-    successes = tables.read(FACTS).where("oper_result = 'SUCCESS'")
-    spending = (
-        lookup(
-            lookup(successes, watched_cards, "card_num", "inner").withColumn(
-                "day", F.to_date("trans_date")
-            ),
-            markers.select("client_id", "day").distinct(),
-            ["client_id", "day"],
-            "semi",
-        )
-        .distinct()
-        .groupBy("client_id", "day", "trans_date")
-        .agg(F.expr("count(1) as transactions"), total("amt").alias("amt"))
-        .selectExpr("*", "trans_date as moment")
+        materialize(phone_changes(tables), "phone-changes")
+        .withColumn("span", _spans_reached("changed_at", within, width))
+        .withColumn("looks_ahead", F.col("span") < time_slice(until, width))
+        .selectExpr("*", f"if(looks_ahead, changed_at, {until}) as moment")
     )
-
-    # At the same moment a marker comes before the transactions.
-    day = Window.partitionBy("client_id", "day")
-    before = day.orderBy("moment", "trans_date")
-    after = day.orderBy(F.desc("moment"), F.desc("trans_date"))
-    figures = {
-        "transactions": F.sum("transactions"),
-        "amt": F.sum("amt"),
-        "first_date": F.min("trans_date"),
-    }
-    of_half = {
-        name: F.when(F.col("opens"), figure.over(after)).otherwise(figure.over(before))
+    # At the same moment a marker, which has no trans_date, comes before the transactions.
+    span = Window.partitionBy("client_id", "span")
+    before = span.orderBy("moment", "trans_date")
+    after = span.orderBy(F.desc("moment"), F.desc("trans_date"))
+    figures = {"uses": F.sum("uses"), "amt": F.sum("amt"), "first_date": F.min("trans_date")}
+    seen = {
+        name: F.when(F.col("looks_ahead"), figure.over(after)).otherwise(figure.over(before))
         for name, figure in figures.items()
     }
     return (
-        spending.unionByName(markers, allowMissingColumns=True)
-        .withColumns(of_half)
-        .where("changed_at is not null and transactions > 0")
+        _spending_around(markers, tables, width)
+        .unionByName(markers, allowMissingColumns=True)
+        .withColumns(seen)
+        .where("changed_at is not null and uses > 0")
         .groupBy("client_id", "changed_at")
         .agg(
-            F.expr("sum(transactions) as transactions"),
+            F.expr("sum(uses) as transactions"),
             total("amt").alias("total_amt"),
             F.expr("min(first_date) as first_date"),
         )
     )
+
+
+def _spending_around(markers: DataFrame, tables: Tables, width: timedelta) -> DataFrame:
+    """The successful transactions in the marked spans, summed per client and instant."""
+    cards = lookup(card_holders(tables).select("card_num", "client_id"), markers, "client_id", "semi")
+    successes = lookup(tables.read(FACTS).where("oper_result = 'SUCCESS'"), cards, "card_num", "inner")
+    placed = successes.withColumn("span", time_slice("trans_date", width))
+    return (
+        lookup(placed, markers, ["client_id", "span"], "semi")
+        .distinct()
+        .groupBy("client_id", "span", "trans_date")
+        .agg(F.expr("count(1) as uses"), total("amt").alias("amt"))
+        .selectExpr("*", "trans_date as moment")
+    )
+
+
+def _spans_reached(time: str, within: timedelta, width: timedelta) -> Column:
+    """One row for each span of ``width`` from an instant until ``within`` after it."""
+    last = time_slice(f"{time} + {duration(within)}", width)
+    return F.explode(F.sequence(time_slice(time, width), last))

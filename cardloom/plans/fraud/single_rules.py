@@ -9,7 +9,8 @@ from cardloom.functions.times import seconds_between
 from cardloom.plans.fraud.rules import DEFAULT_RULES, Rules, is_expired, with_earlier
 from cardloom.plans.star import FACT_ORDER, client_transactions, transactions, with_holder
 from cardloom.schema import FACTS
-from cardloom.sources.warehouse import Tables, open_tables
+from cardloom.sources.tables import Tables
+from cardloom.sources.warehouse import open_tables
 
 
 def _used_after_expiry(tables: Tables, document: str, last_valid_day: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.times import duration
 from cardloom.plans.fraud.labels import with_fraud_label
-from cardloom.plans.fraud.report import judged_transactions
+from cardloom.plans.fraud.report import flagged_transactions
 from cardloom.plans.fraud.rules import DEFAULT_RULES, FRAUD_TYPES, Rules
 from cardloom.plans.fraud.single_rules import city_hops
 from cardloom.sources.warehouse import open_tables
@@ -25,7 +25,7 @@ def rule_backtest(spark: SparkSession, location: str, rules: Rules = DEFAULT_RUL
         f"('{name}', count_if({name}), count_if({name} and is_fraud))" for name in FRAUD_TYPES
     )
     return (
-        with_fraud_label(judged_transactions(tables, rules), tables)
+        with_fraud_label(flagged_transactions(tables, rules), tables)
         .selectExpr("count_if(is_fraud) as confirmed", f"array({per_rule}) as per_rule")
         .selectExpr("confirmed", "inline(per_rule) as (fraud_type, hits, confirmed_hits)")
         .selectExpr(

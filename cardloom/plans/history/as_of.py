@@ -16,11 +16,13 @@ from cardloom.operators.dimensions import valid_periods
 from cardloom.operators.joins import lookup
 from cardloom.operators.periods import merge_periods
 from cardloom.operators.picking import last_per_key
-from cardloom.operators.temporal_joins import intersect_periods, join_as_of
+from cardloom.operators.temporal_joins import VersionIndex, intersect_periods
 from cardloom.plans.history.timelines import read_timeline
-from cardloom.schema import ACCOUNTS, CARDS, CLIENTS, FACTS, TERMINALS, Dimension
-from cardloom.session import concurrently, materialize
-from cardloom.sources.warehouse import Tables, open_tables
+from cardloom.schema import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, FACTS, Dimension
+from cardloom.session import concurrently
+from cardloom.sources.scratch import materialize
+from cardloom.sources.tables import Tables
+from cardloom.sources.warehouse import open_tables
 
 DEFAULT_INSTANT = datetime(2024, 2, 15)
 
@@ -37,17 +39,18 @@ def with_versions(facts: DataFrame, tables: Tables) -> DataFrame:
 
     ``has_client`` is true where a version of the client was found, and null elsewhere.
     """
-    clients = _versions(tables, CLIENTS).selectExpr("*", "true as has_client")
-    steps = (
-        (_versions(tables, TERMINALS), "terminal_id", ["terminal_city"]),
-        (_versions(tables, CARDS), "card_num", ["account_num"]),
-        (_versions(tables, ACCOUNTS), "account_num", ["valid_to", "client_id"]),
-        (clients, "client_id", [*_CLIENT_DETAILS, "has_client"]),
-    )
+
+    def index(dimension: Dimension) -> VersionIndex:
+        versions = _versions(tables, dimension).selectExpr("*", "true as is_known")
+        return VersionIndex(versions, dimension.key)
+
+    clients, accounts, cards, terminals = concurrently(tables.spark, index, DIMENSIONS)
     rows = facts.selectExpr("*", "terminal as terminal_id")
-    for versions, key, wanted in steps:
-        rows = join_as_of(rows, "trans_date", versions, key, wanted)
-    return rows.drop("terminal_id")
+    rows = terminals.add_to(rows, "trans_date", ["terminal_city"]).drop("terminal_id")
+    rows = cards.add_to(rows, "trans_date", ["account_num"])
+    rows = accounts.add_to(rows, "trans_date", ["valid_to", "client_id"])
+    rows = clients.add_to(rows, "trans_date", [*_CLIENT_DETAILS, "is_known"])
+    return rows.withColumnRenamed("is_known", "has_client")
 
 
 def fact_as_of_join(spark: SparkSession, location: str) -> DataFrame:
@@ -94,7 +97,8 @@ def card_ownership_periods(spark: SparkSession, location: str) -> DataFrame:
     def spells(link: tuple[Dimension, str]) -> DataFrame:
         dimension, owner = link
         owned = _versions(tables, dimension).dropna(subset=[owner])
-        return materialize(merge_periods(owned, [dimension.key, owner]), "spells")
+        merged = merge_periods(owned, [dimension.key, owner])
+        return materialize(merged.drop("merged_rows"), "spells")
 
     cards, accounts = concurrently(spark, spells, [(CARDS, "account_num"), (ACCOUNTS, "client_id")])
     return intersect_periods(cards, accounts, "account_num").select(

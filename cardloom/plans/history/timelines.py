@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.times import time_slice
 from cardloom.operators.dimensions import timeline
-from cardloom.operators.joins import lookup
+from cardloom.operators.joins import lookup, stack
 from cardloom.operators.periods import boundaries, merge_periods
 from cardloom.operators.sequence import running_totals
 from cardloom.schema import CLIENTS, DIMENSIONS, Dimension, Table
-from cardloom.session import materialize
-from cardloom.sources.warehouse import Tables, Warehouse, open_tables
+from cardloom.sources.scratch import materialize
+from cardloom.sources.tables import Tables
+from cardloom.sources.warehouse import Warehouse, open_tables
 
 
 def read_timeline(tables: Tables, dimension: Dimension) -> DataFrame:
@@ -104,8 +103,7 @@ def history_interval_audit(spark: SparkSession, location: str) -> DataFrame:
             "bigint((end_date <= start_date) is true) as empty_period",
         )
 
-    stacked = reduce(DataFrame.unionByName, map(distinct_versions, DIMENSIONS))
-    versions = materialize(stacked, "versions")
+    versions = materialize(stack(map(distinct_versions, DIMENSIONS)), "versions")
     # Of the periods that start together all but the first overlap. The first does so if an earlier
     # one is still running, and follows a gap if there were earlier ones and none ends just then.
     starts = boundaries(versions.where("missing_date + empty_period = 0"), keys).where("starts > 0")

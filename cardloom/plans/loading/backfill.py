@@ -2,28 +2,20 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.text import image_text
 from cardloom.operators.constraints import RowChecks
 from cardloom.operators.dimensions import timeline
+from cardloom.operators.joins import stack
 from cardloom.operators.marks import past_marks
 from cardloom.operators.picking import first_per_key
 from cardloom.plans.loading.dimensions import upsert_dimension
 from cardloom.plans.loading.facts import to_facts
+from cardloom.plans.loading.reset import require_empty
 from cardloom.plans.loading.staging import advance_mark
-from cardloom.schema import (
-    DELIVERY_ORDER,
-    DIMENSIONS,
-    FACTS,
-    LANDING,
-    QUARANTINE,
-    STAR_TABLES,
-    Dimension,
-)
+from cardloom.schema import DELIVERY_ORDER, DIMENSIONS, FACTS, LANDING, QUARANTINE, Dimension
 from cardloom.sources.extracts import read_archive
 from cardloom.sources.warehouse import Warehouse, open_tables
 
@@ -34,14 +26,13 @@ def backfill(warehouse: Warehouse, archive: DataFrame) -> None:
     The number of Spark jobs does not depend on the number of extracts. Daily loads can go on
     from the result.
     """
-    if any(warehouse.snapshot().row_count(table) for table in STAR_TABLES):
-        raise ValueError(f"reset the warehouse at {warehouse.location} before a backfill")
+    require_empty(warehouse)
     with warehouse.transaction("backfill") as txn:
         valid, invalid = RowChecks.declared(LANDING).split(archive)
         txn.append(QUARANTINE, invalid)
         advance_mark(txn, valid)
         first_staged = first_per_key(past_marks(valid), ["trans_id"], DELIVERY_ORDER)
-        loaded = txn.keep(first_staged, "loaded_rows").rows
+        loaded = txn.keep(first_staged, "loaded_rows")
         for dimension in DIMENSIONS:
             upsert_dimension(txn, dimension, loaded)
         txn.append(FACTS, to_facts(loaded))
@@ -62,4 +53,4 @@ def warehouse_backfill(spark: SparkSession, location: str) -> DataFrame:
             "end_date",
         )
 
-    return reduce(DataFrame.unionByName, map(versions, DIMENSIONS))
+    return stack(map(versions, DIMENSIONS))

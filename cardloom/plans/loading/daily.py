@@ -10,10 +10,10 @@ from cardloom.plans.fraud.rules import DEFAULT_RULES, Rules
 from cardloom.plans.loading.increment import load_extract
 from cardloom.plans.loading.reset import reset_warehouse
 from cardloom.schema import REPORT
-from cardloom.session import scratch_folder
 from cardloom.sources.extracts import read_extract
 from cardloom.sources.replay import Replay
 from cardloom.sources.report_files import export_report
+from cardloom.sources.scratch import scratch_folder
 from cardloom.sources.warehouse import Warehouse, open_tables
 
 
@@ -30,7 +30,7 @@ def run_daily(
     that stopped between its commit and its export. ``run_time`` names the export (default: now).
     """
     load_extract(warehouse, read_extract(warehouse.spark, extract_path), rules)
-    return export_report(warehouse.read(REPORT), report_folder, run_time or datetime.now())
+    return export_report(warehouse.read(REPORT), report_folder, run_time)
 
 
 def daily_load_report(spark: SparkSession, location: str) -> DataFrame:

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardloom.functions.text import image_text
 from cardloom.operators.dimensions import apply_images, latest_images, timeline
+from cardloom.operators.joins import stack
 from cardloom.operators.marks import past_marks
 from cardloom.plans.loading.staging import advance_mark, read_mark
 from cardloom.schema import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, MARK, TERMINALS, Dimension, Table
 from cardloom.sources.extracts import read_archive
-from cardloom.sources.warehouse import Snapshot, Transaction, Warehouse, open_tables
+from cardloom.sources.tables import Snapshot
+from cardloom.sources.transaction import Transaction
+from cardloom.sources.warehouse import Warehouse, open_tables
 
 _MERGE_RUN = "merge-dimensions"
 
@@ -22,7 +24,9 @@ _MERGE_RUN = "merge-dimensions"
 def store_versions(txn: Transaction, dimension: Dimension, versions: DataFrame) -> None:
     """Write the outcome of ``apply_images``: new current rows and their history in one pass."""
     txn.drop(dimension.current)
-    txn.append_either(versions, "end_date is null", dimension.current, dimension.history)
+    txn.distribute(
+        versions, {dimension.current: "end_date is null", dimension.history: "end_date is not null"}
+    )
 
 
 def upsert_dimension(
@@ -140,4 +144,4 @@ def update_capture_images(spark: SparkSession, location: str) -> DataFrame:
             .where("end_date is not null")
         )
 
-    return reduce(DataFrame.unionByName, map(updates, DIMENSIONS))
+    return stack(map(updates, DIMENSIONS))

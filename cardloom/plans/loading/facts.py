@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.money import to_cents, total
+from cardloom.functions.text import decoded_path
 from cardloom.operators.constraints import RowChecks
 from cardloom.operators.joins import lookup
 from cardloom.operators.picking import first_per_key, last_per_key
 from cardloom.schema import DELIVERY_ORDER, FACTS, LANDING, QUARANTINE, Table
 from cardloom.sources.extracts import read_archive
-from cardloom.sources.warehouse import Transaction, Warehouse, open_tables
+from cardloom.sources.tables import Part
+from cardloom.sources.transaction import Transaction
+from cardloom.sources.warehouse import Warehouse, open_tables
 
 REMOVED_FACTS = Table("removed_facts", {**FACTS.columns, "copies": "bigint", "reason": "string"})
 
+_WHOLE_FACT = f"struct({', '.join(FACTS.columns)})"
+
 
 class IdRange(NamedTuple):
     """The least and greatest of some transaction ids, as text."""
@@ -55,7 +61,10 @@ def stored_near(stored: DataFrame, rows: DataFrame, ids: IdRange | None = None)
 
 
 def unseen_transactions(
-    rows: DataFrame, stored: DataFrame, ids: IdRange | None = None, order: tuple = DELIVERY_ORDER
+    rows: DataFrame,
+    stored: DataFrame,
+    ids: IdRange | None = None,
+    order: Sequence[str] = DELIVERY_ORDER,
 ) -> DataFrame:
     """The first delivery of each transaction whose id, as text, is not in ``stored``."""
     known = stored_near(stored, rows, ids).selectExpr("trans_id as known_id").distinct()
@@ -73,18 +82,17 @@ def append_new_facts(warehouse: Warehouse, rows: DataFrame) -> None:
 def merge_corrections(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Let each transaction's last delivery replace all its stored rows; gives what changed."""
     needed = ("trans_id", "trans_date", "card", "amount", "oper_result", "terminal")
-    whole_row = f"struct({', '.join(FACTS.columns)})"
     with warehouse.transaction("merge-corrections") as txn:
         usable = _complete_rows(txn, rows, needed)
         stored = (
             stored_near(txn.read(FACTS), usable)
             .groupBy("trans_id")
-            .agg(F.expr("count(1) as copies"), F.expr(f"min({whole_row}) as stored"))
+            .agg(F.expr("count(1) as copies"), F.expr(f"min({_WHOLE_FACT}) as stored"))
         )
         changes = (
             to_facts(last_per_key(usable, ["trans_id"], DELIVERY_ORDER))
             .join(stored, "trans_id", "left")
-            .where(f"not (copies <=> 1 and stored <=> {whole_row})")
+            .where(f"not (copies <=> 1 and stored <=> {_WHOLE_FACT})")
             .selectExpr(
                 *FACTS.columns,
                 "if(copies is null, 'insert', 'update') as change_type",
@@ -92,10 +100,26 @@ def merge_corrections(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
             )
         )
         changes = txn.append(FACTS, changes).result().rows
-        txn.delete(FACTS, changes.where("change_type = 'update'").select("trans_id"))
+        _remove_stored_facts(txn, changes.where("change_type = 'update'").select("trans_id"))
     return changes
 
 
+def _remove_stored_facts(txn: Transaction, ids: DataFrame) -> None:
+    """Rewrite just those folders of the fact table that hold any of these ids, without them."""
+    if not txn.base.row_count(FACTS):
+        return
+    folder = decoded_path(F.regexp_replace("_metadata.file_path", "/part-[^/]*$", ""))
+    stored = stored_near(txn.read(FACTS), ids)
+    found = lookup(stored.select("trans_id", folder.alias("path")), ids, "trans_id", "semi")
+    holding = [row.path for row in found.select("path").distinct().collect()]
+
+    def is_affected(part: Part) -> bool:
+        return any(f"{path}/".startswith(f"{part.path}/") for path in holding)
+
+    txn.drop_parts(FACTS, is_affected)
+    txn.append(FACTS, lookup(txn.base.read(FACTS, is_affected), ids, "trans_id", "anti"))
+
+
 def deduplicate_facts(warehouse: Warehouse) -> DataFrame:
     """Keep one row per transaction id, the latest; gives them with their former ``stored_rows``.
 
@@ -110,13 +134,12 @@ def deduplicate_facts(warehouse: Warehouse) -> DataFrame:
             stored_rows=F.count("*"),
         )
         kept = txn.replace(FACTS, latest).result().rows
-        whole_row = f"struct({', '.join(FACTS.columns)})"
-        repeated = kept.where("stored_rows > 1").selectExpr("trans_id", f"{whole_row} as kept")
+        repeated = kept.where("stored_rows > 1").selectExpr("trans_id", f"{_WHOLE_FACT} as kept")
         removed = (
             lookup(stored, repeated, "trans_id")
             .where("trans_id is null or kept is not null")
             .groupBy(*FACTS.columns)
-            .agg(F.expr(f"count(1) - int(any(kept <=> {whole_row})) as copies"))
+            .agg(F.expr(f"count(1) - int(any(kept <=> {_WHOLE_FACT})) as copies"))
             .where("copies > 0")
             .selectExpr("*", "if(trans_id is null, 'missing_id', 'repeated_id') as reason")
         )

@@ -4,23 +4,25 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from cardloom.operators.constraints import RowChecks
-from cardloom.plans.fraud.feed_report import RECENT_ACTIVITY, report_on_load
+from cardloom.plans.fraud.feed_report import forget_recent_activity, report_on_load
 from cardloom.plans.fraud.rules import Rules
 from cardloom.plans.loading.dimensions import upsert_dimension
 from cardloom.plans.loading.facts import to_facts, unseen_transactions
-from cardloom.plans.loading.staging import land, read_mark, stage
+from cardloom.plans.loading.reset import adopt_tables
+from cardloom.plans.loading.staging import land, stage
 from cardloom.schema import DIMENSIONS, FACTS, LANDING, QUARANTINE, STAR_TABLES
-from cardloom.session import small_table
-from cardloom.sources.extracts import Extract, archived_extracts, read_archive
-from cardloom.sources.warehouse import Snapshot, Warehouse, open_tables
+from cardloom.sources.extracts import DAY_IN_NAME, Extract, archived_extracts, read_archive
+from cardloom.sources.warehouse import Warehouse, open_tables
 
 log = logging.getLogger(__name__)
 
+_RUN_PREFIX = "load:"
+
 
 def load_extract(
     warehouse: Warehouse,
@@ -34,7 +36,7 @@ def load_extract(
     All of it is one commit: if a step fails, its error is raised and no table has changed. An
     extract that is already loaded is skipped. ``on_step`` hears the name of each step as it starts.
     """
-    run = f"load:{extract.name}"
+    run = _RUN_PREFIX + extract.name
     if warehouse.has_run(run):
         log.info("%s is already loaded", extract.name)
         return
@@ -46,7 +48,7 @@ def load_extract(
         on_step("staging")
         staged = stage(txn, valid)
         unseen = unseen_transactions(staged.rows, txn.read(FACTS), staged.ids)
-        loaded = txn.keep(unseen, "loaded_rows").rows
+        loaded = txn.keep(unseen, "loaded_rows")
 
         on_step("dimensions")
         for dimension in DIMENSIONS:
@@ -54,80 +56,44 @@ def load_extract(
 
         on_step("facts")
         txn.append(FACTS, to_facts(loaded))
+        forget_recent_activity(txn)
 
-        if rules is None:
-            txn.drop(RECENT_ACTIVITY)
-        else:
+        if rules is not None:
             on_step("report")
             report_on_load(txn, loaded, staged.mark, rules)
 
 
+def load_ledger(warehouse: Warehouse) -> DataFrame:
+    """Per loaded extract and table: the rows inserted and updated, and its size afterwards.
+
+    A load deletes nothing and each update leaves one history row, so the recorded sizes tell all.
+    """
+    growth = F.col("rows") - F.lag("rows", default=0).over(
+        Window.partitionBy("table_name").orderBy("version")
+    )
+    with_history = Window.partitionBy("version", F.expr("replace(table_name, '_history')"))
+    both_grew = F.sum("inserted").over(with_history)
+    return (
+        warehouse.history()
+        .where(F.col("table_name").isin([table.name for table in STAR_TABLES]))
+        .withColumn("inserted", growth)
+        .where(F.col("run").startswith(_RUN_PREFIX))
+        .withColumn("both_grew", both_grew)
+        .selectExpr(
+            f"to_date(regexp_substr(run, '{DAY_IN_NAME}')) as extract_date",
+            "table_name",
+            "inserted",
+            "if(endswith(table_name, '_history'), 0, both_grew - inserted) as updated",
+            "rows as rows_after",
+        )
+    )
+
+
 def warehouse_increment_load(spark: SparkSession, location: str) -> DataFrame:
     """Load the extracts into a copy of the warehouse, and account for each table after each."""
     tables = open_tables(spark, location)
-    warehouse = Warehouse.scratch_copy(tables, STAR_TABLES)
-    changes = []
+    warehouse = Warehouse.scratch(spark)
+    adopt_tables(warehouse, tables)
     for extract in archived_extracts(read_archive(tables)):
-        before = warehouse.snapshot()
         load_extract(warehouse, extract)
-        changes += _table_changes(extract.day, before, warehouse.snapshot())
-    return small_table(
-        spark,
-        changes,
-        "extract_date date, table_name string, inserted bigint, updated bigint, rows_after bigint",
-    )
-
-
-def _table_changes(day: date, before: Snapshot, after: Snapshot) -> list[tuple]:
-    """A load deletes nothing and each update leaves one history row, so row counts tell all."""
-    grown = {table.name: after.row_count(table) - before.row_count(table) for table in STAR_TABLES}
-    updated = {dimension.current.name: grown[dimension.history.name] for dimension in DIMENSIONS}
-    return [
-        (day, table.name, grown[table.name], updated.get(table.name, 0), after.row_count(table))
-        for table in STAR_TABLES
-    ]
-
-
-class DrillFailure(RuntimeError):
-    """The failure that a restart drill causes on purpose."""
-
-
-def _fail_before_facts(step: str) -> None:
-    if step == "facts":
-        raise DrillFailure("stopped between the dimensions and the facts")
-
-
-def load_restart_recovery(spark: SparkSession, location: str) -> DataFrame:
-    """A restart drill: the last load fails half way, and the job is simply started again.
-
-    Gives the size of the warehouse after each extract, which equals that of an undisturbed run.
-    """
-    extracts = archived_extracts(read_archive(open_tables(spark, location)))
-    warehouse = Warehouse.scratch(spark)
-    try:
-        for extract in extracts:
-            on_step = _fail_before_facts if extract is extracts[-1] else log.debug
-            load_extract(warehouse, extract, on_step=on_step)
-    except DrillFailure as failure:
-        log.warning("the load of %s failed: %s", extracts[-1].name, failure)
-
-    restarted = Warehouse(spark, warehouse.location)
-    states = []
-    for version, extract in enumerate(extracts, start=1):
-        load_extract(restarted, extract)
-        stored = restarted.snapshot(version)
-        states.append(
-            (
-                extract.day,
-                read_mark(stored),
-                stored.row_count(FACTS),
-                *(stored.row_count(dimension.current) for dimension in DIMENSIONS),
-                sum(stored.row_count(dimension.history) for dimension in DIMENSIONS),
-            )
-        )
-    return small_table(
-        spark,
-        states,
-        "extract_date date, max_date timestamp_ntz, facts bigint, clients bigint, "
-        "accounts bigint, cards bigint, terminals bigint, history_rows bigint",
-    )
+    return load_ledger(warehouse)

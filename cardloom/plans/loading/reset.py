@@ -1,13 +1,14 @@
-"""Set up an empty warehouse. This happens only on request, never as a side effect of a start."""
+"""Set up a warehouse, empty or from existing tables. Neither happens as a side effect of a start."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.schema import LANDING, STAR_TABLES, WAREHOUSE_TABLES
+from cardloom.operators.joins import stack
+from cardloom.plans.loading.staging import advance_mark
+from cardloom.schema import FACTS, LANDING, STAR_TABLES, WAREHOUSE_TABLES, Table
+from cardloom.sources.tables import Tables
 from cardloom.sources.warehouse import Warehouse, open_tables
 
 
@@ -20,13 +21,29 @@ def reset_warehouse(warehouse: Warehouse) -> None:
     if list(warehouse.snapshot().runs) == ["reset"]:
         return
     with warehouse.transaction("reset") as txn:
-        txn.forget_runs()
-        for table in txn.base.tables.values():
-            txn.drop(table)
+        txn.drop_everything()
         for table in WAREHOUSE_TABLES:
             txn.create(table)
 
 
+def require_empty(warehouse: Warehouse) -> None:
+    """Refuse to go on if facts, dimension rows or history would be lost."""
+    if any(warehouse.snapshot().row_count(table) for table in STAR_TABLES):
+        raise ValueError(f"the warehouse at {warehouse.location} is in use; reset it first")
+
+
+def adopt_tables(warehouse: Warehouse, source: Tables) -> None:
+    """Start an empty warehouse from existing facts, dimensions and histories, without copying.
+
+    The source's files are only ever read. The mark starts at the latest stored transaction.
+    """
+    require_empty(warehouse)
+    with warehouse.transaction("adopt") as txn:
+        for table in STAR_TABLES:
+            txn.link(table, source.paths(table))
+        advance_mark(txn, source.read(FACTS))
+
+
 def warehouse_reset(spark: SparkSession, location: str) -> DataFrame:
     """Rehearse a reset on a full copy of the tables: each table's size before and after it."""
     source = open_tables(spark, location)
@@ -36,18 +53,16 @@ def warehouse_reset(spark: SparkSession, location: str) -> DataFrame:
             txn.append(table, source.read(table))
     before = warehouse.snapshot()
     reset_warehouse(warehouse)
-
     after = Warehouse(spark, warehouse.location).snapshot()
-    summaries = []
-    for table in after.tables.values():
+
+    def summary(table: Table) -> DataFrame:
         rows = after.read(table)
-        rows_before = before.row_count(table) if before.has_table(table) else "null"
-        summaries.append(
-            rows.agg(F.expr("count(1) as rows_after")).selectExpr(
-                f"'{table.name}' as table_name",
-                f"bigint({rows_before}) as rows_before",
-                "rows_after",
-                f"'{','.join(rows.columns)}' as column_names",
-            )
+        rows_before = before.row_count(table) if before.has_table(table) else None
+        return rows.select(
+            F.lit(table.name).alias("table_name"),
+            F.lit(rows_before).cast("bigint").alias("rows_before"),
+            F.expr("count(1) as rows_after"),
+            F.lit(",".join(rows.columns)).alias("column_names"),
         )
-    return reduce(DataFrame.unionByName, summaries)
+
+    return stack(map(summary, after.tables.values()))

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardloom.functions.times import instant, seconds_between
 from cardloom.operators.constraints import sole_violation
+from cardloom.operators.joins import lookup, stack
 from cardloom.operators.marks import IS_PAST_MARK, with_marks
 from cardloom.operators.picking import first_per_key
 from cardloom.plans.loading.facts import IdRange, id_range
 from cardloom.schema import DELIVERY_ORDER, LANDING, MARK, QUARANTINE, STAGING, Table
 from cardloom.sources.extracts import Extract, archived_extracts, read_archive, read_extract
 from cardloom.sources.replay import Replay
-from cardloom.sources.warehouse import Snapshot, Transaction, Warehouse, open_tables
+from cardloom.sources.tables import Snapshot
+from cardloom.sources.transaction import Transaction
+from cardloom.sources.warehouse import Warehouse, open_tables
 
 LOOKBACK = timedelta(hours=48)
 
@@ -64,18 +66,16 @@ def recover_late_rows(
     Those further behind are quarantined. Gives all late rows with ``mark``, ``seconds_behind``
     and ``recovered``.
     """
+    # Only the few held rows are moved whole; first deliveries are found from three columns.
+    deliveries = archive.dropna(subset=["trans_id", "trans_date"]).select("trans_id", *DELIVERY_ORDER)
+    first = first_per_key(deliveries, ["trans_id"], DELIVERY_ORDER)
     late = (
-        first_per_key(
-            with_marks(archive).where("trans_id is not null and trans_date is not null"),
-            ["trans_id"],
-            DELIVERY_ORDER,
-        )
-        .where("trans_date <= mark")
+        lookup(with_marks(archive).where("trans_date <= mark"), first, first.columns, "semi")
         .withColumn("seconds_behind", seconds_between("trans_date", "mark"))
         .selectExpr("*", f"seconds_behind <= {lookback.total_seconds()} as recovered")
     )
     with warehouse.transaction("recover-late") as txn:
-        late = txn.keep(late, "late_rows").rows
+        late = txn.keep(late, "late_rows")
         txn.replace(STAGING, late.where("recovered"))
         too_late = late.where("not recovered").withColumn(
             "violations", sole_violation("trans_date", "too_late")
@@ -102,9 +102,7 @@ def increment_staging(spark: SparkSession, location: str) -> DataFrame:
     for extract in archived_extracts(archive):
         with warehouse.transaction(f"stage:{extract.name}") as txn:
             staged.append(stage(txn, extract.rows).rows)
-    return reduce(DataFrame.unionByName, staged).select(
-        "row_id", "extract_date", "trans_id", "trans_date", "mark"
-    )
+    return stack(staged).select("row_id", "extract_date", "trans_id", "trans_date", "mark")
 
 
 def increment_mark_ledger(spark: SparkSession, location: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cardloom.operators.joins import lookup
 from cardloom.operators.sequence import running_totals
 from cardloom.schema import EXTRACT_COLUMNS, EXTRACT_LINES, Table
-from cardloom.session import materialize
 from cardloom.sources.office_files import describe_files, parse_lines
+from cardloom.sources.scratch import materialize
 from cardloom.sources.warehouse import Warehouse, open_tables
 
 TYPED_LINES = Table("office_rows", {"line_id": "bigint", "file_name": "string", **EXTRACT_COLUMNS})
@@ -60,15 +60,13 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
 def store_parsed_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """Type the lines of all usable files; store the readable ones and quarantine the others."""
     with warehouse.transaction("parse-office-lines") as txn:
-        parsed = parse_lines(lines, describe_files(lines))
+        parsed = parse_lines(lines, materialize(describe_files(lines), "office-files"))
         text_if_rejected = F.expr("if(reason is null, null, line_text)")
         txn.drop(TYPED_LINES)
         txn.drop(REJECTED_LINES)
-        txn.append_either(
+        txn.distribute(
             parsed.withColumn("line_text", text_if_rejected),
-            "reason is null",
-            TYPED_LINES,
-            REJECTED_LINES,
+            {TYPED_LINES: "reason is null", REJECTED_LINES: "reason is not null"},
         )
 
 

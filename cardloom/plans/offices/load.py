@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 
 from cardloom.operators.constraints import RowChecks
 from cardloom.operators.dimensions import apply_images, latest_images
-from cardloom.plans.fraud.feed_report import RECENT_ACTIVITY, report_rows, stored_activity
+from cardloom.plans.fraud.feed_report import forget_recent_activity, report_rows, stored_activity
 from cardloom.plans.fraud.rules import DEFAULT_RULES, Rules
 from cardloom.plans.loading.dimensions import store_versions
 from cardloom.plans.loading.facts import IdRange, id_range, to_facts, unseen_transactions
-from cardloom.plans.loading.office_intake import REJECTED_LINES, TYPED_LINES
+from cardloom.plans.offices.intake import REJECTED_LINES, TYPED_LINES
 from cardloom.schema import DIMENSIONS, FACTS, LANDING, REPORT, STAR_TABLES, Dimension, Table
-from cardloom.session import scratch_folder
 from cardloom.sources.extracts import DAY_IN_NAME
 from cardloom.sources.office_files import describe_files, ignored_files, parse_lines, read_lines
 from cardloom.sources.replay import lay_out_office_files
 from cardloom.sources.report_files import export_report, read_exports
-from cardloom.sources.warehouse import Transaction, Warehouse, Written, open_tables
+from cardloom.sources.scratch import scratch_folder
+from cardloom.sources.transaction import Transaction, Written
+from cardloom.sources.warehouse import Warehouse, open_tables
 
 # Every file ever seen, with its status; the refused ones are those that were not ``new``.
 OFFICE_FILES = Table(
@@ -37,7 +38,7 @@ def load_office_files(
 
     Offices deliver on their own schedules, so the central feed's mark neither applies nor moves:
     a transaction is loaded unless its id is stored. With ``rules``, the new transactions are
-    judged among the stored ones around them and the hits are appended to the fraud report.
+    checked among the stored ones around them and the hits are appended to the fraud report.
     """
     with warehouse.transaction("load-office-files") as txn:
         lines = read_lines(txn.spark, folder, line_break)
@@ -52,12 +53,12 @@ def load_office_files(
         received = unseen.selectExpr(
             "*", "line_id as row_id", f"coalesce({named_day}, to_date(trans_date)) as extract_date"
         )
-        loaded = txn.keep(received, "loaded_rows").rows
+        loaded = txn.keep(received, "loaded_rows")
 
         txn.append(FACTS, to_facts(loaded, "file_name"))
         for dimension in DIMENSIONS:
             _upsert_unless_outdated(txn, dimension, loaded)
-        txn.drop(RECENT_ACTIVITY)
+        forget_recent_activity(txn)
         if rules is not None:
             txn.append(REPORT, report_rows(loaded, stored_activity(txn.base, loaded, rules), rules))
 
@@ -71,7 +72,7 @@ def run_office_daily(
 ) -> str:
     """The daily job for office files: load, report and export; gives the path of the export."""
     load_office_files(folder, warehouse, rules)
-    return export_report(warehouse.read(REPORT), report_folder, run_time or datetime.now())
+    return export_report(warehouse.read(REPORT), report_folder, run_time)
 
 
 def _register_files(txn: Transaction, folder: str, lines: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def _land_good_lines(txn: Transaction, parsed: DataFrame) -> Written:
     """Land the lines that are readable and meet the constraints, and quarantine the others."""
     checks = RowChecks.declared(LANDING)
     is_invalid = F.expr("reason is null") & ~checks.passed()
-    judged = parsed.withColumn("violations", F.when(is_invalid, checks.violations())).selectExpr(
+    checked = parsed.withColumn("violations", F.when(is_invalid, checks.violations())).selectExpr(
         *TYPED_LINES.columns,
         "cell_count",
         "if(reason is null and violations is null, null, line_text) as line_text",
@@ -95,8 +96,8 @@ def _land_good_lines(txn: Transaction, parsed: DataFrame) -> Written:
         "coalesce(bad_columns, array_join(violations.column_name, ',')) as bad_columns",
     )
     txn.drop(TYPED_LINES)
-    landing = txn.append_either(judged, "reason is null", TYPED_LINES, REJECTED_LINES, ids=id_range())
-    return landing.result()
+    conditions = {TYPED_LINES: "reason is null", REJECTED_LINES: "reason is not null"}
+    return txn.distribute(checked, conditions, ids=id_range()).result()
 
 
 def _upsert_unless_outdated(txn: Transaction, dimension: Dimension, loaded: DataFrame) -> None:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cardloom.functions.text import full_name
 from cardloom.operators.joins import lookup
 from cardloom.schema import ACCOUNTS, CARDS, CLIENTS, FACTS, TERMINALS
-from cardloom.sources.warehouse import Tables, open_tables
+from cardloom.sources.tables import Tables
+from cardloom.sources.warehouse import open_tables
 
 # The fact table has no key, so all its columns take part in ordering transactions that tie.
 FACT_ORDER = ("trans_date", *(name for name in FACTS.columns if name != "trans_date"))

@@ -1,18 +1,13 @@
-"""The Spark session the jobs expect, and the shared folder they use for intermediate data."""
+"""The Spark session the jobs expect, and running independent Spark jobs side by side in it."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -20,6 +15,7 @@ Result = TypeVar("Result")
 # How many independent Spark jobs one of our jobs submits side by side.
 CONCURRENT_JOBS = 8
 
+# No result depends on these; the first two are Spark's defaults, and hot keys in joins need them.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -34,45 +30,7 @@ SETTINGS = {
 
 def session_builder(app_name: str = "cardloom") -> SparkSession.Builder:
     """A builder with the recommended settings; master and resources are left to the caller."""
-    return SparkSession.builder.appName(app_name).config(map=SETTINGS)
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder that all executors can reach, as named by ``spark.checkpoint.dir``.
-
-    Only a local session may leave it unset; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="cardloom-"))
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
-
-    This cuts the lineage in a way that survives lost executors. Unlike ``checkpoint()`` it
-    leaves a table whose columns can be pruned and whose true size the optimizer knows.
-    """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def small_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
-    """A handful of rows as a DataFrame. Passing them as Arrow starts no Python workers."""
-    schema = StructType.fromDDL(ddl)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return SparkSession.Builder().appName(app_name).config(map=SETTINGS)
 
 
 def concurrently(

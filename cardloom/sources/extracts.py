@@ -8,6 +8,7 @@ into place once it is complete.
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,9 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.text import decoded_path, empty_text_to_null
-from cardloom.schema import EXTRACT_COLUMNS, LANDING, RECEIVED
+from cardloom.schema import EXTRACT_COLUMNS, FACTS, LANDING, RECEIVED
 from cardloom.sources.filesystem import literal_path
-from cardloom.sources.warehouse import Tables
+from cardloom.sources.tables import Tables
 
 DAY_IN_NAME = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
@@ -54,20 +55,28 @@ def read_extract(spark: SparkSession, path: str) -> Extract:
     return Extract(name, day, _received(rows, F.lit(day)))
 
 
-def stream_extracts(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the extracts that arrive in ``folder``, as a stream."""
-    rows = spark.readStream.schema(_FILE_SCHEMA).parquet(f"{literal_path(folder)}/*.parquet")
-    return _received(rows, F.to_date(F.regexp_extract(_arrived_name(), DAY_IN_NAME, 0)))
+def stream_extracts(
+    spark: SparkSession, folder: str, columns: Collection[str] = tuple(EXTRACT_COLUMNS)
+) -> DataFrame:
+    """The receipt columns and ``columns`` of the extracts that arrive in ``folder``, as a stream."""
+    rows = spark.readStream.schema(_FILE_SCHEMA).parquet(_arrivals(folder, "parquet"))
+    received = _received(rows, F.to_date(F.regexp_extract(_arrived_name(), DAY_IN_NAME, 0)))
+    return received.drop(*(name for name in EXTRACT_COLUMNS if name not in columns))
+
+
+def stream_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the Parquet files of facts that arrive in ``folder``, as a stream."""
+    return spark.readStream.schema(FACTS.ddl).parquet(f"{literal_path(folder)}/*.parquet")
 
 
 def stream_extract_names(spark: SparkSession, folder: str) -> DataFrame:
     """The ``name`` of each extract that arrives in ``folder``, once per part; no content is read.
 
-    Subfolders and files of other types do not match the pattern and are never listed.
+    Subfolders, undated names and other types do not match the pattern and are never listed.
     """
     listing = "path string, modificationTime timestamp, length bigint, content binary"
     files = spark.readStream.format("binaryFile").schema(listing)
-    return files.load(f"{literal_path(folder)}/*.parquet").select(_arrived_name().alias("name"))
+    return files.load(_arrivals(folder, "parquet")).select(_arrived_name().alias("name"))
 
 
 def read_archive(tables: Tables) -> DataFrame:
@@ -84,6 +93,11 @@ def archived_extracts(archive: DataFrame) -> list[Extract]:
     ]
 
 
+def _arrivals(folder: str, *types: str) -> str:
+    day = "-".join("[0-9]" * digits for digits in (4, 2, 2))
+    return f"{literal_path(folder)}/*{day}*.{{{','.join(types)}}}"
+
+
 def _received(rows: DataFrame, day: Column) -> DataFrame:
     row_id = F.expr("coalesce(row_id, _metadata.row_index) as row_id")
     return empty_text_to_null(rows.select(row_id, day.alias("extract_date"), *EXTRACT_COLUMNS))

@@ -1,7 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer.
 
 They go through Hadoop's ``FileSystem``, so a path may be anything that Spark itself can read.
-Nothing here deletes or overwrites.
+Nothing here overwrites a file.
 """
 
 from __future__ import annotations
@@ -21,8 +21,7 @@ class Folder:
     """A folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._path_class(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(given).toString()
@@ -30,6 +29,13 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path_class(self.path))
 
+    def create_temporary(self, prefix: str) -> str:
+        """Make a folder of a new, random name in here that lasts until the application ends."""
+        made = self._child(f"{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(made)
+        self._fs.deleteOnExit(made)
+        return made.toString()
+
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

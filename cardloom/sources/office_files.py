@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from cardloom.functions.text import decoded_path, matches
 from cardloom.operators.joins import lookup
 from cardloom.schema import EXTRACT_COLUMNS
-from cardloom.session import materialize
 from cardloom.sources.filesystem import Folder, literal_path
+from cardloom.sources.scratch import materialize
 
 # Each extract column by the name it has in a header.
 HEADER_NAMES = {name: "date" if name == "trans_date" else name for name in EXTRACT_COLUMNS}

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.schema import EXTRACT_LINES, FACTS, RECEIVED
-from cardloom.session import scratch_folder
 from cardloom.sources.extracts import extract_name
 from cardloom.sources.filesystem import Folder
-from cardloom.sources.warehouse import Tables
+from cardloom.sources.scratch import scratch_folder
+from cardloom.sources.tables import Tables
 
 
 class Replay:
@@ -21,7 +21,7 @@ class Replay:
     """
 
     def __init__(self, rows: DataFrame, file_by: str, name_pattern: str):
-        spark = rows.sparkSession
+        spark = self.spark = rows.sparkSession
         root = scratch_folder(spark, "replay")
         self._outbox = Folder(spark, f"{root}/outbox")
         self._inbox = Folder(spark, f"{root}/inbox")
@@ -38,8 +38,8 @@ class Replay:
 
     @classmethod
     def of_facts(cls, tables: Tables, files: int) -> Replay:
-        """The stored facts, dealt by day to some files, which thus arrive out of time order."""
-        number = F.expr(f"coalesce(pmod(unix_date(to_date(trans_date)), {files}), 0)")
+        """All stored facts, dealt to some files by their hour, so each day arrives in pieces."""
+        number = F.expr(f"coalesce(hour(trans_date), 0) * {files} div 24")
         return cls(tables.read(FACTS).withColumn("file", number), "file", "facts_{}.parquet")
 
     def __len__(self) -> int:

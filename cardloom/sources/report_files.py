@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,14 +27,14 @@ def export_name(run_time: datetime) -> str:
     return f"report_{run_time:%Y-%m-%d}_{run_time.hour}-{run_time.minute}-{run_time.second}"
 
 
-def export_report(report: DataFrame, report_folder: str, run_time: datetime) -> str:
+def export_report(report: DataFrame, report_folder: str, run_time: datetime | None = None) -> str:
     """Export the whole report and give its path. An export that already exists stays as it is.
 
     The export is a folder of part files, each with the header, so no task writes it all. It gets
-    its name only once it is complete.
+    its name only once it is complete. Without ``run_time`` the clock names it.
     """
     folder = Folder(report.sparkSession, report_folder)
-    name = f"{export_name(run_time)}.csv"
+    name = f"{export_name(run_time or _next_free_time(folder))}.csv"
     if not folder.holds(name):
         draft = f"{folder.path}/_draft-{uuid.uuid4().hex}"
         report.select(*REPORT.columns).write.options(**_CSV_OPTIONS).csv(draft)
@@ -42,6 +42,14 @@ def export_report(report: DataFrame, report_folder: str, run_time: datetime) ->
     return f"{folder.path}/{name}"
 
 
+def _next_free_time(folder: Folder) -> datetime:
+    """Now, or just after if another run has exported within this second."""
+    run_time = datetime.now()
+    while folder.holds(f"{export_name(run_time)}.csv"):
+        run_time += timedelta(seconds=1)
+    return run_time
+
+
 def read_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The rows of these exports, each with its ``export_name``."""
     reader = spark.read.schema(REPORT.ddl).options(**_CSV_OPTIONS)

@@ -15,100 +15,24 @@ from __future__ import annotations
 
 import json
 import logging
-import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
-from datetime import date
+from dataclasses import asdict
 from typing import Any
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from cardloom.operators.joins import lookup
 from cardloom.schema import Table
-from cardloom.session import CONCURRENT_JOBS, scratch_folder
+from cardloom.session import CONCURRENT_JOBS
 from cardloom.sources.filesystem import Folder, literal_path
+from cardloom.sources.scratch import scratch_folder
+from cardloom.sources.tables import Part, Snapshot, TableFolder, Tables
+from cardloom.sources.transaction import Transaction
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Part:
-    """One Parquet folder of a table, the run that added it and, if it holds one day, that day."""
-
-    path: str
-    rows: int
-    run: str
-    day: str | None = None
-
-
-@dataclass(frozen=True)
-class Written:
-    """A finished write: its rows as read back, and the figures observed on the way."""
-
-    rows: DataFrame
-    figures: dict[str, Any]
-
-
-@dataclass(frozen=True)
-class TableFolder:
-    """Read-only tables kept as ``<path>/<table name>.parquet``."""
-
-    spark: SparkSession
-    path: str
-
-    def paths(self, table: Table) -> list[str]:
-        return [f"{self.path}/{table.name}.parquet"]
-
-    def read(self, table: Table) -> DataFrame:
-        return _scan(self.spark, table, self.paths(table))
-
-
-@dataclass(frozen=True)
-class Snapshot:
-    """The warehouse as one commit left it. A table that was never written reads as empty.
-
-    ``runs`` maps each committed run to its last step. ``epoch`` is the version of the last reset.
-    """
-
-    spark: SparkSession
-    version: int = 0
-    epoch: int = 0
-    runs: dict[str, int] = field(default_factory=dict)
-    tables: dict[str, Table] = field(default_factory=dict)
-    parts: dict[str, list[Part]] = field(default_factory=dict)
-
-    def has_run(self, run: str, step: int = 0) -> bool:
-        return self.runs.get(run, -1) >= step
-
-    def has_table(self, table: Table) -> bool:
-        return table.name in self.tables
-
-    def row_count(self, table: Table) -> int:
-        return sum(part.rows for part in self.parts.get(table.name, []))
-
-    def paths(self, table: Table, wanted: Callable[[Part], bool] | None = None) -> list[str]:
-        return [part.path for part in filter(wanted, self.parts.get(table.name, []))]
-
-    def read(self, table: Table) -> DataFrame:
-        return _scan(self.spark, table, self.paths(table))
-
-    def read_run(self, table: Table, run: str) -> DataFrame:
-        """Just the rows that one run added."""
-        return _scan(self.spark, table, self.paths(table, lambda part: part.run == run))
-
-    def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
-        """Just these days of a table that is written with ``Transaction.replace_days``."""
-        labels = {day.isoformat() for day in days}
-        return _scan(self.spark, table, self.paths(table, lambda part: part.day in labels))
-
-
-Tables = TableFolder | Snapshot
-
-
 def open_tables(spark: SparkSession, location: str) -> Tables:
     """The tables at ``location``: a warehouse's newest commit, or else a folder of tables."""
     warehouse = Warehouse(spark, location)
@@ -132,16 +56,12 @@ class Warehouse:
 
     @classmethod
     def scratch_copy(cls, source: Tables, tables: Sequence[Table]) -> Warehouse:
-        """A new warehouse in the session's shared folder that starts with tables of ``source``."""
+        """A scratch warehouse that starts with tables of ``source``, whose files it only reads."""
         warehouse = cls.scratch(source.spark)
-        warehouse.adopt(source, tables)
-        return warehouse
-
-    def adopt(self, source: Tables, tables: Sequence[Table]) -> None:
-        """Take over existing tables by listing their files, which are never changed or moved."""
-        with self.transaction("adopt") as txn:
+        with warehouse.transaction("copy") as txn:
             for table in tables:
                 txn.link(table, source.paths(table))
+        return warehouse
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The newest commit, or an earlier one by its number."""
@@ -158,20 +78,33 @@ class Warehouse:
     def has_run(self, run: str, step: int = 0) -> bool:
         return self.snapshot().has_run(run, step)
 
+    def history(self) -> DataFrame:
+        """The ``rows`` of each ``table_name`` after each commit, with its ``version`` and ``run``."""
+        versions = range(1, self.snapshot().version + 1)
+        paths = [literal_path(f"{self._commits.path}/{_commit_name(n)}") for n in versions]
+        layout = "version bigint, run string, parts map<string, array<struct<rows: bigint>>>"
+        return (
+            self.spark.read.json(paths, schema=layout, multiLine=True)
+            .selectExpr("version", "run", "explode(parts) as (table_name, parts)")
+            .selectExpr("* except (parts)", "aggregate(parts.rows, 0L, (a, b) -> a + b) as rows")
+        )
+
     @contextmanager
     def transaction(self, run: str, step: int = 0) -> Iterator[Transaction]:
         """Commit the changes made in the block together, or none if it or any write fails."""
         with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
             txn = Transaction(self.snapshot(), self.location, run, pool)
             yield txn
-        self._write_commit(txn.outcome(step))
+        self._write_commit(txn.outcome(step), run)
         log.info("committed %s to %s as version %d", run, self.location, self._newest.version)
 
-    def _write_commit(self, snapshot: Snapshot) -> None:
+    def _write_commit(self, snapshot: Snapshot, run: str) -> None:
         def portable(part: Part) -> dict[str, Any]:
             return asdict(part) | {"path": part.path.removeprefix(f"{self.location}/")}
 
         commit = {
+            "version": snapshot.version,
+            "run": run,
             "epoch": snapshot.epoch,
             "runs": snapshot.runs,
             "tables": [asdict(table) for table in snapshot.tables.values()],
@@ -194,179 +127,5 @@ class Warehouse:
         return Snapshot(self.spark, version, commit["epoch"], commit["runs"], tables, parts)
 
 
-class Transaction:
-    """Changes that become visible together.
-
-    Reads see ``base``, the state at the start. Writes start at once and run side by side; a step
-    that needs another's output waits for it with ``.result()``.
-    """
-
-    def __init__(self, base: Snapshot, location: str, run: str, pool: ThreadPoolExecutor):
-        self.base = base
-        self.spark = base.spark
-        self._location = location
-        self._run = run
-        self._pool = pool
-        self._epoch = base.epoch
-        self._runs = dict(base.runs)
-        self._tables = dict(base.tables)
-        self._parts = {name: list(parts) for name, parts in base.parts.items()}
-        self._writes: list[Future] = []
-
-    def read(self, table: Table) -> DataFrame:
-        return self.base.read(table)
-
-    def create(self, table: Table) -> None:
-        """Declare a table anew, without rows."""
-        self.drop(table)
-        self._open(table)
-
-    def drop(self, table: Table) -> None:
-        """Stop listing a table; a missing one is no error."""
-        self._tables.pop(table.name, None)
-        self._parts.pop(table.name, None)
-
-    def forget_runs(self) -> None:
-        """Start a new epoch, in which no file has been loaded and no stream has run."""
-        self._runs.clear()
-        self._epoch = self.base.version + 1
-
-    def link(self, table: Table, paths: Sequence[str]) -> None:
-        """Make existing Parquet files or folders the content of a table, without copying them."""
-        self.drop(table)
-        parts = self._open(table)
-
-        def count() -> None:
-            for path in paths:
-                self._list(parts, path, _scan(self.spark, table, [path]).count())
-
-        self._start(count)
-
-    def append(self, table: Table, rows: DataFrame, **figures: Column) -> Future[Written]:
-        """Add rows, matched by column name. ``figures`` are aggregates to observe on the way.
-
-        Columns beyond the declared ones are stored too, but only the returned rows show them.
-        """
-        _check_columns(table, rows)
-        parts, path = self._open(table), self._new_folder(table.name)
-
-        def write() -> Written:
-            written = _write_and_read(rows, path, figures)
-            self._list(parts, path, written.figures["rows"])
-            return written
-
-        return self._start(write)
-
-    def replace(self, table: Table, rows: DataFrame, **figures: Column) -> Future[Written]:
-        """Like ``append``, but the rows take the place of all stored ones."""
-        self.drop(table)
-        return self.append(table, rows, **figures)
-
-    def append_either(
-        self, rows: DataFrame, condition: str, matching: Table, others: Table, **figures: Column
-    ) -> Future[Written]:
-        """Append each row to one of two tables, computing ``rows`` once; gives the matching rows."""
-        targets = {"matching": matching, "others": others}
-        for table in targets.values():
-            _check_columns(table, rows)
-        parts = {side: self._open(table) for side, table in targets.items()}
-        path = self._new_folder(matching.name)
-        sided = rows.selectExpr("*", f"if({condition}, 'matching', 'others') as side")
-        counts = {side: F.expr(f"count_if(side = '{side}')") for side in targets}
-
-        def write() -> Written:
-            seen = _write(sided, path, counts | figures, partition_by="side")
-            for side in targets:
-                self._list(parts[side], f"{path}/side={side}", seen[side])
-            stored = Table(matching.name, dict(rows.dtypes))
-            paths = [f"{path}/side=matching"] if seen["matching"] else []
-            return Written(_scan(self.spark, stored, paths), seen)
-
-        return self._start(write)
-
-    def replace_days(
-        self, table: Table, rows: DataFrame, day_of: Column, days: Collection[date]
-    ) -> None:
-        """Replace just these days of a table that is kept as one folder per day."""
-        _check_columns(table, rows)
-        parts, path = self._open(table), self._new_folder(table.name)
-        labels = {day.isoformat() for day in days}
-        parts[:] = [part for part in parts if part.day not in labels]
-
-        def write() -> None:
-            rows.withColumn("day", day_of).write.partitionBy("day").parquet(path)
-            stored = self.spark.read.schema(f"{table.ddl}, day string").parquet(literal_path(path))
-            for day, count in stored.groupBy("day").count().collect():
-                self._list(parts, f"{path}/day={day}", count, day)
-
-        self._start(write)
-
-    def delete(self, table: Table, keys: DataFrame) -> None:
-        """Remove the stored rows that match a row of ``keys``; only parts with any are rewritten."""
-        parts = self._open(table)
-        for part in self.base.parts.get(table.name, []):
-            stored = _scan(self.spark, table, [part.path])
-            if not lookup(stored, keys, keys.columns, "semi").isEmpty():
-                parts.remove(part)
-                self.append(table, lookup(stored, keys, keys.columns, "anti"))
-
-    def keep(self, rows: DataFrame, name: str, **figures: Column) -> Written:
-        """Write an intermediate result that several steps read; it belongs to no table."""
-        return _write_and_read(rows, self._new_folder(name), figures)
-
-    def outcome(self, step: int) -> Snapshot:
-        """The state to commit; raises the error of the first write that failed."""
-        for write in self._writes:
-            write.result()
-        runs = {**self._runs, self._run: step}
-        version = self.base.version + 1
-        return Snapshot(self.spark, version, self._epoch, runs, self._tables, self._parts)
-
-    def _open(self, table: Table) -> list[Part]:
-        self._tables[table.name] = table
-        return self._parts.setdefault(table.name, [])
-
-    def _list(self, parts: list[Part], path: str, rows: int, day: str | None = None) -> None:
-        if rows:
-            parts.append(Part(path, rows, self._run, day))
-
-    def _new_folder(self, name: str) -> str:
-        return f"{self._location}/tables/{name}/{self.base.version + 1}-{uuid.uuid4().hex}"
-
-    def _start(self, write: Callable[[], Any]) -> Future:
-        future = self._pool.submit(inheritable_thread_target(self.spark)(write))
-        self._writes.append(future)
-        return future
-
-
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
-
-
-def _scan(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
-    if paths:
-        return spark.read.schema(table.ddl).parquet(*map(literal_path, paths))
-    typed = ", ".join(f"cast(null as {kind}) as {name}" for name, kind in table.columns.items())
-    return spark.sql(f"select {typed} where false")
-
-
-def _check_columns(table: Table, rows: DataFrame) -> None:
-    given = dict(rows.dtypes)
-    wrong = [f"{name} {kind}" for name, kind in table.columns.items() if given.get(name) != kind]
-    if wrong:
-        raise ValueError(f"rows for {table.name} lack the columns: {', '.join(wrong)}")
-
-
-def _write_and_read(rows: DataFrame, path: str, figures: dict[str, Column]) -> Written:
-    seen = _write(rows, path, {"rows": F.expr("count(1)"), **figures})
-    return Written(rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path)), seen)
-
-
-def _write(
-    rows: DataFrame, path: str, figures: dict[str, Column], partition_by: str | None = None
-) -> dict[str, Any]:
-    """Figures are observed in the writing stage itself, where a retried task counts once."""
-    observation = Observation()
-    observed = rows.observe(observation, *(value.alias(name) for name, value in figures.items()))
-    observed.write.parquet(path, partitionBy=partition_by)
-    return observation.get
