@@ -16,9 +16,9 @@ def total(amount: str) -> Column:
     return F.expr(f"coalesce(sum(cast({amount} as decimal(38,2))), 0)")
 
 
-def finite(column: str) -> Column:
-    """A delivered amount, or null if it is infinite or not a number and so compares with nothing."""
-    return F.expr(f"if(abs({column}) < double('infinity'), {column}, null)")
+def finite(column: str) -> str:
+    """SQL for a delivered amount, null if infinite or not a number: it compares with nothing."""
+    return f"if(abs({column}) < double('infinity'), {column}, null)"
 
 
 def traffic_figures() -> list[Column]:

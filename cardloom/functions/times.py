@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 # rows a month has 35 million in a slice, and a year has only 105,000 slices.
 SLICE = timedelta(minutes=5)
 
+# The finest step of a timestamp.
+TICK = timedelta(microseconds=1)
+
 
 def instant(value: datetime | None) -> Column:
     """A zoneless timestamp literal."""
@@ -32,6 +35,11 @@ def time_slice(column: str, width: timedelta = SLICE) -> Column:
     return F.expr(f"({column} - timestamp_ntz'0001-01-01') div {duration(width)}")
 
 
+def ticks(column: str) -> Column:
+    """A timestamp as a whole number, for arithmetic that loses nothing."""
+    return time_slice(column, TICK)
+
+
 def seconds_between(earlier: str, later: str) -> Column:
     """The whole seconds from one timestamp to a later one, rounded down."""
     return F.expr(f"({later} - {earlier}) div interval '1' second")

@@ -28,9 +28,8 @@ def boundaries(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys, "moment")
         .agg(F.expr("sum(starts) as starts"), F.expr("sum(ends) as ends"))
     )
-    counted = running_totals(
-        moments, keys, ["moment"], time_slice("moment"), started=F.col("starts"), ended=F.col("ends")
-    )
+    so_far = {"started": F.col("starts"), "ended": F.col("ends")}
+    counted = running_totals(moments, keys, ["moment"], time_slice("moment"), **so_far)
     return counted.selectExpr("* except (ended)", "started - starts - ended as passing")
 
 

@@ -4,7 +4,9 @@ Both are equi-joins with a range condition. By key alone such a join compares ea
 periods of its key, which is fine for a few dozen. The time axis of a key with more is cut into
 cells, a cell that is still crowded is cut again, and the cell becomes part of the join key.
 
-Periods are ``[start_date, end_date)``, where a null end means no end.
+Periods are ``[start_date, end_date)``, where a null end means no end. Inside this module time is
+counted in ticks, and a period runs through its ``_cell`` from ``_from`` until ``_until``; a bound
+that lies on or beyond the cell's edge is null.
 """
 
 from __future__ import annotations
@@ -14,21 +16,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardloom.functions.times import ticks
 from cardloom.operators.joins import lookup, stack
 from cardloom.sources.scratch import materialize
 
 # A cell in which more periods than this start or end is cut into this many cells.
 CELL_CAPACITY = 64
 
-_TICK = "interval '0.000001' second"
-# In a cell a period runs from ``_from`` until ``_until``; a null bound lies on or beyond its edge.
 _SPANS_CELL = "_from is null and _until is null"
+_CLOSED_BOUNDS = (f"coalesce(_from, {-(2**62)}) as _from", f"coalesce(_until, {2**62}) as _until")
+_COVERS = "_from <= _tick and _tick < _until"
 
-# Cuts a cell's versions at all their starts and ends, and names the winner of each piece.
+# Cuts a cell's versions at all their bounds, and names the winner of each piece.
 _WINNING_PIECES = """inline(transform(cuts, (cut, i) -> struct(
     cut as _from,
     get(cuts, i + 1) as _until,
-    get(filter(ranked, v -> v.start_date <= cut and (v.end_date > cut) is not false), 0) as winner
+    get(filter(ranked, v -> v._from <= cut and cut < v._until), 0).version as winner
 )))"""
 
 
@@ -41,9 +44,9 @@ class VersionIndex:
     """
 
     def __init__(self, versions: DataFrame, key: str, capacity: int = CELL_CAPACITY):
-        attributes = ", ".join(versions.drop(key, "start_date", "end_date").columns)
-        version = f"struct(start_date, {attributes}, end_date) as version"
-        entries = _in_one_cell(versions).selectExpr(key, "_cell", "_from", "_until", version)
+        attributes = versions.drop(key, "start_date", "end_date").columns
+        version = F.struct("start_date", *attributes).alias("version")
+        entries = _in_one_cell(versions).select(key, "_cell", "_from", "_until", version)
         self._key = key
         self._cuts: list[_Cut] = []
         while cut := _Cut.of_crowded_cells(entries, key, capacity):
@@ -52,22 +55,25 @@ class VersionIndex:
             same_part = cut.divide(entries).groupBy(key, "_cell", "_from", "_until")
             entries = materialize(same_part.agg(F.expr("max(version) as version")), "versions")
         # No cell has more than ``capacity`` + 1 versions now, which bounds the collected list.
-        self._pieces = (
-            entries.groupBy(key, "_cell")
-            .agg(F.expr("sort_array(collect_list(version), false) as ranked"))
-            .selectExpr("*", "sort_array(array_union(ranked.start_date, ranked.end_date)) as cuts")
+        pieces = (
+            entries.selectExpr(key, "_cell", "version", *_CLOSED_BOUNDS)
+            .groupBy(key, "_cell")
+            .agg(F.expr("sort_array(collect_list(struct(version, _from, _until)), false) ranked"))
+            .selectExpr("*", "sort_array(array_union(ranked._from, ranked._until)) as cuts")
             .selectExpr(key, "_cell", _WINNING_PIECES)
             .where("winner is not null")
+            .selectExpr("* except (winner)", *(f"winner.{name}" for name in attributes))
         )
+        self._pieces = materialize(pieces, "pieces")
 
     def add_to(self, rows: DataFrame, time: str, wanted: Sequence[str]) -> DataFrame:
-        """Add the ``wanted`` columns of the key's version that covers ``time``, null if none does."""
-        located = rows.selectExpr("*", "0L as _cell")
+        """Add the ``wanted`` columns of the key's version at ``time``, null if there is none."""
+        located = _at_instant(rows, time)
         for cut in self._cuts:
-            located = cut.locate(located, time)
-        pieces = self._pieces.selectExpr("* except (winner)", *(f"winner.{n}" for n in wanted))
-        joined = lookup(located, pieces, [self._key, "_cell"], where=_covers(time))
-        return joined.drop("_cell", "_from", "_until")
+            located = _end_generated_code(cut.locate(located))
+        pieces = self._pieces.select(self._key, "_cell", "_from", "_until", *wanted)
+        joined = lookup(located, pieces, [self._key, "_cell"], where=_COVERS)
+        return joined.select(*rows.columns, *wanted)
 
 
 def intersect_periods(
@@ -82,7 +88,7 @@ def intersect_periods(
     def starting_within(later: DataFrame, earlier: DataFrame, where: str) -> DataFrame:
         starts = later.withColumnsRenamed({"start_date": "_start", "end_date": "_end"})
         return (
-            _join_covering(starts, "_start", earlier, key, capacity)
+            _join_covering(_at_instant(starts, "_start"), _in_one_cell(earlier), key, capacity)
             .where(where)
             .withColumns({"start_date": F.col("_start"), "end_date": F.least("end_date", "_end")})
             .drop("_start", "_end")
@@ -93,29 +99,40 @@ def intersect_periods(
     )
 
 
-def _join_covering(
-    rows: DataFrame, time: str, periods: DataFrame, key: str, capacity: int
-) -> DataFrame:
-    """Join each row to all periods of its key that cover ``time``.
+def _join_covering(located: DataFrame, entries: DataFrame, key: str, capacity: int) -> DataFrame:
+    """Join each row to all periods of its key that cover its instant.
 
     A period that spans a whole cell is joined there and takes no part in cutting it further.
     """
-    located, entries, pairs = rows.selectExpr("*", "0L as _cell"), _in_one_cell(periods), []
+
+    def joined(rows: DataFrame, periods: DataFrame) -> DataFrame:
+        closed = periods.selectExpr("* except (_from, _until)", *_CLOSED_BOUNDS)
+        return lookup(rows, closed, [key, "_cell"], "inner", where=_COVERS)
+
+    pairs = []
     while cut := _Cut.of_crowded_cells(entries, key, capacity):
-        located = materialize(cut.locate(located, time), "instants")
+        located = materialize(cut.locate(located), "instants")
         entries = materialize(cut.divide(entries), "periods")
-        pairs.append(lookup(located, entries.where(_SPANS_CELL), [key, "_cell"], "inner"))
+        pairs.append(joined(located, entries.where(_SPANS_CELL)))
         entries = entries.where(f"not ({_SPANS_CELL})")
-    pairs.append(lookup(located, entries, [key, "_cell"], "inner", where=_covers(time)))
-    return stack(pairs).drop("_cell", "_from", "_until")
+    return stack([*pairs, joined(located, entries)]).drop("_tick", "_cell", "_from", "_until")
+
+
+def _end_generated_code(rows: DataFrame) -> DataFrame:
+    """Leave rows and partitions as they are, but have Spark start a new generated method.
+
+    A dozen broadcast joins in one method are more than the JVM will compile to machine code.
+    """
+    return rows.coalesce(2**31 - 1)
 
 
 def _in_one_cell(periods: DataFrame) -> DataFrame:
-    return periods.selectExpr("*", "0L as _cell", "start_date as _from", "end_date as _until")
+    bounds = {"_from": ticks("start_date"), "_until": ticks("end_date")}
+    return periods.withColumns({"_cell": F.expr("0L"), **bounds})
 
 
-def _covers(time: str) -> str:
-    return f"(_from is null or _from <= {time}) and (_until is null or {time} < _until)"
+def _at_instant(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumns({"_cell": F.expr("0L"), "_tick": ticks(time)})
 
 
 class _Cut:
@@ -133,27 +150,28 @@ class _Cut:
         crowded = (
             entries.groupBy(key, "_cell")
             .agg(
-                F.expr("count(coalesce(_from, _until)) as _bounded"),
+                F.expr("count(coalesce(_from, _until)) as bounded"),
                 F.expr("min(least(_from, _until)) as _low"),
                 F.expr("max(greatest(_from, _until)) as _high"),
             )
-            .where(f"_bounded > {capacity}")
+            .where(f"bounded > {capacity}")
+            .selectExpr("* except (bounded)", f"(_high - _low) div {capacity} + 1 as _width")
         )
         return None if crowded.isEmpty() else cls(materialize(crowded, "crowded"), key, capacity)
 
-    def locate(self, rows: DataFrame, time: str) -> DataFrame:
+    def locate(self, rows: DataFrame) -> DataFrame:
         """Move each row on to the new cell that holds its instant."""
-        cell = self._cell(self._place(time))
-        return self._with_crowds(rows).withColumn("_cell", F.expr(cell)).select(rows.columns)
+        cell = F.expr(self._cell(self._place("_tick")))
+        return self._with_crowds(rows).withColumn("_cell", cell).select(rows.columns)
 
     def divide(self, entries: DataFrame) -> DataFrame:
         """Repeat each period in all new cells that it reaches, clipped to each."""
-        first = f"if(_from is null, 0, {self._place('_from')})"
-        last = f"if(_until is null, {self._parts + 1}, {self._place(f'_until - {_TICK}')})"
+        first = f"coalesce({self._place('_from')}, 0)"
+        last = f"coalesce({self._place('_until - 1')}, {self._parts + 1})"
         places = f"explode_outer(if(_low is null, null, sequence({first}, {last}))) as _place"
         clipped = {
             "_cell": F.expr(self._cell("_place")),
-            "_from": F.expr(f"if({self._place(f'_from - {_TICK}')} != _place, null, _from)"),
+            "_from": F.expr(f"if({self._place('_from - 1')} != _place, null, _from)"),
             "_until": F.expr(f"if({self._place('_until')} != _place, null, _until)"),
         }
         spread = self._with_crowds(entries).selectExpr("*", places)
@@ -162,11 +180,10 @@ class _Cut:
     def _with_crowds(self, rows: DataFrame) -> DataFrame:
         return lookup(rows, self._crowded, [self._key, "_cell"])
 
-    def _place(self, time: str) -> str:
+    def _place(self, tick: str) -> str:
         """Which of a cell's new cells holds an instant; null if the cell is not cut."""
-        width = f"((_high - _low) / {self._parts} + {_TICK})"
-        return f"""case when {time} < _low then 0 when {time} >= _high then {self._parts + 1}
-            else 1 + ({time} - _low) div {width} end"""
+        return f"""case when {tick} < _low then 0 when {tick} >= _high then {self._parts + 1}
+            else 1 + ({tick} - _low) div _width end"""
 
     def _cell(self, place: str) -> str:
         return f"coalesce(_cell * {self._parts + 2} + {place} + 1, _cell)"

@@ -19,23 +19,24 @@ DEFAULT_RUN_DAY = date(2024, 3, 1)
 
 
 def client_activity_profile(spark: SparkSession, location: str) -> DataFrame:
-    """One row per client, idle ones too: products held, activity, refusals, turnover, usual city."""
+    """Per client, idle ones too: products held, activity, refusals, turnover and usual city."""
     tables = open_tables(spark, location)
     accounts = tables.read(ACCOUNTS.current).groupBy(F.expr("client as client_id"))
-    cards = card_accounts(tables).groupBy("client_id")
+    owners = materialize(card_accounts(tables).select("card_num", "client_id"), "card-owners")
+    cards = owners.groupBy("client_id")
     return (
         tables.read(CLIENTS.current)
         .select("client_id")
         .join(accounts.agg(F.expr("count(1) as accounts")), "client_id", "left")
         .join(cards.agg(F.expr("count(1) as cards")), "client_id", "left")
-        .join(_activity(tables), "client_id", "left")
+        .join(_activity(owners, tables), "client_id", "left")
         .fillna(0)
     )
 
 
-def _activity(tables: Tables) -> DataFrame:
+def _activity(owners: DataFrame, tables: Tables) -> DataFrame:
     """Totals by day and by city come from one pass, and only they meet in a client's group."""
-    owned = lookup(transactions(tables), card_accounts(tables), "card_num", "inner")
+    owned = lookup(transactions(tables), owners, "card_num", "inner")
     by_day_or_city = (
         with_terminal(owned, tables)
         .withColumn("day", F.to_date("trans_date"))

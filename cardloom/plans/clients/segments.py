@@ -24,6 +24,8 @@ SEGMENT_CENTRES = Table(
 
 # k-means only finds a local optimum, so it is started in several ways and the best run is kept.
 _STARTS = ("k-means||", "k-means||", "random", "random")
+# In standard deviations.
+_GRID_STEP = 0.05
 
 
 def client_features(tables: Tables) -> DataFrame:
@@ -40,8 +42,7 @@ def fit_segments(features: DataFrame, warehouse: Warehouse, segments: int = SEGM
     """Learn the scaling and the segment centres from ``features`` and store them."""
     spreads = features.select(*(F.stddev_pop(name) for name in FEATURES)).first()
     scales = [1 / spread if spread and spread > 1e-12 else 0.0 for spread in spreads]
-    centres = _best_centres(features, scales, segments) if spreads[0] is not None else []
-    listed = F.lit(centres).cast("array<array<double>>")
+    listed = F.lit(_best_centres(features, scales, segments)).cast("array<array<double>>")
     rows = warehouse.spark.range(1).select(
         F.posexplode(listed).alias("segment", "centre"), F.lit(scales).alias("scales")
     )
@@ -77,15 +78,29 @@ def _scaled(scales: list[float]) -> list[Column]:
 
 
 def _best_centres(features: DataFrame, scales: list[float], segments: int) -> list[list[float]]:
-    """Equal clients become one weighted point, so no two random starting centres coincide."""
-    distinct = features.groupBy(F.array(*_scaled(scales)).alias("point")).count()
-    points = materialize(distinct, "points").withColumn("features", array_to_vector("point"))
+    """Cluster the cells of a fine grid, each weighted by its clients, instead of all clients.
+
+    Only if that leaves too few points are the clients taken as they are.
+    """
+    scaled = _scaled(scales)
+    summary = (F.array(*map(F.avg, scaled)).alias("point"), F.expr("count(1) as weight"))
+    for cell in ([F.floor(value / _GRID_STEP) for value in scaled], scaled):
+        cells = features.groupBy(F.array(*cell).alias("cell")).agg(*summary)
+        points = materialize(cells, "points")
+        some = [row.point for row in points.take(segments + 1)]
+        if len(some) > segments:
+            return sorted(_k_means(points, segments))
+    return sorted(some)
+
+
+def _k_means(points: DataFrame, segments: int) -> list[list[float]]:
+    vectors = points.withColumn("features", array_to_vector("point"))
 
     def fit(numbered_start: tuple[int, str]) -> KMeansModel:
         seed, start = numbered_start
-        means = KMeans(k=segments, initMode=start, seed=seed, weightCol="count", tol=0.01)
-        return means.fit(points)
+        means = KMeans(k=segments, initMode=start, seed=seed, weightCol="weight")
+        return means.setMaxIter(40).setTol(0.01).fit(vectors)
 
-    models = concurrently(features.sparkSession, fit, enumerate(_STARTS))
+    models = concurrently(points.sparkSession, fit, enumerate(_STARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return sorted(centre.tolist() for centre in best.clusterCenters())
+    return [centre.tolist() for centre in best.clusterCenters()]

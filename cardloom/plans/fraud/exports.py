@@ -11,10 +11,11 @@ from cardloom.functions.text import full_name
 from cardloom.functions.times import instant
 from cardloom.operators.joins import lookup
 from cardloom.operators.picking import first_per_key
+from cardloom.plans.fraud.report import fraud_report
 from cardloom.plans.fraud.rules import is_expired
 from cardloom.schema import DELIVERY_ORDER, REPORT
 from cardloom.sources.extracts import archived_extracts, read_archive
-from cardloom.sources.report_files import export_name, export_report, read_exports
+from cardloom.sources.report_files import export_name, export_report, read_csv_exports, read_export
 from cardloom.sources.scratch import materialize, scratch_folder
 from cardloom.sources.warehouse import Warehouse, open_tables
 
@@ -52,7 +53,7 @@ def _expired_passport_hits(archive: DataFrame) -> DataFrame:
 def report_append_export(
     spark: SparkSession, location: str, report_folder: str | None = None, at: time = MORNING_RUN
 ) -> DataFrame:
-    """Report each extract's expired passports the next morning; sums up the exports as read back."""
+    """Report each extract's expired passports the next morning, and sum up each export."""
     archive = read_archive(open_tables(spark, location))
     found = materialize(_expired_passport_hits(archive), "hits")
     warehouse = Warehouse.scratch(spark)
@@ -67,7 +68,7 @@ def report_append_export(
     listed = F.array(*runs).cast("array<struct<export_name: string, run_time: timestamp_ntz>>")
     exports = spark.range(1).select(F.inline(listed))
     contents = (
-        lookup(read_exports(spark, paths), exports, "export_name")
+        lookup(read_csv_exports(spark, paths), exports, "export_name")
         .groupBy("export_name")
         .agg(
             F.expr("count(1) as total_rows"),
@@ -77,3 +78,12 @@ def report_append_export(
         )
     )
     return exports.select("export_name").join(contents, "export_name", "left").fillna(0)
+
+
+def workbook_report_export(
+    spark: SparkSession, location: str, report_folder: str | None = None
+) -> DataFrame:
+    """The fraud report over the stored facts, exported as Excel workbooks and read back."""
+    report_folder = report_folder or scratch_folder(spark, "reports")
+    export = export_report(fraud_report(spark, location), report_folder, file_type="xlsx")
+    return read_export(spark, export)

@@ -39,7 +39,9 @@ _ACTIVITY = Table(
 _ORDER = ("trans_date", "trans_id", "city", "oper_result", "amt")
 
 
-def report_on_load(txn: Transaction, loaded: DataFrame, mark: datetime | None, rules: Rules) -> None:
+def report_on_load(
+    txn: Transaction, loaded: DataFrame, mark: datetime | None, rules: Rules
+) -> None:
     """Append the hits of a daily load, and carry over what the next load can still reach."""
     # Named after its reach, so that a run with other limits does not rely on it.
     reach = f"{rules.depth}_within_{rules.horizon.total_seconds():.0f}s"
@@ -83,7 +85,7 @@ def report_rows(loaded: DataFrame, earlier: DataFrame, rules: Rules) -> DataFram
     activity = _feed_activity(loaded).unionByName(earlier, allowMissingColumns=True)
     found = hits(with_flags(activity, _ORDER, rules).where("extract_date is not null"))
     of_client = ["client_id", "extract_date"]
-    described = _feed_activity(loaded).select(
+    described = loaded.withColumnRenamed("client", "client_id").select(
         *of_client, "trans_date", "trans_id", "passport", full_name().alias("fio"), "phone"
     )
     contacts = last_per_key(described, of_client, ["trans_date", "trans_id"])
@@ -97,6 +99,15 @@ def report_rows(loaded: DataFrame, earlier: DataFrame, rules: Rules) -> DataFram
 
 
 def _feed_activity(rows: DataFrame) -> DataFrame:
-    """Extract rows with the columns that the rules read."""
-    renamed = rows.selectExpr("*", "client as client_id", "account_valid_to as valid_to")
-    return renamed.withColumn("amt", finite("amount"))
+    """Extract rows as the columns that the rules read."""
+    return rows.selectExpr(
+        "extract_date",
+        "client as client_id",
+        "trans_date",
+        "trans_id",
+        "city",
+        "oper_result",
+        f"{finite('amount')} as amt",
+        "passport_valid_to",
+        "account_valid_to as valid_to",
+    )

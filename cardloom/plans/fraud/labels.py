@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardloom.operators.joins import lookup
 from cardloom.schema import CHARGEBACKS, FACTS
+from cardloom.sources.scratch import materialize
 from cardloom.sources.tables import Tables
 
 
@@ -25,4 +26,5 @@ def with_fraud_label(rows: DataFrame, tables: Tables) -> DataFrame:
 def defrauded_cards(tables: Tables) -> DataFrame:
     """Each card with confirmed fraud, and ``first_fraud``, the earliest known time of it."""
     frauds = lookup(tables.read(FACTS), confirmed_fraud(tables), "trans_id", "semi")
-    return frauds.groupBy("card_num").agg(F.expr("min(trans_date) as first_fraud"))
+    cards = frauds.groupBy("card_num").agg(F.expr("min(trans_date) as first_fraud"))
+    return materialize(cards, "defrauded-cards")

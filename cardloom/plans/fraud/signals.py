@@ -1,4 +1,4 @@
-"""Signs of fraud beyond the four rules: bursts of card use, and spending after a phone change."""
+"""Signs of trouble beyond the four rules: bursts, double charges, spending after a new phone."""
 
 from __future__ import annotations
 
@@ -8,17 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardloom.functions.money import total
-from cardloom.functions.times import duration, time_slice
+from cardloom.functions.times import TICK, duration, seconds_between, ticks, time_slice
 from cardloom.operators.joins import lookup
+from cardloom.operators.sequence import with_previous
 from cardloom.plans.history.timelines import read_timeline
 from cardloom.plans.star import card_holders, transactions
-from cardloom.schema import CLIENTS, FACTS
+from cardloom.schema import CHARGEBACKS, CLIENTS, FACTS
 from cardloom.sources.scratch import materialize
 from cardloom.sources.tables import Tables
 from cardloom.sources.warehouse import open_tables
 
-_TICK = timedelta(microseconds=1)
-
 
 def card_velocity_alerts(
     spark: SparkSession, location: str, uses: int = 5, within: timedelta = timedelta(minutes=10)
@@ -29,16 +28,16 @@ def card_velocity_alerts(
     of the minutes before it, so a window holds one span of a card however busy the card is. A
     burst is the difference of two running counts, which costs the same for any length of time.
     """
-    width = 12 * within + _TICK
+    width = 12 * within + TICK
     instants = (
         transactions(open_tables(spark, location))
         .groupBy("card_num", "trans_date")
         .count()
         .withColumn("span", _spans_reached("trans_date", within, width))
-        .withColumn("tick", time_slice("trans_date", _TICK))
+        .withColumn("tick", ticks("trans_date"))
     )
     so_far = Window.partitionBy("card_num", "span").orderBy("tick")
-    too_old = so_far.rangeBetween(Window.unboundedPreceding, -(within // _TICK) - 1)
+    too_old = so_far.rangeBetween(Window.unboundedPreceding, -(within // TICK) - 1)
     burst = F.sum("count").over(so_far) - F.coalesce(F.sum("count").over(too_old), F.lit(0))
     return (
         instants.withColumn("burst", burst)
@@ -52,6 +51,36 @@ def card_velocity_alerts(
     )
 
 
+def double_charges(
+    spark: SparkSession, location: str, within: timedelta = timedelta(minutes=10)
+) -> DataFrame:
+    """Successful charges that soon repeat another one's card, terminal and amount under a new id.
+
+    ``is_disputed`` tells whether the holder has already complained of being charged twice.
+    """
+    tables = open_tables(spark, location)
+    same_charge, order = ["card_num", "terminal", "amt"], ["trans_date", "trans_id"]
+    charges = (
+        tables.read(FACTS)
+        .where("oper_result = 'SUCCESS' and oper_type in ('PAYMENT', 'WITHDRAWAL') and amt > 0")
+        .select(*order, *same_charge)
+        .dropna()
+        .distinct()
+    )
+    repeats = with_previous(charges, same_charge, order, time_slice("trans_date"), order).where(
+        f"trans_id != prev1.trans_id and trans_date - prev1.trans_date <= {duration(within)}"
+    )
+    disputes = tables.read(CHARGEBACKS).where("reason = 'CHARGED_TWICE'")
+    return lookup(repeats, disputes.groupBy("trans_id").count(), "trans_id").select(
+        "trans_id",
+        "trans_date",
+        *same_charge,
+        F.col("prev1.trans_id").alias("prev_trans_id"),
+        seconds_between("prev1.trans_date", "trans_date").alias("gap_seconds"),
+        F.expr("count is not null as is_disputed"),
+    )
+
+
 def phone_changes(tables: Tables) -> DataFrame:
     """Each ``client_id`` and ``changed_at`` at which one known phone gives way to another."""
     sides = "stack(2, end_date, true, start_date, false) as (changed_at, is_old)"
@@ -108,9 +137,10 @@ def spend_after_phone_change(
 
 def _spending_around(markers: DataFrame, tables: Tables, width: timedelta) -> DataFrame:
     """The successful transactions in the marked spans, summed per client and instant."""
-    cards = lookup(card_holders(tables).select("card_num", "client_id"), markers, "client_id", "semi")
-    successes = lookup(tables.read(FACTS).where("oper_result = 'SUCCESS'"), cards, "card_num", "inner")
-    placed = successes.withColumn("span", time_slice("trans_date", width))
+    holders = card_holders(tables).select("card_num", "client_id")
+    successes = tables.read(FACTS).where("oper_result = 'SUCCESS'")
+    watched = lookup(successes, lookup(holders, markers, "client_id", "semi"), "card_num", "inner")
+    placed = watched.withColumn("span", time_slice("trans_date", width))
     return (
         lookup(placed, markers, ["client_id", "span"], "semi")
         .distinct()

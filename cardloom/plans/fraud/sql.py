@@ -71,6 +71,8 @@ select trans_date as fraud_dt, try_cast(passport_num as bigint) as passport, fio
 from hits
 where regexp_full_match(passport_num, '[0-9]{{1,18}}') and fio != '' and phone != ''"""
 
+WORKBOOK_REPORT_EXPORT_SQL = FRAUD_REPORT_SQL
+
 FRAUD_REPORT_AS_OF_SQL = f"""
 with {AS_OF},
 activity as (select distinct *, terminal_city as city from as_of where has_client),
@@ -152,6 +154,20 @@ from (
 where burst >= 5
 group by card_num, alert_day"""
 
+DOUBLE_CHARGES_SQL = """
+select trans_id, trans_date, card_num, terminal, amt, lag(trans_id) over same as prev_trans_id,
+    (epoch_us(trans_date) - epoch_us(lag(trans_date) over same)) // 1000000 as gap_seconds,
+    exists (select 1 from chargebacks b where b.trans_id = f.trans_id and reason = 'CHARGED_TWICE')
+        as is_disputed
+from (
+    select distinct trans_id, trans_date, card_num, terminal, amt from fact_transactions
+    where oper_result = 'SUCCESS' and oper_type in ('PAYMENT', 'WITHDRAWAL') and amt > 0
+        and trans_id is not null and trans_date is not null and terminal is not null
+) f
+window same as (partition by card_num, terminal, amt order by trans_date, trans_id)
+qualify trans_id != prev_trans_id
+    and trans_date <= lag(trans_date) over same + interval 10 minute"""
+
 SPEND_AFTER_PHONE_CHANGE_SQL = f"""
 with {ACTIVITY}, changes as (
     select distinct h.client_id, h.end_date as changed_at
@@ -192,7 +208,8 @@ _SPREAD_TEN_TIMES = ",\n".join(
 )
 FRAUD_RISK_PROPAGATION_SQL = f"""
 with cards_0 as materialized (
-    select card_num, max(cast({IS_FRAUD} as double)) as risk from fact_transactions group by card_num
+    select card_num, max(cast({IS_FRAUD} as double)) as risk
+    from fact_transactions group by card_num
 ), edges as materialized (
     select distinct card_num, terminal, risk as flag
     from fact_transactions join cards_0 using (card_num) where terminal is not null

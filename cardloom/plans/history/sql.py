@@ -103,7 +103,8 @@ def _periods_of(dimension: Dimension) -> str:
 
 _OWNED = f"""
     select k.card_num, k.account_num, a.client as client_id,
-        greatest(k.start_date, a.start_date) as start_date, least(k.end_date, a.end_date) as end_date
+        greatest(k.start_date, a.start_date) as start_date,
+        least(k.end_date, a.end_date) as end_date
     from ({_periods_of(CARDS)}) k
     join ({_periods_of(ACCOUNTS)}) a on a.account_num = k.account_num
     where a.client is not null and k.start_date < k.end_date and a.start_date < a.end_date"""
@@ -134,7 +135,8 @@ HISTORY_INTERVAL_AUDIT_SQL = union_all(
         select dim_key, if(start_date < reach, 'overlap', 'gap'), 1
         from ordered where start_date != reach
     )
-    select '{dimension.name}' as dimension, dim_key, issue, cast(sum(found) as bigint) as occurrences
+    select '{dimension.name}' as dimension, dim_key, issue,
+        cast(sum(found) as bigint) as occurrences
     from issues group by dim_key, issue"""
     for dimension in DIMENSIONS
 )

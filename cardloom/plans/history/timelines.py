@@ -115,4 +115,5 @@ def history_interval_audit(spark: SparkSession, location: str) -> DataFrame:
     issues = versions.unpivot(
         keys, ["repeated", "missing_date", "empty_period"], "issue", "found"
     ).unionByName(breaks.unpivot(keys, ["overlap", "gap"], "issue", "found"))
-    return issues.where("found > 0").groupBy(*keys, "issue").agg(F.expr("sum(found) as occurrences"))
+    per_issue = issues.where("found > 0").groupBy(*keys, "issue")
+    return per_issue.agg(F.expr("sum(found) as occurrences"))

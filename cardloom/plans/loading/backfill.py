@@ -11,7 +11,7 @@ from cardloom.operators.dimensions import timeline
 from cardloom.operators.joins import stack
 from cardloom.operators.marks import past_marks
 from cardloom.operators.picking import first_per_key
-from cardloom.plans.loading.dimensions import upsert_dimension
+from cardloom.plans.loading.dimensions import upsert_dimensions
 from cardloom.plans.loading.facts import to_facts
 from cardloom.plans.loading.reset import require_empty
 from cardloom.plans.loading.staging import advance_mark
@@ -33,8 +33,7 @@ def backfill(warehouse: Warehouse, archive: DataFrame) -> None:
         advance_mark(txn, valid)
         first_staged = first_per_key(past_marks(valid), ["trans_id"], DELIVERY_ORDER)
         loaded = txn.keep(first_staged, "loaded_rows")
-        for dimension in DIMENSIONS:
-            upsert_dimension(txn, dimension, loaded)
+        upsert_dimensions(txn, loaded)
         txn.append(FACTS, to_facts(loaded))
 
 

@@ -6,11 +6,19 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardloom.operators.joins import stack
 from cardloom.plans.fraud.rules import DEFAULT_RULES, Rules
 from cardloom.plans.loading.increment import load_extract
 from cardloom.plans.loading.reset import reset_warehouse
 from cardloom.schema import REPORT
-from cardloom.sources.extracts import read_extract
+from cardloom.session import concurrently
+from cardloom.sources.extracts import (
+    Extract,
+    archived_extracts,
+    read_archive,
+    read_extract,
+    write_extract_workbooks,
+)
 from cardloom.sources.replay import Replay
 from cardloom.sources.report_files import export_report
 from cardloom.sources.scratch import scratch_folder
@@ -23,6 +31,7 @@ def run_daily(
     report_folder: str,
     rules: Rules = DEFAULT_RULES,
     run_time: datetime | None = None,
+    export_as: str = "csv",
 ) -> str:
     """Load one extract file, report its fraud hits and export the whole report; gives its path.
 
@@ -30,7 +39,7 @@ def run_daily(
     that stopped between its commit and its export. ``run_time`` names the export (default: now).
     """
     load_extract(warehouse, read_extract(warehouse.spark, extract_path), rules)
-    return export_report(warehouse.read(REPORT), report_folder, run_time)
+    return export_report(warehouse.read(REPORT), report_folder, run_time, export_as)
 
 
 def daily_load_report(spark: SparkSession, location: str) -> DataFrame:
@@ -41,3 +50,15 @@ def daily_load_report(spark: SparkSession, location: str) -> DataFrame:
     for path in Replay.of_extracts(open_tables(spark, location)):
         run_daily(path, warehouse, report_folder)
     return warehouse.read(REPORT)
+
+
+def workbook_extract_scan(spark: SparkSession, location: str) -> DataFrame:
+    """The archived extracts written out as Excel workbooks and read as the daily job reads them."""
+    archive = read_archive(open_tables(spark, location))
+    folder = scratch_folder(spark, "workbooks")
+
+    def through_excel(extract: Extract) -> DataFrame:
+        return read_extract(spark, write_extract_workbooks(extract, folder)).rows
+
+    extracts = concurrently(spark, through_excel, archived_extracts(archive))
+    return stack([archive.where("false"), *extracts]).drop("row_id")

@@ -13,6 +13,7 @@ from cardloom.operators.joins import stack
 from cardloom.operators.marks import past_marks
 from cardloom.plans.loading.staging import advance_mark, read_mark
 from cardloom.schema import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, MARK, TERMINALS, Dimension, Table
+from cardloom.session import concurrently
 from cardloom.sources.extracts import read_archive
 from cardloom.sources.tables import Snapshot
 from cardloom.sources.transaction import Transaction
@@ -38,6 +39,11 @@ def upsert_dimension(
     store_versions(txn, dimension, versions)
 
 
+def upsert_dimensions(txn: Transaction, rows: DataFrame) -> None:
+    """Upsert all four dimensions from these extract rows, side by side."""
+    concurrently(txn.spark, lambda dimension: upsert_dimension(txn, dimension, rows), DIMENSIONS)
+
+
 def merge_extracts(
     warehouse: Warehouse,
     archive: DataFrame,

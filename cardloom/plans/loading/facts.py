@@ -194,8 +194,9 @@ def feed_fact_reconciliation(spark: SparkSession, location: str) -> DataFrame:
         .where(identified)
         .select(*DELIVERY_ORDER, "trans_id", "trans_date", to_cents("amount").alias("amt"))
     )
-    feed = last_per_key(delivered, ["trans_id"], DELIVERY_ORDER).selectExpr(*columns, "true is_feed")
-    facts = tables.read(FACTS).where(identified).selectExpr(*columns, "false is_feed")
+    latest = last_per_key(delivered, ["trans_id"], DELIVERY_ORDER)
+    feed = latest.selectExpr(*columns, "true as is_feed")
+    facts = tables.read(FACTS).where(identified).selectExpr(*columns, "false as is_feed")
     amounts_differ = "min(amt) < max(amt) or count(amt) between 1 and count(1) - 1"
     return (
         feed.unionByName(facts)

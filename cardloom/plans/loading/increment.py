@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from cardloom.operators.constraints import RowChecks
 from cardloom.plans.fraud.feed_report import forget_recent_activity, report_on_load
 from cardloom.plans.fraud.rules import Rules
-from cardloom.plans.loading.dimensions import upsert_dimension
+from cardloom.plans.loading.dimensions import upsert_dimensions
 from cardloom.plans.loading.facts import to_facts, unseen_transactions
 from cardloom.plans.loading.reset import adopt_tables
 from cardloom.plans.loading.staging import land, stage
-from cardloom.schema import DIMENSIONS, FACTS, LANDING, QUARANTINE, STAR_TABLES
+from cardloom.schema import FACTS, LANDING, QUARANTINE, STAR_TABLES
 from cardloom.sources.extracts import DAY_IN_NAME, Extract, archived_extracts, read_archive
 from cardloom.sources.warehouse import Warehouse, open_tables
 
@@ -51,8 +51,7 @@ def load_extract(
         loaded = txn.keep(unseen, "loaded_rows")
 
         on_step("dimensions")
-        for dimension in DIMENSIONS:
-            upsert_dimension(txn, dimension, loaded)
+        upsert_dimensions(txn, loaded)
 
         on_step("facts")
         txn.append(FACTS, to_facts(loaded))

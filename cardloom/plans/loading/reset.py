@@ -1,4 +1,4 @@
-"""Set up a warehouse, empty or from existing tables. Neither happens as a side effect of a start."""
+"""Set up a warehouse, empty or from existing tables. Either happens only on request."""
 
 from __future__ import annotations
 

@@ -52,7 +52,7 @@ def stocktake(spark: SparkSession, states: dict[date, Snapshot]) -> DataFrame:
 
 
 def load_restart_recovery(spark: SparkSession, location: str) -> DataFrame:
-    """Fail the last extract's load half way, start the job again, and take stock after each extract.
+    """Fail the last load half way, start the job again, and take stock after each extract.
 
     The second start knows nothing but the warehouse's location. Its outcome equals that of an
     undisturbed run.

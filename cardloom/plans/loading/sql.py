@@ -5,6 +5,7 @@ from __future__ import annotations
 from cardloom.plans.fraud.sql import hits_in_activity
 from cardloom.plans.sql import (
     AS_FACT,
+    CENTS,
     FACT_COLUMNS,
     FEED,
     FULL_NAME,
@@ -36,9 +37,10 @@ _IS_LAST_DELIVERY = (
 
 
 def _staged(rows: str) -> str:
-    """``marked``, the rows with the latest time of all earlier extracts, and the ``staged`` ones."""
+    """The rows ``marked`` with the latest time of all earlier extracts, and the ``staged`` ones."""
     return f"""marked as (
-        select *, (select max(trans_date) from {rows} e where e.extract_date < r.extract_date) as mark
+        select *,
+            (select max(trans_date) from {rows} e where e.extract_date < r.extract_date) as mark
         from {rows} r
     ), staged as (select * from marked where trans_date > coalesce(mark, timestamp '-infinity'))"""
 
@@ -52,6 +54,20 @@ with {FEED}
 select {", ".join(LANDING.columns)} from feed
 where extract_date = (select max(extract_date) from feed)"""
 
+WORKBOOK_EXTRACT_SCAN_SQL = f"""
+with {FEED}
+select * exclude (row_id) from feed where concat({", ".join(LANDING.columns)}) != ''"""
+
+UNLOADED_TRANSACTIONS_SQL = f"""
+with {_LOADED}
+select trans_id,
+    if(trans_id in (select trans_id from valid), 'behind_mark', 'invalid') as reason,
+    count(*) over (partition by trans_id) as deliveries, extract_date, trans_date, card,
+    {CENTS} as amt
+from feed anti join loaded using (trans_id)
+where trans_id is not null
+qualify {_IS_LAST_DELIVERY}"""
+
 INCREMENT_STAGING_SQL = f"""
 with {_STAGED} select row_id, extract_date, trans_id, trans_date, mark from staged"""
 
@@ -225,8 +241,9 @@ LOAD_RESTART_RECOVERY_SQL = f"""
 with {_LOADED}, {_all_versions(on_stored=False)}
 select e.extract_date,
     (select max(trans_date) from staged s where s.extract_date <= e.extract_date) as max_date,
-    count(trans_id) as facts, count(distinct client) as clients, count(distinct account) as accounts,
-    count(distinct card) as cards, count(distinct terminal) as terminals,
+    count(trans_id) as facts, count(distinct client) as clients,
+    count(distinct account) as accounts, count(distinct card) as cards,
+    count(distinct terminal) as terminals,
     (select count(*) from versions where end_date <= e.extract_date) as history_rows
 from (select distinct extract_date from feed) e
 left join loaded l on l.extract_date <= e.extract_date
@@ -271,11 +288,22 @@ select trans_date as fraud_dt, passport, fio, phone, fraud_type,
     cast(extract_date + 1 as timestamp) as report_dt
 from hits"""
 
+_ORPHANS = union_all(
+    f"""select '{dimension.name}' as dimension, c.{column} as dim_key
+    from {table.name} c anti join {parent} p on p.{dimension.key} = c.{column}"""
+    for dimension in DIMENSIONS
+    for table in STAR_TABLES
+    for column, parent in table.references.items()
+    if parent == dimension.current.name
+)
+DIM_MISSING_MEMBERS_SQL = f"""
+select *, count(*) as referring_rows from ({_ORPHANS}) where dim_key is not null group by all"""
+
+_FILLED = {table: f"(select count(*) from {table.name})" for table in (LANDING, *STAR_TABLES)}
 WAREHOUSE_RESET_SQL = union_all(
     f"""
     select '{table.name}' as table_name,
-        cast({f"(select count(*) from {table.name})" if table in (LANDING, *STAR_TABLES) else "null"}
-            as bigint) as rows_before,
+        cast({_FILLED.get(table, "null")} as bigint) as rows_before,
         cast(0 as bigint) as rows_after, '{",".join(table.columns)}' as column_names"""
     for table in WAREHOUSE_TABLES
 )

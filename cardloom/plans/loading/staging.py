@@ -67,8 +67,8 @@ def recover_late_rows(
     and ``recovered``.
     """
     # Only the few held rows are moved whole; first deliveries are found from three columns.
-    deliveries = archive.dropna(subset=["trans_id", "trans_date"]).select("trans_id", *DELIVERY_ORDER)
-    first = first_per_key(deliveries, ["trans_id"], DELIVERY_ORDER)
+    dated = archive.dropna(subset=["trans_id", "trans_date"])
+    first = first_per_key(dated.select("trans_id", *DELIVERY_ORDER), ["trans_id"], DELIVERY_ORDER)
     late = (
         lookup(with_marks(archive).where("trans_date <= mark"), first, first.columns, "semi")
         .withColumn("seconds_behind", seconds_between("trans_date", "mark"))

@@ -44,10 +44,8 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
     """
     slices = f"1 + data_lines div {_LINES_PER_SLICE}"
     slice_by = F.expr(f"width_bucket(line_id, header_id, last_id, {slices})")
-    digests = lines.select(
-        "file_name", "line_id", slice_by.alias("slice"), F.expr("unhex(sha2(line_text, 256)) digest")
-    )
-    numbered = running_totals(digests, ["file_name"], ["line_id"], F.col("slice"), position=F.lit(1))
+    digests = lines.selectExpr("* except (line_text)", "unhex(sha2(line_text, 256)) as digest")
+    numbered = running_totals(digests, ["file_name"], ["line_id"], slice_by, position=F.lit(1))
     words = (f"conv(substr(hash, {at}, 15), 16, 10)" for at in (1, 16, 31))
     sums = ", ".join(f"sum(cast({word} as decimal(20)))" for word in words)
     return (

@@ -18,7 +18,7 @@ from cardloom.schema import DIMENSIONS, FACTS, LANDING, REPORT, STAR_TABLES, Dim
 from cardloom.sources.extracts import DAY_IN_NAME
 from cardloom.sources.office_files import describe_files, ignored_files, parse_lines, read_lines
 from cardloom.sources.replay import lay_out_office_files
-from cardloom.sources.report_files import export_report, read_exports
+from cardloom.sources.report_files import export_report, read_export
 from cardloom.sources.scratch import scratch_folder
 from cardloom.sources.transaction import Transaction, Written
 from cardloom.sources.warehouse import Warehouse, open_tables
@@ -32,7 +32,7 @@ FACTS_WITH_FILE = Table(FACTS.name, {**FACTS.columns, "file_name": "string"})
 
 
 def load_office_files(
-    folder: str, warehouse: Warehouse, rules: Rules | None = None, line_break: str = "\n"
+    folder: str, warehouse: Warehouse, rules: Rules | None = None, line_break: str | None = None
 ) -> None:
     """Load the files in ``folder`` that the warehouse has not seen, together, in one commit.
 
@@ -69,10 +69,11 @@ def run_office_daily(
     report_folder: str,
     rules: Rules = DEFAULT_RULES,
     run_time: datetime | None = None,
+    export_as: str = "csv",
 ) -> str:
     """The daily job for office files: load, report and export; gives the path of the export."""
     load_office_files(folder, warehouse, rules)
-    return export_report(warehouse.read(REPORT), report_folder, run_time)
+    return export_report(warehouse.read(REPORT), report_folder, run_time, export_as)
 
 
 def _register_files(txn: Transaction, folder: str, lines: DataFrame) -> DataFrame:
@@ -116,7 +117,8 @@ def _upsert_unless_outdated(txn: Transaction, dimension: Dimension, loaded: Data
 def extract_files_to_warehouse(spark: SparkSession, location: str) -> DataFrame:
     """The facts, with their files, after the archived office files fill an empty warehouse."""
     warehouse = Warehouse.scratch(spark)
-    load_office_files(lay_out_office_files(open_tables(spark, location)), warehouse)
+    folder = lay_out_office_files(open_tables(spark, location))
+    load_office_files(folder, warehouse, line_break="\n")
     return warehouse.read(FACTS_WITH_FILE)
 
 
@@ -126,4 +128,4 @@ def extract_files_to_report(spark: SparkSession, location: str) -> DataFrame:
     warehouse = Warehouse.scratch_copy(tables, STAR_TABLES)
     folder = lay_out_office_files(tables)
     export = run_office_daily(folder, warehouse, scratch_folder(spark, "reports"))
-    return read_exports(spark, [export]).select(*REPORT.columns)
+    return read_export(spark, export)

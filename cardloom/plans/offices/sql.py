@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from cardloom.plans.loading.sql import IS_VALID
 from cardloom.plans.sql import AS_FACT
-from cardloom.schema import EXTRACT_COLUMNS
-from cardloom.sources.office_files import CELL_FORMATS, HEADER_NAMES
+from cardloom.schema import EXTRACT_COLUMNS, HEADER_NAMES
+from cardloom.sources.office_files import CELL_FORMATS
 
 _FILES = f"""files as (
     select file_name, min(line_id) as header_id, list(line_text order by line_id) as lines,
@@ -51,7 +51,8 @@ _PARSED = f"""{_FILES}, split as (
     select *, {", ".join(f"{_typed(name)} as {name}" for name in EXTRACT_COLUMNS)} from split
 ), parsed as (
     select *, cast(len(cells) as integer) as cell_count, concat_ws(',', {_FAULTS}) as faults,
-        case when cell_count != 20 then 'cell_count' when faults != '' then 'bad_value' end as reason
+        case when cell_count != 20 then 'cell_count'
+            when faults != '' then 'bad_value' end as reason
     from typed
 )"""
 

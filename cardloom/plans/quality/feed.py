@@ -13,7 +13,8 @@ from cardloom.sources.extracts import read_archive
 from cardloom.sources.scratch import materialize
 from cardloom.sources.warehouse import Warehouse, open_tables
 
-ACCEPTED = Table("accepted_rows", RECEIVED.columns)
+ACCEPTED = Table("screened_accepted", RECEIVED.columns)
+QUARANTINED = Table("screened_quarantined", QUARANTINE.columns)
 
 
 def with_violations(rows: DataFrame) -> DataFrame:
@@ -32,16 +33,22 @@ def with_violations(rows: DataFrame) -> DataFrame:
     # Stored first: knowing how few they are, Spark need not shuffle the wide rows to meet them.
     marked = lookup(rows, materialize(repeated, "repeated-ids"), key)
     is_repeat = F.expr("row_id > first_row") & checks.passed()
-    violations = F.when(is_repeat, sole_violation(LANDING.key, "duplicate_key"))
-    return marked.select(*rows.columns, violations.otherwise(checks.violations()).alias("violations"))
+    of_repeat = sole_violation(LANDING.key, "duplicate_key")
+    violations = F.when(is_repeat, of_repeat).otherwise(checks.violations())
+    return marked.select(*rows.columns, violations.alias("violations"))
 
 
 def screen_extracts(warehouse: Warehouse, rows: DataFrame) -> None:
-    """Store every row exactly once and whole, as accepted or as quarantined with its violations."""
+    """Store every row once and whole, as accepted or as quarantined with its violations.
+
+    The outcome replaces that of the previous screening.
+    """
     with warehouse.transaction("screen-extracts") as txn:
+        txn.drop(ACCEPTED)
+        txn.drop(QUARANTINED)
         txn.distribute(
             with_violations(rows),
-            {ACCEPTED: "size(violations) = 0", QUARANTINE: "size(violations) > 0"},
+            {ACCEPTED: "size(violations) = 0", QUARANTINED: "size(violations) > 0"},
         )
 
 
@@ -49,7 +56,7 @@ def feed_quarantine(spark: SparkSession, location: str) -> DataFrame:
     """Every violation that puts an extract row into quarantine: missing, too long or repeated."""
     warehouse = Warehouse.scratch(spark)
     screen_extracts(warehouse, open_tables(spark, location).read(RECEIVED))
-    return warehouse.read(QUARANTINE).selectExpr("row_id", "extract_date", "inline(violations)")
+    return warehouse.read(QUARANTINED).selectExpr("row_id", "extract_date", "inline(violations)")
 
 
 def feed_attribute_conflicts(spark: SparkSession, location: str) -> DataFrame:

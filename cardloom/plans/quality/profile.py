@@ -28,7 +28,8 @@ def approx_feed_profile(spark: SparkSession, location: str) -> DataFrame:
         read_archive(open_tables(spark, location))
         .groupBy("extract_date")
         .agg(F.expr(f"array({figures}) as figures"))
-        .selectExpr("extract_date", "inline(figures) as (column_name, filled_rows, distinct_values)")
+        .selectExpr("*", "inline(figures) as (column_name, filled_rows, distinct_values)")
+        .drop("figures")
     )
 
 

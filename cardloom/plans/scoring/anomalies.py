@@ -33,7 +33,7 @@ def with_anomaly_score(placed: DataFrame) -> DataFrame:
         amounts=F.count("log_amount"),
         amount_sum=F.sum("log_amount"),
         square_sum=F.expr("sum(log_amount * log_amount)"),
-        **{f"uses_in_part_{part}": F.expr(f"count_if({_DAY_PART} = {part})") for part in _DAY_PARTS},
+        **{f"uses_in_part_{part}": F.count_if(F.expr(_DAY_PART) == part) for part in _DAY_PARTS},
     )
 
     def blended(of_others: str, others: str, prior: str | float) -> str:

@@ -71,11 +71,10 @@ FEATURES = {
 
 
 def transaction_features(tables: Tables, cutoff: datetime) -> DataFrame:
-    """Each transaction's ``features``. A card's usual amount is that of the time before ``cutoff``."""
+    """Each transaction's ``features``; a card's usual amount is learned before ``cutoff``."""
     early_amount = F.when(F.col("trans_date") < instant(cutoff), F.col("log_amount"))
-    habitual = with_habits(
-        placed_transactions(tables), usual_sum=F.sum(early_amount), usual_count=F.count(early_amount)
-    )
+    usual = {"usual_sum": F.sum(early_amount), "usual_count": F.count(early_amount)}
+    habitual = with_habits(placed_transactions(tables), **usual)
     passports = tables.read(CLIENTS.current).select("client_id", "passport_valid_to")
     holders = lookup(card_accounts(tables), passports, "client_id")
     # A card whose holder is unknown is followed on its own.
@@ -116,9 +115,9 @@ def store_scores(warehouse: Warehouse, labelled: DataFrame, model_path: str) ->
         scored, frauds = written.figures["rows"], written.figures["frauds"]
         area = _area_under_roc(written.rows) if 0 < frauds < scored else None
         log.info("%d frauds among %d scored transactions, area under ROC %s", frauds, scored, area)
-        figures = zip((model_path, scored, frauds, area), MODEL_QUALITY.columns.items(), strict=True)
-        quality = (F.lit(value).cast(kind).alias(name) for value, (name, kind) in figures)
-        txn.append(MODEL_QUALITY, txn.spark.range(0, 1, numPartitions=1).select(*quality))
+        figures = [model_path, scored, frauds, area]
+        quality = txn.spark.sql("select ?, bigint(?), bigint(?), double(?)", figures)
+        txn.append(MODEL_QUALITY, quality.toDF(*MODEL_QUALITY.columns))
 
 
 def _area_under_roc(scores: DataFrame) -> float:
@@ -126,17 +125,21 @@ def _area_under_roc(scores: DataFrame) -> float:
     return BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(labelled)
 
 
+def train_and_score(
+    tables: Tables, warehouse: Warehouse, model_path: str, cutoff: datetime = DEFAULT_CUTOFF
+) -> None:
+    """Train on the transactions before ``cutoff``; score the later ones with the saved model."""
+    features = transaction_features(tables, cutoff)
+    labelled = materialize(with_fraud_label(features, tables), "features")
+    train_model(labelled, cutoff, model_path)
+    store_scores(warehouse, labelled.where(F.col("trans_date") >= instant(cutoff)), model_path)
+
+
 def fraud_score_model(
-    spark: SparkSession,
-    location: str,
-    cutoff: datetime = DEFAULT_CUTOFF,
-    model_path: str | None = None,
+    spark: SparkSession, location: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Train on the transactions before ``cutoff``, and score the later ones with the saved model."""
-    tables = open_tables(spark, location)
-    model_path = model_path or scratch_folder(spark, "fraud-model")
-    labelled = materialize(with_fraud_label(transaction_features(tables, cutoff), tables), "features")
-    train_model(labelled, cutoff, model_path)
+    """Each transaction's probability of fraud from ``cutoff`` on, learned from earlier ones."""
     warehouse = Warehouse.scratch(spark)
-    store_scores(warehouse, labelled.where(F.col("trans_date") >= instant(cutoff)), model_path)
+    model_path = scratch_folder(spark, "fraud-model")
+    train_and_score(open_tables(spark, location), warehouse, model_path, cutoff)
     return warehouse.read(SCORES)

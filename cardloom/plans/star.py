@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardloom.functions.text import full_name
 from cardloom.operators.joins import lookup
 from cardloom.schema import ACCOUNTS, CARDS, CLIENTS, FACTS, TERMINALS
+from cardloom.sources.scratch import materialize
 from cardloom.sources.tables import Tables
 from cardloom.sources.warehouse import open_tables
 
@@ -36,8 +37,13 @@ def clients(tables: Tables) -> DataFrame:
 
 
 def card_holders(tables: Tables) -> DataFrame:
-    """Each card that reaches a client, with its account and that client."""
-    return lookup(card_accounts(tables), clients(tables), "client_id", "inner")
+    """Each card that reaches a client, with its account and that client.
+
+    Spark takes the outcome of a join to be huge. Once it is stored its true size is known, and
+    facts are shuffled to meet it only if it really is too large to broadcast.
+    """
+    holders = lookup(card_accounts(tables), clients(tables), "client_id", "inner")
+    return materialize(holders, "card-holders")
 
 
 def with_holder(facts: DataFrame, tables: Tables) -> DataFrame:

@@ -40,7 +40,7 @@ def active_cards_between(sketches: DataFrame, first_day: date, last_day: date) -
 
 
 def daily_and_weekly_cards(sketches: DataFrame) -> DataFrame:
-    """Per city and day with traffic: the cards of that day, and of the seven days ending with it."""
+    """Per city and day with traffic: the cards of that day, and of the week ending with it."""
     return (
         sketches.selectExpr("*", "explode(sequence(0, 6)) as days_on")
         .groupBy("city", F.expr("trans_day + days_on as trans_day"))

@@ -91,6 +91,8 @@ EXTRACT_COLUMNS = {
     "address": "string",
 }
 OPTIONAL_EXTRACT_COLUMNS = ("patronymic", "oper_type")
+# Each extract column by the name it has in the header of a text file or a workbook.
+HEADER_NAMES = {name: "date" if name == "trans_date" else name for name in EXTRACT_COLUMNS}
 
 # Given to a row on receipt: its place in the extract, and the extract's business day.
 RECEIPT_COLUMNS = {"row_id": "bigint", "extract_date": "date"}

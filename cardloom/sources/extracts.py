@@ -1,8 +1,8 @@
 """The daily extract files of the central feed.
 
-An extract is a Parquet file with its business day in its name, such as
-``extract_2024-03-01.parquet``. A large one may be a folder of part files under that name, moved
-into place once it is complete.
+An extract is a Parquet file or an Excel workbook with its business day in its name, such as
+``extract_2024-03-01.parquet``. A large one may be a folder of ``part-*`` files under that name,
+moved into place once it is complete.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.text import decoded_path, empty_text_to_null
-from cardloom.schema import EXTRACT_COLUMNS, FACTS, LANDING, RECEIVED
+from cardloom.schema import EXTRACT_COLUMNS, FACTS, HEADER_NAMES, LANDING, RECEIVED
 from cardloom.sources.filesystem import literal_path
 from cardloom.sources.tables import Tables
+from cardloom.sources.workbooks import read_workbooks, write_workbooks
 
 DAY_IN_NAME = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
@@ -48,17 +49,28 @@ def business_day(name: str) -> date:
 
 
 def read_extract(spark: SparkSession, path: str) -> Extract:
-    """Read one extract file with the declared schema."""
+    """Read one extract with the declared types: a workbook if its name says so, else Parquet."""
     name = path.rstrip("/").rpartition("/")[2]
     day = business_day(name)
+    if name.endswith(".xlsx"):
+        headed = {HEADER_NAMES[column]: kind for column, kind in EXTRACT_COLUMNS.items()}
+        rows = read_workbooks(spark, path, headed).select("sheet_row", F.lit(day), *headed)
+        return Extract(name, day, rows.toDF(*RECEIVED.columns))
     rows = spark.read.schema(_FILE_SCHEMA).parquet(literal_path(path))
     return Extract(name, day, _received(rows, F.lit(day)))
 
 
+def write_extract_workbooks(extract: Extract, folder: str) -> str:
+    """Write an extract as Excel, in the form that ``read_extract`` takes; gives its path."""
+    path = f"{folder}/extract_{extract.day}.xlsx"
+    write_workbooks(extract.rows.select(*HEADER_NAMES).toDF(*HEADER_NAMES.values()), path)
+    return path
+
+
 def stream_extracts(
     spark: SparkSession, folder: str, columns: Collection[str] = tuple(EXTRACT_COLUMNS)
 ) -> DataFrame:
-    """The receipt columns and ``columns`` of the extracts that arrive in ``folder``, as a stream."""
+    """The receipt columns and ``columns`` of the Parquet extracts that arrive in ``folder``."""
     rows = spark.readStream.schema(_FILE_SCHEMA).parquet(_arrivals(folder, "parquet"))
     received = _received(rows, F.to_date(F.regexp_extract(_arrived_name(), DAY_IN_NAME, 0)))
     return received.drop(*(name for name in EXTRACT_COLUMNS if name not in columns))
@@ -76,7 +88,8 @@ def stream_extract_names(spark: SparkSession, folder: str) -> DataFrame:
     """
     listing = "path string, modificationTime timestamp, length bigint, content binary"
     files = spark.readStream.format("binaryFile").schema(listing)
-    return files.load(_arrivals(folder, "parquet")).select(_arrived_name().alias("name"))
+    arrived = files.load(_arrivals(folder, "parquet", "xlsx"))
+    return arrived.select(decoded_path(_arrived_name()).alias("name"))
 
 
 def read_archive(tables: Tables) -> DataFrame:
@@ -104,4 +117,6 @@ def _received(rows: DataFrame, day: Column) -> DataFrame:
 
 
 def _arrived_name() -> Column:
-    return decoded_path(F.regexp_extract("_metadata.file_path", "([^/]+)(/part-[^/]*)?$", 1))
+    """The name of the scanned file or, for a part file, of its folder; still percent-encoded."""
+    folder = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+    return F.expr(f"if(startswith(_metadata.file_name, 'part-'), {folder}, _metadata.file_name)")

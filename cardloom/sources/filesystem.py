@@ -26,6 +26,11 @@ class Folder:
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(given).toString()
 
+    @property
+    def uri(self) -> str:
+        """The path percent-encoded, as Spark shows it in ``_metadata.file_path``."""
+        return self._path_class(self.path).toUri().toString()
+
     def create(self) -> None:
         self._fs.mkdirs(self._path_class(self.path))
 
@@ -46,6 +51,9 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(folder))
 
+    def size_of(self, name: str) -> int:
+        return self._fs.getFileStatus(self._child(name)).getLen()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
@@ -53,12 +61,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all."""
         draft = f".{name}.{uuid.uuid4().hex}"
         stream = self._fs.create(self._child(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.publish(f"{self.path}/{draft}", name)

@@ -12,13 +12,10 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.text import decoded_path, matches
 from cardloom.operators.joins import lookup
-from cardloom.schema import EXTRACT_COLUMNS
+from cardloom.schema import EXTRACT_COLUMNS, HEADER_NAMES
 from cardloom.sources.filesystem import Folder, literal_path
 from cardloom.sources.scratch import materialize
 
-# Each extract column by the name it has in a header.
-HEADER_NAMES = {name: "date" if name == "trans_date" else name for name in EXTRACT_COLUMNS}
-
 # The form a non-empty cell must have, by its column's type. Years run from 1900 to 9999.
 _DAY = "(19|[2-9][0-9])[0-9]{2}-[0-9]{2}-[0-9]{2}"
 CELL_FORMATS = {
@@ -31,47 +28,48 @@ CELL_FORMATS = {
 IS_EXTRACT_NAME = "endswith(file_name, '.csv') and not contains(file_name, '/')"
 
 
-def read_lines(spark: SparkSession, folder: str, line_break: str = "\n") -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, line_break: str | None = None) -> DataFrame:
     """The lines of the ``.csv`` files directly in ``folder``, numbered from 1 within each file.
 
     A large file may be uploaded in parts, as ``file_name=<name>/part-*``; the parts count in the
     order of their names. Files in subfolders and of other types are pruned from the listing and
-    never opened.
+    never opened. Lines end at ``line_break``; by default at any of the usual line breaks.
 
     Large files are read in many splits. A line's number is its place in its split plus the sizes
     of the splits before, so no file passes through one task.
     """
-    text = spark.read.option("recursiveFileLookup", "true").option("lineSep", line_break)
+    text = spark.read.text(literal_path(folder), lineSep=line_break, recursiveFileLookup=True)
     scanned = (
-        text.text(literal_path(folder))
-        .withColumn("file_name", _name_below(spark, folder))
-        .where(IS_EXTRACT_NAME)
+        text.withColumn("path", _path_below(spark, folder))
+        .where("endswith(substring_index(path, '/', 1), '.csv')")
         .selectExpr(
-            "file_name",
-            "struct(_metadata.file_name as part, _metadata.file_block_start) as split",
+            "path",
+            "_metadata.file_block_start as split",
             "monotonically_increasing_id() as place",
             "value as line_text",
         )
     )
     # Stored first, so that both uses below see the same places whatever tasks are retried.
     placed = materialize(scanned, "office-lines")
-    splits_so_far = Window.partitionBy("file_name").orderBy(F.length("split.part"), "split")
+    splits_so_far = Window.partitionBy("file_name").orderBy(F.length("path"), "path", "split")
     lines_before = F.sum("lines").over(splits_so_far) - F.col("lines")
     shifts = (
-        placed.groupBy("file_name", "split")
+        placed.groupBy("path", "split")
         .agg(F.min("place").alias("first_place"), F.count("*").alias("lines"))
-        .select("file_name", "split", (lines_before + 1 - F.col("first_place")).alias("shift"))
+        .withColumn("file_name", _file_name())
+        .where(IS_EXTRACT_NAME)
+        .withColumn("shift", lines_before + 1 - F.col("first_place"))
     )
-    return lookup(placed, shifts, ["file_name", "split"], "inner").selectExpr(
+    return lookup(placed, materialize(shifts, "splits"), ["path", "split"], "inner").selectExpr(
         "place + shift as line_id", "file_name", "line_text"
     )
 
 
 def ignored_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` of everything below ``folder`` that ``read_lines`` leaves out."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    names = files.load(literal_path(folder)).select(_name_below(spark, folder).alias("file_name"))
-    return names.where(f"not ({IS_EXTRACT_NAME})").distinct()
+    files = spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup=True)
+    names = files.withColumn("path", _path_below(spark, folder)).select(_file_name())
+    return names.toDF("file_name").where(f"not ({IS_EXTRACT_NAME})").distinct()
 
 
 def describe_files(lines: DataFrame) -> DataFrame:
@@ -143,12 +141,17 @@ def _typed_cell(name: str) -> Column:
     if data_type not in CELL_FORMATS:
         return F.expr(f"if({raw} = '', null, {raw})")
     text = f"replace({raw}, ',', '.')" if data_type == "double" else raw
-    return F.expr(f"try_cast(if({matches(raw, CELL_FORMATS[data_type])}, {text}, null) as {data_type})")
+    is_well_formed = matches(raw, CELL_FORMATS[data_type])
+    return F.expr(f"try_cast(if({is_well_formed}, {text}, null) as {data_type})")
+
+
+def _path_below(spark: SparkSession, folder: str) -> Column:
+    """The scanned file's path relative to ``folder``. Decoding it for every line would be slow."""
+    return F.expr(f"substr(_metadata.file_path, {len(Folder(spark, folder).uri) + 2})")
 
 
-def _name_below(spark: SparkSession, folder: str) -> Column:
-    """The name of the scanned file relative to ``folder``."""
-    depth = len([step for step in Folder(spark, folder).path.split("/") if step])
-    below = decoded_path(F.regexp_replace("_metadata.file_path", f"^([^/]+/+){{{depth}}}", ""))
-    in_parts = F.regexp_extract(below, "^file_name=([^/]+)/part-[^/]*$", 1)
-    return F.when(in_parts == "", below).otherwise(decoded_path(in_parts))
+def _file_name() -> Column:
+    """The office file that a ``path`` is, or is a part of."""
+    path = decoded_path(F.col("path"))
+    in_parts = F.regexp_extract(path, "^file_name=([^/]+)/part-[^/]*$", 1)
+    return F.when(in_parts == "", path).otherwise(decoded_path(in_parts))

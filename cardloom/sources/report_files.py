@@ -1,4 +1,4 @@
-"""Exports of the fraud report: CSV with a header, under a name that tells the time of the run."""
+"""Exports of the fraud report, as CSV or Excel, under a name that tells the time of the run."""
 
 from __future__ import annotations
 
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from cardloom.schema import REPORT
 from cardloom.sources.filesystem import Folder, literal_path
+from cardloom.sources.workbooks import read_workbooks, write_workbooks
+
+EXPORT_TYPES = ("csv", "xlsx")
 
 # Names and phones keep their spaces, quotes and line breaks on the way out and back.
 _CSV_OPTIONS = {
@@ -27,31 +30,45 @@ def export_name(run_time: datetime) -> str:
     return f"report_{run_time:%Y-%m-%d}_{run_time.hour}-{run_time.minute}-{run_time.second}"
 
 
-def export_report(report: DataFrame, report_folder: str, run_time: datetime | None = None) -> str:
+def export_report(
+    report: DataFrame, report_folder: str, run_time: datetime | None = None, file_type: str = "csv"
+) -> str:
     """Export the whole report and give its path. An export that already exists stays as it is.
 
     The export is a folder of part files, each with the header, so no task writes it all. It gets
     its name only once it is complete. Without ``run_time`` the clock names it.
     """
+    if file_type not in EXPORT_TYPES:
+        raise ValueError(f"a report is exported as one of {EXPORT_TYPES}, not as {file_type!r}")
     folder = Folder(report.sparkSession, report_folder)
-    name = f"{export_name(run_time or _next_free_time(folder))}.csv"
+    name = f"{export_name(run_time or _next_free_time(folder, file_type))}.{file_type}"
     if not folder.holds(name):
-        draft = f"{folder.path}/_draft-{uuid.uuid4().hex}"
-        report.select(*REPORT.columns).write.options(**_CSV_OPTIONS).csv(draft)
+        draft, rows = f"{folder.path}/_draft-{uuid.uuid4().hex}", report.select(*REPORT.columns)
+        if file_type == "xlsx":
+            write_workbooks(rows, draft)
+        else:
+            rows.write.options(**_CSV_OPTIONS).csv(draft)
         folder.publish(draft, name)
     return f"{folder.path}/{name}"
 
 
-def _next_free_time(folder: Folder) -> datetime:
+def _next_free_time(folder: Folder, file_type: str) -> datetime:
     """Now, or just after if another run has exported within this second."""
     run_time = datetime.now()
-    while folder.holds(f"{export_name(run_time)}.csv"):
+    while folder.holds(f"{export_name(run_time)}.{file_type}"):
         run_time += timedelta(seconds=1)
     return run_time
 
 
-def read_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of one export of either type."""
+    if path.endswith(".xlsx"):
+        return read_workbooks(spark, path, REPORT.columns).select(*REPORT.columns)
+    return read_csv_exports(spark, [path]).select(*REPORT.columns)
+
+
+def read_csv_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The rows of these exports, each with its ``export_name``."""
     reader = spark.read.schema(REPORT.ddl).options(**_CSV_OPTIONS)
-    name = F.regexp_extract("_metadata.file_path", r"([^/]+)\.csv/[^/]+$", 1)
+    name = F.expr("substring_index(substring_index(_metadata.file_path, '/', -2), '.csv/', 1)")
     return reader.csv([literal_path(path) for path in paths]).withColumn("export_name", name)

@@ -1,4 +1,4 @@
-"""The writes of one run. Each goes to a new folder, and all become visible together or not at all."""
+"""The writes of one run. Each goes to a new folder, and they become visible together."""
 
 from __future__ import annotations
 
@@ -120,7 +120,8 @@ class Transaction:
             seen = _write(routed, path, counts | figures, partition_by="target")
             for name in parts:
                 self._list(parts[name], f"{path}/target={name}", seen[name])
-            return Written(_read_back(rows, [f"{path}/target={first}"] if seen[first] else []), seen)
+            folders = [f"{path}/target={first}"] if seen[first] else []
+            return Written(_read_back(rows, folders), seen)
 
         return self._start(write)
 

@@ -79,7 +79,7 @@ class Warehouse:
         return self.snapshot().has_run(run, step)
 
     def history(self) -> DataFrame:
-        """The ``rows`` of each ``table_name`` after each commit, with its ``version`` and ``run``."""
+        """Per commit (``version`` and ``run``) and ``table_name``: the ``rows`` it then had."""
         versions = range(1, self.snapshot().version + 1)
         paths = [literal_path(f"{self._commits.path}/{_commit_name(n)}") for n in versions]
         layout = "version bigint, run string, parts map<string, array<struct<rows: bigint>>>"
@@ -110,7 +110,8 @@ class Warehouse:
             "tables": [asdict(table) for table in snapshot.tables.values()],
             "parts": {name: list(map(portable, parts)) for name, parts in snapshot.parts.items()},
         }
-        self._commits.publish_text(_commit_name(snapshot.version), json.dumps(commit, indent=1))
+        text = json.dumps(commit, indent=1)
+        self._commits.publish_bytes(_commit_name(snapshot.version), text.encode())
         self._newest = snapshot
 
     def _read_commit(self, version: int) -> Snapshot:

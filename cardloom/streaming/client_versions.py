@@ -59,7 +59,10 @@ def _versions(sightings: DataFrame) -> DataFrame:
     openings = openings.where(f"not (prev1 <=> struct({', '.join(_FOLLOWED)}))").select(_NEEDED)
     backwards = with_previous(openings, ["client"], [F.desc("trans_date")], -slices, ["trans_date"])
     return backwards.selectExpr(
-        "client as client_id", *_FOLLOWED, "trans_date as start_date", "prev1.trans_date as end_date"
+        "client as client_id",
+        *_FOLLOWED,
+        "trans_date as start_date",
+        "prev1.trans_date as end_date",
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +24,7 @@ def watch_folder(
     report_folder: str,
     rules: Rules = DEFAULT_RULES,
     poll: timedelta | None = None,
+    export_as: str = "csv",
 ) -> StreamingQuery:
     """Take each new extract file through load, fraud report and export, once and oldest first.
 
@@ -33,7 +35,7 @@ def watch_folder(
     def load_arrivals(arrivals: DataFrame, _batch_id: int) -> None:
         names = [row.name for row in arrivals.distinct().collect()]
         for name in sorted(names, key=lambda name: (business_day(name), name)):
-            run_daily(f"{folder}/{name}", warehouse, report_folder, rules)
+            run_daily(f"{folder}/{name}", warehouse, report_folder, rules, export_as=export_as)
 
     arrivals = stream_extract_names(warehouse.spark, folder)
     return start_stream(arrivals, warehouse, "folder-watch", load_arrivals, poll)
@@ -43,5 +45,6 @@ def folder_watch_report(spark: SparkSession, location: str) -> DataFrame:
     """The fraud report after the archived extracts arrive in a watched folder, across a restart."""
     files = Replay.of_extracts(open_tables(spark, location))
     warehouse, reports = Warehouse.scratch(spark), scratch_folder(spark, "reports")
-    deliver_with_restart(files, lambda poll: watch_folder(files.inbox, warehouse, reports, poll=poll))
+    watch = partial(watch_folder, files.inbox, warehouse, reports, DEFAULT_RULES)
+    deliver_with_restart(files, watch)
     return warehouse.read(REPORT)

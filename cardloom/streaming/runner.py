@@ -67,7 +67,7 @@ def start_stream(
     writer = rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     if poll is None:
         return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=f"{poll // timedelta(milliseconds=1)} milliseconds").start()
+    return writer.trigger(processingTime=f"{poll.total_seconds():.3f} seconds").start()
 
 
 def deliver_with_restart(files: Replay, start: Callable[[timedelta], StreamingQuery]) -> None:

@@ -10,10 +10,10 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardloom.functions.money import finite
 from cardloom.functions.times import time_slice
+from cardloom.operators.constraints import RowChecks
 from cardloom.operators.marks import past_key_marks
 from cardloom.operators.picking import first_per_key
 from cardloom.operators.sequence import with_previous
@@ -72,7 +72,7 @@ def decline_run_alerts(rules: Rules = DEFAULT_RULES) -> StreamJob:
     earlier = [f"prev{back}" for back in range(1, rules.depth + 1)]
 
     def examine(rows: DataFrame) -> DataFrame:
-        priced = rows.withColumn("amt", finite("amount"))
+        priced = rows.selectExpr("*", f"{finite('amount')} as amt")
         sequenced = _with_earlier(priced, ["oper_result", "amt"], rules.depth, rules.decline_run())
         return sequenced.selectExpr(
             f"* except (amt, {', '.join(earlier)})",
@@ -85,8 +85,8 @@ def decline_run_alerts(rules: Rules = DEFAULT_RULES) -> StreamJob:
 
 
 def _with_earlier(rows: DataFrame, carry: list[str], depth: int, is_alert: Column) -> DataFrame:
-    order = ["trans_date", "trans_id"]
-    sequenced = with_previous(rows, ["client"], order, time_slice("trans_date"), order + carry, depth)
+    order, slices = ["trans_date", "trans_id"], time_slice("trans_date")
+    sequenced = with_previous(rows, ["client"], order, slices, order + carry, depth)
     return sequenced.withColumn("is_alert", is_alert)
 
 
@@ -98,11 +98,13 @@ def _alert_job(
 
     def apply(txn: Transaction, rows: DataFrame) -> None:
         stored = txn.read(tails)
-        fresh = past_key_marks(rows.dropna(subset=needed), "client", stored)
+        # Not dropna: an amount that is not a number keeps its place, and so breaks a run.
+        fresh = past_key_marks(rows.where(RowChecks(RECEIVED, needed).passed()), "client", stored)
         kept = first_per_key(fresh, ["client", "trans_date", "trans_id"], ["row_id"])
         examined = examine(kept.unionByName(stored, allowMissingColumns=True))
         txn.drop(tails)
-        txn.distribute(examined, {alerts: "is_alert and extract_date is not null", tails: "is_tail"})
+        is_new = "extract_date is not null"
+        txn.distribute(examined, {alerts: f"is_alert and {is_new}", tails: "is_tail"})
 
     return StreamJob(name, partial(stream_extracts, columns=needed), apply)
 
@@ -113,7 +115,9 @@ def stream_city_hop(spark: SparkSession, location: str, rules: Rules = DEFAULT_R
     return city_hop_alerts(rules).replay(files).read(HOP_ALERTS)
 
 
-def stream_decline_run(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def stream_decline_run(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The decline-run alerts raised while the archived extracts stream in, across a restart."""
     files = Replay.of_extracts(open_tables(spark, location))
     return decline_run_alerts(rules).replay(files).read(RUN_ALERTS)

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.money import to_cents, total, traffic_figures
 from cardloom.functions.times import hour_start, on_days
+from cardloom.operators.joins import lookup
 from cardloom.plans.fraud.rules import EXPIRY_RULES, hits, with_expiry_flags
 from cardloom.plans.loading.facts import unseen_transactions
-from cardloom.plans.star import with_holder
+from cardloom.plans.star import card_holders
 from cardloom.schema import FACTS, Table
 from cardloom.sources.extracts import stream_extracts, stream_facts
 from cardloom.sources.replay import Replay
@@ -84,21 +85,33 @@ def _add_to_hours(txn: Transaction, rows: DataFrame) -> None:
 
 def expiry_alerts(dimensions: Tables) -> StreamJob:
     """Keep ``EXPIRY_ALERTS`` up to date from a stream of facts, checked against ``dimensions``."""
-    return StreamJob("expiry-alerts", stream_facts, partial(_add_to_alerts, dimensions))
+    add_to_alerts = partial(_add_to_alerts, card_holders(dimensions))
+    return StreamJob("expiry-alerts", stream_facts, add_to_alerts)
 
 
-def _add_to_alerts(dimensions: Tables, txn: Transaction, facts: DataFrame) -> None:
-    flagged = with_expiry_flags(with_holder(facts, dimensions)).where(" or ".join(EXPIRY_RULES))
-    expired = flagged.select(*FACTS.columns, "client_id", *EXPIRY_RULES).distinct()
-    known = txn.read(_COUNTED_FACTS).where(on_days("trans_date", facts.selectExpr(_DAYS).first()[0]))
+def _add_to_alerts(holders: DataFrame, txn: Transaction, facts: DataFrame) -> None:
+    expired = (
+        with_expiry_flags(lookup(facts, holders, "card_num", "inner"))
+        .where(" or ".join(EXPIRY_RULES))
+        .select(*FACTS.columns, "client_id", *EXPIRY_RULES)
+        .distinct()
+    )
+    delivered_days = facts.selectExpr(_DAYS).first()[0]
+    known = txn.read(_COUNTED_FACTS).where(on_days("trans_date", delivered_days))
     whole = f"struct({', '.join(FACTS.columns)})"
     unseen = expired.join(known.selectExpr(f"{whole} as known"), F.expr(f"{whole} = known"), "anti")
     counted = txn.append(_COUNTED_FACTS, unseen, days=F.expr(_DAYS)).result()
     days = counted.figures["days"]
     alerts = (
         hits(counted.rows, list(EXPIRY_RULES))
-        .selectExpr("client_id", "fraud_type", "to_date(trans_date)", "1L", "trans_date", "trans_date")
-        .toDF(*EXPIRY_ALERTS.columns)
+        .selectExpr(
+            "client_id",
+            "fraud_type",
+            "to_date(trans_date) as fraud_day",
+            "1L as hits",
+            "trans_date as first_date",
+            "trans_date as last_date",
+        )
         .unionByName(txn.base.read_days(EXPIRY_ALERTS, days))
         .groupBy("client_id", "fraud_type", "fraud_day")
         .agg(
