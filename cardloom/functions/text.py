@@ -30,6 +30,11 @@ def image_text(columns: Iterable[str]) -> Column:
     return F.expr(f"concat_ws('|', {cells})")
 
 
+def is_longer_than(column: str, characters: int) -> str:
+    """SQL that is never null. Characters have to be counted, so bytes rule out most texts first."""
+    return f"(octet_length({column}) > {characters} and length({column}) > {characters}) is true"
+
+
 def matches(column: str, pattern: str) -> str:
     """SQL for: the whole text fits ``pattern``. A ``$`` would let a final line break through."""
     return rf"{column} rlike r'\A(?:{pattern})\z'"
@@ -37,7 +42,7 @@ def matches(column: str, pattern: str) -> str:
 
 def decoded_path(path: Column) -> Column:
     """Undo the percent-escapes of a file path, in which ``+`` stands for itself."""
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def significant_digits(column: str) -> Column:

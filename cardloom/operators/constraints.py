@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardloom.functions.text import is_longer_than
 from cardloom.schema import MAX_TEXT_LENGTH, Table
 
 
@@ -16,7 +17,7 @@ class RowChecks:
     def __init__(self, table: Table, required: Iterable[str], limited: Iterable[str] = ()):
         self._faults = {(name, "missing"): _is_missing(table, name) for name in required}
         for name in limited:
-            self._faults[name, "too_long"] = f"(length({name}) > {MAX_TEXT_LENGTH}) is true"
+            self._faults[name, "too_long"] = is_longer_than(name, MAX_TEXT_LENGTH)
 
     @classmethod
     def declared(cls, table: Table) -> RowChecks:
@@ -26,17 +27,21 @@ class RowChecks:
         return F.expr(f"not ({' or '.join(self._faults.values())})")
 
     def violations(self) -> Column:
-        """Every broken constraint of a row, as an array of (column_name, violation)."""
+        """A row's broken constraints as an array of (column_name, violation); null if it passes."""
         found = ", ".join(
             f"if({condition}, {_violation(column, kind)}, null)"
             for (column, kind), condition in self._faults.items()
         )
-        return F.expr(f"array_compact(array({found}))")
+        return F.when(~self.passed(), F.expr(f"array_compact(array({found}))"))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows that pass, and the others with their ``violations``."""
+        """The rows that pass, and the others with their ``violations``.
+
+        The others are rebalanced, or every task would write a tiny file for its few.
+        """
         passed = self.passed()
-        return rows.where(passed), rows.where(~passed).withColumn("violations", self.violations())
+        failed = rows.where(~passed).hint("rebalance")
+        return rows.where(passed), failed.withColumn("violations", self.violations())
 
 
 def sole_violation(column: str, kind: str) -> Column:

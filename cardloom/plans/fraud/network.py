@@ -14,6 +14,9 @@ from cardloom.schema import FACTS
 from cardloom.sources.scratch import materialize
 from cardloom.sources.warehouse import open_tables
 
+# Within one job Spark shuffles the edges once and reuses them; between jobs the lineage is cut.
+_ITERATIONS_PER_JOB = 3
+
 
 def compromised_terminals(
     spark: SparkSession, location: str, within: timedelta = timedelta(hours=168)
@@ -58,15 +61,16 @@ def fraud_risk_propagation(
 
     def card_risks(terminals: DataFrame) -> DataFrame:
         risk = F.expr(f"{1 - damping}d * max(flag) + {damping}d * avg(risk) as risk")
-        return lookup(edges, terminals, "terminal", "inner").groupBy("card_num").agg(risk)
+        return lookup(edges, terminals, "terminal").groupBy("card_num").agg(risk)
 
     def terminal_risks(risky_edges: DataFrame) -> DataFrame:
-        means = risky_edges.groupBy("terminal").agg(F.expr("avg(risk) as risk"))
-        return materialize(means, "terminal-risks")
+        return risky_edges.groupBy("terminal").agg(F.expr("avg(risk) as risk"))
 
     terminals = terminal_risks(edges.withColumnRenamed("flag", "risk"))
-    for _ in range(iterations - 1):
-        terminals = terminal_risks(lookup(edges, card_risks(terminals), "card_num", "inner"))
+    for remaining in reversed(range(iterations - 1)):
+        terminals = terminal_risks(lookup(edges, card_risks(terminals), "card_num"))
+        if remaining % _ITERATIONS_PER_JOB == 0:
+            terminals = materialize(terminals, "terminal-risks")
     return (
         card_risks(terminals)
         .selectExpr("'card' as kind", "card_num as node_id", "risk")

@@ -64,7 +64,7 @@ def build_report(
     checked = rows.withColumn("violations", RowChecks(REPORT, REPORT.required).violations())
     with warehouse.transaction(run) as txn:
         txn.distribute(
-            checked, {REPORT: "size(violations) = 0", UNREPORTED_HITS: "size(violations) > 0"}
+            checked, {REPORT: "violations is null", UNREPORTED_HITS: "violations is not null"}
         )
 
 

@@ -138,11 +138,13 @@ def spend_after_phone_change(
 def _spending_around(markers: DataFrame, tables: Tables, width: timedelta) -> DataFrame:
     """The successful transactions in the marked spans, summed per client and instant."""
     holders = card_holders(tables).select("card_num", "client_id")
+    cards = lookup(holders, markers.select("client_id").distinct(), "client_id", "semi")
     successes = tables.read(FACTS).where("oper_result = 'SUCCESS'")
-    watched = lookup(successes, lookup(holders, markers, "client_id", "semi"), "card_num", "inner")
+    watched = lookup(successes, cards, "card_num", "inner")
     placed = watched.withColumn("span", time_slice("trans_date", width))
+    marked = markers.select("client_id", "span").distinct()
     return (
-        lookup(placed, markers, ["client_id", "span"], "semi")
+        lookup(placed, marked, marked.columns, "semi")
         .distinct()
         .groupBy("client_id", "span", "trans_date")
         .agg(F.expr("count(1) as uses"), total("amt").alias("amt"))

@@ -30,11 +30,12 @@ def backfill(warehouse: Warehouse, archive: DataFrame) -> None:
     with warehouse.transaction("backfill") as txn:
         valid, invalid = RowChecks.declared(LANDING).split(archive)
         txn.append(QUARANTINE, invalid)
-        advance_mark(txn, valid)
-        first_staged = first_per_key(past_marks(valid), ["trans_id"], DELIVERY_ORDER)
-        loaded = txn.keep(first_staged, "loaded_rows")
+        staged = past_marks(valid)
+        first = first_per_key(staged, ["trans_id"], DELIVERY_ORDER, latest=F.max("trans_date"))
+        loaded = txn.keep(first, "loaded_rows")
+        advance_mark(txn, loaded.selectExpr("latest as trans_date"))
         upsert_dimensions(txn, loaded)
-        txn.append(FACTS, to_facts(loaded))
+        txn.append_by_day(FACTS, to_facts(loaded), "trans_date")
 
 
 def warehouse_backfill(spark: SparkSession, location: str) -> DataFrame:

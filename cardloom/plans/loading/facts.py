@@ -133,7 +133,8 @@ def deduplicate_facts(warehouse: Warehouse) -> DataFrame:
             ["trans_date"],
             stored_rows=F.count("*"),
         )
-        kept = txn.replace(FACTS, latest).result().rows
+        txn.drop(FACTS)
+        kept = txn.append_by_day(FACTS, latest, "trans_date").result().rows
         repeated = kept.where("stored_rows > 1").selectExpr("trans_id", f"{_WHOLE_FACT} as kept")
         removed = (
             lookup(stored, repeated, "trans_id")

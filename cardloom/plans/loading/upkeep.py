@@ -63,19 +63,23 @@ def unused_folders(warehouse: Warehouse, versions_kept: int = 7) -> list[str]:
     Folders that a load in progress may be writing are left out.
     """
     newest = warehouse.snapshot().version
-    in_use = {
-        "/".join(part.path.removeprefix(f"{warehouse.location}/tables/").split("/")[:2])
-        for version in range(max(newest - max(versions_kept, 1), 0) + 1, newest + 1)
-        for parts in warehouse.snapshot(version).parts.values()
-        for part in parts
+    kept = range(max(newest - max(versions_kept, 1), 0) + 1, newest + 1)
+    listed = {
+        part.path for n in kept for parts in warehouse.snapshot(n).parts.values() for part in parts
     }
-    root = Folder(warehouse.spark, f"{warehouse.location}/tables")
-    return [
-        f"{root.path}/{table}/{name}"
-        for table in root.names()
-        for name in Folder(warehouse.spark, f"{root.path}/{table}").names()
-        if f"{table}/{name}" not in in_use and int(name.partition("-")[0]) <= newest
-    ]
+    partly_listed = {path.rpartition("/")[0] for path in listed}
+
+    def inside(folder: str) -> dict[str, str]:
+        return {f"{folder}/{name}": name for name in Folder(warehouse.spark, folder).names()}
+
+    found = []
+    for table in inside(f"{warehouse.location}/tables"):
+        for write, name in inside(table).items():
+            if write in partly_listed:
+                found += [path for path, partition in inside(write).items() if "=" in partition]
+            elif int(name.partition("-")[0]) <= newest:
+                found.append(write)
+    return [path for path in found if path not in listed]
 
 
 def dim_missing_members(

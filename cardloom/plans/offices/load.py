@@ -87,9 +87,8 @@ def _register_files(txn: Transaction, folder: str, lines: DataFrame) -> DataFram
 
 def _land_good_lines(txn: Transaction, parsed: DataFrame) -> Written:
     """Land the lines that are readable and meet the constraints, and quarantine the others."""
-    checks = RowChecks.declared(LANDING)
-    is_invalid = F.expr("reason is null") & ~checks.passed()
-    checked = parsed.withColumn("violations", F.when(is_invalid, checks.violations())).selectExpr(
+    violations = F.when(F.expr("reason is null"), RowChecks.declared(LANDING).violations())
+    checked = parsed.withColumn("violations", violations).selectExpr(
         *TYPED_LINES.columns,
         "cell_count",
         "if(reason is null and violations is null, null, line_text) as line_text",

@@ -32,7 +32,7 @@ def with_violations(rows: DataFrame) -> DataFrame:
     )
     # Stored first: knowing how few they are, Spark need not shuffle the wide rows to meet them.
     marked = lookup(rows, materialize(repeated, "repeated-ids"), key)
-    is_repeat = F.expr("row_id > first_row") & checks.passed()
+    is_repeat = F.expr("(row_id > first_row) is true") & checks.passed()
     of_repeat = sole_violation(LANDING.key, "duplicate_key")
     violations = F.when(is_repeat, of_repeat).otherwise(checks.violations())
     return marked.select(*rows.columns, violations.alias("violations"))
@@ -48,7 +48,7 @@ def screen_extracts(warehouse: Warehouse, rows: DataFrame) -> None:
         txn.drop(QUARANTINED)
         txn.distribute(
             with_violations(rows),
-            {ACCEPTED: "size(violations) = 0", QUARANTINED: "size(violations) > 0"},
+            {ACCEPTED: "violations is null", QUARANTINED: "violations is not null"},
         )
 
 

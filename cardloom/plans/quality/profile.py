@@ -36,8 +36,8 @@ def approx_feed_profile(spark: SparkSession, location: str) -> DataFrame:
 def approx_busiest_keys(spark: SparkSession, location: str, share: float = 0.01) -> DataFrame:
     """The cards, clients and terminals that carry at least ``share`` of the delivered rows.
 
-    The frequent-items sketch never counts too low, and too high by at most 3.5 rows per row and
-    counter. With 50 counters for each key that could qualify, that is 7% of ``share``.
+    The frequent-items sketch never counts too low, so no such key is missed. With 50 counters for
+    each key that could qualify, it counts too high by at most 7% of the threshold.
     """
     most_keys = math.ceil(1 / share)
     figures = ", ".join(

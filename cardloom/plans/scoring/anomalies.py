@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.plans.fraud.labels import with_fraud_label
-from cardloom.plans.scoring.habits import placed_transactions, with_habits
+from cardloom.plans.scoring.habits import card_habits, placed_transactions, with_habits
 from cardloom.sources.warehouse import open_tables
 
 # The habits of all cards weigh as much as this many of a card's own transactions.
@@ -28,7 +28,7 @@ def with_anomaly_score(placed: DataFrame) -> DataFrame:
         "greatest(var_pop(log_amount), 0.01d)",
         *(f"(count_if({_DAY_PART} = {part}) + 1) / (count(1) + 4)" for part in _DAY_PARTS),
     ).first()
-    habitual = with_habits(
+    habits = card_habits(
         placed,
         amounts=F.count("log_amount"),
         amount_sum=F.sum("log_amount"),
@@ -45,12 +45,14 @@ def with_anomaly_score(placed: DataFrame) -> DataFrame:
     time_shares = ", ".join(
         blended(f"uses_in_part_{part} - 1", "uses - 1", day_shares[part]) for part in _DAY_PARTS
     )
-    return habitual.selectExpr(
+    surprises = with_habits(placed, habits).selectExpr(
         *placed.columns,
+        # Student's t with four degrees of freedom, so that one huge amount drowns out nothing.
         f"coalesce(2.5 * log1p({deviation} / 4), 0) as odd_amount",
         f"-ln(array({time_shares})[int({_DAY_PART})]) as odd_time",
         "ln(uses / uses_in_city) as odd_place",
-    ).selectExpr("*", "odd_amount + odd_time + odd_place as score")
+    )
+    return surprises.selectExpr("*", "odd_amount + odd_time + odd_place as score")
 
 
 def transaction_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:

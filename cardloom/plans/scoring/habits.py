@@ -20,17 +20,15 @@ def placed_transactions(tables: Tables) -> DataFrame:
     return materialize(placed, "transactions").selectExpr("*", "log1p(abs(amt)) as log_amount")
 
 
-def with_habits(placed: DataFrame, **totals: Column) -> DataFrame:
-    """Add the card's ``totals`` (sums or counts), its ``uses`` and its ``first_use``.
+def card_habits(placed: DataFrame, **totals: Column) -> DataFrame:
+    """One row per card and city in which it was used, where an unknown city counts as one more.
 
-    ``uses_in_city`` and ``first_in_city`` tell the same of the transaction's own city, where an
-    unknown city counts as one more. Rows are summed per card and city first, so a card's window
-    has one row per city however busy the card is.
+    ``uses_in_city`` and ``first_in_city`` tell of that city. ``uses``, ``first_use`` and the
+    ``totals`` (sums or counts) tell of the whole card; its window has just one row per city.
     """
-    rows = placed.withColumn("place", F.struct("city"))
     of_card = Window.partitionBy("card_num")
-    habits = (
-        rows.groupBy("card_num", "place")
+    return (
+        placed.groupBy("card_num", F.struct("city").alias("place"))
         .agg(
             F.expr("count(1) as uses_in_city"),
             F.expr("min(trans_date) as first_in_city"),
@@ -44,4 +42,9 @@ def with_habits(placed: DataFrame, **totals: Column) -> DataFrame:
             }
         )
     )
-    return lookup(rows, habits, ["card_num", "place"], "inner").drop("place")
+
+
+def with_habits(placed: DataFrame, habits: DataFrame) -> DataFrame:
+    """Add to each transaction the row of ``habits`` for its card and city."""
+    rows = placed.withColumn("place", F.struct("city"))
+    return lookup(rows, materialize(habits, "habits"), ["card_num", "place"]).drop("place")

@@ -1,8 +1,10 @@
 """Learn from confirmed fraud to score later transactions, beyond what the four rules catch.
 
-The model is a logistic regression: it trains in a few dozen passes that shuffle nothing, and its
-weights can be read. A transaction's features come from itself, earlier transactions, the
-dimensions and the training period, never from anything that happened afterwards.
+The model is a logistic regression, whose weights can be read. A transaction's features come from
+itself, earlier transactions, the dimensions and the training period, never from anything later.
+
+Every feature takes only a few values. Equal examples are therefore counted first, and the many
+passes of training read that table of counts, which hardly grows with the transactions.
 """
 
 from __future__ import annotations
@@ -11,16 +13,15 @@ import logging
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardloom.functions.times import instant
 from cardloom.operators.joins import lookup
 from cardloom.plans.fraud.labels import with_fraud_label
 from cardloom.plans.fraud.rules import DEFAULT_RULES, with_flags
-from cardloom.plans.scoring.habits import placed_transactions, with_habits
+from cardloom.plans.scoring.habits import card_habits, placed_transactions, with_habits
 from cardloom.plans.star import card_accounts
 from cardloom.schema import CLIENTS, Table
 from cardloom.sources.scratch import materialize, scratch_folder
@@ -40,7 +41,9 @@ MODEL_QUALITY = Table(
     {"model_path": "string", "scored": "bigint", "frauds": "bigint", "area_under_roc": "double"},
 )
 
-_HOURS_SINCE_PREVIOUS = "(((trans_date - prev1.trans_date) div interval '1' second) / 3600)"
+# From 4 just after the client's previous transaction to 0 some two hours later.
+_HASTE = "rint(4 * exp(((prev1.trans_date - trans_date) div interval '1' second) / 3600))"
+_AMOUNT_STEP = "rint(2 * log_amount)"
 _IS_NEW_CITY = "trans_date - first_in_city < interval '3' hour"
 
 # Each feature as SQL; where it is unknown it counts as 0.
@@ -51,16 +54,16 @@ FEATURES = {
     "brings_money": "oper_type in ('DEPOSIT', 'REFUND')",
     "at_atm": "terminal_type = 'ATM'",
     "at_night": "hour(trans_date) < 6",
-    "log_amount": "log_amount",
-    "log_amount_squared": "pow(log_amount - 7, 2)",
-    "above_usual_amount": "log_amount - try_divide(usual_sum, usual_count)",
+    "amount": _AMOUNT_STEP,
+    "extreme_amount": f"pow({_AMOUNT_STEP} - 14, 2)",
+    "above_usual_amount": "rint(log_amount - try_divide(usual_sum, usual_count))",
     "odd_cash_amount": "oper_type = 'WITHDRAWAL' and amt % 50 != 0",
     "new_card": "trans_date - first_use < interval '3' hour",
     "new_city": _IS_NEW_CITY,
     "new_city_at_night": f"{_IS_NEW_CITY} and hour(trans_date) < 6",
     "other_city": "city != prev1.city",
-    "haste": f"exp(-{_HOURS_SINCE_PREVIOUS})",
-    "haste_in_new_city": f"if({_IS_NEW_CITY}, exp(-{_HOURS_SINCE_PREVIOUS}), 0)",
+    "haste": _HASTE,
+    "haste_in_new_city": f"if({_IS_NEW_CITY}, {_HASTE}, 0)",
     "after_larger_refusal": "prev1.oper_result = 'REJECT' and prev1.amt > amt",
     "refusal_before_that": "prev2.oper_result = 'REJECT' and prev2.amt > amt",
     "city_hop": "city_hop",
@@ -74,11 +77,12 @@ def transaction_features(tables: Tables, cutoff: datetime) -> DataFrame:
     """Each transaction's ``features``; a card's usual amount is learned before ``cutoff``."""
     early_amount = F.when(F.col("trans_date") < instant(cutoff), F.col("log_amount"))
     usual = {"usual_sum": F.sum(early_amount), "usual_count": F.count(early_amount)}
-    habitual = with_habits(placed_transactions(tables), **usual)
+    placed = placed_transactions(tables)
     passports = tables.read(CLIENTS.current).select("client_id", "passport_valid_to")
     holders = lookup(card_accounts(tables), passports, "client_id")
+    habits = lookup(card_habits(placed, **usual), holders, "card_num")
     # A card whose holder is unknown is followed on its own.
-    activity = lookup(habitual, holders, "card_num").withColumn(
+    activity = with_habits(placed, habits).withColumn(
         "client_id", F.expr("coalesce(client_id, 'card ' || card_num)")
     )
     values = ", ".join(f"coalesce(double({sql}), 0)" for sql in FEATURES.values())
@@ -89,15 +93,15 @@ def transaction_features(tables: Tables, cutoff: datetime) -> DataFrame:
 
 def train_model(labelled: DataFrame, cutoff: datetime, model_path: str) -> None:
     """Fit the model to what was known before ``cutoff``, and save it under a new path."""
-    known = labelled.where(F.col("trans_date") < instant(cutoff)).select(
-        "features", (F.col("confirmed_at") < instant(cutoff)).eqNullSafe(True).cast("double")
-    )
+    label = (F.col("confirmed_at") < instant(cutoff)).eqNullSafe(True).cast("double")
+    known = labelled.where(F.col("trans_date") < instant(cutoff)).select("features", label)
     # A prior of one blank example per class: there is a model even before any fraud is confirmed.
     prior = labelled.sparkSession.range(0, 2, numPartitions=1).selectExpr(
         f"array_repeat(0d, {len(FEATURES)}) as features", "double(id) as label"
     )
-    examples = prior.union(known).withColumn("features", array_to_vector("features"))
-    LogisticRegression(regParam=1e-4, maxIter=40, tol=1e-4).fit(examples).save(model_path)
+    examples = materialize(prior.union(known).groupBy("features", "label").count(), "examples")
+    regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=40, tol=1e-4)
+    regression.fit(examples.withColumn("features", array_to_vector("features"))).save(model_path)
 
 
 def score_transactions(features: DataFrame, model_path: str) -> DataFrame:
@@ -107,22 +111,29 @@ def score_transactions(features: DataFrame, model_path: str) -> DataFrame:
     return scored.select(*features.columns, vector_to_array("probability")[1].alias("score"))
 
 
+def score_quality(scores: DataFrame) -> DataFrame:
+    """One row with the area under the ROC curve: how often a fraud outranks an honest transaction.
+
+    Scores are counted in steps of 1%, so the window orders under 3,000 rows at any volume.
+    """
+    steps = scores.groupBy(F.expr("floor(100 * ln(greatest(score, 1e-12))) as step")).agg(
+        F.expr("count_if(is_fraud) as frauds"), F.expr("count_if(not is_fraud) as honest")
+    )
+    outranked = F.sum("honest").over(Window.orderBy("step")) - F.col("honest") / 2
+    return steps.withColumn("outranked", outranked).selectExpr(
+        "coalesce(sum(frauds + honest), 0) as scored",
+        "coalesce(sum(frauds), 0) as frauds",
+        "try_divide(sum(frauds * outranked), double(sum(frauds)) * sum(honest)) as area_under_roc",
+    )
+
+
 def store_scores(warehouse: Warehouse, labelled: DataFrame, model_path: str) -> None:
     """Store the scores of labelled transactions, and how well they single out confirmed fraud."""
     with warehouse.transaction("score-transactions") as txn:
         scores = score_transactions(labelled, model_path).select(*SCORES.columns)
-        written = txn.replace(SCORES, scores, frauds=F.count_if("is_fraud")).result()
-        scored, frauds = written.figures["rows"], written.figures["frauds"]
-        area = _area_under_roc(written.rows) if 0 < frauds < scored else None
-        log.info("%d frauds among %d scored transactions, area under ROC %s", frauds, scored, area)
-        figures = [model_path, scored, frauds, area]
-        quality = txn.spark.sql("select ?, bigint(?), bigint(?), double(?)", figures)
-        txn.append(MODEL_QUALITY, quality.toDF(*MODEL_QUALITY.columns))
-
-
-def _area_under_roc(scores: DataFrame) -> float:
-    labelled = scores.selectExpr("score", "double(is_fraud) as label")
-    return BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(labelled)
+        quality = score_quality(txn.replace(SCORES, scores).result().rows)
+        recorded = txn.append(MODEL_QUALITY, quality.withColumn("model_path", F.lit(model_path)))
+    log.info("quality of the fraud model: %s", recorded.result().rows.first().asDict())
 
 
 def train_and_score(

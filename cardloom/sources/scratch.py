@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardloom.sources.filesystem import Folder, literal_path
 
+# The folder that this application has made for itself, by the shared folder it lies in.
+_own_folders: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -22,7 +24,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder; what is put there lasts until the application ends."""
-    return f"{_application_folder(shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    shared = shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = Folder(spark, shared).create_temporary("cardloom")
+    return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -35,8 +40,3 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_folder(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_path(path))
-
-
-@cache
-def _application_folder(shared: str) -> str:
-    return Folder(SparkSession.active(), shared).create_temporary("cardloom")

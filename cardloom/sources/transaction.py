@@ -125,22 +125,26 @@ class Transaction:
 
         return self._start(write)
 
-    def replace_days(
-        self, table: Table, rows: DataFrame, day_of: Column, days: Collection[date]
-    ) -> None:
-        """Replace just these days of a table that is kept as one folder per day."""
+    def append_by_day(
+        self, table: Table, rows: DataFrame, time: str, replacing: Collection[date] = ()
+    ) -> Future[Written]:
+        """Add rows as one folder per day of ``time``, in place of the days ``replacing``."""
         _check_columns(table, rows)
-        labels = {day.isoformat() for day in days}
+        labels = {day.isoformat() for day in replacing}
         self.drop_parts(table, lambda part: part.day in labels)
         parts, path = self._open(table), self._new_folder(table.name)
-        dated = rows.withColumn("day", day_of.cast("string"))
+        dated = rows.selectExpr("*", f"coalesce(string(to_date({time})), 'none') as day")
 
-        def write() -> None:
-            dated.write.partitionBy("day").parquet(path)
-            for day, count in _read_back(dated, [path]).groupBy("day").count().collect():
+        def write() -> Written:
+            # Rebalancing gathers each day into files of a good size, and splits a large day.
+            dated.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+            stored = _read_back(dated, [path])
+            counts = dict(stored.groupBy("day").count().collect())
+            for day, count in counts.items():
                 self._list(parts, f"{path}/day={day}", count, day)
+            return Written(stored.drop("day"), counts)
 
-        self._start(write)
+        return self._start(write)
 
     def keep(self, rows: DataFrame, name: str) -> DataFrame:
         """Write an intermediate result that several steps read; it belongs to no table."""

@@ -67,9 +67,11 @@ class Warehouse:
         """The newest commit, or an earlier one by its number."""
         if version is not None:
             return self._read_commit(version)
-        if self._commits.holds(_commit_name(self._newest.version + 1)):
-            newest = max(name for name in self._commits.names() if name.endswith(".json"))
-            self._newest = self._read_commit(int(newest.removesuffix(".json")))
+        known = self._newest.version
+        if not known or self._commits.holds(_commit_name(known + 1)):
+            names = [name for name in self._commits.names() if name.endswith(".json")]
+            if names:
+                self._newest = self._read_commit(int(names[-1].removesuffix(".json")))
         return self._newest
 
     def read(self, table: Table) -> DataFrame:

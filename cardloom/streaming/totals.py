@@ -80,7 +80,7 @@ def _add_to_hours(txn: Transaction, rows: DataFrame) -> None:
             total("success_amt").alias("success_amt"),
         )
     )
-    txn.replace_days(TERMINAL_HOURS, totals, F.to_date("hour_start"), days)
+    txn.append_by_day(TERMINAL_HOURS, totals, "hour_start", replacing=days)
 
 
 def expiry_alerts(dimensions: Tables) -> StreamJob:
@@ -120,7 +120,7 @@ def _add_to_alerts(holders: DataFrame, txn: Transaction, facts: DataFrame) -> No
             F.expr("max(last_date) as last_date"),
         )
     )
-    txn.replace_days(EXPIRY_ALERTS, alerts, F.col("fraud_day"), days)
+    txn.append_by_day(EXPIRY_ALERTS, alerts, "fraud_day", replacing=days)
 
 
 def stream_terminal_hours(spark: SparkSession, location: str) -> DataFrame:

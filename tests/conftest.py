@@ -12,10 +12,10 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with clock changes, which no result may depend on."""
+    """A session that retries tasks, in a zone with clock changes that no result may depend on."""
     session = (
         session_builder("cardloom-tests")
-        .master("local[*]")
+        .master("local[*, 2]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -22,18 +23,22 @@ from cardloom.streaming.sequence_alerts import (
     city_hop_alerts,
     decline_run_alerts,
 )
-from cardloom.streaming.totals import TERMINAL_HOURS, terminal_hours
+from cardloom.streaming.totals import EXPIRY_ALERTS, TERMINAL_HOURS, expiry_alerts, terminal_hours
 from tests.support import (
     archive_rows,
+    arrow_table,
     assert_same_rows,
     at,
     bag,
     delivery,
     exports_in,
+    fact,
     frame,
     run_sql,
+    star_of,
     values,
     write_extract,
+    write_tables,
 )
 
 
@@ -109,6 +114,20 @@ def test_a_late_row_rewrites_only_its_own_day(warehouse, inbox):
     assert [part.day for part in after if part in before] == ["2024-03-02"]
 
 
+def test_a_copy_of_a_fact_counts_once_however_much_later_it_comes(spark, warehouse, inbox):
+    tables = write_tables(inbox / "tables", **star_of([], passport_valid_to=at("01-31").date()))
+    job = expiry_alerts(open_tables(spark, tables))
+    unnumbered = fact(None, "02-01 12:00", terminal=None)
+    arrivals = [[unnumbered], [fact(2, "02-20")], [unnumbered, fact(3, "02-01 08:00")]]
+    for number, rows in enumerate(arrivals):
+        pq.write_table(arrow_table(FACTS.columns, rows), inbox / f"facts_{number}.parquet")
+        catch_up(job, inbox, warehouse)
+    assert values(warehouse.read(EXPIRY_ALERTS), "first_date", "last_date", "hits") == [
+        (at("02-01 08:00"), at("02-01 12:00"), 2),
+        (at("02-20"), at("02-20"), 1),
+    ]
+
+
 def test_the_watch_takes_extracts_of_both_types_in_date_order(spark, warehouse, inbox, reports):
     def watch():
         watch_folder(str(inbox), warehouse, str(reports), export_as="xlsx").awaitTermination()

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -47,6 +48,18 @@ def test_one_failed_write_commits_nothing(spark, warehouse):
     assert Warehouse(spark, warehouse.location).snapshot().version == 0
 
 
+def test_tasks_that_die_half_way_are_neither_stored_nor_counted_twice(spark, warehouse):
+    def die_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost the executor")
+
+    rows = spark.range(0, 50_000, numPartitions=2).mapInArrow(die_at_first_attempt, ONE.ddl)
+    with warehouse.transaction("run") as txn:
+        txn.append(ONE, rows)
+    assert warehouse.snapshot().row_count(ONE) == warehouse.read(ONE).count() == 50_000
+
+
 def test_rows_of_the_wrong_type_are_refused(spark, warehouse):
     with pytest.raises(ValueError, match="id bigint"), warehouse.transaction("run") as txn:
         txn.append(ONE, spark.range(1).selectExpr("string(id) as id"))
@@ -74,7 +87,7 @@ def test_replacing_days_leaves_the_folders_of_other_days_alone(spark, warehouse)
     for rows in ([(first, 1), (second, 2)], [(second, 3)]):
         with warehouse.transaction("run") as txn:
             days = [day for day, _ in rows]
-            txn.replace_days(daily, frame(spark, daily.columns, rows), F.col("business_day"), days)
+            txn.append_by_day(daily, frame(spark, daily.columns, rows), "business_day", days)
     assert values(warehouse.read(daily), "id") == [1, 3]
     assert values(warehouse.snapshot().read_days(daily, [first]), "id") == [1]
     assert len({*warehouse.snapshot(1).paths(daily)} & {*warehouse.snapshot(2).paths(daily)}) == 1
@@ -87,10 +100,13 @@ def test_a_copy_without_the_unused_folders_is_complete(spark, warehouse, tmp_pat
             txn.distribute(spark.range(start, start + 2), {ONE: "true", TWO: "id = 0"})
     with warehouse.transaction("in progress") as txn:
         txn.append(TWO, spark.range(9, 10)).result()
-        unused = [local(path).name for path in unused_folders(warehouse, versions_kept=1)]
-    assert [name.partition("-")[0] for name in unused] == ["2"]
-    copy = tmp_path / "copy"
-    shutil.copytree(local(warehouse.location), copy, ignore=shutil.ignore_patterns(*unused))
+        unused = [local(path) for path in unused_folders(warehouse, versions_kept=1)]
+    assert [path.name.partition("-")[0] for path in unused] == ["target=one", "2"]
+
+    def left_out(folder, names):
+        return [name for name in names if Path(folder, name) in unused]
+
+    copy = shutil.copytree(local(warehouse.location), tmp_path / "copy", ignore=left_out)
     tables = open_tables(spark, str(copy))
     assert all(str(copy) in path for path in tables.paths(TWO))
     assert (values(tables.read(ONE), "id"), values(tables.read(TWO), "id")) == ([2, 3], [0, 9])
