@@ -15,7 +15,7 @@ class RowChecks:
     """Columns that must have a value, and text columns that must fit the declared length."""
 
     def __init__(self, table: Table, required: Iterable[str], limited: Iterable[str] = ()):
-        self._faults = {(name, "missing"): _is_missing(table, name) for name in required}
+        self._faults = {(name, "missing"): is_missing(table, name) for name in required}
         for name in limited:
             self._faults[name, "too_long"] = is_longer_than(name, MAX_TEXT_LENGTH)
 
@@ -53,5 +53,6 @@ def _violation(column: str, kind: str) -> str:
     return f"struct('{column}' as column_name, '{kind}' as violation)"
 
 
-def _is_missing(table: Table, column: str) -> str:
+def is_missing(table: Table, column: str) -> str:
+    """SQL for: the value is null or empty text."""
     return f"coalesce({column}, '') = ''" if column in table.text_columns else f"{column} is null"

@@ -25,9 +25,8 @@ def latest_images(rows: DataFrame, dimension: Dimension) -> DataFrame:
     """What each extract says last about each key, valid from ``load_dt``, the start of its day."""
     order = ["trans_date", "trans_id", "row_id"]
     described = split_off(rows, dimension, "extract_date", *order)
-    return last_per_key(described, [dimension.key, "extract_date"], order).selectExpr(
-        dimension.key, *dimension.attributes, "cast(extract_date as timestamp_ntz) as load_dt"
-    )
+    latest = last_per_key(described, [dimension.key, "extract_date"], order)
+    return latest.selectExpr("*", "cast(extract_date as timestamp_ntz) as load_dt")
 
 
 def apply_images(
@@ -43,10 +42,8 @@ def apply_images(
     """
     by_time = Window.partitionBy(dimension.key).orderBy("load_dt")
     image = F.struct(*dimension.attributes)
-    lined_up = stored.selectExpr("*", "cast(null as timestamp_ntz) as load_dt").unionByName(
-        images.selectExpr("*", "load_dt as create_dt", "cast(null as timestamp_ntz) as update_dt")
-    )
-    versions = lined_up.withColumns(
+    new = images.selectExpr(dimension.key, *dimension.attributes, "load_dt", "load_dt as create_dt")
+    versions = stored.unionByName(new, allowMissingColumns=True).withColumns(
         {
             "image": image,
             "old_image": F.lag(image).over(by_time),

@@ -17,25 +17,32 @@ from cardloom.operators.joins import lookup
 IS_PAST_MARK = "trans_date is not null and (mark is null or trans_date > mark)"
 
 
-def with_marks(rows: DataFrame, stored_mark: datetime | None = None) -> DataFrame:
+def with_marks(
+    rows: DataFrame, stored_mark: datetime | None = None, delivered: DataFrame | None = None
+) -> DataFrame:
     """Add ``mark``: the greatest of ``stored_mark`` and the times in all earlier extracts.
 
+    Those times are taken from ``delivered`` where ``rows`` is only a part of the extracts.
+
     The marks are one row per business day. The calendar bounds that table whatever the volume,
     so it may be ordered in one task and broadcast.
     """
     earlier = Window.orderBy("extract_date").rowsBetween(Window.unboundedPreceding, -1)
     mark = F.greatest(F.max("latest").over(earlier), instant(stored_mark))
     marks = (
-        rows.groupBy("extract_date")
+        (rows if delivered is None else delivered)
+        .groupBy("extract_date")
         .agg(F.expr("max(trans_date) as latest"))
         .select("extract_date", mark.alias("mark"))
     )
     return rows.join(F.broadcast(marks), "extract_date")
 
 
-def past_marks(rows: DataFrame, stored_mark: datetime | None = None) -> DataFrame:
+def past_marks(
+    rows: DataFrame, stored_mark: datetime | None = None, delivered: DataFrame | None = None
+) -> DataFrame:
     """The rows that are strictly newer than their extract's mark."""
-    return with_marks(rows, stored_mark).where(IS_PAST_MARK).drop("mark")
+    return with_marks(rows, stored_mark, delivered).where(IS_PAST_MARK).drop("mark")
 
 
 def past_key_marks(rows: DataFrame, key: str, seen: DataFrame) -> DataFrame:

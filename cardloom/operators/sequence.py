@@ -14,6 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardloom.operators.joins import lookup
+from cardloom.sources.scratch import materialize
+
 
 def with_previous(
     rows: DataFrame,
@@ -74,6 +77,28 @@ def running_totals(
     return sliced.join(carried, "_slice").withColumns(totals).drop("_slice")
 
 
+def with_row_numbers(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Number each key's rows from 1, in an order of any kind. Keys must not be null.
+
+    Here the slices are the ranges of a distributed sort, which are even whatever the values.
+    """
+    ranged = rows.orderBy(*keys, *order).selectExpr(
+        "*", "spark_partition_id() as _range", "monotonically_increasing_id() as _place"
+    )
+    # Stored first, so that both uses below see the same places whatever tasks are retried.
+    placed = materialize(ranged, "sorted")
+    so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_range"))
+    shifts = (
+        placed.groupBy(*keys, "_range")
+        .agg(F.expr("count(1) as _rows"), F.expr("max(_place) as _last_place"))
+        .select(*keys, "_range", (so_far - F.col("_last_place")).alias("_shift"))
+    )
+    numbered = lookup(placed, shifts, [*keys, "_range"])
+    return numbered.selectExpr(*rows.columns, f"_place + _shift as {name}")
+
+
 def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """The last ``count`` rows of each key.
 

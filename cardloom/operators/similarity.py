@@ -10,7 +10,7 @@ with a common signature are compared. The idea is the partition filter of Li et
 
 from __future__ import annotations
 
-from itertools import combinations, product
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +21,8 @@ from cardloom.sources.scratch import materialize
 MAX_EDITS = 2
 
 # With three pieces a signature holds a third of a text, with eight three quarters. More pieces
-# cost more signatures, which pays only in blocks of more texts than this.
-FEW_PIECES, MANY_PIECES, LARGE_BLOCK = 3, 8, 2000
+# cost more signatures but leave fewer false matches, so each tenfold growth of a block adds two.
+LEAST_PIECES = 3
 
 # The rows that share one text are paired up in tiles of about this many.
 TILE = 1000
@@ -33,7 +33,7 @@ def near_rows(
     key: str,
     block: str,
     text: str,
-    large_block: int = LARGE_BLOCK,
+    least_pieces: int = LEAST_PIECES,
     tile: int = TILE,
 ) -> DataFrame:
     """Each two rows of a block whose texts are at most two edits apart: ``a``, ``b``, ``distance``.
@@ -43,10 +43,9 @@ def near_rows(
     """
     counted = rows.groupBy(block, F.col(text).alias("text")).agg(F.expr("count(1) as copies"))
     blocks = counted.groupBy(block).agg(F.expr("count(1) texts"), F.expr("sum(copies) members"))
-    texts = lookup(counted, blocks.where("members > 1"), block, "inner").selectExpr(
-        block, "text", "copies", f"if(texts > {large_block}, {MANY_PIECES}, {FEW_PIECES}) pieces"
-    )
-    texts = materialize(texts, "texts")
+    pieces = f"greatest({least_pieces}, int(2 * log10(texts)) - 2) as pieces"
+    in_company = lookup(counted, blocks.where("members > 1"), block, "inner")
+    texts = materialize(in_company.selectExpr(block, "text", "copies", pieces), "texts")
     equal = texts.where("copies > 1").selectExpr(
         block, "text as text_a", "text as text_b", "copies", "0 as distance"
     )
@@ -93,19 +92,16 @@ def _near_texts(texts: DataFrame, block: str) -> DataFrame:
 def _signatures(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
     """The signatures that each text has if two pieces of a text of ``size`` grew by ``growths``."""
 
-    def guesses(pieces: int) -> str:
-        cases = product(combinations(range(pieces), 2), growths)
-        return f"array({', '.join(f'({i}, {j}, {a}, {b})' for (i, j), (a, b) in cases)})"
-
     def border(piece: str) -> str:
         return f"int(({piece}) * size div pieces)"
 
     before = f"left(text, {border('i')})"
     between = f"substr(text, {border('i + 1')} + grow_i + 1, {border('j')} - {border('i + 1')})"
     after = f"right(text, size - {border('j + 1')})"
-    cases = f"if(pieces = {FEW_PIECES}, {guesses(FEW_PIECES)}, {guesses(MANY_PIECES)})"
     return (
-        texts.selectExpr("*", f"inline({cases}) as (i, j, grow_i, grow_j)")
+        texts.selectExpr("*", "explode(sequence(0, pieces - 2)) as i")
+        .selectExpr("*", "explode(sequence(i + 1, pieces - 1)) as j")
+        .selectExpr("*", f"inline(array({', '.join(map(str, growths))})) as (grow_i, grow_j)")
         .selectExpr("*", "length(text) - grow_i - grow_j as size")
         .selectExpr("*", f"xxhash64(i, j, {before}, {between}, {after}) as signature")
         .drop("pieces", "i", "j", "grow_i", "grow_j")

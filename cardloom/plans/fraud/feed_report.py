@@ -66,7 +66,7 @@ def forget_recent_activity(txn: Transaction) -> None:
 
 def stored_activity(stored: Snapshot, loaded: DataFrame, rules: Rules) -> DataFrame:
     """The stored transactions of those days that the rules can reach from the loaded rows."""
-    if not stored.row_count(FACTS):
+    if not stored.paths(FACTS):
         return read_parquet(stored.spark, _ACTIVITY, [])
     loaded_days = loaded.selectExpr("to_date(trans_date) as day").distinct().collect()
     days_back = range(math.ceil(rules.horizon / timedelta(days=1)) + 1)

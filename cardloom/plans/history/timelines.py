@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.functions.times import time_slice
 from cardloom.operators.dimensions import timeline
 from cardloom.operators.joins import lookup, stack
 from cardloom.operators.periods import boundaries, merge_periods
-from cardloom.operators.sequence import running_totals
+from cardloom.operators.sequence import with_row_numbers
 from cardloom.schema import CLIENTS, DIMENSIONS, Dimension, Table
 from cardloom.sources.scratch import materialize
 from cardloom.sources.tables import Tables
@@ -24,13 +23,8 @@ def read_timeline(tables: Tables, dimension: Dimension) -> DataFrame:
 def numbered_timeline(tables: Tables, dimension: Dimension) -> DataFrame:
     """Each key's distinct versions, numbered from 1 in time order with the current row last."""
     order = ["is_current", "start_date", "end_date", *dimension.attributes]
-    slice_by = F.struct(
-        "is_current",
-        time_slice("start_date"),
-        time_slice("if(start_date is null, end_date, null)"),
-    )
     versions = read_timeline(tables, dimension).distinct()
-    numbered = running_totals(versions, [dimension.key], order, slice_by, version_no=F.lit(1))
+    numbered = with_row_numbers(versions, [dimension.key], order, "version_no")
     return numbered.selectExpr(*versions.columns, "int(version_no) as version_no")
 
 

@@ -22,26 +22,27 @@ from cardloom.sources.warehouse import Warehouse, open_tables
 _MERGE_RUN = "merge-dimensions"
 
 
-def store_versions(txn: Transaction, dimension: Dimension, versions: DataFrame) -> None:
-    """Write the outcome of ``apply_images``: new current rows and their history in one pass."""
+def upsert_images(
+    txn: Transaction, dimension: Dimension, images: DataFrame, capture_unchanged: bool = False
+) -> None:
+    """Insert unknown keys and update changed ones, writing the old rows to the history.
+
+    Both tables come from one pass over the dimension. Nothing is deleted.
+    """
+    versions = apply_images(txn.read(dimension.current), images, dimension, capture_unchanged)
     txn.drop(dimension.current)
     txn.distribute(
         versions, {dimension.current: "end_date is null", dimension.history: "end_date is not null"}
     )
 
 
-def upsert_dimension(
-    txn: Transaction, dimension: Dimension, rows: DataFrame, capture_unchanged: bool = False
-) -> None:
-    """Insert the unknown keys of these extract rows and update the changed ones; delete nothing."""
-    images = latest_images(rows, dimension)
-    versions = apply_images(txn.read(dimension.current), images, dimension, capture_unchanged)
-    store_versions(txn, dimension, versions)
-
-
 def upsert_dimensions(txn: Transaction, rows: DataFrame) -> None:
     """Upsert all four dimensions from these extract rows, side by side."""
-    concurrently(txn.spark, lambda dimension: upsert_dimension(txn, dimension, rows), DIMENSIONS)
+
+    def upsert(dimension: Dimension) -> None:
+        upsert_images(txn, dimension, latest_images(rows, dimension))
+
+    concurrently(txn.spark, upsert, DIMENSIONS)
 
 
 def merge_extracts(
@@ -52,14 +53,16 @@ def merge_extracts(
 ) -> None:
     """Bring dimensions up to date from any number of extracts, without touching the facts.
 
-    Each dimension keeps a mark of its own, so merging an extract again changes nothing.
+    Each dimension keeps a mark of its own, so merging an extract again changes nothing. A key has
+    rows past the mark just if its latest one is, so only the latest ones are held against it.
     """
     with warehouse.transaction(_MERGE_RUN) as txn:
         for dimension in dimensions:
             mark_table = Table(f"meta_{dimension.current.name}", MARK.columns)
-            fresh = past_marks(archive, read_mark(txn.base, mark_table))
+            mark = read_mark(txn.base, mark_table)
+            fresh = past_marks(latest_images(archive, dimension), mark, delivered=archive)
+            upsert_images(txn, dimension, fresh, capture_unchanged)
             advance_mark(txn, archive, mark_table)
-            upsert_dimension(txn, dimension, fresh, capture_unchanged)
 
 
 def _merged_copy(

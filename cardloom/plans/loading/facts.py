@@ -106,12 +106,12 @@ def merge_corrections(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 
 def _remove_stored_facts(txn: Transaction, ids: DataFrame) -> None:
     """Rewrite just those folders of the fact table that hold any of these ids, without them."""
-    if not txn.base.row_count(FACTS):
+    if not txn.base.paths(FACTS):
         return
-    folder = decoded_path(F.regexp_replace("_metadata.file_path", "/part-[^/]*$", ""))
-    stored = stored_near(txn.read(FACTS), ids)
-    found = lookup(stored.select("trans_id", folder.alias("path")), ids, "trans_id", "semi")
-    holding = [row.path for row in found.select("path").distinct().collect()]
+    stored = stored_near(txn.read(FACTS), ids).select("trans_id", "_metadata.file_path")
+    folder = decoded_path(F.regexp_replace("file_path", "/part-[^/]*$", ""))
+    found = lookup(stored, ids, "trans_id", "semi").select(folder).distinct()
+    holding = [row[0] for row in found.collect()]
 
     def is_affected(part: Part) -> bool:
         return any(f"{path}/".startswith(f"{part.path}/") for path in holding)

@@ -39,6 +39,7 @@ def stocktake(spark: SparkSession, states: dict[date, Snapshot]) -> DataFrame:
     """The mark and the table sizes of each state, read from its files and not from its commit."""
 
     def stored_rows(day: date | None, figure: str, paths: list[str]) -> DataFrame:
+        """Read as the mark's table, any other has only nulls and costs no more than its count."""
         labels = {"extract_date": F.lit(day).cast("date"), "figure": F.lit(figure)}
         return read_parquet(spark, MARK, paths).withColumns(labels)
 

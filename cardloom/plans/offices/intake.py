@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.operators.joins import lookup
-from cardloom.operators.sequence import running_totals
+from cardloom.operators.sequence import with_row_numbers
 from cardloom.schema import EXTRACT_COLUMNS, EXTRACT_LINES, Table
 from cardloom.sources.office_files import describe_files, parse_lines
 from cardloom.sources.scratch import materialize
@@ -18,17 +18,18 @@ REJECTED_LINES = Table(
     {**EXTRACT_LINES.columns, "cell_count": "int", "reason": "string", "bad_columns": "string"},
 )
 
-# A file's lines are numbered in slices of about this many.
-_LINES_PER_SLICE = 2000
-
 
 def classify_files(lines: DataFrame) -> DataFrame:
-    """Each file's status, with ``repeat`` for one that equals a file of a smaller name."""
-    files = materialize(describe_files(lines), "office-files")
+    """Each file's status, with ``repeat`` for one that equals a file of a smaller name.
+
+    Only files that agree in a cheap checksum, which is blind to line order, are compared closely.
+    """
+    checksum = F.expr("xxhash64(count(1), bit_xor(xxhash64(line_text)))")
+    files = materialize(describe_files(lines, checksum=checksum), "office-files")
     loadable = files.where("status = 'new'")
-    shared_sizes = loadable.groupBy("data_lines").count().where("count > 1")
-    suspects = lookup(loadable, shared_sizes, "data_lines", "semi")
-    prints = _fingerprints(lookup(lines, suspects, "file_name", "inner"))
+    shared = loadable.groupBy("checksum").count().where("count > 1")
+    suspects = lookup(loadable, shared, "checksum", "semi")
+    prints = _fingerprints(lookup(lines, suspects, "file_name", "semi"))
     originals = prints.groupBy("fingerprint").agg(F.expr("min(file_name) as repeat_of"))
     repeats = lookup(prints, originals, "fingerprint", "inner", where="file_name != repeat_of")
     return files.join(repeats, "file_name", "left").selectExpr(
@@ -42,14 +43,12 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
     A sum can be added up in any order by many tasks, and the positions still make it depend on
     the order of the lines.
     """
-    slices = f"1 + data_lines div {_LINES_PER_SLICE}"
-    slice_by = F.expr(f"width_bucket(line_id, header_id, last_id, {slices})")
-    digests = lines.selectExpr("* except (line_text)", "unhex(sha2(line_text, 256)) as digest")
-    numbered = running_totals(digests, ["file_name"], ["line_id"], slice_by, position=F.lit(1))
+    digests = lines.selectExpr("file_name", "line_id", "unhex(sha2(line_text, 256)) as digest")
     words = (f"conv(substr(hash, {at}, 15), 16, 10)" for at in (1, 16, 31))
     sums = ", ".join(f"sum(cast({word} as decimal(20)))" for word in words)
     return (
-        numbered.selectExpr("file_name", "sha2(concat(hex(digest), position), 256) as hash")
+        with_row_numbers(digests, ["file_name"], ["line_id"], "position")
+        .selectExpr("file_name", "sha2(concat(hex(digest), position), 256) as hash")
         .groupBy("file_name")
         .agg(F.expr(f"concat_ws(':', {sums}) as fingerprint"))
     )

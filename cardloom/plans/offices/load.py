@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.operators.constraints import RowChecks
-from cardloom.operators.dimensions import apply_images, latest_images
+from cardloom.operators.dimensions import latest_images
 from cardloom.plans.fraud.feed_report import forget_recent_activity, report_rows, stored_activity
 from cardloom.plans.fraud.rules import DEFAULT_RULES, Rules
-from cardloom.plans.loading.dimensions import store_versions
+from cardloom.plans.loading.dimensions import upsert_images
 from cardloom.plans.loading.facts import IdRange, id_range, to_facts, unseen_transactions
 from cardloom.plans.offices.intake import REJECTED_LINES, TYPED_LINES
 from cardloom.schema import DIMENSIONS, FACTS, LANDING, REPORT, STAR_TABLES, Dimension, Table
@@ -108,9 +108,8 @@ def _upsert_unless_outdated(txn: Transaction, dimension: Dimension, loaded: Data
         latest_images(loaded, dimension)
         .join(held_since, dimension.key, "left")
         .where("(load_dt >= held_since) is not false")
-        .drop("held_since")
     )
-    store_versions(txn, dimension, apply_images(stored, images, dimension))
+    upsert_images(txn, dimension, images)
 
 
 def extract_files_to_warehouse(spark: SparkSession, location: str) -> DataFrame:

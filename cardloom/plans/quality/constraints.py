@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.text import is_longer_than
+from cardloom.operators.constraints import is_missing
 from cardloom.operators.joins import lookup, stack
 from cardloom.schema import (
     DIMENSIONS,
@@ -47,6 +48,29 @@ def check_not_null(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def check_stored_nulls(spark: SparkSession, location: str) -> DataFrame:
+    """Per column of facts, dimensions and histories: how many values it lacks, and if it may."""
+    tables = open_tables(spark, location)
+
+    def gaps(table: Table) -> DataFrame:
+        counts = ", ".join(
+            f"('{name}', {name in table.required}, count_if({is_missing(table, name)}))"
+            for name in table.columns
+        )
+        return (
+            tables.read(table)
+            .selectExpr("count(1) as total_rows", f"array({counts}) as counts")
+            .selectExpr(
+                f"'{table.name}' as table_name",
+                "inline(counts) as (column_name, is_required, missing_rows)",
+                "total_rows",
+            )
+        )
+
+    passed = F.expr("not is_required or missing_rows = 0")
+    return stack(map(gaps, STAR_TABLES)).withColumn("passed", passed)
+
+
 def check_unique_keys(spark: SparkSession, location: str) -> DataFrame:
     """Each key that occurs more than once, with its rows and how many different ones they are.
 

@@ -17,6 +17,17 @@ CHECK_NOT_NULL_SQL = union_all(
     for name in LANDING.required
 )
 
+CHECK_STORED_NULLS_SQL = union_all(
+    f"""
+    select '{table.name}' as table_name, '{name}' as column_name,
+        {name in table.required} as is_required,
+        count(*) - count(nullif(cast({name} as varchar), '')) as missing_rows,
+        count(*) as total_rows, not is_required or missing_rows = 0 as passed
+    from {table.name}"""
+    for table in STAR_TABLES
+    for name in table.columns
+)
+
 
 def _repeated(table: str, key: str, day: str = "cast(null as date)", content: str = "*") -> str:
     return f"""

@@ -72,10 +72,11 @@ def ignored_files(spark: SparkSession, folder: str) -> DataFrame:
     return names.toDF("file_name").where(f"not ({IS_EXTRACT_NAME})").distinct()
 
 
-def describe_files(lines: DataFrame) -> DataFrame:
+def describe_files(lines: DataFrame, **figures: Column) -> DataFrame:
     """One row per file: its ``status``, its size, and where each column stands in its header.
 
-    The status is ``ignored`` (by name), ``bad_header``, ``empty`` or ``new``.
+    The status is ``ignored`` (by name), ``bad_header``, ``empty`` or ``new``. ``figures`` are
+    further aggregates over a file's lines.
     """
     places = ", ".join(f"array_position(header, '{name}')" for name in HEADER_NAMES.values())
     status = f"""case
@@ -88,8 +89,8 @@ def describe_files(lines: DataFrame) -> DataFrame:
         .agg(
             F.expr("split(min_by(line_text, line_id), ';') as header"),
             F.expr("min(line_id) as header_id"),
-            F.expr("max(line_id) as last_id"),
             F.expr("count(1) - 1 as data_lines"),
+            *(figure.alias(name) for name, figure in figures.items()),
         )
         .selectExpr("*", f"cast(array({places}) as array<int>) as places")
         .selectExpr("* except (header)", f"{status} as status")

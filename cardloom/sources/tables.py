@@ -36,10 +36,13 @@ class TableFolder:
 
 @dataclass(frozen=True)
 class Part:
-    """One Parquet folder of a table, the run that added it and, if it holds one day, that day."""
+    """One Parquet folder of a table, the run that added it and, if it holds one day, that day.
+
+    ``rows`` is None for a linked folder that was not counted.
+    """
 
     path: str
-    rows: int
+    rows: int | None
     run: str
     day: str | None = None
 
@@ -65,7 +68,8 @@ class Snapshot:
         return table.name in self.tables
 
     def row_count(self, table: Table) -> int:
-        return sum(part.rows for part in self.parts.get(table.name, []))
+        counts = [part.rows for part in self.parts.get(table.name, [])]
+        return self.read(table).count() if None in counts else sum(counts)
 
     def paths(self, table: Table, wanted: Callable[[Part], bool] | None = None) -> list[str]:
         return [part.path for part in filter(wanted, self.parts.get(table.name, []))]

@@ -69,16 +69,17 @@ class Transaction:
             known.clear()
         self._epoch = self.base.version + 1
 
-    def link(self, table: Table, paths: Sequence[str]) -> None:
+    def link(self, table: Table, paths: Sequence[str], counted: bool = True) -> None:
         """Make existing Parquet files or folders the content of a table, without copying them."""
         self.drop(table)
         parts = self._open(table)
 
-        def count(path: str) -> None:
-            self._list(parts, path, read_parquet(self.spark, table, [path]).count())
+        def add(path: str) -> None:
+            rows = read_parquet(self.spark, table, [path]).count() if counted else None
+            self._list(parts, path, rows)
 
         for path in paths:
-            self._start(count, path)
+            self._start(add, path)
 
     def append(self, table: Table, rows: DataFrame, **figures: Column) -> Future[Written]:
         """Add rows, matched by column name. ``figures`` are aggregates to observe on the way.
@@ -164,8 +165,8 @@ class Transaction:
         self._tables[table.name] = table
         return self._parts.setdefault(table.name, [])
 
-    def _list(self, parts: list[Part], path: str, rows: int, day: str | None = None) -> None:
-        if rows:
+    def _list(self, parts: list[Part], path: str, rows: int | None, day: str | None = None) -> None:
+        if rows != 0:
             parts.append(Part(path, rows, self._run, day))
 
     def _new_folder(self, name: str) -> str:

@@ -60,7 +60,7 @@ class Warehouse:
         warehouse = cls.scratch(source.spark)
         with warehouse.transaction("copy") as txn:
             for table in tables:
-                txn.link(table, source.paths(table))
+                txn.link(table, source.paths(table), counted=False)
         return warehouse
 
     def snapshot(self, version: int | None = None) -> Snapshot:

@@ -169,11 +169,12 @@ class _Maker(random.Random):
         return {name: self.pick(name, 0.08) for name in dimension.attributes}
 
     def current_rows(self, dimension):
-        """One key that others refer to is missing, and many have no transactions."""
-        pool = _POOL_OF[dimension.key]
+        """Most keys in use have a parent of their own, one is missing, and many are idle."""
+        pool, parents = _POOL_OF[dimension.key], dimension.references
         keys = sorted(set(pool) - {pool[5]}) + [""] + [f"idle {n}" for n in range(40)]
         return [
             self.attributes(dimension)
+            | {column: _POOL_OF[column][pool.index(key)] for column in parents if key in pool[:9]}
             | {
                 dimension.key: key,
                 "create_dt": self.maybe(self.time(datetime(2024, 2, 10), 4), 0.2),

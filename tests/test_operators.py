@@ -12,7 +12,7 @@ from cardloom.operators.components import component_roots
 from cardloom.operators.joins import lookup
 from cardloom.operators.periods import merge_periods
 from cardloom.operators.picking import first_per_key, last_per_key
-from cardloom.operators.sequence import last_rows, running_totals, with_previous
+from cardloom.operators.sequence import last_rows, running_totals, with_previous, with_row_numbers
 from cardloom.operators.similarity import near_rows
 from cardloom.operators.temporal_joins import VersionIndex, intersect_periods
 from tests.support import assert_same_rows, at, frame, values
@@ -58,6 +58,14 @@ def test_sliced_running_totals_equal_the_plain_window(sequence):
     assert_same_rows(sliced, sequence.withColumn("n", expected))
 
 
+def test_row_numbers_run_on_across_the_ranges_of_a_sort(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(500).selectExpr("if(id % 2 = 0, 0, id % 7) as key", "-id * id as step")
+    expected = F.row_number().over(Window.partitionBy("key").orderBy("step"))
+    assert_same_rows(with_row_numbers(rows, ["key"], ["step"], "n"), rows.withColumn("n", expected))
+
+
 def test_picking_keeps_whole_rows_and_puts_nulls_first(spark):
     columns = {"key": "string", "rank": "bigint", "note": "string"}
     rows = frame(spark, columns, [("a", 2, "x"), ("a", None, "z"), ("a", 2, None), (None, 1, "y")])
@@ -160,8 +168,8 @@ def edit_distance(a, b):
     return row[-1]
 
 
-@pytest.mark.parametrize("large_block", [0, 1000])
-def test_the_similarity_join_finds_every_near_pair_once(spark, large_block):
+@pytest.mark.parametrize("pieces", [3, 8])
+def test_the_similarity_join_finds_every_near_pair_once(spark, pieces):
     rng = random.Random(13)
 
     def misspelled(text):
@@ -176,7 +184,7 @@ def test_the_similarity_join_finds_every_near_pair_once(spark, large_block):
         (a[0], b[0], edit_distance(a[2], b[2])) for a, b in combinations(rows, 2) if a[1] == b[1]
     )
     table = frame(spark, {"id": "bigint", "block": "bigint", "name": "string"}, rows)
-    found = near_rows(table, "id", "block", "name", large_block, tile=3).selectExpr(
+    found = near_rows(table, "id", "block", "name", pieces, tile=3).selectExpr(
         "least(a.id, b.id) as low", "greatest(a.id, b.id) as high", "distance"
     )
     assert values(found, "low", "high", "distance") == [pair for pair in distances if pair[2] <= 2]

@@ -21,6 +21,8 @@ WITHOUT_SQL = {
     "fraud_score_model",
     "transaction_anomaly_scores",
 }
+# What these look for occurs only in the large sample.
+RARE = {"double_charges"}
 
 
 def sql_of(name):
@@ -48,8 +50,14 @@ def results(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - WITHOUT_SQL))
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        (name, tables)
+        for name in sorted(set(QUERIES) - WITHOUT_SQL)
+        for tables in ("large_sample" if name in RARE else "sample", "odd", "empty")
+    ],
+)
 def test_query_equals_its_sql(request, results, name, tables):
     expected = run_sql(request.getfixturevalue(tables), sql_of(name))
     actual = results[name, tables].result()
