@@ -6,11 +6,12 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, time, timedelta
+from typing import Any
 
 from pyspark.sql import SparkSession
 
-from cardloom.catalog import all_queries
+from cardloom.catalog import Query, all_queries
 from cardloom.plans.fraud.report import build_report
 from cardloom.plans.fraud.rules import DEFAULT_RULES, Rules
 from cardloom.plans.history.timelines import compact_history
@@ -21,6 +22,7 @@ from cardloom.plans.loading.increment import load_ledger
 from cardloom.plans.loading.reset import adopt_tables, reset_warehouse
 from cardloom.plans.loading.upkeep import add_missing_members, unused_folders
 from cardloom.plans.offices.load import run_office_daily
+from cardloom.plans.scoring.model import train_and_score
 from cardloom.schema import DIMENSIONS, REPORT
 from cardloom.session import session_builder
 from cardloom.sources.extracts import read_archive, read_extract
@@ -49,6 +51,18 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+# How the text of ``--set`` is read, by the type of the argument's default.
+_READERS: dict[type, Callable[[str], Any]] = {
+    datetime: datetime.fromisoformat,
+    date: date.fromisoformat,
+    time: time.fromisoformat,
+    timedelta: _seconds,
+    int: int,
+    float: float,
+    tuple: lambda text: tuple(map(int, text.split(","))),
+}
+
+
 def _rule_option(name: str, kind: Callable, meaning: str) -> dict:
     default = getattr(DEFAULT_RULES, name)
     return {"dest": name, "type": kind, "default": default, "help": f"{meaning} ({default})"}
@@ -67,6 +81,8 @@ _ARGUMENTS = {
     "extract": {"help": "a .parquet or .xlsx extract with its day (yyyy-MM-dd) in its name"},
     "folder": {"help": "folder in which the files arrive"},
     "reports": {"help": "folder for the report exports"},
+    "model": {"help": "new folder for the trained model"},
+    "cutoff": {"type": datetime.fromisoformat, "help": "train before this time, score from it on"},
     "job": {"choices": list(_STREAMS)},
     "query": {"choices": list(all_queries()), "metavar": "query", "help": "see the list command"},
     "--export-as": {"choices": EXPORT_TYPES, "default": EXPORT_TYPES[0]},
@@ -74,6 +90,12 @@ _ARGUMENTS = {
     "--poll-seconds": {"dest": "poll", "type": _seconds, "help": "keep looking for new files"},
     "--dimensions": {"help": "tables that expiry-alerts checks against (the warehouse)"},
     "--keep-versions": {"type": int, "default": 7, "help": "commits that stay readable (7)"},
+    "--set": {
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=VALUE",
+        "help": "an argument of the query: times in ISO form, lengths of time in seconds",
+    },
     "--output": {"help": "new folder for the whole result as Parquet; else some rows are shown"},
     **_RULE_OPTIONS,
 }
@@ -126,6 +148,12 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     print(export_report(warehouse.read(REPORT), args.reports, run_time, args.export_as))
 
 
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Train and save the fraud model, and store the scores of the later transactions."""
+    warehouse = Warehouse(spark, args.warehouse)
+    train_and_score(open_tables(spark, args.tables), warehouse, args.model, args.cutoff)
+
+
 def _correct(spark: SparkSession, args: Namespace) -> None:
     """Let an extract's transactions replace the stored facts with their ids, or join them."""
     merge_corrections(Warehouse(spark, args.warehouse), read_extract(spark, args.extract).rows)
@@ -154,7 +182,8 @@ def _unused(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a query, which leaves the tables as they are."""
-    result = all_queries()[args.query](spark, args.tables)
+    query = all_queries()[args.query]
+    result = query(spark, args.tables, **_query_arguments(query, args))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -173,11 +202,12 @@ _COMMANDS = {
         _stream, "job", "folder", "warehouse", "--poll-seconds", "--dimensions", *_RULE_OPTIONS
     ),
     "report": (_report, "tables", *_REPORTING, "--run-time"),
+    "score": (_score, "tables", "warehouse", "model", "cutoff"),
     "correct": (_correct, "extract", "warehouse"),
     "repair": (_repair, "warehouse", "--run-time"),
     "ledger": (_ledger, "warehouse"),
     "unused": (_unused, "warehouse", "--keep-versions"),
-    "query": (_query, "query", "tables", "--output"),
+    "query": (_query, "query", "tables", "--set", "--output", *_RULE_OPTIONS),
 }
 
 
@@ -185,6 +215,17 @@ def _rules(args: Namespace) -> Rules:
     return Rules(**{rule["dest"]: getattr(args, rule["dest"]) for rule in _RULE_OPTIONS.values()})
 
 
+def _query_arguments(query: Query, args: Namespace) -> dict[str, Any]:
+    optional = list(inspect.signature(query).parameters.values())[2:]
+    defaults = {parameter.name: parameter.default for parameter in optional}
+    arguments = {"rules": _rules(args)} if defaults.pop("rules", None) else {}
+    for name, _, text in (setting.partition("=") for setting in args.set):
+        if name not in defaults:
+            raise ValueError(f"{args.query} has no argument {name!r}; it has {list(defaults)}")
+        arguments[name] = _READERS.get(type(defaults[name]), str)(text)
+    return arguments
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cardloom", description="A bank-card warehouse on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")

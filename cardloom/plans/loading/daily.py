@@ -35,10 +35,11 @@ def run_daily(
 ) -> str:
     """Load one extract file, report its fraud hits and export the whole report; gives its path.
 
-    Running a file again changes no table and only exports once more, which also completes a run
-    that stopped between its commit and its export. ``run_time`` names the export (default: now).
+    The export is named after ``run_time``, by default the time of the commit. Running a file again
+    thus changes nothing, except that it completes a run which stopped just before its export.
     """
     load_extract(warehouse, read_extract(warehouse.spark, extract_path), rules)
+    run_time = run_time or warehouse.snapshot().committed_at
     return export_report(warehouse.read(REPORT), report_folder, run_time, export_as)
 
 

@@ -148,10 +148,17 @@ def deduplicate_facts(warehouse: Warehouse) -> DataFrame:
     return kept
 
 
+def quarantine_once(txn: Transaction, rows: DataFrame) -> None:
+    """Quarantine those of these rows that an earlier run has not set aside for the same reasons."""
+    whole = f"struct({', '.join(QUARANTINE.columns)})"
+    known = txn.read(QUARANTINE).selectExpr(f"{whole} as known")
+    txn.append(QUARANTINE, rows.join(known, F.expr(f"{whole} = known"), "anti"))
+
+
 def _complete_rows(txn: Transaction, rows: DataFrame, required: tuple[str, ...]) -> DataFrame:
-    """The fact side of the rows that have these values; the others are quarantined, each once."""
+    """The fact side of the rows that have these values; the others are quarantined."""
     complete, incomplete = RowChecks(LANDING, required).split(rows)
-    txn.append(QUARANTINE, incomplete.join(txn.read(QUARANTINE), list(DELIVERY_ORDER), "anti"))
+    quarantine_once(txn, incomplete)
     return fact_side(complete)
 
 
@@ -206,7 +213,7 @@ def feed_fact_reconciliation(spark: SparkSession, location: str) -> DataFrame:
             F.expr("any(is_feed) as in_feed"),
             F.expr("any(not is_feed) as in_facts"),
             F.expr(f"{amounts_differ} as differs"),
-            total("if(is_feed, amt, null)").alias("feed_amt"),
+            F.expr("max(if(is_feed, amt, null)) as feed_amt"),
             total("if(is_feed, null, amt)").alias("fact_amt"),
         )
         .groupBy("trans_day")

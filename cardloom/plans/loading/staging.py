@@ -13,8 +13,8 @@ from cardloom.operators.constraints import sole_violation
 from cardloom.operators.joins import lookup, stack
 from cardloom.operators.marks import IS_PAST_MARK, with_marks
 from cardloom.operators.picking import first_per_key
-from cardloom.plans.loading.facts import IdRange, id_range
-from cardloom.schema import DELIVERY_ORDER, LANDING, MARK, QUARANTINE, STAGING, Table
+from cardloom.plans.loading.facts import IdRange, id_range, quarantine_once
+from cardloom.schema import DELIVERY_ORDER, LANDING, MARK, STAGING, Table
 from cardloom.sources.extracts import Extract, archived_extracts, read_archive, read_extract
 from cardloom.sources.replay import Replay
 from cardloom.sources.tables import Snapshot
@@ -77,10 +77,8 @@ def recover_late_rows(
     with warehouse.transaction("recover-late") as txn:
         late = txn.keep(late, "late_rows")
         txn.replace(STAGING, late.where("recovered"))
-        too_late = late.where("not recovered").withColumn(
-            "violations", sole_violation("trans_date", "too_late")
-        )
-        txn.append(QUARANTINE, too_late.join(txn.read(QUARANTINE), list(DELIVERY_ORDER), "anti"))
+        too_late = sole_violation("trans_date", "too_late")
+        quarantine_once(txn, late.where("not recovered").withColumn("violations", too_late))
     return late
 
 

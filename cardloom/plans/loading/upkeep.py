@@ -13,14 +13,13 @@ from cardloom.operators.constraints import RowChecks
 from cardloom.operators.joins import stack
 from cardloom.operators.marks import IS_PAST_MARK, with_marks
 from cardloom.operators.picking import last_per_key
+from cardloom.plans.fraud.report import DEFAULT_RUN_TIME
 from cardloom.schema import DELIVERY_ORDER, DIMENSIONS, LANDING, STAR_TABLES, Dimension
 from cardloom.sources.extracts import read_archive
 from cardloom.sources.filesystem import Folder
 from cardloom.sources.tables import Tables
 from cardloom.sources.warehouse import Warehouse, open_tables
 
-DEFAULT_RUN_TIME = datetime(2024, 3, 1)
-
 
 def add_missing_members(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Give each key that rows refer to but no dimension has a row without attributes.

@@ -73,6 +73,7 @@ def run_office_daily(
 ) -> str:
     """The daily job for office files: load, report and export; gives the path of the export."""
     load_office_files(folder, warehouse, rules)
+    run_time = run_time or warehouse.snapshot().committed_at
     return export_report(warehouse.read(REPORT), report_folder, run_time, export_as)
 
 

@@ -15,10 +15,15 @@ Result = TypeVar("Result")
 # How many independent Spark jobs one of our jobs submits side by side.
 CONCURRENT_JOBS = 8
 
-# No result depends on these; the first two are Spark's defaults, and hot keys in joins need them.
+# No result depends on these.
 SETTINGS = {
+    # Split the hot keys of joins. Beyond 2,000 partitions Spark averages the sizes of shuffle
+    # blocks, and would not see a hot key, unless it is told to keep the skewed ones exact.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Spare the facts a sort wherever each partition of the dimension is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Daily loads repeat the same few hundred generated classes; the default cache holds 100.

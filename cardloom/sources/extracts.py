@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.text import decoded_path, empty_text_to_null
 from cardloom.schema import EXTRACT_COLUMNS, FACTS, HEADER_NAMES, LANDING, RECEIVED
-from cardloom.sources.filesystem import literal_path
+from cardloom.sources.filesystem import first_row_number, literal_path
 from cardloom.sources.tables import Tables
 from cardloom.sources.workbooks import read_workbooks, write_workbooks
 
@@ -112,7 +112,7 @@ def _arrivals(folder: str, *types: str) -> str:
 
 
 def _received(rows: DataFrame, day: Column) -> DataFrame:
-    row_id = F.expr("coalesce(row_id, _metadata.row_index) as row_id")
+    row_id = F.expr(f"coalesce(row_id, {first_row_number()} + _metadata.row_index) as row_id")
     return empty_text_to_null(rows.select(row_id, day.alias("extract_date"), *EXTRACT_COLUMNS))
 
 

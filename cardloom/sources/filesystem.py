@@ -17,6 +17,13 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def first_row_number() -> str:
+    """SQL for where the scanned file's row numbers begin, so that they rise from part to part."""
+    part = "try_cast(substring_index(split_part(_metadata.file_name, '-', 2), '.', 1) as bigint)"
+    is_part = "startswith(_metadata.file_name, 'part-')"
+    return f"shiftleft(coalesce(if({is_part}, {part}, null), 0), 36)"
+
+
 class Folder:
     """A folder, which need not exist yet."""
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,17 +31,17 @@ def export_name(run_time: datetime) -> str:
 
 
 def export_report(
-    report: DataFrame, report_folder: str, run_time: datetime | None = None, file_type: str = "csv"
+    report: DataFrame, report_folder: str, run_time: datetime, file_type: str = "csv"
 ) -> str:
     """Export the whole report and give its path. An export that already exists stays as it is.
 
     The export is a folder of part files, each with the header, so no task writes it all. It gets
-    its name only once it is complete. Without ``run_time`` the clock names it.
+    its name only once it is complete.
     """
     if file_type not in EXPORT_TYPES:
         raise ValueError(f"a report is exported as one of {EXPORT_TYPES}, not as {file_type!r}")
     folder = Folder(report.sparkSession, report_folder)
-    name = f"{export_name(run_time or _next_free_time(folder, file_type))}.{file_type}"
+    name = f"{export_name(run_time)}.{file_type}"
     if not folder.holds(name):
         draft, rows = f"{folder.path}/_draft-{uuid.uuid4().hex}", report.select(*REPORT.columns)
         if file_type == "xlsx":
@@ -52,14 +52,6 @@ def export_report(
     return f"{folder.path}/{name}"
 
 
-def _next_free_time(folder: Folder, file_type: str) -> datetime:
-    """Now, or just after if another run has exported within this second."""
-    run_time = datetime.now()
-    while folder.holds(f"{export_name(run_time)}.{file_type}"):
-        run_time += timedelta(seconds=1)
-    return run_time
-
-
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The rows of one export of either type."""
     if path.endswith(".xlsx"):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +52,7 @@ class Snapshot:
     """A warehouse as one commit left it. A table that was never written reads as empty.
 
     ``runs`` maps each committed run to its last step. ``epoch`` is the version of the last reset.
+    ``committed_at`` is in whole seconds and differs from commit to commit, so it can name exports.
     """
 
     spark: SparkSession
@@ -60,6 +61,7 @@ class Snapshot:
     runs: dict[str, int] = field(default_factory=dict)
     tables: dict[str, Table] = field(default_factory=dict)
     parts: dict[str, list[Part]] = field(default_factory=dict)
+    committed_at: datetime = datetime.min
 
     def has_run(self, run: str, step: int = 0) -> bool:
         return self.runs.get(run, -1) >= step

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import Executor, Future
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timedelta
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -157,9 +157,16 @@ class Transaction:
         """The state to commit; raises the error of the first write that failed."""
         for write in self._writes:
             write.result()
-        runs = {**self._runs, self._run: step}
-        version = self.base.version + 1
-        return Snapshot(self.spark, version, self._epoch, runs, self._tables, self._parts)
+        now = datetime.now().replace(microsecond=0)
+        return Snapshot(
+            self.spark,
+            version=self.base.version + 1,
+            epoch=self._epoch,
+            runs={**self._runs, self._run: step},
+            tables=self._tables,
+            parts=self._parts,
+            committed_at=max(now, self.base.committed_at + timedelta(seconds=1)),
+        )
 
     def _open(self, table: Table) -> list[Part]:
         self._tables[table.name] = table

@@ -19,6 +19,7 @@ from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,6 +108,7 @@ class Warehouse:
         commit = {
             "version": snapshot.version,
             "run": run,
+            "committed_at": snapshot.committed_at.isoformat(),
             "epoch": snapshot.epoch,
             "runs": snapshot.runs,
             "tables": [asdict(table) for table in snapshot.tables.values()],
@@ -127,7 +129,8 @@ class Warehouse:
             for table in commit["tables"]
         }
         parts = {name: list(map(located, parts)) for name, parts in commit["parts"].items()}
-        return Snapshot(self.spark, version, commit["epoch"], commit["runs"], tables, parts)
+        time = datetime.fromisoformat(commit["committed_at"])
+        return Snapshot(self.spark, version, commit["epoch"], commit["runs"], tables, parts, time)
 
 
 def _commit_name(version: int) -> str:

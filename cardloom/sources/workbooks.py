@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardloom.functions.text import matches
 from cardloom.sources import sheet_xml
-from cardloom.sources.filesystem import Folder, literal_path
+from cardloom.sources.filesystem import Folder, first_row_number, literal_path
 
 ROWS_PER_WORKBOOK = 500_000
 _ROWS_PER_BATCH = 5_000
@@ -32,18 +32,19 @@ cloudpickle.register_pickle_by_value(sheet_xml)
 def read_workbooks(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """The first sheet of a workbook, or of each one in a folder, as ``columns`` (header to type).
 
-    ``sheet_row`` numbers the data rows of each sheet from 0. A missing column, an empty cell and a
-    value that does not fit its type all read as null.
+    ``sheet_row`` orders the rows. A missing column, an empty cell and a value that does not fit
+    its type all read as null.
     """
     names = list(columns)
     raw = "sheet_row bigint, is_1904 boolean, cells array<string>"
 
     def unpack(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for content in chain.from_iterable(batch["content"] for batch in files):
-            book = sheet_xml.Workbook(content.as_py())
+        for file in chain.from_iterable(batch.to_pylist() for batch in files):
+            book = sheet_xml.Workbook(file["content"])
             rows = book.rows()
             letters = {name: letter for letter, name in next(rows, {}).items()}
-            numbered = enumerate([row.get(letters.get(name), "") for name in names] for row in rows)
+            cells = ([row.get(letters.get(name), "") for name in names] for row in rows)
+            numbered = enumerate(cells, start=file["first_row"])
             while batch := list(islice(numbered, _ROWS_PER_BATCH)):
                 yield pa.RecordBatch.from_pylist(
                     [{"sheet_row": n, "is_1904": book.is_1904, "cells": row} for n, row in batch]
@@ -54,7 +55,8 @@ def read_workbooks(spark: SparkSession, path: str, columns: Mapping[str, str]) -
         f"{_from_cell(f'cells[{place}]', kind)} as `{name}`"
         for place, (name, kind) in enumerate(columns.items())
     )
-    return files.select("content").mapInArrow(unpack, raw).selectExpr("sheet_row", *typed)
+    contents = files.selectExpr("content", f"{first_row_number()} as first_row")
+    return contents.mapInArrow(unpack, raw).selectExpr("sheet_row", *typed)
 
 
 def write_workbooks(rows: DataFrame, path: str, rows_each: int = ROWS_PER_WORKBOOK) -> None:

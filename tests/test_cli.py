@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cardloom.cli import main
+from cardloom.plans.scoring.model import SCORES
 from cardloom.schema import FACTS, REPORT
 from cardloom.streaming.totals import EXPIRY_ALERTS
 from tests.support import (
@@ -38,6 +39,22 @@ def test_an_extract_without_a_day_in_its_name_is_refused(warehouse, reports):
         run("daily", "extract.parquet", warehouse.location, reports)
 
 
+def test_a_query_takes_its_arguments_by_name(spark, tmp_path):
+    tables = write_tables(tmp_path / "tables", **star_of([]))
+    settings = ("--set", "run_day=2029-12-30", "--set", "days_ahead=2")
+    run("query", "expiry_watchlist", tables, *settings, "--output", tmp_path / "result")
+    assert values(pq.read_table(tmp_path / "result"), "days_left") == [2, 2]
+    with pytest.raises(ValueError, match="days_ahead"):
+        run("query", "expiry_watchlist", tables, "--set", "days=2")
+
+
+def test_scoring_leaves_a_model_and_scores(warehouse, tmp_path):
+    tables = write_tables(tmp_path / "tables", **star_of([fact(1, "02-01"), fact(2, "02-09")]))
+    run("score", tables, warehouse.location, tmp_path / "model", "2024-02-05")
+    assert (tmp_path / "model" / "metadata").is_dir()
+    assert values(warehouse.read(SCORES), "trans_id") == ["2"]
+
+
 def test_from_a_backfill_through_daily_runs_to_a_query(warehouse, inbox, reports, tmp_path, capsys):
     archive = archive_rows({"03-01": [delivery(1, "03-01 22:00")]})
     run("reset", warehouse.location)

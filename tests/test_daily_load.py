@@ -23,7 +23,7 @@ from cardloom.schema import (
     STAGING,
     STAR_TABLES,
 )
-from cardloom.sources.extracts import read_extract
+from cardloom.sources.extracts import Extract, read_extract, write_extract_workbooks
 from cardloom.sources.report_files import read_export
 from cardloom.sources.warehouse import Warehouse, open_tables
 from tests.support import (
@@ -75,6 +75,15 @@ def loaded(spark, folder, files):
     return warehouse
 
 
+def test_the_rows_of_an_extract_in_parts_are_numbered_in_part_order(spark, tmp_path):
+    rows = frame(spark, LANDING.columns, [delivery(number, "03-01") for number in range(40)])
+    in_parts = Extract("", date(2024, 3, 1), rows.repartitionByRange(4, "trans_id"))
+    in_parts.rows.write.parquet(str(tmp_path / "2024-03-01.parquet"))
+    for path in (tmp_path / "2024-03-01.parquet", write_extract_workbooks(in_parts, str(tmp_path))):
+        numbered = dict(values(read_extract(spark, str(path)).rows, "row_id", "trans_id"))
+        assert [trans_id // 10 for trans_id in numbered.values()] == sorted([0, 1, 2, 3] * 10)
+
+
 def test_landing_and_staging_hold_only_the_newest_extract(loaded):
     assert values(loaded.read(LANDING), "trans_id") == [2, 4, 5, 6]
     assert values(loaded.read(STAGING), "trans_id") == [2, 5, 6]
@@ -117,11 +126,11 @@ def test_every_run_exports_the_whole_report_even_an_empty_one(spark, loaded, fol
     assert_same_rows(read_export(spark, str(second)), loaded.read(REPORT))
 
 
-def test_running_an_extract_again_changes_no_table(loaded, files, reports):
+def test_running_again_changes_no_table_and_makes_up_a_missing_export_once(loaded, files, reports):
     for path in files:
         run_daily(path, loaded, str(reports))
     assert loaded.snapshot().version == 2
-    assert len(exports_in(reports)) == 2
+    assert len(exports_in(reports)) == 1
 
 
 def test_recorded_sizes_are_the_stored_ones(loaded):
