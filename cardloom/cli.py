@@ -242,8 +242,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failure is raised, so the process ends with an error status."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
+        purposes = {name: query.__doc__.splitlines()[0] for name, query in all_queries().items()}
+        print("".join(f"{name:28} {purpose}\n" for name, purpose in purposes.items()), end="")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cardloom").setLevel(logging.INFO)

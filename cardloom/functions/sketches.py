@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-# 2^14 registers: at most 8 KB a sketch, and a standard error of 0.8%.
+# 2^14 registers: at most 16 KB a sketch, and a standard error of 0.8%.
 _REGISTER_BITS = 14
 
 

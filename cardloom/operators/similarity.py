@@ -51,7 +51,7 @@ def near_rows(
     )
     tiles = f"ceil(copies / {tile})"
     tiled_pairs = (
-        _near_texts(texts, block)
+        _near_texts(_spread(texts, [block, "text"]), block)
         .unionByName(equal)
         .selectExpr("*", f"explode(sequence(0, {tiles} - 1)) as tile")
     )
@@ -60,18 +60,20 @@ def near_rows(
     right = lookup(whole, texts, [block, "text"], "inner").selectExpr(
         block, "text as text_b", f"pmod(xxhash64(row.{key}), {tiles}) as tile", "row as b"
     )
-    # An explicit number of partitions keeps Spark from merging small inputs with large outputs.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_tile = [block, "text_b", "tile"]
     return (
-        lookup(left, tiled_pairs, [block, "text_a"], "inner")
-        .repartition(tasks, *in_tile)
+        _spread(lookup(left, tiled_pairs, [block, "text_a"], "inner"), in_tile)
         .join(right, in_tile)
         .where(f"distance > 0 or a.{key} < b.{key}")
         .select("a", "b", "distance")
     )
 
 
+def _spread(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Deal out rows that are about to multiply; left to itself Spark would merge their tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def _near_texts(texts: DataFrame, block: str) -> DataFrame:
     """Each two different texts of a block that are near, with the ``copies`` of the second."""
     # An edit lengthens its piece by -1, 0 or 1, and the second text is never the shorter one.

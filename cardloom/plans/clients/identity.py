@@ -15,7 +15,10 @@ from cardloom.sources.warehouse import open_tables
 
 
 def client_fuzzy_duplicates(spark: SparkSession, location: str) -> DataFrame:
-    """Persons registered twice: the same birth date, and full names at most two edits apart."""
+    """Persons registered twice: the same birth date, and full names at most two edits apart.
+
+    Case and extra spaces do not count. ``same_passport`` sets the sure pairs apart.
+    """
     name = F.trim(F.regexp_replace(F.lower(full_name()), " +", " "))
     persons = (
         open_tables(spark, location)

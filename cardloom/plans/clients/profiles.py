@@ -19,7 +19,10 @@ DEFAULT_RUN_DAY = date(2024, 3, 1)
 
 
 def client_activity_profile(spark: SparkSession, location: str) -> DataFrame:
-    """Per client, idle ones too: products held, activity, refusals, turnover and usual city."""
+    """Per client, idle ones too: products held, activity, refusals, turnover and usual city.
+
+    Turnover sums the successful amounts. The usual city is the one with the most transactions.
+    """
     tables = open_tables(spark, location)
     accounts = tables.read(ACCOUNTS.current).groupBy(F.expr("client as client_id"))
     owners = materialize(card_accounts(tables).select("card_num", "client_id"), "card-owners")
@@ -56,7 +59,10 @@ def _activity(owners: DataFrame, tables: Tables) -> DataFrame:
 def expiry_watchlist(
     spark: SparkSession, location: str, run_day: date = DEFAULT_RUN_DAY, days_ahead: int = 30
 ) -> DataFrame:
-    """Passports and accounts that have lapsed or soon will, with a phone to call and their use."""
+    """Passports and accounts that have lapsed or soon will, with a phone to call and their use.
+
+    ``days_left`` counts from ``run_day`` and is negative for what has lapsed already.
+    """
     tables = open_tables(spark, location)
     clients = tables.read(CLIENTS.current)
     passports = clients.selectExpr(

@@ -66,7 +66,11 @@ def assign_segments(features: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def client_segments(spark: SparkSession, location: str, segments: int = SEGMENTS) -> DataFrame:
-    """Each active client's features and peer group, numbered from the least to the most active."""
+    """Each active client's features and peer group, numbered from the least to the most active.
+
+    The features are the logarithm of the number of transactions, the mean logarithm of their
+    amounts and the share in cash. They are scaled to equal spread and clustered by k-means.
+    """
     features = materialize(client_features(open_tables(spark, location)), "client-features")
     warehouse = Warehouse.scratch(spark)
     fit_segments(features, warehouse, segments)

@@ -53,7 +53,11 @@ def _expired_passport_hits(archive: DataFrame) -> DataFrame:
 def report_append_export(
     spark: SparkSession, location: str, report_folder: str | None = None, at: time = MORNING_RUN
 ) -> DataFrame:
-    """Report each extract's expired passports the next morning, and sum up each export."""
+    """Report each extract's expired passports the next morning, and sum up each export.
+
+    The exports are read back from their files. Each holds the whole report, so ``total_rows`` never
+    falls, and ``new_rows`` are those of its own run.
+    """
     archive = read_archive(open_tables(spark, location))
     found = materialize(_expired_passport_hits(archive), "hits")
     warehouse = Warehouse.scratch(spark)

@@ -21,7 +21,11 @@ _ITERATIONS_PER_JOB = 3
 def compromised_terminals(
     spark: SparkSession, location: str, within: timedelta = timedelta(hours=168)
 ) -> DataFrame:
-    """Rank terminals by their victims: cards whose first fraud came soon after a use there."""
+    """Rank terminals by their victims: cards whose first fraud came soon after a use there.
+
+    A skimmed card is used at the rigged terminal before its fraud, so only uses strictly before the
+    first fraud, by at most ``within``, count. Terminals with equally many victims share a rank.
+    """
     tables = open_tables(spark, location)
     uses = tables.read(FACTS).where("trans_date is not null and terminal is not null")
     is_victim = f"trans_date < first_fraud and first_fraud - trans_date <= {duration(within)}"

@@ -74,7 +74,10 @@ def fraud_report(
     run_time: datetime = DEFAULT_RUN_TIME,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The hits of all four rules in the stored facts, with each client's contact details."""
+    """The hits of all four rules in the stored facts, with each client's contact details.
+
+    Exact copies of a fact count once, and a transaction is listed once for each rule it breaks.
+    """
     warehouse = Warehouse.scratch(spark)
     build_report(open_tables(spark, location), warehouse, run_time, rules)
     return warehouse.read(REPORT)

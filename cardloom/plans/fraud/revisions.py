@@ -67,5 +67,9 @@ def hop_revisions(archive: DataFrame, rules: Rules) -> DataFrame:
 def city_hop_late_revisions(
     spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """After each archived extract: the city hops that are added and those that are withdrawn."""
+    """After each archived extract: the city hops that are added and those that are withdrawn.
+
+    A late transaction can come between the two of a reported hop, or make a hop of a later one.
+    Unlike the streamed alerts, this passes over nothing for being late.
+    """
     return hop_revisions(read_archive(open_tables(spark, location)), rules)

@@ -49,7 +49,11 @@ def rule_expired_account(spark: SparkSession, location: str) -> DataFrame:
 
 
 def rule_city_hop(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Transactions that follow the client's previous one too quickly for a change of city."""
+    """Transactions that follow the client's previous one too quickly for a change of city.
+
+    The previous transaction may be on any of the client's cards. One at an unknown terminal keeps
+    its place in the order, but is no hop and starts none.
+    """
     return city_hops(open_tables(spark, location), rules).select(
         "client_id",
         "trans_id",
@@ -64,7 +68,10 @@ def rule_city_hop(spark: SparkSession, location: str, rules: Rules = DEFAULT_RUL
 
 
 def rule_decline_run(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Amount guessing: successes that end a run of refusals with falling amounts."""
+    """Amount guessing: successes that end a run of refusals with falling amounts.
+
+    The run may span the client's cards, and any other transaction in between breaks it.
+    """
     tables = open_tables(spark, location)
     activity = with_holder(transactions(tables), tables)
     sequenced = with_earlier(activity, FACT_ORDER, ["oper_result", "amt"], rules.depth)

@@ -19,7 +19,10 @@ HOP_LIMITS_MINUTES = (5, 15, 30, 60, 120, 240)
 
 
 def rule_backtest(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per rule: the share of its hits that were fraud, and the share of all fraud it caught."""
+    """Per rule: the share of its hits that were fraud, and the share of all fraud it caught.
+
+    A transaction counts as fraud once any chargeback with the reason ``FRAUD`` names it.
+    """
     tables = open_tables(spark, location)
     per_rule = ", ".join(
         f"('{name}', count_if({name}), count_if({name} and is_fraud))" for name in FRAUD_TYPES

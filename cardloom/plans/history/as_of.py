@@ -54,7 +54,10 @@ def with_versions(facts: DataFrame, tables: Tables) -> DataFrame:
 
 
 def fact_as_of_join(spark: SparkSession, location: str) -> DataFrame:
-    """Every stored fact with the account, client and terminal details of its own time."""
+    """Every stored fact with the account, client and terminal details of its own time.
+
+    No fact is lost or multiplied: where no version covers its time, the details are null.
+    """
     tables = open_tables(spark, location)
     return with_versions(tables.read(FACTS), tables).select(
         "trans_id",
@@ -71,7 +74,10 @@ def fact_as_of_join(spark: SparkSession, location: str) -> DataFrame:
 def warehouse_snapshot_as_of(
     spark: SparkSession, location: str, at: datetime = DEFAULT_INSTANT
 ) -> DataFrame:
-    """The register of cards, accounts and holders as it stood at one instant."""
+    """The register of cards, accounts and holders as it stood at one instant.
+
+    Every card that had a version then is listed, even if it has no current row today.
+    """
     tables = open_tables(spark, location)
     moment = instant(at)
     covers = (F.col("start_date") <= moment) & ~(F.col("end_date") <= moment).eqNullSafe(True)

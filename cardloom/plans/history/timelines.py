@@ -64,23 +64,36 @@ def compact_history(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
 
 
 def client_timeline(spark: SparkSession, location: str) -> DataFrame:
-    """Each client's past and current versions as one numbered timeline."""
+    """Each client's past and current versions as one numbered timeline.
+
+    Copies of a history row count once. Broken dates are shown as stored, not repaired.
+    """
     return numbered_timeline(open_tables(spark, location), CLIENTS)
 
 
 def client_change_log(spark: SparkSession, location: str) -> DataFrame:
-    """Which attribute of which client changed when, from what to what."""
+    """Which attribute of which client changed when, from what to what.
+
+    A change is a version that ends just when another one of the client starts with another value.
+    """
     return change_log(open_tables(spark, location), CLIENTS)
 
 
 def client_history_compaction(spark: SparkSession, location: str) -> DataFrame:
-    """A copy of the client history without the splits left by updates that changed nothing."""
+    """A copy of the client history without the splits left by updates that changed nothing.
+
+    What was valid at any instant stays the same, and a change and a change back both survive.
+    """
     warehouse = Warehouse.scratch_copy(open_tables(spark, location), [CLIENTS.history])
     return compact_history(warehouse, CLIENTS)
 
 
 def history_interval_audit(spark: SparkSession, location: str) -> DataFrame:
-    """Per dimension and key: repeated rows, missing dates, empty periods, overlaps and gaps."""
+    """Per dimension and key: repeated rows, missing dates, empty periods, overlaps and gaps.
+
+    Taken in order of their starts, a period overlaps if an earlier one is still running, and
+    follows a gap if all earlier ones ended before it. Only issues that occur get a row.
+    """
     tables = open_tables(spark, location)
     keys = ["dimension", "dim_key"]
 

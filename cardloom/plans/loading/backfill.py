@@ -39,7 +39,11 @@ def backfill(warehouse: Warehouse, archive: DataFrame) -> None:
 
 
 def warehouse_backfill(spark: SparkSession, location: str) -> DataFrame:
-    """Every version of every dimension row that a backfill from the archive stores."""
+    """Every version of every dimension row that a backfill from the archive stores.
+
+    ``image`` holds the attributes joined by ``|``. A version starts with the day of the extract
+    that brought it, and the current one has no ``end_date``.
+    """
     warehouse = Warehouse.scratch(spark)
     backfill(warehouse, read_archive(open_tables(spark, location)))
     stored = warehouse.snapshot()

@@ -44,7 +44,11 @@ def run_daily(
 
 
 def daily_load_report(spark: SparkSession, location: str) -> DataFrame:
-    """The fraud report after the daily job has taken every archived extract, from a reset on."""
+    """The fraud report after the daily job has taken every archived extract, from a reset on.
+
+    Each extract is delivered as a file and goes through ``run_daily``. A transaction is loaded if
+    it is valid, newer than the mark and the first with its id; only loaded ones are reported.
+    """
     warehouse = Warehouse.scratch(spark)
     reset_warehouse(warehouse)
     report_folder = scratch_folder(spark, "reports")
@@ -54,7 +58,10 @@ def daily_load_report(spark: SparkSession, location: str) -> DataFrame:
 
 
 def workbook_extract_scan(spark: SparkSession, location: str) -> DataFrame:
-    """The archived extracts written out as Excel workbooks and read as the daily job reads them."""
+    """The archived extracts written out as Excel workbooks and read as the daily job reads them.
+
+    Nothing is lost on the way, except that a row without any value is no row in a sheet.
+    """
     archive = read_archive(open_tables(spark, location))
     folder = scratch_folder(spark, "workbooks")
 

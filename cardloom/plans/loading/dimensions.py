@@ -13,7 +13,6 @@ from cardloom.operators.joins import stack
 from cardloom.operators.marks import past_marks
 from cardloom.plans.loading.staging import advance_mark, read_mark
 from cardloom.schema import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, MARK, TERMINALS, Dimension, Table
-from cardloom.session import concurrently
 from cardloom.sources.extracts import read_archive
 from cardloom.sources.tables import Snapshot
 from cardloom.sources.transaction import Transaction
@@ -42,7 +41,8 @@ def upsert_dimensions(txn: Transaction, rows: DataFrame) -> None:
     def upsert(dimension: Dimension) -> None:
         upsert_images(txn, dimension, latest_images(rows, dimension))
 
-    concurrently(txn.spark, upsert, DIMENSIONS)
+    for dimension in DIMENSIONS:
+        txn.start(upsert, dimension)
 
 
 def merge_extracts(
@@ -91,7 +91,11 @@ def _captured(spark: SparkSession, location: str, dimension: Dimension) -> DataF
 
 
 def dim_clients_upsert(spark: SparkSession, location: str) -> DataFrame:
-    """A copy of the clients after all extracts: new clients, names, passports and phones."""
+    """A copy of the clients after all extracts: new clients, names, passports and phones.
+
+    Each extract's latest row past the mark counts, nulls included. ``create_dt`` and ``update_dt``
+    are the start of the extract's day. The other three dimensions are merged in the same way.
+    """
     return _upserted(spark, location, CLIENTS)
 
 
@@ -111,7 +115,11 @@ def dim_terminals_upsert(spark: SparkSession, location: str) -> DataFrame:
 
 
 def client_history_capture(spark: SparkSession, location: str) -> DataFrame:
-    """The client rows that the extracts supersede, each with the period in which it held."""
+    """The client rows that the extracts supersede, each with the period in which it held.
+
+    A row held from its last update, or else its creation, until the update that replaced it. New
+    keys leave no history; a change back does. The other three histories are kept in the same way.
+    """
     return _captured(spark, location, CLIENTS)
 
 
@@ -131,7 +139,11 @@ def terminal_history_capture(spark: SparkSession, location: str) -> DataFrame:
 
 
 def update_capture_images(spark: SparkSession, location: str) -> DataFrame:
-    """The old and new image of every update, as a row trigger sees it: even if nothing changed."""
+    """The old and new image of every update, as a row trigger sees it: even if nothing changed.
+
+    Each extract overwrites every key it names with that key's latest row past the mark. ``changed``
+    tells the real updates from those that a change-detecting load would skip.
+    """
     merged = _merged_copy(spark, location, DIMENSIONS, with_history=True, capture_unchanged=True)
 
     def updates(dimension: Dimension) -> DataFrame:

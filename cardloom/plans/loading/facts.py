@@ -169,7 +169,10 @@ def fact_side(rows: DataFrame) -> DataFrame:
 
 
 def fact_append(spark: SparkSession, location: str) -> DataFrame:
-    """A copy of the fact table after the extracts were loaded twice; the replay adds nothing."""
+    """A copy of the fact table after the extracts were loaded twice; the replay adds nothing.
+
+    Each id's first delivery with a card is appended, however late. Stored rows stay as they are.
+    """
     tables = open_tables(spark, location)
     warehouse = Warehouse.scratch_copy(tables, [FACTS])
     archive = read_archive(tables)
@@ -179,13 +182,21 @@ def fact_append(spark: SparkSession, location: str) -> DataFrame:
 
 
 def fact_merge_corrections(spark: SparkSession, location: str) -> DataFrame:
-    """The inserts and updates made by merging the extracts into a copy of the fact table."""
+    """The inserts and updates made by merging the extracts into a copy of the fact table.
+
+    Each id's last complete delivery wins. ``replaced_rows`` counts the stored rows it displaces; an
+    id that is stored once and unchanged is left out.
+    """
     tables = open_tables(spark, location)
     return merge_corrections(Warehouse.scratch_copy(tables, [FACTS]), read_archive(tables))
 
 
 def fact_deduplicate(spark: SparkSession, location: str) -> DataFrame:
-    """A repaired copy of the fact table, with one row per transaction."""
+    """A repaired copy of the fact table, with one row per transaction.
+
+    The latest row of an id is kept, and of those the greatest. ``stored_rows`` tells how many it
+    had.
+    """
     return deduplicate_facts(Warehouse.scratch_copy(open_tables(spark, location), [FACTS]))
 
 

@@ -89,7 +89,10 @@ def load_ledger(warehouse: Warehouse) -> DataFrame:
 
 
 def warehouse_increment_load(spark: SparkSession, location: str) -> DataFrame:
-    """Load the extracts into a copy of the warehouse, and account for each table after each."""
+    """Load the extracts into a copy of the warehouse, and account for each table after each.
+
+    Only rows newer than all stored facts are staged, and ids that are already stored are skipped.
+    """
     tables = open_tables(spark, location)
     warehouse = Warehouse.scratch(spark)
     adopt_tables(warehouse, tables)

@@ -45,7 +45,10 @@ def adopt_tables(warehouse: Warehouse, source: Tables) -> None:
 
 
 def warehouse_reset(spark: SparkSession, location: str) -> DataFrame:
-    """Rehearse a reset on a full copy of the tables: each table's size before and after it."""
+    """Rehearse a reset on a full copy of the tables: each table's size before and after it.
+
+    ``rows_before`` is null for the tables that only the reset creates.
+    """
     source = open_tables(spark, location)
     warehouse = Warehouse.scratch(spark)
     with warehouse.transaction("fill") as txn:

@@ -83,7 +83,10 @@ def recover_late_rows(
 
 
 def landing_replace(spark: SparkSession, location: str) -> DataFrame:
-    """The landing table after every archived extract has landed in turn: just the newest one."""
+    """The landing table after every archived extract has landed in turn: just the newest one.
+
+    Landing enforces no constraint, so that a bad row can still be seen as it came.
+    """
     warehouse = Warehouse.scratch(spark)
     for path in Replay.of_extracts(open_tables(spark, location)):
         extract = read_extract(spark, path)
@@ -93,7 +96,11 @@ def landing_replace(spark: SparkSession, location: str) -> DataFrame:
 
 
 def increment_staging(spark: SparkSession, location: str) -> DataFrame:
-    """The rows that each extract in turn puts into staging, with the mark they had to pass."""
+    """The rows that each extract in turn puts into staging, with the mark they had to pass.
+
+    A row passes if it is strictly newer than everything in earlier extracts. This drops the evening
+    that each extract repeats, but also real latecomers; see ``increment_mark_ledger``.
+    """
     archive = read_archive(open_tables(spark, location))
     warehouse = Warehouse.scratch(spark)
     staged = [archive.withColumn("mark", instant(None)).where("false")]
@@ -135,7 +142,10 @@ def increment_mark_ledger(spark: SparkSession, location: str) -> DataFrame:
 def increment_late_recovery(
     spark: SparkSession, location: str, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
-    """The transactions that came after the mark had passed them, and which were recovered."""
+    """The transactions that came after the mark had passed them, and which were recovered.
+
+    Only an id's first delivery counts. It is recovered if at most ``lookback`` behind the mark.
+    """
     archive = read_archive(open_tables(spark, location))
     return recover_late_rows(Warehouse.scratch(spark), archive, lookback).select(
         "trans_id", "row_id", "extract_date", "trans_date", "mark", "seconds_behind", "recovered"

@@ -74,15 +74,26 @@ def _parsed_archive(spark: SparkSession, location: str) -> Warehouse:
 
 
 def extract_file_intake(spark: SparkSession, location: str) -> DataFrame:
-    """Per office file: whether it is new, empty, a repeat, ignored or has a bad header."""
+    """Per office file: whether it is new, empty, a repeat, ignored or has a bad header.
+
+    A loadable file lies directly in the folder, ends in ``.csv`` and names each of the 20 columns
+    once. A repeat has the very lines, in order, of the file named in ``repeat_of``.
+    """
     return classify_files(open_tables(spark, location).read(EXTRACT_LINES))
 
 
 def extract_parse_typed(spark: SparkSession, location: str) -> DataFrame:
-    """The readable lines of the office files as the 20 typed columns, matched by header name."""
+    """The readable lines of the office files as the 20 typed columns, matched by header name.
+
+    Empty cells become null and text is never trimmed. Constraints are left to the load.
+    """
     return _parsed_archive(spark, location).read(TYPED_LINES)
 
 
 def extract_parse_rejects(spark: SparkSession, location: str) -> DataFrame:
-    """The lines that cannot be typed, with the reason, to send back to the offices."""
+    """The lines that cannot be typed, with the reason, to send back to the offices.
+
+    A line has the wrong ``cell_count``, or a ``bad_value`` in the numbers or dates of
+    ``bad_columns``.
+    """
     return _parsed_archive(spark, location).read(REJECTED_LINES)

@@ -16,7 +16,13 @@ from cardloom.plans.loading.facts import IdRange, id_range, to_facts, unseen_tra
 from cardloom.plans.offices.intake import REJECTED_LINES, TYPED_LINES
 from cardloom.schema import DIMENSIONS, FACTS, LANDING, REPORT, STAR_TABLES, Dimension, Table
 from cardloom.sources.extracts import DAY_IN_NAME
-from cardloom.sources.office_files import describe_files, ignored_files, parse_lines, read_lines
+from cardloom.sources.office_files import (
+    IS_EXTRACT_NAME,
+    describe_files,
+    list_files,
+    parse_lines,
+    read_lines,
+)
 from cardloom.sources.replay import lay_out_office_files
 from cardloom.sources.report_files import export_report, read_export
 from cardloom.sources.scratch import scratch_folder
@@ -41,8 +47,10 @@ def load_office_files(
     checked among the stored ones around them and the hits are appended to the fraud report.
     """
     with warehouse.transaction("load-office-files") as txn:
-        lines = read_lines(txn.spark, folder, line_break)
-        good = _land_good_lines(txn, parse_lines(lines, _register_files(txn, folder, lines)))
+        taken = txn.read(OFFICE_FILES).where("status = 'new'")
+        waiting = list_files(txn.spark, folder).join(taken, "file_name", "anti")
+        lines = read_lines(folder, waiting, line_break)
+        good = _land_good_lines(txn, parse_lines(lines, _register_files(txn, waiting, lines)))
         unseen = unseen_transactions(
             good.rows.select(*TYPED_LINES.columns),
             txn.read(FACTS),
@@ -57,7 +65,7 @@ def load_office_files(
 
         txn.append(FACTS, to_facts(loaded, "file_name"))
         for dimension in DIMENSIONS:
-            _upsert_unless_outdated(txn, dimension, loaded)
+            txn.start(_upsert_unless_outdated, txn, dimension, loaded)
         forget_recent_activity(txn)
         if rules is not None:
             txn.append(REPORT, report_rows(loaded, stored_activity(txn.base, loaded, rules), rules))
@@ -77,13 +85,13 @@ def run_office_daily(
     return export_report(warehouse.read(REPORT), report_folder, run_time, export_as)
 
 
-def _register_files(txn: Transaction, folder: str, lines: DataFrame) -> DataFrame:
-    """Record and give the files not loaded before. A refused file may be sent again, corrected."""
-    known = txn.read(OFFICE_FILES).selectExpr("file_name as known_name", "status as known_status")
-    ignored = ignored_files(txn.spark, folder).selectExpr("file_name", "'ignored' as status")
+def _register_files(txn: Transaction, waiting: DataFrame, lines: DataFrame) -> DataFrame:
+    """Record and give the files whose status is news. A refused file may be sent again, mended."""
+    unread = waiting.where(f"not ({IS_EXTRACT_NAME})")
+    ignored = unread.selectExpr("file_name", "'ignored' as status")
     files = describe_files(lines).unionByName(ignored, allowMissingColumns=True)
-    is_known = F.expr("file_name = known_name and known_status in ('new', status)")
-    return txn.append(OFFICE_FILES, files.join(known, is_known, "anti")).result().rows
+    news = files.join(txn.read(OFFICE_FILES), ["file_name", "status"], "anti")
+    return txn.append(OFFICE_FILES, news).result().rows
 
 
 def _land_good_lines(txn: Transaction, parsed: DataFrame) -> Written:
@@ -114,7 +122,10 @@ def _upsert_unless_outdated(txn: Transaction, dimension: Dimension, loaded: Data
 
 
 def extract_files_to_warehouse(spark: SparkSession, location: str) -> DataFrame:
-    """The facts, with their files, after the archived office files fill an empty warehouse."""
+    """The facts, with their files, after the archived office files fill an empty warehouse.
+
+    Each id's first good line, by file name and line, is loaded, so a file sent again adds nothing.
+    """
     warehouse = Warehouse.scratch(spark)
     folder = lay_out_office_files(open_tables(spark, location))
     load_office_files(folder, warehouse, line_break="\n")
@@ -122,7 +133,10 @@ def extract_files_to_warehouse(spark: SparkSession, location: str) -> DataFrame:
 
 
 def extract_files_to_report(spark: SparkSession, location: str) -> DataFrame:
-    """The exported report after the office files are loaded into a copy of the warehouse."""
+    """The exported report after the office files are loaded into a copy of the warehouse.
+
+    Only the offices' new transactions are reported, but stored facts count as their predecessors.
+    """
     tables = open_tables(spark, location)
     warehouse = Warehouse.scratch_copy(tables, STAR_TABLES)
     folder = lay_out_office_files(tables)

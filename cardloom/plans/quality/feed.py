@@ -53,14 +53,20 @@ def screen_extracts(warehouse: Warehouse, rows: DataFrame) -> None:
 
 
 def feed_quarantine(spark: SparkSession, location: str) -> DataFrame:
-    """Every violation that puts an extract row into quarantine: missing, too long or repeated."""
+    """Every violation that puts an extract row into quarantine: missing, too long or repeated.
+
+    Blank text is a value, and an id may come again in another extract.
+    """
     warehouse = Warehouse.scratch(spark)
     screen_extracts(warehouse, open_tables(spark, location).read(RECEIVED))
     return warehouse.read(QUARANTINED).selectExpr("row_id", "extract_date", "inline(violations)")
 
 
 def feed_attribute_conflicts(spark: SparkSession, location: str) -> DataFrame:
-    """The keys that one extract describes in several ways; a daily load keeps only the last."""
+    """The keys that one extract describes in several ways; a daily load keeps only the last.
+
+    ``variants`` counts the descriptions, and ``differing`` names the attributes they disagree on.
+    """
     archive = read_archive(open_tables(spark, location))
 
     def conflicts(dimension: Dimension) -> DataFrame:

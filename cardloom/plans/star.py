@@ -65,7 +65,10 @@ def client_transactions(tables: Tables) -> DataFrame:
 
 
 def fact_star_join(spark: SparkSession, location: str) -> DataFrame:
-    """Every stored fact that reaches a client, with its current account, client and terminal."""
+    """Every stored fact that reaches a client, with its current account, client and terminal.
+
+    Facts whose card, account or client is unknown drop out; an unknown terminal only gives nulls.
+    """
     tables = open_tables(spark, location)
     return with_terminal(with_holder(tables.read(FACTS), tables), tables).selectExpr(
         *FACTS.columns,

@@ -28,50 +28,47 @@ CELL_FORMATS = {
 IS_EXTRACT_NAME = "endswith(file_name, '.csv') and not contains(file_name, '/')"
 
 
-def read_lines(spark: SparkSession, folder: str, line_break: str | None = None) -> DataFrame:
-    """The lines of the ``.csv`` files directly in ``folder``, numbered from 1 within each file.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``file_name`` below ``folder``, with the ``entry`` of the folder that holds it.
+
+    A large file may be uploaded in parts, as ``file_name=<name>/part-*``. No file is opened.
+    """
+    files = spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup=True)
+    entry = decoded_path(F.substring_index("path", "/", 1))
+    named = files.withColumn("path", _path_below(spark, folder))
+    return named.select(_file_name().alias("file_name"), entry.alias("entry")).distinct()
 
-    A large file may be uploaded in parts, as ``file_name=<name>/part-*``; the parts count in the
-    order of their names. Files in subfolders and of other types are pruned from the listing and
-    never opened. Lines end at ``line_break``; by default at any of the usual line breaks.
 
-    Large files are read in many splits. A line's number is its place in its split plus the sizes
-    of the splits before, so no file passes through one task.
+def read_lines(folder: str, files: DataFrame, line_break: str | None = None) -> DataFrame:
+    """The lines of those listed ``files`` that are named like extracts, numbered from 1 in each.
+
+    Lines end at ``line_break``; by default at any of the usual line breaks. Large files are read
+    in many splits. A line's number is its place in its split plus the sizes of the splits before,
+    so no file passes through one task.
     """
-    text = spark.read.text(literal_path(folder), lineSep=line_break, recursiveFileLookup=True)
-    scanned = (
-        text.withColumn("path", _path_below(spark, folder))
-        .where("endswith(substring_index(path, '/', 1), '.csv')")
-        .selectExpr(
-            "path",
-            "_metadata.file_block_start as split",
-            "monotonically_increasing_id() as place",
-            "value as line_text",
-        )
+    spark = files.sparkSession
+    entries = files.where(IS_EXTRACT_NAME).select("entry").collect()
+    paths = [literal_path(f"{folder}/{row.entry}") for row in entries]
+    scanned = spark.read.text(paths, lineSep=line_break, recursiveFileLookup=True).select(
+        _path_below(spark, folder).alias("path"),
+        F.expr("_metadata.file_block_start as split"),
+        F.expr("monotonically_increasing_id() as place"),
+        F.expr("value as line_text"),
     )
     # Stored first, so that both uses below see the same places whatever tasks are retried.
     placed = materialize(scanned, "office-lines")
     splits_so_far = Window.partitionBy("file_name").orderBy(F.length("path"), "path", "split")
-    lines_before = F.sum("lines").over(splits_so_far) - F.col("lines")
     shifts = (
         placed.groupBy("path", "split")
-        .agg(F.min("place").alias("first_place"), F.count("*").alias("lines"))
+        .agg(F.expr("max(place) as last_place"), F.expr("count(1) as lines"))
         .withColumn("file_name", _file_name())
-        .where(IS_EXTRACT_NAME)
-        .withColumn("shift", lines_before + 1 - F.col("first_place"))
+        .withColumn("shift", F.sum("lines").over(splits_so_far) - F.col("last_place"))
     )
     return lookup(placed, materialize(shifts, "splits"), ["path", "split"], "inner").selectExpr(
         "place + shift as line_id", "file_name", "line_text"
     )
 
 
-def ignored_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of everything below ``folder`` that ``read_lines`` leaves out."""
-    files = spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup=True)
-    names = files.withColumn("path", _path_below(spark, folder)).select(_file_name())
-    return names.toDF("file_name").where(f"not ({IS_EXTRACT_NAME})").distinct()
-
-
 def describe_files(lines: DataFrame, **figures: Column) -> DataFrame:
     """One row per file: its ``status``, its size, and where each column stands in its header.
 

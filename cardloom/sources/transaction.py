@@ -42,7 +42,7 @@ class Transaction:
         self._runs = dict(base.runs)
         self._tables = dict(base.tables)
         self._parts = {name: list(parts) for name, parts in base.parts.items()}
-        self._writes: list[Future] = []
+        self._started: list[Future] = []
 
     def read(self, table: Table) -> DataFrame:
         return self.base.read(table)
@@ -79,7 +79,7 @@ class Transaction:
             self._list(parts, path, rows)
 
         for path in paths:
-            self._start(add, path)
+            self.start(add, path)
 
     def append(self, table: Table, rows: DataFrame, **figures: Column) -> Future[Written]:
         """Add rows, matched by column name. ``figures`` are aggregates to observe on the way.
@@ -94,7 +94,7 @@ class Transaction:
             self._list(parts, path, seen["rows"])
             return Written(_read_back(rows, [path]), seen)
 
-        return self._start(write)
+        return self.start(write)
 
     def replace(self, table: Table, rows: DataFrame, **figures: Column) -> Future[Written]:
         """Like ``append``, but the rows take the place of all stored ones."""
@@ -124,7 +124,7 @@ class Transaction:
             folders = [f"{path}/target={first}"] if seen[first] else []
             return Written(_read_back(rows, folders), seen)
 
-        return self._start(write)
+        return self.start(write)
 
     def append_by_day(
         self, table: Table, rows: DataFrame, time: str, replacing: Collection[date] = ()
@@ -145,7 +145,7 @@ class Transaction:
                 self._list(parts, f"{path}/day={day}", count, day)
             return Written(stored.drop("day"), counts)
 
-        return self._start(write)
+        return self.start(write)
 
     def keep(self, rows: DataFrame, name: str) -> DataFrame:
         """Write an intermediate result that several steps read; it belongs to no table."""
@@ -153,10 +153,21 @@ class Transaction:
         rows.write.parquet(path)
         return _read_back(rows, [path])
 
+    def start(self, step: Callable[..., Any], *arguments: Any) -> Future:
+        """Run a step beside the others. It may start writes, but must not wait for them."""
+        future = self._pool.submit(inheritable_thread_target(self.spark)(step), *arguments)
+        self._started.append(future)
+        return future
+
+    def settle(self) -> None:
+        """Wait until all that was started has ended, and all that it started in turn."""
+        for future in self._started:
+            future.exception()
+
     def outcome(self, step: int) -> Snapshot:
-        """The state to commit; raises the error of the first write that failed."""
-        for write in self._writes:
-            write.result()
+        """The state to commit; raises the error of the first step that failed."""
+        for future in self._started:
+            future.result()
         now = datetime.now().replace(microsecond=0)
         return Snapshot(
             self.spark,
@@ -179,11 +190,6 @@ class Transaction:
     def _new_folder(self, name: str) -> str:
         return f"{self._location}/tables/{name}/{self.base.version + 1}-{uuid.uuid4().hex}"
 
-    def _start(self, write: Callable[..., Any], *arguments: Any) -> Future:
-        future = self._pool.submit(inheritable_thread_target(self.spark)(write), *arguments)
-        self._writes.append(future)
-        return future
-
 
 def _check_columns(table: Table, rows: DataFrame) -> None:
     given = dict(rows.dtypes)

@@ -97,7 +97,10 @@ class Warehouse:
         """Commit the changes made in the block together, or none if it or any write fails."""
         with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
             txn = Transaction(self.snapshot(), self.location, run, pool)
-            yield txn
+            try:
+                yield txn
+            finally:
+                txn.settle()
         self._write_commit(txn.outcome(step), run)
         log.info("committed %s to %s as version %d", run, self.location, self._newest.version)
 

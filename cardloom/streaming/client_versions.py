@@ -72,6 +72,9 @@ def client_versions() -> StreamJob:
 
 
 def stream_client_versions(spark: SparkSession, location: str) -> DataFrame:
-    """Every version of every client's passport and phone in the streamed extracts."""
+    """Every version of every client's passport and phone in the streamed extracts.
+
+    A version starts at the transaction that first shows it, and ends where the next one starts.
+    """
     warehouse = client_versions().replay(Replay.of_extracts(open_tables(spark, location)))
     return warehouse.read(PAST_CONTACTS).unionByName(warehouse.read(CURRENT_CONTACTS))

@@ -30,6 +30,9 @@ def fact_ingest() -> StreamJob:
 
 
 def stream_fact_ingest(spark: SparkSession, location: str) -> DataFrame:
-    """The fact table that streaming the archived extracts builds, across a restart."""
+    """The fact table that streaming the archived extracts builds, across a restart.
+
+    Rows without id, time or card are quarantined. Nothing is dropped for being late.
+    """
     files = Replay.of_extracts(open_tables(spark, location))
     return fact_ingest().replay(files).read(FACTS_WITH_EXTRACT)

@@ -124,12 +124,19 @@ def _add_to_alerts(holders: DataFrame, txn: Transaction, facts: DataFrame) -> No
 
 
 def stream_terminal_hours(spark: SparkSession, location: str) -> DataFrame:
-    """Traffic, refusals and turnover per terminal and hour, after streaming the extracts."""
+    """Traffic, refusals and turnover per terminal and hour, after streaming the extracts.
+
+    Each id's first delivery counts, in the hour in which it happened, however late it comes.
+    """
     files = Replay.of_extracts(open_tables(spark, location))
     return terminal_hours().replay(files).read(TERMINAL_HOURS)
 
 
 def stream_expiry_alerts(spark: SparkSession, location: str, files: int = 3) -> DataFrame:
-    """One alert per client, expiry rule and day, after the stored facts stream in as ``files``."""
+    """One alert per client, expiry rule and day, after the stored facts stream in as ``files``.
+
+    An alert has the number of hits and their first and last time. The order of arrival is
+    irrelevant.
+    """
     tables = open_tables(spark, location)
     return expiry_alerts(tables).replay(Replay.of_facts(tables, files)).read(EXPIRY_ALERTS)

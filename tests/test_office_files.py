@@ -12,7 +12,7 @@ from cardloom.plans.offices.load import (
 )
 from cardloom.plans.quality.constraints import check_foreign_keys
 from cardloom.schema import CLIENTS
-from cardloom.sources.office_files import read_lines
+from cardloom.sources.office_files import list_files, read_lines
 from cardloom.sources.warehouse import open_tables
 from tests.support import HEADER, at, delivery, fact, office_line, star_of, values, write_tables
 
@@ -28,8 +28,8 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, inbo
     write_file(inbox / "large.csv", *lines)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1500")
-    numbered = values(read_lines(session, str(inbox)), "line_id", "line_text")
-    assert numbered == list(enumerate(lines, start=1))
+    numbered = read_lines(str(inbox), list_files(session, str(inbox)))
+    assert values(numbered, "line_id", "line_text") == list(enumerate(lines, start=1))
 
 
 def test_unusable_files_and_lines_are_listed_and_the_rest_is_loaded(spark, warehouse, inbox):
