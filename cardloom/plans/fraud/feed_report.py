@@ -7,15 +7,14 @@ table; where that table is missing they are looked up in the stored facts.
 
 from __future__ import annotations
 
-import math
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.functions.money import finite
 from cardloom.functions.text import full_name
-from cardloom.functions.times import instant, on_days
+from cardloom.functions.times import duration, instant, on_days
 from cardloom.operators.joins import lookup
 from cardloom.operators.picking import last_per_key
 from cardloom.operators.sequence import last_rows
@@ -52,8 +51,9 @@ def report_on_load(
         earlier = stored_activity(txn.base, loaded, rules)
     txn.append(REPORT, report_rows(loaded, earlier, rules))
     if mark is not None:
+        horizon = F.expr(duration(rules.horizon))
         activity = _feed_activity(loaded).select(*recent.columns).unionByName(earlier)
-        in_reach = activity.where(F.col("trans_date") >= instant(mark - rules.horizon))
+        in_reach = activity.where(instant(mark) - F.col("trans_date") <= horizon)
         txn.replace(recent, last_rows(in_reach, ["client_id"], _ORDER, rules.depth))
 
 
@@ -68,9 +68,9 @@ def stored_activity(stored: Snapshot, loaded: DataFrame, rules: Rules) -> DataFr
     """The stored transactions of those days that the rules can reach from the loaded rows."""
     if not stored.paths(FACTS):
         return read_parquet(stored.spark, _ACTIVITY, [])
-    loaded_days = loaded.selectExpr("to_date(trans_date) as day").distinct().collect()
-    days_back = range(math.ceil(rules.horizon / timedelta(days=1)) + 1)
-    days = {row.day - timedelta(days=back) for row in loaded_days for back in days_back}
+    earliest = f"greatest(to_date(trans_date - {duration(rules.horizon)}), date'0001-01-01')"
+    spans = loaded.selectExpr(f"{earliest} as first_day", "to_date(trans_date) as day").distinct()
+    days = {row[0] for row in spans.selectExpr("explode(sequence(first_day, day))").collect()}
     casts = {"trans_id": F.expr("try_cast(trans_id as bigint)"), "amt": F.expr("double(amt)")}
     nearby = client_transactions(stored).where(on_days("trans_date", days))
     return nearby.withColumns(casts).select(*_ACTIVITY.columns)

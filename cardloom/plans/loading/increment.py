@@ -43,7 +43,7 @@ def load_extract(
     with warehouse.transaction(run) as txn:
         on_step("landing")
         valid, invalid = RowChecks.declared(LANDING).split(land(txn, extract))
-        txn.append(QUARANTINE, invalid)
+        quarantined = txn.append(QUARANTINE, invalid)
 
         on_step("staging")
         staged = stage(txn, valid)
@@ -54,12 +54,14 @@ def load_extract(
         upsert_dimensions(txn, loaded)
 
         on_step("facts")
-        txn.append(FACTS, to_facts(loaded))
+        appended = txn.append(FACTS, to_facts(loaded))
         forget_recent_activity(txn)
 
         if rules is not None:
             on_step("report")
             report_on_load(txn, loaded, staged.mark, rules)
+    counts = (write.result().figures["rows"] for write in (appended, quarantined))
+    log.info("%s: %d new facts, %d rows quarantined", extract.name, *counts)
 
 
 def load_ledger(warehouse: Warehouse) -> DataFrame:

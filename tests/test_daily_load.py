@@ -1,6 +1,6 @@
 """The daily job, followed table by table over two hand-made extracts."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -188,6 +188,14 @@ def test_rules_look_back_into_adopted_facts_also_after_their_limits_change(
     ]
 
 
+def test_a_placeholder_for_an_unknown_time_stops_no_load(warehouse, inbox, reports):
+    for number, day in enumerate(("03-01", "03-02")):
+        row = delivery(number, None, trans_date=datetime(1, 1, 1, number), city=day, terminal=day)
+        rules = Rules(run_length=3 + number)
+        run_daily(write_extract(inbox, day, [row]), warehouse, str(reports), rules)
+    assert values(warehouse.read(REPORT), "fraud_type") == ["city_hop"]
+
+
 def test_a_reset_records_the_model_and_forgets_the_mark_and_the_files(spark, warehouse, files):
     load_extract(warehouse, read_extract(spark, files[0]))
     reset_warehouse(warehouse)
