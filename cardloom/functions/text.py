@@ -30,9 +30,13 @@ def image_text(columns: Iterable[str]) -> Column:
     return F.expr(f"concat_ws('|', {cells})")
 
 
-def is_longer_than(column: str, characters: int) -> str:
-    """SQL that is never null. Characters have to be counted, so bytes rule out most texts first."""
-    return f"(octet_length({column}) > {characters} and length({column}) > {characters}) is true"
+def any_longer_than(characters: int, *columns: str) -> str:
+    """SQL that is never null. Characters have to be counted, so bytes rule out most rows first."""
+
+    def longest(measure: str) -> str:
+        return f"greatest({', '.join(f'{measure}({column})' for column in columns)}, 0)"
+
+    return f"({longest('octet_length')} > {characters} and {longest('length')} > {characters})"
 
 
 def matches(column: str, pattern: str) -> str:

@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.functions.text import is_longer_than
+from cardloom.functions.text import any_longer_than
 from cardloom.schema import MAX_TEXT_LENGTH, Table
 
 
 class RowChecks:
     """Columns that must have a value, and text columns that must fit the declared length."""
 
-    def __init__(self, table: Table, required: Iterable[str], limited: Iterable[str] = ()):
+    def __init__(self, table: Table, required: Sequence[str], limited: Sequence[str] = ()):
         self._faults = {(name, "missing"): is_missing(table, name) for name in required}
+        # One length test for the whole row keeps the generated code small enough to compile.
+        self._any_fault = " or ".join(self._faults.values())
+        if limited:
+            self._any_fault += f" or {any_longer_than(MAX_TEXT_LENGTH, *limited)}"
         for name in limited:
-            self._faults[name, "too_long"] = is_longer_than(name, MAX_TEXT_LENGTH)
+            self._faults[name, "too_long"] = any_longer_than(MAX_TEXT_LENGTH, name)
 
     @classmethod
     def declared(cls, table: Table) -> RowChecks:
         return cls(table, table.required, table.text_columns)
 
     def passed(self) -> Column:
-        return F.expr(f"not ({' or '.join(self._faults.values())})")
+        return F.expr(f"not ({self._any_fault})")
 
     def violations(self) -> Column:
         """A row's broken constraints as an array of (column_name, violation); null if it passes."""

@@ -84,7 +84,7 @@ def _near_texts(texts: DataFrame, block: str) -> DataFrame:
     distance = f"levenshtein(text_a, text_b, {MAX_EDITS}) as distance"
     # Spark would size the signatures like the few texts they come from, and might broadcast them.
     return (
-        lookup(longer, shorter.hint("merge"), [block, "size", "signature"], "inner", where=in_order)
+        lookup(longer, shorter.hint("merge"), ["signature", "size", block], "inner", where=in_order)
         .selectExpr(block, "text_a", "text_b", "copies", distance)
         .where("distance > 0")
         .distinct()

@@ -78,9 +78,10 @@ def run_office_daily(
     rules: Rules = DEFAULT_RULES,
     run_time: datetime | None = None,
     export_as: str = "csv",
+    line_break: str | None = None,
 ) -> str:
     """The daily job for office files: load, report and export; gives the path of the export."""
-    load_office_files(folder, warehouse, rules)
+    load_office_files(folder, warehouse, rules, line_break)
     run_time = run_time or warehouse.snapshot().committed_at
     return export_report(warehouse.read(REPORT), report_folder, run_time, export_as)
 
@@ -140,5 +141,5 @@ def extract_files_to_report(spark: SparkSession, location: str) -> DataFrame:
     tables = open_tables(spark, location)
     warehouse = Warehouse.scratch_copy(tables, STAR_TABLES)
     folder = lay_out_office_files(tables)
-    export = run_office_daily(folder, warehouse, scratch_folder(spark, "reports"))
+    export = run_office_daily(folder, warehouse, scratch_folder(spark, "reports"), line_break="\n")
     return read_export(spark, export)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from cardloom.plans.fraud.sql import hits_in_activity
 from cardloom.plans.loading.sql import IS_VALID
-from cardloom.plans.sql import AS_FACT
+from cardloom.plans.sql import AS_FACT, FULL_NAME, STAR
 from cardloom.schema import EXTRACT_COLUMNS, HEADER_NAMES
 from cardloom.sources.office_files import CELL_FORMATS
 
@@ -66,9 +67,34 @@ select line_id, file_name, line_text, cell_count, reason,
     if(reason = 'bad_value', faults, null) as bad_columns
 from parsed where reason is not null"""
 
-EXTRACT_FILES_TO_WAREHOUSE_SQL = f"""
-with {_PARSED}, good as (
+_GOOD = f"""{_PARSED}, good as (
     select * from parsed where reason is null and {IS_VALID}
     qualify row_number() over (partition by trans_id order by file_name, line_id) = 1
-)
-select {AS_FACT}, file_name from good"""
+)"""
+
+EXTRACT_FILES_TO_WAREHOUSE_SQL = f"with {_GOOD} select {AS_FACT}, file_name from good"
+
+_ORDER = """trans_date, trans_id nulls first, city nulls first, oper_result nulls first,
+    amt nulls first"""
+EXTRACT_FILES_TO_REPORT_SQL = f"""
+with {_GOOD}, {STAR}, loaded as (
+    select *, coalesce(
+        try_cast(regexp_extract(file_name, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') as date),
+        cast(trans_date as date)
+    ) as extract_date
+    from good anti join fact_transactions f on f.trans_id = cast(good.trans_id as varchar)
+), activity as (
+    select extract_date, trans_id, trans_date, client as client_id, city, oper_result,
+        amount as amt, passport_valid_to, account_valid_to as valid_to,
+        first(passport) over latest as passport, first({FULL_NAME}) over latest as fio,
+        first(phone) over latest as phone
+    from loaded
+    window latest as (partition by client, extract_date order by trans_date desc, trans_id desc)
+    union all by name
+    select try_cast(trans_id as bigint) as trans_id, trans_date, client_id, terminal_city as city,
+        oper_result, cast(amt as double) as amt
+    from (select distinct * from star where trans_date is not null)
+), {hits_in_activity(_ORDER)}
+select trans_date as fraud_dt, passport, fio, phone, fraud_type,
+    cast(extract_date + 1 as timestamp) as report_dt
+from hits where extract_date is not null"""

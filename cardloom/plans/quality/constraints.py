@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.functions.text import is_longer_than
+from cardloom.functions.text import any_longer_than
 from cardloom.operators.constraints import is_missing
 from cardloom.operators.joins import lookup, stack
 from cardloom.schema import (
@@ -160,7 +160,7 @@ def check_text_length(spark: SparkSession, location: str) -> DataFrame:
 
     def lengths(table: Table) -> DataFrame:
         figures = ", ".join(
-            f"""('{name}', max(length({name})), count_if({is_longer_than(name, MAX_TEXT_LENGTH)}),
+            f"""('{name}', max(length({name})), count_if({any_longer_than(MAX_TEXT_LENGTH, name)}),
                 count_if(octet_length({name}) > {MAX_TEXT_LENGTH}))"""
             for name in table.text_columns
         )

@@ -75,10 +75,10 @@ def describe_files(lines: DataFrame, **figures: Column) -> DataFrame:
     The status is ``ignored`` (by name), ``bad_header``, ``empty`` or ``new``. ``figures`` are
     further aggregates over a file's lines.
     """
-    places = ", ".join(f"array_position(header, '{name}')" for name in HEADER_NAMES.values())
+    places = ", ".join(f"array_position(header, '{name}') - 1" for name in HEADER_NAMES.values())
     status = f"""case
         when not ({IS_EXTRACT_NAME}) then 'ignored'
-        when size(header) != {len(HEADER_NAMES)} or array_contains(places, 0) then 'bad_header'
+        when size(header) != {len(HEADER_NAMES)} or array_contains(places, -1) then 'bad_header'
         when data_lines = 0 then 'empty'
         else 'new' end"""
     return (
@@ -101,25 +101,18 @@ def parse_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     ``cell_count``, or ``bad_value`` with the header names of the cells at fault in ``bad_columns``.
     """
     layouts = files.where("status = 'new'").select("file_name", "header_id", "places")
-    cells = (
+    typed = (
         lookup(lines, layouts, "file_name", "inner")
         .where("line_id != header_id")
-        .selectExpr("*", "split(line_text, ';') as cells")
+        .selectExpr("*", "split(line_text, ';') as sent")
         .selectExpr(
-            "line_id",
-            "file_name",
-            "line_text",
-            "size(cells) as cell_count",
-            *(
-                f"try_element_at(cells, places[{index}]) as raw_{name}"
-                for index, name in enumerate(EXTRACT_COLUMNS)
-            ),
+            "*", "size(sent) as cell_count", "transform(places, at -> get(sent, at)) as cells"
         )
+        .withColumns({name: _typed_cell(name) for name in EXTRACT_COLUMNS})
     )
-    typed = cells.withColumns({name: _typed_cell(name) for name in EXTRACT_COLUMNS})
     checked = [name for name, data_type in EXTRACT_COLUMNS.items() if data_type in CELL_FORMATS]
     at_fault = ", ".join(
-        f"if(raw_{name} != '' and {name} is null, '{HEADER_NAMES[name]}', null)"
+        f"if({_cell(name)} != '' and {name} is null, '{HEADER_NAMES[name]}', null)"
         for name in sorted(checked, key=HEADER_NAMES.get)
     )
     is_whole = f"cell_count = {len(EXTRACT_COLUMNS)}"
@@ -134,8 +127,12 @@ def parse_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def _cell(name: str) -> str:
+    return f"get(cells, {list(EXTRACT_COLUMNS).index(name)})"
+
+
 def _typed_cell(name: str) -> Column:
-    raw, data_type = f"raw_{name}", EXTRACT_COLUMNS[name]
+    raw, data_type = _cell(name), EXTRACT_COLUMNS[name]
     if data_type not in CELL_FORMATS:
         return F.expr(f"if({raw} = '', null, {raw})")
     text = f"replace({raw}, ',', '.')" if data_type == "double" else raw
