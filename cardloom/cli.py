@@ -165,7 +165,7 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
     deduplicate_facts(warehouse)
     for dimension in DIMENSIONS:
         compact_history(warehouse, dimension)
-    add_missing_members(warehouse, args.run_time or datetime.now())
+    add_missing_members(warehouse)
 
 
 def _ledger(spark: SparkSession, args: Namespace) -> None:
@@ -204,7 +204,7 @@ _COMMANDS = {
     "report": (_report, "tables", *_REPORTING, "--run-time"),
     "score": (_score, "tables", "warehouse", "model", "cutoff"),
     "correct": (_correct, "extract", "warehouse"),
-    "repair": (_repair, "warehouse", "--run-time"),
+    "repair": (_repair, "warehouse"),
     "ledger": (_ledger, "warehouse"),
     "unused": (_unused, "warehouse", "--keep-versions"),
     "query": (_query, "query", "tables", "--set", "--output", *_RULE_OPTIONS),

@@ -23,6 +23,7 @@ from cardloom.sources.scratch import materialize
 # A cell in which more periods than this start or end is cut into this many cells.
 CELL_CAPACITY = 64
 
+_WORKING_COLUMNS = ("_tick", "_cell", "_from", "_until")
 _SPANS_CELL = "_from is null and _until is null"
 _CLOSED_BOUNDS = (f"coalesce(_from, {-(2**62)}) as _from", f"coalesce(_until, {2**62}) as _until")
 _COVERS = "_from <= _tick and _tick < _until"
@@ -36,14 +37,16 @@ _WINNING_PIECES = """inline(transform(cuts, (cut, i) -> struct(
 
 
 class VersionIndex:
-    """A dimension's versions, ready to be looked up by key and time.
+    """The ``wanted`` attributes of a dimension's versions, ready to be looked up by key and time.
 
     ``versions`` holds the key, attributes, ``start_date`` and ``end_date``. Where versions overlap
     the latest start wins, then the greatest attributes from left to right. Overlaps are resolved
     among the versions before any join, so no joined row is multiplied and none needs regrouping.
     """
 
-    def __init__(self, versions: DataFrame, key: str, capacity: int = CELL_CAPACITY):
+    def __init__(
+        self, versions: DataFrame, key: str, wanted: Sequence[str], capacity: int = CELL_CAPACITY
+    ):
         attributes = versions.drop(key, "start_date", "end_date").columns
         version = F.struct("start_date", *attributes).alias("version")
         entries = _in_one_cell(versions).select(key, "_cell", "_from", "_until", version)
@@ -62,18 +65,17 @@ class VersionIndex:
             .selectExpr("*", "sort_array(array_union(ranked._from, ranked._until)) as cuts")
             .selectExpr(key, "_cell", _WINNING_PIECES)
             .where("winner is not null")
-            .selectExpr("* except (winner)", *(f"winner.{name}" for name in attributes))
+            .selectExpr("* except (winner)", *(f"winner.{name}" for name in wanted))
         )
         self._pieces = materialize(pieces, "pieces")
 
-    def add_to(self, rows: DataFrame, time: str, wanted: Sequence[str]) -> DataFrame:
-        """Add the ``wanted`` columns of the key's version at ``time``, null if there is none."""
+    def add_to(self, rows: DataFrame, time: str) -> DataFrame:
+        """Add the wanted attributes of the key's version at ``time``, null if there is none."""
         located = _at_instant(rows, time)
         for cut in self._cuts:
             located = _end_generated_code(cut.locate(located))
-        pieces = self._pieces.select(self._key, "_cell", "_from", "_until", *wanted)
-        joined = lookup(located, pieces, [self._key, "_cell"], where=_COVERS)
-        return joined.select(*rows.columns, *wanted)
+        joined = lookup(located, self._pieces, [self._key, "_cell"], where=_COVERS)
+        return joined.drop(*_WORKING_COLUMNS)
 
 
 def intersect_periods(
@@ -115,7 +117,7 @@ def _join_covering(located: DataFrame, entries: DataFrame, key: str, capacity: i
         entries = materialize(cut.divide(entries), "periods")
         pairs.append(joined(located, entries.where(_SPANS_CELL)))
         entries = entries.where(f"not ({_SPANS_CELL})")
-    return stack([*pairs, joined(located, entries)]).drop("_tick", "_cell", "_from", "_until")
+    return stack([*pairs, joined(located, entries)]).drop(*_WORKING_COLUMNS)
 
 
 def _end_generated_code(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,14 @@ from cardloom.functions.text import matches
 from cardloom.functions.times import duration, instant, time_slice
 from cardloom.operators.constraints import RowChecks
 from cardloom.operators.joins import lookup
-from cardloom.plans.fraud.rules import DEFAULT_RULES, FRAUD_TYPES, Rules, hits, with_flags
+from cardloom.plans.fraud.rules import (
+    DEFAULT_RULES,
+    EXPIRY_RULES,
+    FRAUD_TYPES,
+    Rules,
+    hits,
+    with_flags,
+)
 from cardloom.plans.history.as_of import with_versions
 from cardloom.plans.star import FACT_ORDER, client_transactions, clients, transactions
 from cardloom.schema import REPORT, VIOLATIONS, Table
@@ -30,7 +37,8 @@ UNREPORTED_HITS = Table(
 
 def flagged_transactions(tables: Tables, rules: Rules) -> DataFrame:
     """Every transaction that reaches a client, with a flag per rule by the current dimensions."""
-    return with_flags(client_transactions(tables), FACT_ORDER, rules).select(
+    activity = client_transactions(tables, *EXPIRY_RULES.values())
+    return with_flags(activity, FACT_ORDER, rules).select(
         "client_id", "trans_id", "trans_date", "amt", *FRAUD_TYPES
     )
 

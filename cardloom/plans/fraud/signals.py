@@ -137,8 +137,8 @@ def spend_after_phone_change(
 
 def _spending_around(markers: DataFrame, tables: Tables, width: timedelta) -> DataFrame:
     """The successful transactions in the marked spans, summed per client and instant."""
-    holders = card_holders(tables).select("card_num", "client_id")
-    cards = lookup(holders, markers.select("client_id").distinct(), "client_id", "semi")
+    changed = markers.select("client_id").distinct()
+    cards = lookup(card_holders(tables), changed, "client_id", "semi")
     successes = tables.read(FACTS).where("oper_result = 'SUCCESS'")
     watched = lookup(successes, cards, "card_num", "inner")
     placed = watched.withColumn("span", time_slice("trans_date", width))

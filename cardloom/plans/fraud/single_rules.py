@@ -17,7 +17,7 @@ def _used_after_expiry(tables: Tables, document: str, last_valid_day: str) -> Da
     """Copies are removed after the filter, so only the hits are shuffled for that."""
     evidence = ("client_id", document, last_valid_day)
     return (
-        with_holder(tables.read(FACTS), tables)
+        with_holder(tables.read(FACTS), tables, document, last_valid_day)
         .where(is_expired(last_valid_day))
         .select(*FACTS.columns, *evidence)
         .distinct()

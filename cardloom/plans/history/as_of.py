@@ -18,7 +18,7 @@ from cardloom.operators.periods import merge_periods
 from cardloom.operators.picking import last_per_key
 from cardloom.operators.temporal_joins import VersionIndex, intersect_periods
 from cardloom.plans.history.timelines import read_timeline
-from cardloom.schema import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, FACTS, Dimension
+from cardloom.schema import ACCOUNTS, CARDS, CLIENTS, FACTS, TERMINALS, Dimension
 from cardloom.session import concurrently
 from cardloom.sources.scratch import materialize
 from cardloom.sources.tables import Tables
@@ -39,18 +39,21 @@ def with_versions(facts: DataFrame, tables: Tables) -> DataFrame:
 
     ``has_client`` is true where a version of the client was found, and null elsewhere.
     """
+    wanted = {
+        TERMINALS.name: ["terminal_city"],
+        CARDS.name: ["account_num"],
+        ACCOUNTS.name: ["valid_to", "client_id"],
+        CLIENTS.name: [*_CLIENT_DETAILS, "is_known"],
+    }
 
     def index(dimension: Dimension) -> VersionIndex:
         versions = _versions(tables, dimension).selectExpr("*", "true as is_known")
-        return VersionIndex(versions, dimension.key)
+        return VersionIndex(versions, dimension.key, wanted[dimension.name])
 
-    clients, accounts, cards, terminals = concurrently(tables.spark, index, DIMENSIONS)
     rows = facts.selectExpr("*", "terminal as terminal_id")
-    rows = terminals.add_to(rows, "trans_date", ["terminal_city"]).drop("terminal_id")
-    rows = cards.add_to(rows, "trans_date", ["account_num"])
-    rows = accounts.add_to(rows, "trans_date", ["valid_to", "client_id"])
-    rows = clients.add_to(rows, "trans_date", [*_CLIENT_DETAILS, "is_known"])
-    return rows.withColumnRenamed("is_known", "has_client")
+    for versions in concurrently(tables.spark, index, (TERMINALS, CARDS, ACCOUNTS, CLIENTS)):
+        rows = versions.add_to(rows, "trans_date")
+    return rows.drop("terminal_id").withColumnRenamed("is_known", "has_client")
 
 
 def fact_as_of_join(spark: SparkSession, location: str) -> DataFrame:

@@ -288,8 +288,8 @@ select trans_date as fraud_dt, passport, fio, phone, fraud_type,
     cast(extract_date + 1 as timestamp) as report_dt
 from hits"""
 
-_ORPHANS = union_all(
-    f"""select '{dimension.name}' as dimension, c.{column} as dim_key
+_ORPHANS = " union all by name ".join(
+    f"""select '{dimension.name}' as dimension, c.{column} as dim_key, c.*
     from {table.name} c anti join {parent} p on p.{dimension.key} = c.{column}"""
     for dimension in DIMENSIONS
     for table in STAR_TABLES
@@ -297,7 +297,10 @@ _ORPHANS = union_all(
     if parent == dimension.current.name
 )
 DIM_MISSING_MEMBERS_SQL = f"""
-select *, count(*) as referring_rows from ({_ORPHANS}) where dim_key is not null group by all"""
+select dimension, dim_key,
+    coalesce(max(end_date), min(trans_date), min(create_dt)) as create_dt,
+    count(*) as referring_rows
+from ({_ORPHANS}) where dim_key is not null group by dimension, dim_key"""
 
 _FILLED = {table: f"(select count(*) from {table.name})" for table in (LANDING, *STAR_TABLES)}
 WAREHOUSE_RESET_SQL = union_all(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,15 +11,22 @@ from cardloom.operators.constraints import RowChecks
 from cardloom.operators.joins import stack
 from cardloom.operators.marks import IS_PAST_MARK, with_marks
 from cardloom.operators.picking import last_per_key
-from cardloom.plans.fraud.report import DEFAULT_RUN_TIME
-from cardloom.schema import DELIVERY_ORDER, DIMENSIONS, LANDING, STAR_TABLES, Dimension
+from cardloom.schema import (
+    DELIVERY_ORDER,
+    DIMENSIONS,
+    FACTS,
+    LANDING,
+    STAR_TABLES,
+    Dimension,
+    Table,
+)
 from cardloom.sources.extracts import read_archive
 from cardloom.sources.filesystem import Folder
 from cardloom.sources.tables import Tables
 from cardloom.sources.warehouse import Warehouse, open_tables
 
 
-def add_missing_members(warehouse: Warehouse, run_time: datetime) -> DataFrame:
+def add_missing_members(warehouse: Warehouse) -> DataFrame:
     """Give each key that rows refer to but no dimension has a row without attributes.
 
     All references hold afterwards, and the next extract that names such a key fills it in. Gives
@@ -29,20 +34,31 @@ def add_missing_members(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """
     with warehouse.transaction("add-missing-members") as txn:
         writes = [
-            txn.append(dimension.current, _missing_members(txn.base, dimension, run_time))
+            txn.append(dimension.current, _missing_members(txn.base, dimension))
             for dimension in DIMENSIONS
         ]
     return stack(
         write.result().rows.selectExpr(
-            f"'{dimension.name}' as dimension", f"{dimension.key} as dim_key", "referring_rows"
+            f"'{dimension.name}' as dimension",
+            f"{dimension.key} as dim_key",
+            "create_dt",
+            "referring_rows",
         )
         for dimension, write in zip(DIMENSIONS, writes, strict=True)
     )
 
 
-def _missing_members(tables: Tables, dimension: Dimension, run_time: datetime) -> DataFrame:
+def _missing_members(tables: Tables, dimension: Dimension) -> DataFrame:
+    """A member starts where its history ends or, without one, when it was first referred to."""
+
+    def mentions(table: Table, column: str) -> DataFrame:
+        since = {FACTS: "trans_date", dimension.history: "null"}.get(table, "create_dt")
+        until = "end_date" if table == dimension.history else "null"
+        referring = tables.read(table).dropna(subset=column)
+        return referring.selectExpr(f"{column} {dimension.key}", f"{since} since", f"{until} until")
+
     referring = stack(
-        tables.read(table).select(F.col(column).alias(dimension.key)).dropna()
+        mentions(table, column)
         for table in STAR_TABLES
         for column, parent in table.references.items()
         if parent == dimension.current.name
@@ -50,16 +66,20 @@ def _missing_members(tables: Tables, dimension: Dimension, run_time: datetime) -
     unknown = {name: F.lit(None).cast(kind) for name, kind in dimension.attributes.items()}
     return (
         referring.groupBy(dimension.key)
-        .agg(F.expr("count(1) as referring_rows"))
+        .agg(
+            F.expr("count(1) as referring_rows"),
+            F.expr("coalesce(max(until), min(since)) as create_dt"),
+        )
         .join(tables.read(dimension.current), dimension.key, "anti")
-        .withColumns({**unknown, "create_dt": instant(run_time), "update_dt": instant(None)})
+        .withColumns({**unknown, "update_dt": instant(None)})
     )
 
 
 def unused_folders(warehouse: Warehouse, versions_kept: int = 7) -> list[str]:
     """The data folders that none of the last commits lists; nothing is deleted here.
 
-    Folders that a load in progress may be writing are left out.
+    Folders that a load in progress may be writing are left out. Another warehouse that has adopted
+    these tables is not known here, and may still need them.
     """
     newest = warehouse.snapshot().version
     kept = range(max(newest - max(versions_kept, 1), 0) + 1, newest + 1)
@@ -81,12 +101,10 @@ def unused_folders(warehouse: Warehouse, versions_kept: int = 7) -> list[str]:
     return [path for path in found if path not in listed]
 
 
-def dim_missing_members(
-    spark: SparkSession, location: str, run_time: datetime = DEFAULT_RUN_TIME
-) -> DataFrame:
+def dim_missing_members(spark: SparkSession, location: str) -> DataFrame:
     """The placeholder rows that a copy of the warehouse needs for all its references to hold."""
     warehouse = Warehouse.scratch_copy(open_tables(spark, location), STAR_TABLES)
-    return add_missing_members(warehouse, run_time)
+    return add_missing_members(warehouse)
 
 
 def unloaded_transactions(spark: SparkSession, location: str) -> DataFrame:

@@ -55,8 +55,10 @@ FEATURES = {
     "at_atm": "terminal_type = 'ATM'",
     "at_night": "hour(trans_date) < 6",
     "amount": _AMOUNT_STEP,
+    # Squared around an ordinary amount, some 1,000.
     "extreme_amount": f"pow({_AMOUNT_STEP} - 14, 2)",
     "above_usual_amount": "rint(log_amount - try_divide(usual_sum, usual_count))",
+    # Cash comes in notes.
     "odd_cash_amount": "oper_type = 'WITHDRAWAL' and amt % 50 != 0",
     "new_card": "trans_date - first_use < interval '3' hour",
     "new_city": _IS_NEW_CITY,

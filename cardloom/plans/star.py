@@ -36,19 +36,19 @@ def clients(tables: Tables) -> DataFrame:
     )
 
 
-def card_holders(tables: Tables) -> DataFrame:
-    """Each card that reaches a client, with its account and that client.
+def card_holders(tables: Tables, *details: str) -> DataFrame:
+    """Each card that reaches a client, with ``client_id`` and ``details`` of account and client.
 
     Spark takes the outcome of a join to be huge. Once it is stored its true size is known, and
     facts are shuffled to meet it only if it really is too large to broadcast.
     """
     holders = lookup(card_accounts(tables), clients(tables), "client_id", "inner")
-    return materialize(holders, "card-holders")
+    return materialize(holders.select("card_num", "client_id", *details), "card-holders")
 
 
-def with_holder(facts: DataFrame, tables: Tables) -> DataFrame:
+def with_holder(facts: DataFrame, tables: Tables, *details: str) -> DataFrame:
     """The facts that reach a client. Dimensions are joined first, so facts move once at most."""
-    return lookup(facts, card_holders(tables), "card_num", "inner")
+    return lookup(facts, card_holders(tables, *details), "card_num", "inner")
 
 
 def with_terminal(facts: DataFrame, tables: Tables) -> DataFrame:
@@ -59,9 +59,9 @@ def with_terminal(facts: DataFrame, tables: Tables) -> DataFrame:
     return lookup(facts, terminals, "terminal")
 
 
-def client_transactions(tables: Tables) -> DataFrame:
-    """The transactions that reach a client, with account, client and terminal."""
-    return with_terminal(with_holder(transactions(tables), tables), tables)
+def client_transactions(tables: Tables, *details: str) -> DataFrame:
+    """The transactions that reach a client, with their terminal and ``details`` of the holder."""
+    return with_terminal(with_holder(transactions(tables), tables, *details), tables)
 
 
 def fact_star_join(spark: SparkSession, location: str) -> DataFrame:
@@ -70,15 +70,9 @@ def fact_star_join(spark: SparkSession, location: str) -> DataFrame:
     Facts whose card, account or client is unknown drop out; an unknown terminal only gives nulls.
     """
     tables = open_tables(spark, location)
-    return with_terminal(with_holder(tables.read(FACTS), tables), tables).selectExpr(
-        *FACTS.columns,
-        "account_num",
-        "valid_to",
-        "client_id",
-        "passport_num",
-        "passport_valid_to",
-        "phone",
-        "fio",
-        "terminal_type",
-        "city as terminal_city",
+    account = ["account_num", "valid_to"]
+    client = ["passport_num", "passport_valid_to", "phone", "fio"]
+    widened = with_terminal(with_holder(tables.read(FACTS), tables, *account, *client), tables)
+    return widened.selectExpr(
+        *FACTS.columns, *account, "client_id", *client, "terminal_type", "city as terminal_city"
     )

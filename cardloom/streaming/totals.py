@@ -85,7 +85,7 @@ def _add_to_hours(txn: Transaction, rows: DataFrame) -> None:
 
 def expiry_alerts(dimensions: Tables) -> StreamJob:
     """Keep ``EXPIRY_ALERTS`` up to date from a stream of facts, checked against ``dimensions``."""
-    add_to_alerts = partial(_add_to_alerts, card_holders(dimensions))
+    add_to_alerts = partial(_add_to_alerts, card_holders(dimensions, *EXPIRY_RULES.values()))
     return StreamJob("expiry-alerts", stream_facts, add_to_alerts)
 
 

@@ -118,9 +118,9 @@ def test_the_latest_starting_version_wins_however_cells_are_cut(spark, capacity)
         return max(covering, default=(None, None))[1]
 
     probes.append(("hot", None))
-    index = VersionIndex(frame(spark, _PERIODS, periods), "key", capacity)
+    index = VersionIndex(frame(spark, _PERIODS, periods), "key", ["label"], capacity)
     expected = frame(spark, columns | {"label": "bigint"}, [(*p, winner(*p)) for p in probes])
-    assert_same_rows(index.add_to(frame(spark, columns, probes), "moment", ["label"]), expected)
+    assert_same_rows(index.add_to(frame(spark, columns, probes), "moment"), expected)
 
 
 @pytest.mark.parametrize("capacity", [8, 1000])

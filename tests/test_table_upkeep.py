@@ -125,6 +125,6 @@ def test_compaction_accounts_for_every_row_and_is_final(spark, odd):
 
 def test_missing_members_mend_every_foreign_key(spark, odd):
     warehouse = Warehouse.scratch_copy(open_tables(spark, odd), STAR_TABLES)
-    assert not add_missing_members(warehouse, at("03-01")).isEmpty()
+    assert not add_missing_members(warehouse).isEmpty()
     assert values(check_foreign_keys(spark, warehouse.location), "orphan_rows") == [0] * 8
-    assert add_missing_members(warehouse, at("03-02")).isEmpty()
+    assert add_missing_members(warehouse).isEmpty()
