@@ -14,9 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardloom.functions.times import time_slice
 from cardloom.operators.joins import lookup
 from cardloom.sources.scratch import materialize
 
+# A slice of time is crowded beyond this share of all rows, kept within these numbers of rows.
+_CROWDED_SHARE = 0.02
+_NEVER_CROWDED, _ALWAYS_CROWDED = 20_000, 500_000_000
+
 
 def with_previous(
     rows: DataFrame,
@@ -51,6 +56,29 @@ def with_previous(
     )
 
 
+def with_previous_in_time(
+    rows: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    carry: Sequence[str],
+    depth: int = 1,
+) -> DataFrame:
+    """``with_previous`` for an order that starts with a timestamp, choosing the slices itself.
+
+    Slices of time come free, but cannot split a mass of rows posted at one instant. So that column
+    is first counted in ``source``, the stored rows that ``rows`` derive from. If a slice is
+    crowded, one more shuffle cuts the rows into even ranges of the whole order instead.
+    """
+    by_time = time_slice(order[0])
+    sizes = source.dropna(subset=order[0]).groupBy(by_time).count()
+    largest, total = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
+    if largest <= min(max(_CROWDED_SHARE * total, _NEVER_CROWDED), _ALWAYS_CROWDED):
+        return with_previous(rows, keys, order, by_time, carry, depth)
+    ranged = rows.repartitionByRange(*keys, *order)
+    return with_previous(ranged, keys, order, F.spark_partition_id(), carry, depth)
+
+
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column, **terms: Column
 ) -> DataFrame:

@@ -104,15 +104,20 @@ def intersect_periods(
 def _join_covering(located: DataFrame, entries: DataFrame, key: str, capacity: int) -> DataFrame:
     """Join each row to all periods of its key that cover its instant.
 
-    A period that spans a whole cell is joined there and takes no part in cutting it further.
+    A cell is cut only if it is crowded on both sides. A period that spans a whole cell is joined
+    there and takes no part in cutting it further.
     """
 
     def joined(rows: DataFrame, periods: DataFrame) -> DataFrame:
         closed = periods.selectExpr("* except (_from, _until)", *_CLOSED_BOUNDS)
         return lookup(rows, closed, [key, "_cell"], "inner", where=_COVERS)
 
+    def next_cut(rows: DataFrame, periods: DataFrame) -> _Cut | None:
+        busy = rows.groupBy(key, "_cell").count().where(f"count > {capacity}")
+        return _Cut.of_crowded_cells(lookup(periods, busy, [key, "_cell"], "semi"), key, capacity)
+
     pairs = []
-    while cut := _Cut.of_crowded_cells(entries, key, capacity):
+    while cut := next_cut(located, entries):
         located = materialize(cut.locate(located), "instants")
         entries = materialize(cut.divide(entries), "periods")
         pairs.append(joined(located, entries.where(_SPANS_CELL)))

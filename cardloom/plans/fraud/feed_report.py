@@ -83,7 +83,7 @@ def report_rows(loaded: DataFrame, earlier: DataFrame, rules: Rules) -> DataFram
     time is the midnight that ends the extract's day.
     """
     activity = _feed_activity(loaded).unionByName(earlier, allowMissingColumns=True)
-    found = hits(with_flags(activity, _ORDER, rules).where("extract_date is not null"))
+    found = hits(with_flags(activity, loaded, _ORDER, rules).where("extract_date is not null"))
     of_client = ["client_id", "extract_date"]
     described = loaded.withColumnRenamed("client", "client_id").select(
         *of_client, "trans_date", "trans_id", "passport", full_name().alias("fio"), "phone"

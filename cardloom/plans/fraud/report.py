@@ -22,7 +22,7 @@ from cardloom.plans.fraud.rules import (
 )
 from cardloom.plans.history.as_of import with_versions
 from cardloom.plans.star import FACT_ORDER, client_transactions, clients, transactions
-from cardloom.schema import REPORT, VIOLATIONS, Table
+from cardloom.schema import FACTS, REPORT, VIOLATIONS, Table
 from cardloom.sources.tables import Tables
 from cardloom.sources.warehouse import Warehouse, open_tables
 
@@ -38,7 +38,7 @@ UNREPORTED_HITS = Table(
 def flagged_transactions(tables: Tables, rules: Rules) -> DataFrame:
     """Every transaction that reaches a client, with a flag per rule by the current dimensions."""
     activity = client_transactions(tables, *EXPIRY_RULES.values())
-    return with_flags(activity, FACT_ORDER, rules).select(
+    return with_flags(activity, tables.read(FACTS), FACT_ORDER, rules).select(
         "client_id", "trans_id", "trans_date", "amt", *FRAUD_TYPES
     )
 
@@ -105,7 +105,7 @@ def fraud_report_as_of(
         .where("has_client")
         .withColumnRenamed("terminal_city", "city")
     )
-    return hits(with_flags(activity, FACT_ORDER, rules)).selectExpr(
+    return hits(with_flags(activity, tables.read(FACTS), FACT_ORDER, rules)).selectExpr(
         "trans_id",
         "trans_date as fraud_dt",
         "card_num",

@@ -14,8 +14,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.functions.times import duration, time_slice
-from cardloom.operators.sequence import with_previous
+from cardloom.functions.times import duration
+from cardloom.operators.sequence import with_previous_in_time
 
 # The expiry rules, each with the column that holds its last valid day.
 EXPIRY_RULES = {"expired_passport": "passport_valid_to", "expired_account": "valid_to"}
@@ -76,18 +76,16 @@ def with_expiry_flags(activity: DataFrame) -> DataFrame:
     return activity.withColumns({rule: is_expired(day) for rule, day in EXPIRY_RULES.items()})
 
 
-def with_earlier(
-    activity: DataFrame, order: Sequence[str], carry: Sequence[str], depth: int = 1
+def with_flags(
+    activity: DataFrame, source: DataFrame, order: Sequence[str], rules: Rules
 ) -> DataFrame:
-    """Add the time and the ``carry`` columns of the client's preceding transactions."""
-    slices = time_slice("trans_date")
-    return with_previous(activity, ["client_id"], order, slices, ["trans_date", *carry], depth)
+    """Add one boolean per fraud type; both sequence rules share one ordering of the rows.
 
-
-def with_flags(activity: DataFrame, order: Sequence[str], rules: Rules) -> DataFrame:
-    """Add one boolean per fraud type; both sequence rules share one ordering of the rows."""
-    sequenced = with_earlier(
-        with_expiry_flags(activity), order, ["city", "oper_result", "amt"], rules.depth
+    ``source`` holds the stored rows that the activity derives from.
+    """
+    carry = ["trans_date", "city", "oper_result", "amt"]
+    sequenced = with_previous_in_time(
+        with_expiry_flags(activity), source, ["client_id"], order, carry, rules.depth
     )
     return sequenced.withColumns(
         {

@@ -7,16 +7,17 @@ its client had in earlier extracts is passed over, so an alert never has to be w
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardloom.functions.money import finite
-from cardloom.functions.times import time_slice
 from cardloom.operators.constraints import RowChecks
 from cardloom.operators.marks import past_key_marks
 from cardloom.operators.picking import first_per_key
-from cardloom.operators.sequence import with_previous
+from cardloom.operators.sequence import with_previous_in_time
 from cardloom.plans.fraud.rules import DEFAULT_RULES, Rules
 from cardloom.schema import RECEIVED, Table
 from cardloom.sources.extracts import stream_extracts
@@ -25,6 +26,7 @@ from cardloom.sources.transaction import Transaction
 from cardloom.sources.warehouse import open_tables
 from cardloom.streaming.runner import StreamJob
 
+_ORDER = ["trans_date", "trans_id"]
 _TRANSACTION = {
     "row_id": "bigint",
     "trans_id": "bigint",
@@ -53,60 +55,79 @@ RUN_ALERTS = Table(
 )
 
 
-def city_hop_alerts(rules: Rules = DEFAULT_RULES) -> StreamJob:
-    """Append to ``HOP_ALERTS`` the transactions that follow too soon on one in another city."""
+@dataclass(frozen=True)
+class _SequenceAlerts:
+    """A rule over a client's last ``depth`` transactions, and the table of its alerts.
 
-    def examine(rows: DataFrame) -> DataFrame:
-        return _with_earlier(rows, ["city"], 1, rules.city_hop()).selectExpr(
-            "* except (prev1)",
-            "prev1.trans_id as prev_trans_id",
-            "prev1.trans_date as prev_date",
-            "prev1.city as prev_city",
-        )
+    ``inputs`` are the extract columns that the rule needs. ``compared`` and ``evidence`` give, as
+    SQL by name, the columns that it compares and those that an alert shows of earlier rows.
+    """
 
-    return _alert_job("city-hop", HOP_ALERTS, ["city"], examine)
+    alerts: Table
+    rule: Callable[[], Column]
+    depth: int
+    inputs: list[str]
+    compared: dict[str, str]
+    evidence: dict[str, str]
 
+    def job(self, name: str) -> StreamJob:
+        columns = [*_TRANSACTION, *self.inputs]
+        return StreamJob(name, partial(stream_extracts, columns=columns), self._apply)
 
-def decline_run_alerts(rules: Rules = DEFAULT_RULES) -> StreamJob:
-    """Append to ``RUN_ALERTS`` the successes that end a run of refusals with falling amounts."""
-    earlier = [f"prev{back}" for back in range(1, rules.depth + 1)]
-
-    def examine(rows: DataFrame) -> DataFrame:
-        priced = rows.selectExpr("*", f"{finite('amount')} as amt")
-        sequenced = _with_earlier(priced, ["oper_result", "amt"], rules.depth, rules.decline_run())
-        return sequenced.selectExpr(
-            f"* except (amt, {', '.join(earlier)})",
-            f"{earlier[-1]}.trans_id as first_trans_id",
-            f"{earlier[-1]}.trans_date as first_date",
-            f"{earlier[-1]}.amt as first_amount",
+    def _apply(self, txn: Transaction, rows: DataFrame) -> None:
+        needed = {name: RECEIVED.columns[name] for name in (*_TRANSACTION, *self.inputs)}
+        tails = Table(f"{self.alerts.name}_state", needed)
+        stored = txn.read(tails)
+        # Not dropna: an amount that is not a number keeps its place, and so breaks a run.
+        usable = rows.where(RowChecks(RECEIVED, list(needed)).passed())
+        fresh = past_key_marks(usable, "client", stored)
+        known = (
+            first_per_key(fresh, ["client", *_ORDER], ["row_id"])
+            .unionByName(stored, allowMissingColumns=True)
+            .withColumns({name: F.expr(sql) for name, sql in self.compared.items()})
         )
-
-    return _alert_job("decline-run", RUN_ALERTS, ["amount", "oper_result"], examine)
-
-
-def _with_earlier(rows: DataFrame, carry: list[str], depth: int, is_alert: Column) -> DataFrame:
-    order, slices = ["trans_date", "trans_id"], time_slice("trans_date")
-    sequenced = with_previous(rows, ["client"], order, slices, order + carry, depth)
-    return sequenced.withColumn("is_alert", is_alert)
+        carry = [*_ORDER, *self.compared]
+        examined = with_previous_in_time(known, rows, ["client"], _ORDER, carry, self.depth).select(
+            *needed,
+            *(F.expr(sql).alias(name) for name, sql in self.evidence.items()),
+            (self.rule() & F.expr("extract_date is not null")).alias("is_new_alert"),
+            "is_tail",
+        )
+        txn.drop(tails)
+        txn.distribute(examined, {self.alerts: "is_new_alert", tails: "is_tail"})
 
 
-def _alert_job(
-    name: str, alerts: Table, evidence: list[str], examine: Callable[[DataFrame], DataFrame]
-) -> StreamJob:
-    needed = [*_TRANSACTION, *evidence]
-    tails = Table(f"{alerts.name}_state", {column: RECEIVED.columns[column] for column in needed})
+def city_hop_alerts(rules: Rules = DEFAULT_RULES) -> StreamJob:
+    """Append to ``HOP_ALERTS`` the transactions that follow too soon on one in another city."""
+    return _SequenceAlerts(
+        HOP_ALERTS,
+        rules.city_hop,
+        depth=1,
+        inputs=["city"],
+        compared={"city": "city"},
+        evidence={
+            "prev_trans_id": "prev1.trans_id",
+            "prev_date": "prev1.trans_date",
+            "prev_city": "prev1.city",
+        },
+    ).job("city-hop")
 
-    def apply(txn: Transaction, rows: DataFrame) -> None:
-        stored = txn.read(tails)
-        # Not dropna: an amount that is not a number keeps its place, and so breaks a run.
-        fresh = past_key_marks(rows.where(RowChecks(RECEIVED, needed).passed()), "client", stored)
-        kept = first_per_key(fresh, ["client", "trans_date", "trans_id"], ["row_id"])
-        examined = examine(kept.unionByName(stored, allowMissingColumns=True))
-        txn.drop(tails)
-        is_new = "extract_date is not null"
-        txn.distribute(examined, {alerts: f"is_alert and {is_new}", tails: "is_tail"})
 
-    return StreamJob(name, partial(stream_extracts, columns=needed), apply)
+def decline_run_alerts(rules: Rules = DEFAULT_RULES) -> StreamJob:
+    """Append to ``RUN_ALERTS`` the successes that end a run of refusals with falling amounts."""
+    first = f"prev{rules.depth}"
+    return _SequenceAlerts(
+        RUN_ALERTS,
+        rules.decline_run,
+        rules.depth,
+        inputs=["amount", "oper_result"],
+        compared={"amt": finite("amount"), "oper_result": "oper_result"},
+        evidence={
+            "first_trans_id": f"{first}.trans_id",
+            "first_date": f"{first}.trans_date",
+            "first_amount": f"{first}.amt",
+        },
+    ).job("decline-run")
 
 
 def stream_city_hop(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

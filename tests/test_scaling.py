@@ -4,11 +4,17 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cardloom.catalog import all_queries
 from cardloom.operators.joins import lookup
-from cardloom.operators.sequence import last_rows, running_totals, with_previous
+from cardloom.operators.sequence import (
+    last_rows,
+    running_totals,
+    with_previous,
+    with_previous_in_time,
+)
 from cardloom.plans.loading.facts import unseen_transactions
 from cardloom.schema import FACTS
 from cardloom.sources.extracts import read_archive
@@ -56,6 +62,19 @@ def test_a_hot_key_is_spread_in_sequence_rules(skewed):
     assert largest_share(sequenced) < 0.08
 
 
+@pytest.mark.parametrize("hot_second", ["position", "45000"])
+def test_a_hot_key_is_spread_even_if_posted_at_one_instant(skewed, capsys, hot_second):
+    elapsed = f"make_dt_interval(0, 0, 0, if(key = 0, {hot_second}, position))"
+    rows = skewed.selectExpr("*", f"timestamp_ntz'2024-03-01' + {elapsed} as moment")
+    order = ["moment", "position"]
+    sequenced = with_previous_in_time(rows, rows, ["key"], order, ["position"], depth=2)
+    found = sequenced.selectExpr(*rows.columns, "prev2.position as earlier")
+    assert ("rangepartitioning" in plan_of(found, capsys)) == (hot_second != "position")
+    assert largest_share(found) < 0.2
+    plain = F.lag("position", 2).over(Window.partitionBy("key").orderBy(*order))
+    assert found.exceptAll(rows.withColumn("earlier", plain)).isEmpty()
+
+
 def test_a_hot_key_is_spread_in_running_totals(skewed):
     slices = F.expr("position div 200")
     assert largest_share(running_totals(skewed, ["key"], ["position"], slices, n=F.lit(1))) < 0.08
