@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.times import time_slice
 from cardloom.operators.joins import lookup
+from cardloom.session import shuffle_partitions
 from cardloom.sources.scratch import materialize
 
 # A slice of time is crowded beyond this share of all rows, kept within these numbers of rows.
@@ -75,7 +76,8 @@ def with_previous_in_time(
     largest, total = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
     if largest <= min(max(_CROWDED_SHARE * total, _NEVER_CROWDED), _ALWAYS_CROWDED):
         return with_previous(rows, keys, order, by_time, carry, depth)
-    ranged = rows.repartitionByRange(*keys, *order)
+    # Ranges are hashed to tasks, so it takes several for each to come out even.
+    ranged = rows.repartitionByRange(4 * shuffle_partitions(rows.sparkSession), *keys, *order)
     return with_previous(ranged, keys, order, F.spark_partition_id(), carry, depth)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.operators.joins import lookup
+from cardloom.session import shuffle_partitions
 from cardloom.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -71,7 +72,7 @@ def near_rows(
 
 def _spread(rows: DataFrame, by: list[str]) -> DataFrame:
     """Deal out rows that are about to multiply; left to itself Spark would merge their tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *by)
 
 
 def _near_texts(texts: DataFrame, block: str) -> DataFrame:

@@ -38,6 +38,10 @@ def session_builder(app_name: str = "cardloom") -> SparkSession.Builder:
     return SparkSession.Builder().appName(app_name).config(map=SETTINGS)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -70,7 +70,7 @@ def test_a_hot_key_is_spread_even_if_posted_at_one_instant(skewed, capsys, hot_s
     sequenced = with_previous_in_time(rows, rows, ["key"], order, ["position"], depth=2)
     found = sequenced.selectExpr(*rows.columns, "prev2.position as earlier")
     assert ("rangepartitioning" in plan_of(found, capsys)) == (hot_second != "position")
-    assert largest_share(found) < 0.2
+    assert largest_share(found) < 0.08
     plain = F.lag("position", 2).over(Window.partitionBy("key").orderBy(*order))
     assert found.exceptAll(rows.withColumn("earlier", plain)).isEmpty()
 
