@@ -62,6 +62,7 @@ def odd_rows(seed):
     for dimension in DIMENSIONS:
         tables[dimension.current.name] = maker.current_rows(dimension)
         tables[dimension.history.name] = maker.history_rows(dimension)
+    tables["src_increment"] += maker.resent(tables["fact_transactions"][:80])
     for rows in tables.values():
         maker.shuffle(rows)
     return tables
@@ -106,6 +107,21 @@ class _Maker(random.Random):
         row_ids = self.sample(range(-50, 5000), len(rows))
         return [row | {"row_id": row_id} for row, row_id in zip(rows, row_ids)]
 
+    def resent(self, facts):
+        """Stored facts that come again in the last extract, with their amount, another or none."""
+        return [
+            self.delivery(datetime(2024, 3, 11), 0)
+            | {name: fact[name] for name in ("trans_date", "oper_type", "oper_result", "terminal")}
+            | {
+                "row_id": 10_000 + number,
+                "extract_date": date(2024, 3, 11),
+                "trans_id": fact["trans_id"] and int(fact["trans_id"]),
+                "card": fact["card_num"],
+                "amount": self.choice([float(fact["amt"] or 0)] * 2 + [7.0, None]),
+            }
+            for number, fact in enumerate(facts)
+        ]
+
     def office_file(self, size):
         columns = self.sample(list(HEADER_NAMES), len(HEADER_NAMES))
         lines = [";".join(HEADER_NAMES[name] for name in columns)]
