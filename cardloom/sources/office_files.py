@@ -47,6 +47,7 @@ def read_lines(folder: str, files: DataFrame, line_break: str | None = None) ->
     so no file passes through one task.
     """
     spark = files.sparkSession
+    # Only names are collected, which Spark's own listing of the files has to hold anyway.
     entries = files.where(IS_EXTRACT_NAME).select("entry").collect()
     paths = [literal_path(f"{folder}/{row.entry}") for row in entries]
     scanned = spark.read.text(paths, lineSep=line_break, recursiveFileLookup=True).select(

@@ -33,6 +33,7 @@ def watch_folder(
     """
 
     def load_arrivals(arrivals: DataFrame, _batch_id: int) -> None:
+        # One name for each extract that has come since the last batch.
         names = [row.name for row in arrivals.distinct().collect()]
         for name in sorted(names, key=lambda name: (business_day(name), name)):
             run_daily(f"{folder}/{name}", warehouse, report_folder, rules, export_as=export_as)
