@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -48,6 +50,16 @@ class Folder:
         self._fs.deleteOnExit(made)
         return made.toString()
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Make a folder of a new, random name in here that lasts until the block ends."""
+        made = self._child(f"{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(made)
+        try:
+            yield made.toString()
+        finally:
+            self._fs.delete(made, True)
+
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardloom.sources.filesystem import Folder, literal_path
 
+Store = Callable[[DataFrame], DataFrame]
+
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # The folder that this application has made for itself, by the shared folder it lies in.
 _own_folders: dict[str, str] = {}
 
@@ -17,17 +24,14 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder and not context.master.startswith("local"):
+    if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return folder or f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder; what is put there lasts until the application ends."""
-    shared = shared_folder(spark)
-    if shared not in _own_folders:
-        _own_folders[shared] = Folder(spark, shared).create_temporary("cardloom")
-    return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -36,7 +40,31 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Unlike ``checkpoint()`` it
     leaves a table whose columns can be pruned and whose true size the optimizer knows.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Give a job of many steps a function like ``materialize`` that leaves nothing behind.
+
+    The shuffle files of a step are freed when it ends, and the tables when the block ends.
+    """
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        with Folder(spark, _own_folder(spark)).temporary("work") as folder:
+            yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+
+
+def _own_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = Folder(spark, shared).create_temporary("cardloom")
+    return _own_folders[shared]
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
