@@ -11,11 +11,10 @@ from cardloom.functions.text import full_name
 from cardloom.functions.times import instant
 from cardloom.operators.joins import lookup
 from cardloom.operators.picking import first_per_key
-from cardloom.plans.fraud.report import DEFAULT_RUN_TIME, fraud_report
 from cardloom.plans.fraud.rules import is_expired
 from cardloom.schema import DELIVERY_ORDER, REPORT
 from cardloom.sources.extracts import archived_extracts, read_archive
-from cardloom.sources.report_files import export_name, export_report, read_csv_exports, read_export
+from cardloom.sources.report_files import export_name, export_report, read_csv_exports
 from cardloom.sources.scratch import materialize, scratch_folder
 from cardloom.sources.warehouse import Warehouse, open_tables
 
@@ -82,15 +81,3 @@ def report_append_export(
         )
     )
     return exports.select("export_name").join(contents, "export_name", "left").fillna(0)
-
-
-def workbook_report_export(
-    spark: SparkSession,
-    location: str,
-    report_folder: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
-) -> DataFrame:
-    """The fraud report over the stored facts, exported as Excel workbooks and read back."""
-    report_folder = report_folder or scratch_folder(spark, "reports")
-    export = export_report(fraud_report(spark, location, run_time), report_folder, run_time, "xlsx")
-    return read_export(spark, export)

@@ -71,8 +71,6 @@ select trans_date as fraud_dt, try_cast(passport_num as bigint) as passport, fio
 from hits
 where regexp_full_match(passport_num, '[0-9]{{1,18}}') and fio != '' and phone != ''"""
 
-WORKBOOK_REPORT_EXPORT_SQL = FRAUD_REPORT_SQL
-
 FRAUD_REPORT_AS_OF_SQL = f"""
 with {AS_OF},
 activity as (select distinct *, terminal_city as city from as_of where has_client),

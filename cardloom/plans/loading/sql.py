@@ -54,10 +54,6 @@ with {FEED}
 select {", ".join(LANDING.columns)} from feed
 where extract_date = (select max(extract_date) from feed)"""
 
-WORKBOOK_EXTRACT_SCAN_SQL = f"""
-with {FEED}
-select * exclude (row_id) from feed where concat({", ".join(LANDING.columns)}) != ''"""
-
 UNLOADED_TRANSACTIONS_SQL = f"""
 with {_LOADED}
 select trans_id,

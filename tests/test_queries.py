@@ -40,7 +40,6 @@ from tests.support import assert_same_rows, run_sql
 STATEMENTS = {
     backfill.warehouse_backfill: loading_sql.WAREHOUSE_BACKFILL_SQL,
     daily.daily_load_report: loading_sql.DAILY_LOAD_REPORT_SQL,
-    daily.workbook_extract_scan: loading_sql.WORKBOOK_EXTRACT_SCAN_SQL,
     dimensions.dim_clients_upsert: loading_sql.DIM_CLIENTS_UPSERT_SQL,
     dimensions.dim_accounts_upsert: loading_sql.DIM_ACCOUNTS_UPSERT_SQL,
     dimensions.dim_cards_upsert: loading_sql.DIM_CARDS_UPSERT_SQL,
@@ -84,7 +83,6 @@ STATEMENTS = {
     timelines.client_history_compaction: history_sql.CLIENT_HISTORY_COMPACTION_SQL,
     timelines.history_interval_audit: history_sql.HISTORY_INTERVAL_AUDIT_SQL,
     exports.report_append_export: fraud_sql.REPORT_APPEND_EXPORT_SQL,
-    exports.workbook_report_export: fraud_sql.WORKBOOK_REPORT_EXPORT_SQL,
     network.compromised_terminals: fraud_sql.COMPROMISED_TERMINALS_SQL,
     network.fraud_risk_propagation: fraud_sql.FRAUD_RISK_PROPAGATION_SQL,
     report.fraud_report: fraud_sql.FRAUD_REPORT_SQL,
