@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache, reduce
-from itertools import batched
+import re
+from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 from typing import Any
 
@@ -38,8 +39,7 @@ _WORD_SPLITTERS = [
     _BYTES | {"use_regex": False},
 ]
 
-_STOPS = ".,;:!?"
-_WORDS_PER_CALL = 500
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def tokenizer_file(name: str) -> str:
@@ -63,7 +63,7 @@ def has_plain_added_tokens(settings: dict[str, Any]) -> bool:
     """Whether added tokens match literally, and hold nothing at which a text may be cut."""
     return not any(
         any(token[option] for option in ("single_word", "lstrip", "rstrip", "normalized"))
-        or any(char.isspace() or char in _STOPS for char in token["content"])
+        or any(char.isspace() or "!" <= char <= "/" for char in token["content"])
         for token in settings["added_tokens"]
     )
 
@@ -85,6 +85,8 @@ class Encoder:
         is_byte_level = settings["pre_tokenizer"] == _BYTES | {"use_regex": True}
         is_known = splits_into_words(settings) or (is_byte_level and not settings["normalizer"])
         self._may_cut = is_known and has_plain_added_tokens(settings)
+        self._model = self._tokenizer.model
+        self._symbols = [self._spell(chr(point)) for point in range(256) if self._may_cut]
         self._memory_bytes = memory_bytes
         self._words = pa.array([], pa.binary())
         self._ids = np.empty(0, ID_TYPE)
@@ -121,14 +123,23 @@ class Encoder:
         return entries
 
     def _learn(self, words: pa.Array) -> None:
-        ids, bounds = [self._ids], [self._bounds]
-        for some in batched(words.cast(pa.string()).to_pylist(), _WORDS_PER_CALL):
-            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(found.word_ids, int), minlength=len(some))
-            ids.append(np.array(found.ids, ID_TYPE))
-            bounds.append(bounds[-1][-1] + np.cumsum(counts))
+        found = list(map(self._ids_of, words.cast(pa.string()).to_pylist()))
+        ends = self._bounds[-1] + bounds_of(list(map(len, found)))[1:]
         self._words = pa.concat_arrays([self._words, words])
-        self._ids, self._bounds = np.concatenate(ids), np.concatenate(bounds)
+        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(found), ID_TYPE))
+        self._bounds = np.append(self._bounds, ends)
+
+    def _ids_of(self, word: str) -> list[int]:
+        """A plain word cannot be split further, and goes straight to the model, which is faster."""
+        if self._may_cut and _PLAIN_WORD.fullmatch(word):
+            return [token.id for token in self._model.tokenize(word.translate(self._symbols))]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _spell(self, char: str) -> str:
+        """A character as the model gets it."""
+        normalizer = self._tokenizer.normalizer
+        normal = normalizer.normalize_str(char) if normalizer is not None else char
+        return "".join(part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal))
 
     def _forget_later_half(self) -> None:
         """Frequent words were met early, so the later ones are the rarer."""
@@ -144,8 +155,8 @@ def _safe_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     # All white space beyond ASCII starts with the byte C2, E1, E2 or E3.
     opens_word = np.append(is_letter | ((data >= 0xC3) & (data <= 0xE0)) | (data >= 0xE4), False)
     opens_word[text_bounds] = False
-    is_stop = reduce(np.logical_or, (data == ord(stop) for stop in _STOPS))
     first_blank = is_blank[1:] & in_range(data[:-1], "!", "~")
     last_blank = is_blank[1:] & opens_word[2:]
     line_start = (data[:-1] == ord("\n")) & opens_word[1:-1]
-    return first_blank | last_blank | line_start | (is_letter[:-1] & is_stop[1:])
+    punctuation = is_letter[:-1] & in_range(data[1:], "!", "/")
+    return first_blank | last_blank | line_start | punctuation
