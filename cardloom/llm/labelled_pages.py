@@ -49,6 +49,11 @@ _LAYOUTS = (
     """¶{12}""",
     # A list of links, without an article.
     """<nav>MENU</nav><div><p><a href=/>{9}</a><p><a href=/>{14}</a></div><footer>MENU</footer>""",
+    # A long read with links and adverts between its paragraphs, and wordy comments.
+    """<div class=notice>{18}</div><nav>MENU</nav><article><p>¶{110}<div>MENU</div><p>¶{90}
+    <div class=ad>{8}</div><p>¶{130}<div><a href=/>{7}</a></div><p>¶{100}<aside>{16}</aside>
+    <p>¶{120}</article><section id=comments><div><p>{55}</div><div>{2}<p>{70}</div></section>
+    <footer>{40}</footer>""",
     # Menus in the same box as the text.
     """<article>MENU<h1>¶{6}</h1><p>¶{55}<p>¶{4}<p>¶{30}<p><a href=/>{2}</a></p>MENU</article>""",
 )
