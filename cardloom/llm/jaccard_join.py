@@ -1,8 +1,8 @@
 """The exact Jaccard self-join of documents' word shingles, by R-trees over count vectors.
 
 One tree for the corpus would not fit in a task, so documents are dealt into buckets first. With
-all shingles in one order, two similar sets must share one among the first few of each, and such
-a shingle, with a class of sizes, names a bucket. Frequent shingles come last in that order, so
+all shingles in one order, two similar sets must have the same two neighbouring shingles near
+their starts, and such a pair names a bucket. Frequent shingles come last in that order, so
 boilerplate does not crowd the buckets. Inside them the trees rule out nearly all pairs, and the
 survivors are verified on their texts.
 """
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.llm.arrays import GOLDEN, bounds_of, from_binary, owners, ranges, sort_each, to_binary
+from cardloom.llm.arrays import GOLDEN, bounds_of, from_binary, ranges, sort_each, to_binary
 from cardloom.llm.count_tree import MAX_COUNT, CountTree, Points
 from cardloom.llm.linking import Cells, Pairs
 from cardloom.llm.near_copies import group_near_copies
@@ -40,6 +40,8 @@ def jaccard_components(docs: DataFrame, likeness: Likeness = Likeness()) -> Data
     word is linked with nothing. So is a row without an id, whose component is null. Rows with the
     same id are in one component. Other columns are ignored, and an empty table gives no rows.
     """
+    if likeness.threshold <= 0.5:
+        raise ValueError("the buckets hold all links only for a threshold above a half")
     describe = partial(_describe, likeness, _commonness(docs, likeness))
     sketch_type = "struct<size: long, counts: binary>"
     return group_near_copies(docs, likeness, describe, sketch_type, partial(_search, likeness))
@@ -77,13 +79,9 @@ def _describe(
     return {"sketch": sketch.to_struct_array(), "buckets": buckets}
 
 
-def _size_class(sizes: np.ndarray) -> np.ndarray:
-    return np.frexp(np.maximum(sizes, 1))[1].astype(np.int64) - 1
-
-
 def _count_vectors(shingles: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """A larger set gets more groups, a power of two, so that the bound stays tight."""
-    groups = np.maximum(1 << _size_class(sizes), _MIN_GROUPS)
+    groups = 1 << np.log2(np.maximum(sizes, _MIN_GROUPS)).astype(np.int64)
     bounds = bounds_of(groups)
     group = shingles.view(np.int64) & np.repeat(groups - 1, sizes)
     counts = np.bincount(np.repeat(bounds[:-1], sizes) + group, minlength=bounds[-1])
@@ -93,18 +91,20 @@ def _count_vectors(shingles: np.ndarray, sizes: np.ndarray) -> pa.Array:
 def _buckets(
     likeness: Likeness, commonness: np.ndarray, shingles: np.ndarray, bounds: np.ndarray
 ) -> pa.Array:
-    """The first shingles of each set, in every class in which a smaller near copy could be."""
+    """The first shingles of each set, each hashed with the one before it.
+
+    Unrelated texts often share a shingle by chance, but hardly ever two neighbours. A shingle that
+    the other set lacks spoils two of these pairs, and one that only the other has spoils one. That
+    makes at most ``2 * (1 - threshold) * size``, so among one more a pair is left intact.
+    """
     slots = (shingles >> 64 - _SLOT_BITS).view(np.int64)
     ordered = commonness[slots].astype(np.uint64) << 56 | shingles >> 8
     sort_each(ordered, bounds)
-    sizes = np.diff(bounds)
-    least = likeness.least_overlap(sizes)
-    leading = np.minimum(sizes - least + 1, sizes)
-    classes = _size_class(sizes) - _size_class(least) + 1
-    owner = owners(classes)
-    salts = ranges(_size_class(least), classes).view(np.uint64) * GOLDEN
-    keys = ordered[ranges(bounds[owner], leading[owner])] + np.repeat(salts, leading[owner])
-    return pa.ListArray.from_arrays(bounds_of(leading * classes), keys.view(np.int64))
+    sizes, (numerator, denominator) = np.diff(bounds), likeness.ratio
+    leading = np.minimum(2 * (denominator - numerator) * sizes // denominator + 1, sizes)
+    firsts = ordered[ranges(bounds[:-1], leading)]
+    keys = firsts + np.roll(firsts, 1) * (ranges(0, leading) > 0) * GOLDEN
+    return pa.ListArray.from_arrays(bounds_of(leading), keys.view(np.int64))
 
 
 def _search(likeness: Likeness, cells: Cells) -> Iterator[Pairs]:

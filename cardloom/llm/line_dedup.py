@@ -64,8 +64,9 @@ class FuzzyLines:
     def search(self, cells: Cells) -> Iterator[Pairs]:
         blocks = cells.sketches.flatten().to_numpy().view(np.uint32).reshape(-1, self.blocks)
         for ours, theirs in cells.encounters():
-            differing = np.bitwise_count(blocks[ours] ^ blocks[theirs]).mean(axis=1) / _BLOCK_BITS
-            is_near = differing <= self.max_bit_share
+            flips = np.bitwise_count(blocks[ours] ^ blocks[theirs])
+            differing = flips.mean(axis=1) / _BLOCK_BITS
+            is_near = (differing <= self.max_bit_share) & ~flips.all(axis=1)
             yield ours[is_near], theirs[is_near], 1 - differing[is_near]
 
     def confirm(self, left: pa.Array, right: pa.Array) -> np.ndarray:

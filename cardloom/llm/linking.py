@@ -69,7 +69,8 @@ class Cells:
 class Linker:
     """One kind of near copies.
 
-    ``search`` gives the pairs that the sketches allow, all those of an asking row at once.
+    ``search`` gives the pairs that the sketches allow, all those of an asking row at once. It may
+    be shown items that have no bucket in common.
     ``confirm`` judges pairs of texts, which it gets from ``texts`` (``node`` and ``text``).
     """
 
@@ -102,15 +103,21 @@ class Linker:
         return roots
 
     def _members(self, items: DataFrame) -> DataFrame:
-        """The items of each shared bucket. Of buckets with the same items only one is kept."""
+        """The items of the shared buckets, with their sketches.
+
+        Near copies share hundreds of buckets. So that a sketch is not sent to each, all buckets
+        with the same ``anchor``, their item of the least hash, are merged into one.
+        """
         tagged = items.withColumn("tag", F.xxhash64("node", "sketch"))
         entries = tagged.select("node", "tag", F.explode("buckets").alias("bucket"))
         figures = "count(1) as items", "min(tag) as anchor", "bit_xor(tag) as roll"
         shared = entries.groupBy("bucket").agg(*map(F.expr, figures)).where("items > 1")
         distinct = shared.groupBy("items", "anchor", "roll").agg(F.expr("min(bucket) as bucket"))
-        buckets = self.store(distinct.drop("roll"))
+        buckets = self.store(distinct.select("bucket", "anchor"))
         wanted = _probably_among(entries.drop("tag"), buckets, "bucket")
-        placed = lookup(wanted, buckets, "bucket", "inner")
+        anchored = lookup(wanted, buckets, "bucket", "inner")
+        merged = self.store(anchored.selectExpr("anchor as bucket", "node").distinct())
+        placed = lookup(merged, merged.groupBy("bucket").agg(F.expr("count(1) as items")), "bucket")
         return lookup(placed, tagged.select("node", "tag", "sketch"), "node", "inner")
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
@@ -131,7 +138,7 @@ class Linker:
 def _first_cells(members: DataFrame) -> DataFrame:
     """Each item in one cell of its bucket; the anchor is in all, and so connects them."""
     cells = f"ceil(items / {CELL_ITEMS})"
-    own = f"if(tag = anchor, sequence(0, {cells} - 1), array(pmod(xxhash64(tag, bucket), {cells})))"
+    own = f"if(tag = bucket, sequence(0, {cells} - 1), array(pmod(xxhash64(tag, bucket), {cells})))"
     roles = "true as asks", "true as answers"
     spread = members.selectExpr("*", f"explode({own}) as part")
     return spread.selectExpr("xxhash64(bucket, part) cell", "node", "tag label", "sketch", *roles)

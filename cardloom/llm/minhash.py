@@ -110,11 +110,12 @@ def _describe(minhash: MinHash, shingles: np.ndarray, bounds: np.ndarray) -> Col
 
 
 def _search(minhash: MinHash, cells: Cells) -> Iterator[Pairs]:
-    """Pairs whose estimate is not more than five standard deviations below the threshold."""
+    """Pairs that share a band, unless estimated five standard deviations below the threshold."""
     signatures = from_binary(cells.sketches)[0].view(_VALUE_TYPE).reshape(-1, minhash.size)
     threshold = minhash.likeness.threshold
     lowest = threshold - 5 * np.sqrt(threshold * (1 - threshold) / minhash.size)
     for ours, theirs in cells.encounters():
-        estimate = (signatures[ours] == signatures[theirs]).mean(axis=1)
-        is_near = estimate >= lowest
+        same = signatures[ours] == signatures[theirs]
+        estimate, bands = same.mean(axis=1), same.reshape(-1, minhash.bands, minhash.rows)
+        is_near = (estimate >= lowest) & bands.all(axis=2).any(axis=1)
         yield ours[is_near], theirs[is_near], estimate[is_near]
