@@ -24,8 +24,6 @@ SEGMENT_CENTRES = Table(
 
 # k-means only finds a local optimum, so it is started in several ways and the best run is kept.
 _STARTS = ("k-means||", "k-means||", "random", "random")
-# In standard deviations.
-_GRID_STEP = 0.05
 
 
 def client_features(tables: Tables) -> DataFrame:
@@ -82,19 +80,10 @@ def _scaled(scales: list[float]) -> list[Column]:
 
 
 def _best_centres(features: DataFrame, scales: list[float], segments: int) -> list[list[float]]:
-    """Cluster the cells of a fine grid, each weighted by its clients, instead of all clients.
-
-    Only if that leaves too few points are the clients taken as they are.
-    """
-    scaled = _scaled(scales)
-    summary = (F.array(*map(F.avg, scaled)).alias("point"), F.expr("count(1) as weight"))
-    for cell in ([F.floor(value / _GRID_STEP) for value in scaled], scaled):
-        cells = features.groupBy(F.array(*cell).alias("cell")).agg(*summary)
-        points = materialize(cells, "points")
-        some = [row.point for row in points.take(segments + 1)]
-        if len(some) > segments:
-            return sorted(_k_means(points, segments))
-    return sorted(some)
+    """Cluster all clients; those with equal features are one point with their joint weight."""
+    distinct = features.groupBy(F.array(*_scaled(scales)).alias("point"))
+    points = materialize(distinct.agg(F.expr("count(1) as weight")), "points")
+    return [] if points.isEmpty() else sorted(_k_means(points, segments))
 
 
 def _k_means(points: DataFrame, segments: int) -> list[list[float]]:

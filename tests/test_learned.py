@@ -116,7 +116,7 @@ def plain_k_means_cost(points, rng):
     return squared_distances(points, centres).min(axis=1).sum()
 
 
-@pytest.mark.parametrize("tables", ["sample", "odd"])
+@pytest.mark.parametrize("tables", ["sample", "large_sample", "odd"])
 def test_segments_are_tight_and_stable(request, spark, tables):
     location = request.getfixturevalue(tables)
     result = client_segments(spark, location).toArrow().sort_by("client_id")
