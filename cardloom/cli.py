@@ -12,21 +12,26 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from cardloom.catalog import Query, all_queries
+from cardloom.plans.fraud.labels import add_disputes
 from cardloom.plans.fraud.report import build_report
 from cardloom.plans.fraud.rules import DEFAULT_RULES, Rules
 from cardloom.plans.history.timelines import compact_history
 from cardloom.plans.loading.backfill import backfill
 from cardloom.plans.loading.daily import run_daily
+from cardloom.plans.loading.deliveries import load_extract_files
 from cardloom.plans.loading.facts import deduplicate_facts, merge_corrections
 from cardloom.plans.loading.increment import load_ledger
+from cardloom.plans.loading.ledger import DELIVERIES
 from cardloom.plans.loading.reset import adopt_tables, reset_warehouse
+from cardloom.plans.loading.rollback import roll_back
 from cardloom.plans.loading.upkeep import add_missing_members, unused_folders
 from cardloom.plans.offices.load import run_office_daily
 from cardloom.plans.scoring.model import train_and_score
-from cardloom.schema import DIMENSIONS, REPORT
+from cardloom.schema import CHARGEBACKS, DIMENSIONS, REPORT
 from cardloom.session import session_builder
 from cardloom.sources.extracts import read_archive, read_extract
 from cardloom.sources.report_files import EXPORT_TYPES, export_report
+from cardloom.sources.tables import read_parquet
 from cardloom.sources.warehouse import Warehouse, open_tables
 from cardloom.streaming.client_versions import client_versions
 from cardloom.streaming.facts import fact_ingest
@@ -78,7 +83,10 @@ _RULE_OPTIONS = {
 _ARGUMENTS = {
     "warehouse": {"help": "location of the warehouse"},
     "tables": {"help": "a warehouse, or a folder with one <table>.parquet per table"},
-    "extract": {"help": "a .parquet or .xlsx extract with its day (yyyy-MM-dd) in its name"},
+    "extract": {"help": "a .parquet or .xlsx extract"},
+    "extracts": {"nargs": "+", "help": ".parquet or .xlsx extracts"},
+    "disputes": {"help": "a Parquet file or folder of cardholders' disputes"},
+    "since": {"type": datetime.fromisoformat, "help": "undo what happened from this time on"},
     "folder": {"help": "folder in which the files arrive"},
     "reports": {"help": "folder for the report exports"},
     "model": {"help": "new folder for the trained model"},
@@ -87,6 +95,7 @@ _ARGUMENTS = {
     "query": {"choices": list(all_queries()), "metavar": "query", "help": "see the list command"},
     "--export-as": {"choices": EXPORT_TYPES, "default": EXPORT_TYPES[0]},
     "--run-time": {"type": datetime.fromisoformat, "help": "time of the run (now)"},
+    "--day": {"type": date.fromisoformat, "help": "business day (from the name or the content)"},
     "--poll-seconds": {"dest": "poll", "type": _seconds, "help": "keep looking for new files"},
     "--dimensions": {"help": "tables that expiry-alerts checks against (the warehouse)"},
     "--keep-versions": {"type": int, "default": 7, "help": "commits that stay readable (7)"},
@@ -119,14 +128,19 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Load one extract, report its fraud hits and export the report."""
     warehouse, rules = Warehouse(spark, args.warehouse), _rules(args)
-    print(run_daily(args.extract, warehouse, args.reports, rules, args.run_time, args.export_as))
+    run = (args.run_time, args.export_as, args.day)
+    print(run_daily(args.extract, warehouse, args.reports, rules, *run))
+
+
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Load any number of extracts together, however late, and report their fraud hits."""
+    load_extract_files(args.extracts, Warehouse(spark, args.warehouse), args.day, _rules(args))
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Run the daily job on each new extract in a folder."""
     warehouse, rules = Warehouse(spark, args.warehouse), _rules(args)
-    watch = watch_folder(args.folder, warehouse, args.reports, rules, args.poll, args.export_as)
-    watch.awaitTermination()
+    watch_folder(args.folder, warehouse, args.reports, rules, args.poll, args.export_as)
 
 
 def _offices(spark: SparkSession, args: Namespace) -> None:
@@ -143,8 +157,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Apply the rules to all stored facts, append the hits to the report and export it."""
-    warehouse, run_time = Warehouse(spark, args.warehouse), args.run_time or datetime.now()
-    build_report(open_tables(spark, args.tables), warehouse, run_time, _rules(args))
+    warehouse = Warehouse(spark, args.warehouse)
+    build_report(open_tables(spark, args.tables), warehouse, args.run_time, _rules(args))
+    run_time = args.run_time or warehouse.snapshot().committed_at
     print(export_report(warehouse.read(REPORT), args.reports, run_time, args.export_as))
 
 
@@ -159,6 +174,17 @@ def _correct(spark: SparkSession, args: Namespace) -> None:
     merge_corrections(Warehouse(spark, args.warehouse), read_extract(spark, args.extract).rows)
 
 
+def _disputes(spark: SparkSession, args: Namespace) -> None:
+    """Add new disputes, which are the labels for back-tests and the fraud model."""
+    disputes = read_parquet(spark, CHARGEBACKS, [args.disputes])
+    add_disputes(Warehouse(spark, args.warehouse), disputes)
+
+
+def _rollback(spark: SparkSession, args: Namespace) -> None:
+    """Take back the loads from some time on, so that mended extracts can be loaded."""
+    roll_back(Warehouse(spark, args.warehouse), args.since)
+
+
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Remove repeated facts, compact the histories and add the dimension rows that are missing."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -174,6 +200,12 @@ def _ledger(spark: SparkSession, args: Namespace) -> None:
     ledger.orderBy("extract_date", "table_name", ascending=[False, True]).show(90, truncate=False)
 
 
+def _deliveries(spark: SparkSession, args: Namespace) -> None:
+    """Show the refused extract files, and what became of the latest others."""
+    ledger = Warehouse(spark, args.warehouse).read(DELIVERIES).drop("fingerprint")
+    ledger.orderBy(ledger.extract_date.desc_nulls_first(), "file_name").show(90, truncate=False)
+
+
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """List the data folders that recent commits no longer need."""
     for path in unused_folders(Warehouse(spark, args.warehouse), args.keep_versions):
@@ -195,7 +227,8 @@ _COMMANDS = {
     "reset": (_reset, "warehouse"),
     "adopt": (_adopt, "tables", "warehouse"),
     "backfill": (_backfill, "tables", "warehouse"),
-    "daily": (_daily, "extract", *_REPORTING, "--run-time"),
+    "daily": (_daily, "extract", *_REPORTING, "--run-time", "--day"),
+    "load": (_load, "extracts", "warehouse", "--day", *_RULE_OPTIONS),
     "watch": (_watch, "folder", *_REPORTING, "--poll-seconds"),
     "offices": (_offices, "folder", *_REPORTING, "--run-time"),
     "stream": (
@@ -204,8 +237,11 @@ _COMMANDS = {
     "report": (_report, "tables", *_REPORTING, "--run-time"),
     "score": (_score, "tables", "warehouse", "model", "cutoff"),
     "correct": (_correct, "extract", "warehouse"),
+    "disputes": (_disputes, "disputes", "warehouse"),
+    "rollback": (_rollback, "warehouse", "since"),
     "repair": (_repair, "warehouse"),
     "ledger": (_ledger, "warehouse"),
+    "deliveries": (_deliveries, "warehouse"),
     "unused": (_unused, "warehouse", "--keep-versions"),
     "query": (_query, "query", "tables", "--set", "--output", *_RULE_OPTIONS),
 }

@@ -26,7 +26,8 @@ def latest_images(rows: DataFrame, dimension: Dimension) -> DataFrame:
     order = ["trans_date", "trans_id", "row_id"]
     described = split_off(rows, dimension, "extract_date", *order)
     latest = last_per_key(described, [dimension.key, "extract_date"], order)
-    return latest.selectExpr("*", "cast(extract_date as timestamp_ntz) as load_dt")
+    dated = latest.selectExpr("*", "cast(extract_date as timestamp_ntz) as load_dt")
+    return dated.selectExpr("*", "struct(load_dt, trans_date, trans_id) as seen")
 
 
 def apply_images(
@@ -42,12 +43,15 @@ def apply_images(
     """
     by_time = Window.partitionBy(dimension.key).orderBy("load_dt")
     image = F.struct(*dimension.attributes)
-    new = images.selectExpr(dimension.key, *dimension.attributes, "load_dt", "load_dt as create_dt")
+    all_time = by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    times = "seen", "load_dt", "load_dt as create_dt"
+    new = images.selectExpr(dimension.key, *dimension.attributes, *times)
     versions = stored.unionByName(new, allowMissingColumns=True).withColumns(
         {
             "image": image,
             "old_image": F.lag(image).over(by_time),
             "create_dt": F.first("create_dt").over(by_time),
+            "seen": F.last("seen").over(all_time),
         }
     )
     if not capture_unchanged:
@@ -60,9 +64,25 @@ def apply_images(
         f"{update_dt} as update_dt",
         f"coalesce({update_dt}, create_dt) as start_date",
         "end_date",
+        "seen",
     )
 
 
+def apply_late_images(stored: DataFrame, images: DataFrame, dimension: Dimension) -> DataFrame:
+    """``apply_images`` for images that come in any order; ``stored`` must have ``seen``.
+
+    An image older than what its key's row was last made of is skipped. A newer one of the same
+    day takes the row's place, and leaves no history of a period that never was.
+    """
+    since = "coalesce(update_dt, create_dt) as held_since"
+    held = stored.selectExpr(dimension.key, since, "seen as last_seen")
+    is_news = "(load_dt >= held_since and seen > last_seen) is not false"
+    news = images.join(held, dimension.key, "left").where(is_news)
+    update_dt = F.expr("if(seen is null, update_dt, nullif(update_dt, create_dt))")
+    versions = apply_images(stored, news, dimension).where("(start_date < end_date) is not false")
+    return versions.withColumn("update_dt", update_dt)
+
+
 def timeline(current: DataFrame, history: DataFrame) -> DataFrame:
     """History and current rows in one shape, with ``is_current``. Dates stay as they are stored."""
     return history.selectExpr("*", "false as is_current").unionByName(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.functions.times import time_slice
-from cardloom.operators.sequence import running_totals, with_previous
+from cardloom.operators.sequence import running_totals, with_next
 
 
 def boundaries(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,13 +39,11 @@ def merge_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``merged_rows`` counts the periods in a merged period that ends; it is null for an endless one.
     """
     turns = boundaries(periods, keys).where("passing = 0 and (starts = 0 or ends = 0)")
-    # Openings and closings alternate, so going back in time each opening follows its closing.
-    paired = with_previous(
-        turns, keys, [F.desc("moment")], -time_slice("moment"), carry=["moment", "started"]
-    )
+    # Openings and closings alternate, so each opening is followed by its closing.
+    paired = with_next(turns, keys, "moment", carry=["moment", "started"])
     return paired.where("starts > 0").selectExpr(
         *keys,
         "moment as start_date",
-        "prev1.moment as end_date",
-        "prev1.started - started + starts as merged_rows",
+        "next.moment as end_date",
+        "next.started - started + starts as merged_rows",
     )

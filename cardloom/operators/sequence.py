@@ -19,66 +19,57 @@ from cardloom.operators.joins import lookup
 from cardloom.session import shuffle_partitions
 from cardloom.sources.scratch import materialize
 
-# A slice of time is crowded beyond this share of all rows, kept within these numbers of rows.
-_CROWDED_SHARE = 0.02
-_NEVER_CROWDED, _ALWAYS_CROWDED = 20_000, 500_000_000
+_SLICES_PER_TASK = 8
 
 
 def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str | Column],
-    slice_by: Column,
-    carry: Sequence[str],
-    depth: int = 1,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str], depth: int = 1
 ) -> DataFrame:
     """Add ``prev1`` to ``prev<depth>``, the ``carry`` columns of the key's preceding rows.
 
-    Also adds ``is_tail``, true for the key's last ``depth`` rows, which rows to come would see.
-
-    Only the first ``depth`` rows of a slice look back beyond it, and all they can see are the
-    last ``depth`` rows of earlier slices. So in the second window just those edge rows of a key
-    meet, while the inner rows, which are settled, stay apart in their slices.
+    ``rows`` is scanned several times but shuffled and sorted once, so it should be stored. A hash
+    picks some rows, a few per task, at which their keys are cut. A key thus gets slices in
+    proportion to its rows, and most stay whole. The last rows of a slice also visit the following
+    ones, so that these can look back.
     """
-    carried = F.struct(*carry)
-    lags = {f"prev{back}": F.lag(carried, back) for back in range(1, depth + 1)}
-    is_followed = F.lead(F.lit(True), depth)
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    in_edges = Window.partitionBy(*keys, "_inner_of").orderBy(*order)
-    placed = rows.withColumn("_slice", slice_by).withColumns(
-        {name: value.over(in_slice) for name, value in {**lags, "_followed": is_followed}.items()}
+    slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    placed = rows.withColumns({"_key": F.struct(*keys), "_place": F.struct(*order)})
+    cuts = (
+        placed.where(f"pmod(xxhash64(_key, _place), {rows.count() // slices + 1}) = 0")
+        .groupBy("_key")
+        .agg(F.expr("sort_array(collect_set(_place)) as _cuts"))
     )
-    stitched = {name: F.coalesce(name, lag.over(in_edges)) for name, lag in lags.items()}
-    is_tail = F.expr("_inner_of is null") & is_followed.over(in_edges).isNull()
-    return (
-        placed.selectExpr("*", f"if(prev{depth} is not null and _followed, _slice, null) _inner_of")
-        .withColumns({**stitched, "is_tail": is_tail})
-        .drop("_slice", "_followed", "_inner_of")
+    sliced = placed.join(F.broadcast(cuts), "_key", "left").withColumn("_slice", F.lit(0))
+    for step in (1 << power for power in reversed(range(slices.bit_length()))):
+        is_passed = f"get(_cuts, _slice + {step - 1}) <= _place"
+        sliced = sliced.withColumn("_slice", F.expr(f"_slice + if({is_passed}, {step}, 0)"))
+    ends = sliced.where("_slice < array_size(_cuts)").select(*rows.columns, "_slice")
+    visitors = last_rows(ends, [*keys, "_slice"], order, depth).selectExpr(
+        *rows.columns, f"explode(sequence(_slice + 1, _slice + {depth})) as _slice", "true _visits"
     )
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    lags = {f"prev{n}": F.lag(F.struct(*carry), n).over(in_slice) for n in range(1, depth + 1)}
+    together = sliced.selectExpr(*rows.columns, "_slice", "false as _visits").union(visitors)
+    return together.withColumns(lags).where("not _visits").drop("_slice", "_visits")
 
 
-def with_previous_in_time(
-    rows: DataFrame,
-    source: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    carry: Sequence[str],
-    depth: int = 1,
-) -> DataFrame:
-    """``with_previous`` for an order that starts with a timestamp, choosing the slices itself.
+def with_next(rows: DataFrame, keys: Sequence[str], time: str, carry: Sequence[str]) -> DataFrame:
+    """Add ``next``, the ``carry`` columns of the key's following row; times must not tie.
 
-    Slices of time come free, but cannot split a mass of rows posted at one instant. So that column
-    is first counted in ``source``, the stored rows that ``rows`` derive from. If a slice is
-    crowded, one more shuffle cuts the rows into even ranges of the whole order instead.
+    This needs no stored input, as distinct times cannot crowd a slice of time. Only the last row
+    of a slice looks beyond it, and all it can see are the first rows of later slices. So in the
+    second window just those edge rows of a key meet, while the inner rows stay apart.
     """
-    by_time = time_slice(order[0])
-    sizes = source.dropna(subset=order[0]).groupBy(by_time).count()
-    largest, total = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
-    if largest <= min(max(_CROWDED_SHARE * total, _NEVER_CROWDED), _ALWAYS_CROWDED):
-        return with_previous(rows, keys, order, by_time, carry, depth)
-    # Ranges are hashed to tasks, so it takes several for each to come out even.
-    ranged = rows.repartitionByRange(4 * shuffle_partitions(rows.sparkSession), *keys, *order)
-    return with_previous(ranged, keys, order, F.spark_partition_id(), carry, depth)
+    following = F.lead(F.struct(*carry))
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
+    in_edges = Window.partitionBy(*keys, "_inner_of").orderBy(time)
+    return (
+        rows.withColumn("_slice", time_slice(time))
+        .withColumns({"next": following.over(in_slice), "_turn": F.row_number().over(in_slice)})
+        .selectExpr("*", "if(next is not null and _turn > 1, _slice, null) as _inner_of")
+        .withColumn("next", F.coalesce("next", following.over(in_edges)))
+        .drop("_slice", "_turn", "_inner_of")
+    )
 
 
 def running_totals(
@@ -138,3 +129,20 @@ def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count:
     newest_first = Window.partitionBy(*keys).orderBy(*(F.desc(name) for name in order))
     ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
     return ranked.where(f"_rank <= {count}").drop("_rank")
+
+
+def ordered_digests(rows: DataFrame, key: str, order: str, content: str) -> DataFrame:
+    """Per key a ``fingerprint``: the sum of 180 bits of SHA-256 over each content and its position.
+
+    A sum can be added up in any order by many tasks, and the positions still make it depend on
+    the order of the rows.
+    """
+    digests = rows.selectExpr(key, order, f"unhex(sha2({content}, 256)) as digest")
+    words = (f"conv(substr(hash, {at}, 15), 16, 10)" for at in (1, 16, 31))
+    sums = ", ".join(f"sum(cast({word} as decimal(20)))" for word in words)
+    return (
+        with_row_numbers(digests, [key], [order], "position")
+        .selectExpr(key, "sha2(concat(hex(digest), position), 256) as hash")
+        .groupBy(key)
+        .agg(F.expr(f"concat_ws(':', {sums}) as fingerprint"))
+    )

@@ -12,7 +12,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.functions.money import finite
 from cardloom.functions.text import full_name
 from cardloom.functions.times import duration, instant, on_days
 from cardloom.operators.joins import lookup
@@ -21,7 +20,7 @@ from cardloom.operators.sequence import last_rows
 from cardloom.plans.fraud.rules import Rules, hits, with_flags
 from cardloom.plans.star import client_transactions
 from cardloom.schema import FACTS, REPORT, Table
-from cardloom.sources.tables import Snapshot, read_parquet
+from cardloom.sources.tables import read_parquet
 from cardloom.sources.transaction import Transaction
 
 _ACTIVITY = Table(
@@ -48,8 +47,8 @@ def report_on_load(
     if txn.base.has_table(recent):
         earlier = txn.read(recent)
     else:
-        earlier = stored_activity(txn.base, loaded, rules)
-    txn.append(REPORT, report_rows(loaded, earlier, rules))
+        earlier = _stored_activity(txn, loaded, rules)
+    txn.start(lambda: txn.append(REPORT, _report_rows(_hits_among(loaded, earlier, rules), loaded)))
     if mark is not None:
         horizon = F.expr(duration(rules.horizon))
         activity = _feed_activity(loaded).select(*recent.columns).unionByName(earlier)
@@ -57,39 +56,66 @@ def report_on_load(
         txn.replace(recent, last_rows(in_reach, ["client_id"], _ORDER, rules.depth))
 
 
+def report_on_late_load(txn: Transaction, loaded: DataFrame, rules: Rules) -> None:
+    """Append the hits of transactions that may fall between stored ones.
+
+    A stored transaction that is a hit only now, because of what came before it, is reported too,
+    as if it had come with its client's last extract.
+    """
+    around = _stored_activity(txn, loaded, rules)
+    found = txn.keep(_hits_among(loaded, around, rules))
+    hit = ["client_id", "fraud_type", *_ORDER]
+    before = hits(with_flags(_as_context(around, loaded), _ORDER, rules)).select(hit)
+    caused = found.where("extract_date is null").select(hit).exceptAll(before)
+    last_days = loaded.groupBy(F.expr("client as client_id")).agg(F.expr("max(extract_date)"))
+    dated = lookup(caused, last_days.toDF("client_id", "extract_date"), "client_id")
+    txn.append(REPORT, _report_rows(found.select(dated.columns).union(dated), loaded))
+
+
 def forget_recent_activity(txn: Transaction) -> None:
-    """Drop what earlier loads carried over; adding facts puts it out of date."""
+    """Drop what earlier loads carried over; any change to the facts puts it out of date."""
     for table in txn.base.tables.values():
         if table.name.startswith(_ACTIVITY.name):
             txn.drop(table)
 
 
-def stored_activity(stored: Snapshot, loaded: DataFrame, rules: Rules) -> DataFrame:
-    """The stored transactions of those days that the rules can reach from the loaded rows."""
-    if not stored.paths(FACTS):
-        return read_parquet(stored.spark, _ACTIVITY, [])
+def _stored_activity(txn: Transaction, loaded: DataFrame, rules: Rules) -> DataFrame:
+    """The loaded clients' stored transactions, on the days that the rules can reach either way."""
+    if not txn.base.paths(FACTS):
+        return read_parquet(txn.spark, _ACTIVITY, [])
     earliest = f"greatest(to_date(trans_date - {duration(rules.horizon)}), date'0001-01-01')"
-    spans = loaded.selectExpr(f"{earliest} as first_day", "to_date(trans_date) as day").distinct()
-    days = {row[0] for row in spans.selectExpr("explode(sequence(first_day, day))").collect()}
+    latest = f"least(to_date(trans_date + {duration(rules.horizon)}), date'9999-12-31')"
+    spans = loaded.selectExpr(f"{earliest} as first_day", f"{latest} as last_day").distinct()
+    days = {row[0] for row in spans.selectExpr("explode(sequence(first_day, last_day))").collect()}
     casts = {"trans_id": F.expr("try_cast(trans_id as bigint)"), "amt": F.expr("double(amt)")}
-    nearby = client_transactions(stored).where(on_days("trans_date", days))
-    return nearby.withColumns(casts).select(*_ACTIVITY.columns)
+    nearby = client_transactions(txn.base).where(on_days("trans_date", days)).withColumns(casts)
+    clients = loaded.selectExpr("client as client_id").distinct()
+    theirs = lookup(nearby.select(*_ACTIVITY.columns), clients, "client_id", "semi")
+    return txn.keep(theirs)
+
+
+def _as_context(stored: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Stored activity in the columns of loaded activity, without a day or expiry dates."""
+    return _feed_activity(loaded).where("false").unionByName(stored, allowMissingColumns=True)
+
+
+def _hits_among(loaded: DataFrame, stored: DataFrame, rules: Rules) -> DataFrame:
+    activity = _feed_activity(loaded).union(_as_context(stored, loaded))
+    return hits(with_flags(activity, _ORDER, rules))
 
 
-def report_rows(loaded: DataFrame, earlier: DataFrame, rules: Rules) -> DataFrame:
-    """The report rows for the loaded transactions; ``earlier`` ones only give them context.
+def _report_rows(found: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The report rows for those hits that have an ``extract_date``.
 
     Contact details are those of the client's last transaction in the same extract, and the report
     time is the midnight that ends the extract's day.
     """
-    activity = _feed_activity(loaded).unionByName(earlier, allowMissingColumns=True)
-    found = hits(with_flags(activity, loaded, _ORDER, rules).where("extract_date is not null"))
     of_client = ["client_id", "extract_date"]
     described = loaded.withColumnRenamed("client", "client_id").select(
         *of_client, "trans_date", "trans_id", "passport", full_name().alias("fio"), "phone"
     )
     contacts = last_per_key(described, of_client, ["trans_date", "trans_id"])
-    timed = found.selectExpr(
+    timed = found.where("extract_date is not null").selectExpr(
         *of_client,
         "trans_date as fraud_dt",
         "fraud_type",
@@ -107,7 +133,7 @@ def _feed_activity(rows: DataFrame) -> DataFrame:
         "trans_id",
         "city",
         "oper_result",
-        f"{finite('amount')} as amt",
+        "nanvl(amount, null) as amt",
         "passport_valid_to",
         "account_valid_to as valid_to",
     )

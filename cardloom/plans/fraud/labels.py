@@ -6,9 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.operators.joins import lookup
+from cardloom.operators.picking import first_per_key
 from cardloom.schema import CHARGEBACKS, FACTS
 from cardloom.sources.scratch import materialize
 from cardloom.sources.tables import Tables
+from cardloom.sources.warehouse import Warehouse
+
+
+def add_disputes(warehouse: Warehouse, disputes: DataFrame) -> None:
+    """Append the disputes whose numbers are not stored yet."""
+    with warehouse.transaction("add-disputes") as txn:
+        news = first_per_key(disputes, ["chargeback_id"], ["filed_at"])
+        if txn.base.has_table(CHARGEBACKS):
+            news = news.join(txn.read(CHARGEBACKS), "chargeback_id", "anti")
+        txn.append(CHARGEBACKS, news)
 
 
 def confirmed_fraud(tables: Tables) -> DataFrame:

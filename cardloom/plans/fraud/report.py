@@ -11,7 +11,7 @@ from cardloom.functions.money import total
 from cardloom.functions.text import matches
 from cardloom.functions.times import duration, instant, time_slice
 from cardloom.operators.constraints import RowChecks
-from cardloom.operators.joins import lookup
+from cardloom.operators.joins import lookup, stack
 from cardloom.plans.fraud.rules import (
     DEFAULT_RULES,
     EXPIRY_RULES,
@@ -23,6 +23,7 @@ from cardloom.plans.fraud.rules import (
 from cardloom.plans.history.as_of import with_versions
 from cardloom.plans.star import FACT_ORDER, client_transactions, clients, transactions
 from cardloom.schema import FACTS, REPORT, VIOLATIONS, Table
+from cardloom.sources.scratch import materialize
 from cardloom.sources.tables import Tables
 from cardloom.sources.warehouse import Warehouse, open_tables
 
@@ -33,12 +34,13 @@ UNREPORTED_HITS = Table(
     "quarantined_hits",
     {**REPORT.columns, "client_id": "string", "trans_id": "string", **VIOLATIONS},
 )
+_HIT_TABLES = (REPORT, UNREPORTED_HITS)
 
 
 def flagged_transactions(tables: Tables, rules: Rules) -> DataFrame:
     """Every transaction that reaches a client, with a flag per rule by the current dimensions."""
-    activity = client_transactions(tables, *EXPIRY_RULES.values())
-    return with_flags(activity, tables.read(FACTS), FACT_ORDER, rules).select(
+    activity = materialize(client_transactions(tables, *EXPIRY_RULES.values()), "activity")
+    return with_flags(activity, FACT_ORDER, rules).select(
         "client_id", "trans_id", "trans_date", "amt", *FRAUD_TYPES
     )
 
@@ -49,14 +51,15 @@ def _hits_with_contact(tables: Tables, rules: Rules) -> DataFrame:
 
 
 def build_report(
-    tables: Tables, warehouse: Warehouse, run_time: datetime, rules: Rules = DEFAULT_RULES
+    tables: Tables, warehouse: Warehouse, run_time: datetime | None, rules: Rules = DEFAULT_RULES
 ) -> None:
     """Append all hits in ``tables`` to the warehouse's report, once for each ``run_time``.
 
+    Without a run time just those hits are appended, as of now, that the report does not have yet.
     A hit whose client has no usable passport number, name or phone is quarantined instead.
     """
-    run = f"report:{run_time.isoformat()}"
-    if warehouse.has_run(run):
+    run = f"report:{run_time.isoformat() if run_time else 'new-hits'}"
+    if run_time and warehouse.has_run(run):
         return
     is_number = matches("passport_num", "[0-9]{1,18}")
     rows = _hits_with_contact(tables, rules).select(
@@ -65,12 +68,16 @@ def build_report(
         "fio",
         "phone",
         "fraud_type",
-        instant(run_time).alias("report_dt"),
+        instant(run_time or datetime.now()).alias("report_dt"),
         "client_id",
         "trans_id",
     )
     checked = rows.withColumn("violations", RowChecks(REPORT, REPORT.required).violations())
     with warehouse.transaction(run) as txn:
+        if run_time is None:
+            hit = "struct(fraud_dt, fraud_type, passport)"
+            listed = (txn.read(table).selectExpr(f"{hit} as known") for table in _HIT_TABLES)
+            checked = checked.join(stack(listed), F.expr(f"{hit} = known"), "anti")
         txn.distribute(
             checked, {REPORT: "violations is null", UNREPORTED_HITS: "violations is not null"}
         )
@@ -99,13 +106,14 @@ def fraud_report_as_of(
     Unlike the report on current rows, this still finds a passport that was renewed afterwards,
     and does not blame a card's present holder for what the former one did.
     """
-    tables = open_tables(spark, location)
+    tables, last_valid_days = open_tables(spark, location), EXPIRY_RULES.values()
     activity = (
         with_versions(transactions(tables), tables)
         .where("has_client")
         .withColumnRenamed("terminal_city", "city")
+        .select(*FACTS.columns, "client_id", "passport_num", "phone", "city", *last_valid_days)
     )
-    return hits(with_flags(activity, tables.read(FACTS), FACT_ORDER, rules)).selectExpr(
+    return hits(with_flags(materialize(activity, "activity"), FACT_ORDER, rules)).selectExpr(
         "trans_id",
         "trans_date as fraud_dt",
         "card_num",

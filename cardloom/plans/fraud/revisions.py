@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from cardloom.functions.times import time_slice
 from cardloom.operators.joins import lookup
 from cardloom.operators.picking import first_per_key
-from cardloom.operators.sequence import with_previous_in_time
+from cardloom.operators.sequence import with_previous
 from cardloom.plans.fraud.rules import DEFAULT_RULES, Rules
 from cardloom.schema import DELIVERY_ORDER
 from cardloom.sources.extracts import read_archive
+from cardloom.sources.scratch import materialize
 from cardloom.sources.warehouse import open_tables
 
 
@@ -41,9 +42,8 @@ def hop_revisions(archive: DataFrame, rules: Rules) -> DataFrame:
         .selectExpr("client", "span", "explode(dates) as extract_date")
     )
     known = lookup(placed, deliveries, ["client", "span"], "inner", where="arrived <= extract_date")
-    standings = with_previous_in_time(
-        known,
-        archive,
+    standings = with_previous(
+        materialize(known, "spans"),
         ["client", "span", "extract_date"],
         ["trans_date", "trans_id"],
         carry=["trans_date", "city"],

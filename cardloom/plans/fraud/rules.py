@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.functions.times import duration
-from cardloom.operators.sequence import with_previous_in_time
+from cardloom.operators.sequence import with_previous
 
 # The expiry rules, each with the column that holds its last valid day.
 EXPIRY_RULES = {"expired_passport": "passport_valid_to", "expired_account": "valid_to"}
@@ -76,17 +76,10 @@ def with_expiry_flags(activity: DataFrame) -> DataFrame:
     return activity.withColumns({rule: is_expired(day) for rule, day in EXPIRY_RULES.items()})
 
 
-def with_flags(
-    activity: DataFrame, source: DataFrame, order: Sequence[str], rules: Rules
-) -> DataFrame:
-    """Add one boolean per fraud type; both sequence rules share one ordering of the rows.
-
-    ``source`` holds the stored rows that the activity derives from.
-    """
+def with_flags(activity: DataFrame, order: Sequence[str], rules: Rules) -> DataFrame:
+    """Add one boolean per fraud type to stored activity; both sequence rules share one sort."""
     carry = ["trans_date", "city", "oper_result", "amt"]
-    sequenced = with_previous_in_time(
-        with_expiry_flags(activity), source, ["client_id"], order, carry, rules.depth
-    )
+    sequenced = with_previous(with_expiry_flags(activity), ["client_id"], order, carry, rules.depth)
     return sequenced.withColumns(
         {
             "city_hop": rules.city_hop().eqNullSafe(True),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardloom.functions.money import total
 from cardloom.functions.times import TICK, duration, seconds_between, ticks, time_slice
 from cardloom.operators.joins import lookup
-from cardloom.operators.sequence import with_previous_in_time
+from cardloom.operators.sequence import with_previous
 from cardloom.plans.history.timelines import read_timeline
 from cardloom.plans.star import card_holders, transactions
 from cardloom.schema import CHARGEBACKS, CLIENTS, FACTS
@@ -66,7 +66,8 @@ def double_charges(
         .select(*order, *same_charge)
         .dropna()
     )
-    repeats = with_previous_in_time(charges.distinct(), charges, same_charge, order, order).where(
+    stored = materialize(charges.distinct(), "charges")
+    repeats = with_previous(stored, same_charge, order, order).where(
         f"trans_id != prev1.trans_id and trans_date - prev1.trans_date <= {duration(within)}"
     )
     disputes = tables.read(CHARGEBACKS).where("reason = 'CHARGED_TWICE'")

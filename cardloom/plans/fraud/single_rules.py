@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.times import seconds_between
-from cardloom.operators.sequence import with_previous_in_time
+from cardloom.operators.sequence import with_previous
 from cardloom.plans.fraud.rules import DEFAULT_RULES, Rules, is_expired
 from cardloom.plans.star import FACT_ORDER, client_transactions, transactions, with_holder
 from cardloom.schema import FACTS
+from cardloom.sources.scratch import materialize
 from cardloom.sources.tables import Tables
 from cardloom.sources.warehouse import open_tables
 
@@ -33,15 +34,14 @@ def _used_after_expiry(tables: Tables, document: str, last_valid_day: str) -> Da
     )
 
 
-def _with_earlier(tables: Tables, activity: DataFrame, depth: int, *carry: str) -> DataFrame:
-    return with_previous_in_time(
-        activity, tables.read(FACTS), ["client_id"], FACT_ORDER, ["trans_date", *carry], depth
-    )
+def _with_earlier(activity: DataFrame, depth: int, *carry: str) -> DataFrame:
+    stored = materialize(activity, "activity")
+    return with_previous(stored, ["client_id"], FACT_ORDER, ["trans_date", *carry], depth)
 
 
 def city_hops(tables: Tables, rules: Rules) -> DataFrame:
     """The transactions that are city hops, each with its predecessor in ``prev1``."""
-    sequenced = _with_earlier(tables, client_transactions(tables), 1, "trans_id", "city")
+    sequenced = _with_earlier(client_transactions(tables), 1, "trans_id", "city")
     return sequenced.where(rules.city_hop())
 
 
@@ -81,7 +81,7 @@ def rule_decline_run(spark: SparkSession, location: str, rules: Rules = DEFAULT_
     """
     tables = open_tables(spark, location)
     activity = with_holder(transactions(tables), tables)
-    sequenced = _with_earlier(tables, activity, rules.depth, "oper_result", "amt")
+    sequenced = _with_earlier(activity, rules.depth, "oper_result", "amt")
     return sequenced.where(rules.decline_run()).selectExpr(
         "client_id",
         "trans_id",

@@ -32,7 +32,7 @@ def backfill(warehouse: Warehouse, archive: DataFrame) -> None:
         txn.append(QUARANTINE, invalid)
         staged = past_marks(valid)
         first = first_per_key(staged, ["trans_id"], DELIVERY_ORDER, latest=F.max("trans_date"))
-        loaded = txn.keep(first, "loaded_rows")
+        loaded = txn.keep(first)
         advance_mark(txn, loaded.selectExpr("latest as trans_date"))
         upsert_dimensions(txn, loaded)
         txn.append_by_day(FACTS, to_facts(loaded), "trans_date")

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardloom.plans.fraud.rules import DEFAULT_RULES, Rules
 from cardloom.plans.loading.increment import load_extract
+from cardloom.plans.loading.ledger import record_unloaded
 from cardloom.plans.loading.reset import reset_warehouse
 from cardloom.schema import REPORT
-from cardloom.sources.extracts import read_extract
+from cardloom.sources.extracts import RefusedExtract, arrival_at, read_extract
 from cardloom.sources.replay import Replay
 from cardloom.sources.report_files import export_report
 from cardloom.sources.scratch import scratch_folder
@@ -24,13 +25,21 @@ def run_daily(
     rules: Rules = DEFAULT_RULES,
     run_time: datetime | None = None,
     export_as: str = "csv",
+    day: date | None = None,
 ) -> str:
     """Load one extract file, report its fraud hits and export the whole report; gives its path.
 
     The export is named after ``run_time``, by default the time of the commit. Running a file again
     thus changes nothing, except that it completes a run which stopped just before its export.
+    A file that cannot be loaded is recorded with the reason, and raises ``RefusedExtract``.
     """
-    load_extract(warehouse, read_extract(warehouse.spark, extract_path), rules)
+    _, file = arrival_at(warehouse.spark, extract_path)
+    try:
+        load_extract(warehouse, read_extract(warehouse.spark, extract_path, day), rules)
+    except RefusedExtract as refusal:
+        outcome = {"status": "refused", "reason": str(refusal)}
+        record_unloaded(warehouse, file.stamp, file_name=file.name, **outcome)
+        raise
     run_time = run_time or warehouse.snapshot().committed_at
     return export_report(warehouse.read(REPORT), report_folder, run_time, export_as)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardloom.functions.text import image_text
-from cardloom.operators.dimensions import apply_images, latest_images, timeline
+from cardloom.operators.dimensions import apply_images, apply_late_images, latest_images, timeline
 from cardloom.operators.joins import stack
 from cardloom.operators.marks import past_marks
 from cardloom.plans.loading.staging import advance_mark, read_mark
@@ -21,25 +21,21 @@ from cardloom.sources.warehouse import Warehouse, open_tables
 _MERGE_RUN = "merge-dimensions"
 
 
-def upsert_images(
-    txn: Transaction, dimension: Dimension, images: DataFrame, capture_unchanged: bool = False
-) -> None:
-    """Insert unknown keys and update changed ones, writing the old rows to the history.
+def mark_of(dimension: Dimension) -> Table:
+    """The mark that a dimension keeps when it is merged on its own."""
+    return Table(f"meta_{dimension.current.name}", MARK.columns)
 
-    Both tables come from one pass over the dimension. Nothing is deleted.
-    """
-    versions = apply_images(txn.read(dimension.current), images, dimension, capture_unchanged)
-    txn.drop(dimension.current)
-    txn.distribute(
-        versions, {dimension.current: "end_date is null", dimension.history: "end_date is not null"}
-    )
 
+def upsert_dimensions(txn: Transaction, rows: DataFrame, however_late: bool = False) -> None:
+    """Insert unknown keys and update changed ones in all four dimensions, side by side.
 
-def upsert_dimensions(txn: Transaction, rows: DataFrame) -> None:
-    """Upsert all four dimensions from these extract rows, side by side."""
+    Rows that may come ``however_late`` never undo what newer ones have said since.
+    """
+    apply = apply_late_images if however_late else apply_images
 
     def upsert(dimension: Dimension) -> None:
-        upsert_images(txn, dimension, latest_images(rows, dimension))
+        stored, images = txn.read(dimension.tracked), latest_images(rows, dimension)
+        _store_versions(txn, dimension, apply(stored, images, dimension))
 
     for dimension in DIMENSIONS:
         txn.start(upsert, dimension)
@@ -58,11 +54,20 @@ def merge_extracts(
     """
     with warehouse.transaction(_MERGE_RUN) as txn:
         for dimension in dimensions:
-            mark_table = Table(f"meta_{dimension.current.name}", MARK.columns)
-            mark = read_mark(txn.base, mark_table)
+            mark = read_mark(txn.base, mark_of(dimension))
             fresh = past_marks(latest_images(archive, dimension), mark, delivered=archive)
-            upsert_images(txn, dimension, fresh, capture_unchanged)
-            advance_mark(txn, archive, mark_table)
+            stored = txn.read(dimension.tracked)
+            versions = apply_images(stored, fresh, dimension, capture_unchanged)
+            _store_versions(txn, dimension, versions)
+            advance_mark(txn, archive, mark_of(dimension))
+
+
+def _store_versions(txn: Transaction, dimension: Dimension, versions: DataFrame) -> None:
+    """Write the current rows and add the superseded ones to the history, in one pass."""
+    txn.drop(dimension.current)
+    txn.distribute(
+        versions, {dimension.current: "end_date is null", dimension.history: "end_date is not null"}
+    )
 
 
 def _merged_copy(

@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from concurrent.futures import Future
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.money import to_cents, total
-from cardloom.functions.text import decoded_path
 from cardloom.operators.constraints import RowChecks
 from cardloom.operators.joins import lookup
 from cardloom.operators.picking import first_per_key, last_per_key
+from cardloom.plans.fraud.feed_report import forget_recent_activity
 from cardloom.schema import DELIVERY_ORDER, FACTS, LANDING, QUARANTINE, Table
 from cardloom.sources.extracts import read_archive
-from cardloom.sources.tables import Part
-from cardloom.sources.transaction import Transaction
+from cardloom.sources.tables import IdRange, Tables
+from cardloom.sources.transaction import Transaction, Written
 from cardloom.sources.warehouse import Warehouse, open_tables
 
 REMOVED_FACTS = Table("removed_facts", {**FACTS.columns, "copies": "bigint", "reason": "string"})
@@ -24,18 +24,6 @@ REMOVED_FACTS = Table("removed_facts", {**FACTS.columns, "copies": "bigint", "re
 _WHOLE_FACT = f"struct({', '.join(FACTS.columns)})"
 
 
-class IdRange(NamedTuple):
-    """The least and greatest of some transaction ids, as text."""
-
-    least: str | None
-    greatest: str | None
-
-
-def id_range() -> Column:
-    """The aggregate that gives an ``IdRange``."""
-    return F.expr("struct(min(string(trans_id)) as least, max(string(trans_id)) as greatest)")
-
-
 def to_facts(rows: DataFrame, *keep: str) -> DataFrame:
     """Extract rows as the seven fact columns, followed by ``keep``."""
     return rows.select(
@@ -50,44 +38,44 @@ def to_facts(rows: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def stored_near(stored: DataFrame, rows: DataFrame, ids: IdRange | None = None) -> DataFrame:
-    """The stored rows whose id lies within the range of the ids of ``rows``.
-
-    Ids are issued in sequence, so this filter lets the scan skip all older files by their Parquet
-    statistics, and a day's load does not grow with the years stored.
-    """
-    ids = ids or IdRange(*rows.agg(id_range()).first()[0])
-    return stored.where(F.col("trans_id").between(ids.least, ids.greatest))
-
-
 def unseen_transactions(
     rows: DataFrame,
-    stored: DataFrame,
+    tables: Tables,
     ids: IdRange | None = None,
     order: Sequence[str] = DELIVERY_ORDER,
+    stored: Table = FACTS,
 ) -> DataFrame:
-    """The first delivery of each transaction whose id, as text, is not in ``stored``."""
-    known = stored_near(stored, rows, ids).selectExpr("trans_id as known_id").distinct()
+    """The first delivery of each transaction whose id, as text, is not in the table ``stored``."""
+    nearby = tables.read_near(stored, ids or IdRange.of(rows))
+    known = nearby.selectExpr("trans_id as known_id").distinct()
     first = first_per_key(rows, ["trans_id"], order)
     return first.join(known, F.expr("string(trans_id) = known_id"), "anti")
 
 
+def append_facts(txn: Transaction, rows: DataFrame, *keep: str) -> Future[Written]:
+    """Append extract rows as facts, with the further columns ``keep``."""
+    forget_recent_activity(txn)
+    return txn.append(FACTS, to_facts(rows, *keep))
+
+
 def append_new_facts(warehouse: Warehouse, rows: DataFrame) -> None:
     """Append the transactions that are not stored yet, however late they come."""
     with warehouse.transaction("append-facts") as txn:
         usable = _complete_rows(txn, rows, ("trans_id", "card"))
-        txn.append(FACTS, to_facts(unseen_transactions(usable, txn.read(FACTS))))
+        append_facts(txn, unseen_transactions(usable, txn.base))
 
 
 def merge_corrections(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """Let each transaction's last delivery replace all its stored rows; gives what changed."""
+    """Let each transaction's last delivery replace all its stored rows; gives what changed.
+
+    Just the files that hold a replaced row are rewritten, as folders of one day each.
+    """
     needed = ("trans_id", "trans_date", "card", "amount", "oper_result", "terminal")
     with warehouse.transaction("merge-corrections") as txn:
         usable = _complete_rows(txn, rows, needed)
-        stored = (
-            stored_near(txn.read(FACTS), usable)
-            .groupBy("trans_id")
-            .agg(F.expr("count(1) as copies"), F.expr(f"min({_WHOLE_FACT}) as stored"))
+        nearby = txn.base.read_near(FACTS, IdRange.of(usable))
+        stored = nearby.groupBy("trans_id").agg(
+            F.expr("count(1) as copies"), F.expr(f"min({_WHOLE_FACT}) as stored")
         )
         changes = (
             to_facts(last_per_key(usable, ["trans_id"], DELIVERY_ORDER))
@@ -99,27 +87,15 @@ def merge_corrections(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
                 "coalesce(copies, 0) as replaced_rows",
             )
         )
-        changes = txn.append(FACTS, changes).result().rows
-        _remove_stored_facts(txn, changes.where("change_type = 'update'").select("trans_id"))
+        changes = txn.append_by_day(FACTS, changes, "trans_date").result().rows
+        replaced = changes.where("change_type = 'update'").select("trans_id")
+        outdated = nearby.join(replaced, nearby.trans_id == replaced.trans_id, "semi")
+        neighbours = txn.take_out(FACTS, outdated)
+        txn.append_by_day(FACTS, lookup(neighbours, replaced, "trans_id", "anti"), "trans_date")
+        forget_recent_activity(txn)
     return changes
 
 
-def _remove_stored_facts(txn: Transaction, ids: DataFrame) -> None:
-    """Rewrite just those folders of the fact table that hold any of these ids, without them."""
-    if not txn.base.paths(FACTS):
-        return
-    stored = stored_near(txn.read(FACTS), ids).select("trans_id", "_metadata.file_path")
-    folder = decoded_path(F.regexp_replace("file_path", "/part-[^/]*$", ""))
-    found = lookup(stored, ids, "trans_id", "semi").select(folder).distinct()
-    holding = [row[0] for row in found.collect()]
-
-    def is_affected(part: Part) -> bool:
-        return any(f"{path}/".startswith(f"{part.path}/") for path in holding)
-
-    txn.drop_parts(FACTS, is_affected)
-    txn.append(FACTS, lookup(txn.base.read(FACTS, is_affected), ids, "trans_id", "anti"))
-
-
 def deduplicate_facts(warehouse: Warehouse) -> DataFrame:
     """Keep one row per transaction id, the latest; gives them with their former ``stored_rows``.
 
@@ -145,6 +121,7 @@ def deduplicate_facts(warehouse: Warehouse) -> DataFrame:
             .selectExpr("*", "if(trans_id is null, 'missing_id', 'repeated_id') as reason")
         )
         txn.append(REMOVED_FACTS, removed)
+        forget_recent_activity(txn)
     return kept
 
 

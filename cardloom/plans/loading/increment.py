@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardloom.operators.constraints import RowChecks
-from cardloom.plans.fraud.feed_report import forget_recent_activity, report_on_load
+from cardloom.plans.fraud.feed_report import report_on_late_load, report_on_load
 from cardloom.plans.fraud.rules import Rules
 from cardloom.plans.loading.dimensions import upsert_dimensions
-from cardloom.plans.loading.facts import to_facts, unseen_transactions
+from cardloom.plans.loading.facts import append_facts, unseen_transactions
+from cardloom.plans.loading.ledger import COUNTS, ledger_rows, record, record_unloaded, standing_of
 from cardloom.plans.loading.reset import adopt_tables
 from cardloom.plans.loading.staging import land, stage
-from cardloom.schema import FACTS, LANDING, QUARANTINE, STAR_TABLES
-from cardloom.sources.extracts import DAY_IN_NAME, Extract, archived_extracts, read_archive
+from cardloom.schema import LANDING, QUARANTINE, STAR_TABLES
+from cardloom.sources.extracts import Extract, archived_extracts, read_archive
 from cardloom.sources.warehouse import Warehouse, open_tables
 
 log = logging.getLogger(__name__)
@@ -33,35 +34,56 @@ def load_extract(
     """Land, check and stage an extract, then update dimensions, histories, facts and the mark.
 
     With ``rules``, the hits among the new transactions are appended to the fraud report as well.
-    All of it is one commit: if a step fails, its error is raised and no table has changed. An
-    extract that is already loaded is skipped. ``on_step`` hears the name of each step as it starts.
+    All of it is one commit: if a step fails, its error is raised and no table has changed.
+    ``on_step`` hears the name of each step as it starts.
+
+    An extract whose name and content are loaded already is only noted in the ledger. One for a day
+    that is not after all loaded days is late or mended, and the mark does not hold its rows back.
     """
-    run = _RUN_PREFIX + extract.name
-    if warehouse.has_run(run):
+    fingerprint = extract.fingerprint()
+    standing = standing_of(warehouse.snapshot(), extract.delivery_id, fingerprint, extract.day)
+    delivery = {
+        "delivery_id": extract.delivery_id,
+        "file_name": extract.name,
+        "extract_date": extract.day,
+        "fingerprint": fingerprint,
+    }
+    if standing.is_repeat:
         log.info("%s is already loaded", extract.name)
+        record_unloaded(warehouse, status="repeat", **delivery)
         return
-    with warehouse.transaction(run) as txn:
+    with warehouse.transaction(f"{_RUN_PREFIX}{extract.day}") as txn:
         on_step("landing")
-        valid, invalid = RowChecks.declared(LANDING).split(land(txn, extract))
+        landed = land(txn, extract)
+        valid, invalid = RowChecks.declared(LANDING).split(landed.rows)
         quarantined = txn.append(QUARANTINE, invalid)
 
         on_step("staging")
-        staged = stage(txn, valid)
-        unseen = unseen_transactions(staged.rows, txn.read(FACTS), staged.ids)
-        loaded = txn.keep(unseen, "loaded_rows")
+        staged = stage(txn, valid, standing.is_late)
+        loaded = txn.keep(unseen_transactions(staged.rows, txn.base, staged.ids))
 
         on_step("dimensions")
-        upsert_dimensions(txn, loaded)
+        upsert_dimensions(txn, loaded, standing.is_late)
 
         on_step("facts")
-        appended = txn.append(FACTS, to_facts(loaded))
-        forget_recent_activity(txn)
+        appended = append_facts(txn, loaded)
 
         if rules is not None:
             on_step("report")
-            report_on_load(txn, loaded, staged.mark, rules)
-    counts = (write.result().figures["rows"] for write in (appended, quarantined))
-    log.info("%s: %d new facts, %d rows quarantined", extract.name, *counts)
+            if standing.is_late:
+                report_on_late_load(txn, loaded, rules)
+            else:
+                report_on_load(txn, loaded, staged.mark, rules)
+
+        writes = landed, quarantined.result(), appended.result()
+        counts = {name: write.figures["rows"] for name, write in zip(COUNTS, writes)}
+        outcome = {"status": "loaded", "latest": staged.mark, **counts}
+        record(txn, ledger_rows(txn.spark, [delivery | outcome]))
+    log.info("%s: %s", extract.name, counts)
+
+
+def is_load(run: str) -> bool:
+    return run.startswith(_RUN_PREFIX)
 
 
 def load_ledger(warehouse: Warehouse) -> DataFrame:
@@ -81,7 +103,7 @@ def load_ledger(warehouse: Warehouse) -> DataFrame:
         .where(F.col("run").startswith(_RUN_PREFIX))
         .withColumn("both_grew", both_grew)
         .selectExpr(
-            f"to_date(regexp_substr(run, '{DAY_IN_NAME}')) as extract_date",
+            f"try_cast(substr(run, {len(_RUN_PREFIX) + 1}) as date) as extract_date",
             "table_name",
             "inserted",
             "if(endswith(table_name, '_history'), 0, both_grew - inserted) as updated",

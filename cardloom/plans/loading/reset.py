@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardloom.operators.joins import stack
 from cardloom.plans.loading.staging import advance_mark
-from cardloom.schema import FACTS, LANDING, STAR_TABLES, WAREHOUSE_TABLES, Table
+from cardloom.schema import EXTERNAL_TABLES, FACTS, LANDING, STAR_TABLES, WAREHOUSE_TABLES, Table
 from cardloom.sources.tables import Tables
 from cardloom.sources.warehouse import Warehouse, open_tables
 
@@ -35,11 +35,12 @@ def require_empty(warehouse: Warehouse) -> None:
 def adopt_tables(warehouse: Warehouse, source: Tables) -> None:
     """Start an empty warehouse from existing facts, dimensions and histories, without copying.
 
-    The source's files are only ever read. The mark starts at the latest stored transaction.
+    Disputes and archived files come along if the source has them. Its files are only ever read.
+    The mark starts at the latest stored transaction.
     """
     require_empty(warehouse)
     with warehouse.transaction("adopt") as txn:
-        for table in STAR_TABLES:
+        for table in (*STAR_TABLES, *filter(source.has_table, EXTERNAL_TABLES)):
             txn.link(table, source.paths(table))
         advance_mark(txn, source.read(FACTS))
 

@@ -17,12 +17,14 @@ from cardloom.schema import (
     CARDS,
     CLIENTS,
     DIMENSIONS,
+    HEADER_NAMES,
     LANDING,
     STAR_TABLES,
     TERMINALS,
     WAREHOUSE_TABLES,
     Dimension,
 )
+from cardloom.sources.office_files import CELL_FORMATS
 
 IS_VALID = " and ".join(
     [
@@ -274,7 +276,7 @@ group by extract_date, table_name, given"""
 DAILY_LOAD_REPORT_SQL = f"""
 with {_LOADED}, activity as (
     select extract_date, trans_id, trans_date, client as client_id, city, oper_result,
-        if(isfinite(amount), amount, null) as amt, passport_valid_to, account_valid_to as valid_to,
+        if(isnan(amount), null, amount) as amt, passport_valid_to, account_valid_to as valid_to,
         first(passport) over latest as passport, first({FULL_NAME}) over latest as fio,
         first(phone) over latest as phone
     from loaded
@@ -306,3 +308,83 @@ WAREHOUSE_RESET_SQL = union_all(
         cast(0 as bigint) as rows_after, '{",".join(table.columns)}' as column_names"""
     for table in WAREHOUSE_TABLES
 )
+
+
+def typed_text(cell: str, kind: str) -> str:
+    if kind == "string":
+        return f"nullif({cell}, '')"
+    value = f"try_cast(replace({cell}, ',', '.') as {kind.removesuffix('_ntz')})"
+    return f"if(regexp_full_match({cell}, '{CELL_FORMATS[kind]}'), {value}, null)"
+
+
+def _typed_cell(name: str, kind: str) -> str:
+    cell = f"cells[list_position(header, '{HEADER_NAMES[name]}')]"
+    number = value = f"try_cast({cell}.value as double)"
+    if kind in ("date", "timestamp_ntz"):
+        first = "if(date1904, timestamp '1904-01-01', timestamp '1899-12-30')"
+        moment = f"try({first} + to_seconds(cast(round({number} * 86400) as bigint)))"
+        is_real = f"{moment} between '1900-03-01' and '9999-12-31 23:59:59'"
+        value = f"if({is_real}, cast({moment} as {kind.removesuffix('_ntz')}), null)"
+    elif kind != "double":
+        is_whole = f"{number} = floor({number}) and abs({number}) < 1e15"
+        value = f"if({is_whole}, cast(try_cast({number} as bigint) as {kind}), null)"
+    text = typed_text(f"{cell}.value", kind)
+    return f"case {cell}.kind when 'text' then {text} when 'number' then {value} end as {name}"
+
+
+DELIVERY_LEDGER_LOAD_SQL = f"""
+with sheets as (
+    select delivery_id, min(row_id) as header_id, list(cells order by row_id) as content,
+        [cell.value for cell in content[1]] as header
+    from workbook_rows where sheet_no = 1 group by delivery_id
+), files as (
+    select *, case
+        when file_name like '%/%' or lower(file_name) not like '%.xlsx' then 'ignored'
+        when list_sort([name for name in header if name != ''])
+            is distinct from {sorted(HEADER_NAMES.values())} then 'refused'
+        when row_number() over (
+            partition by file_name, date1904, content order by received_at, delivery_id
+        ) > 1 then 'repeat'
+        else 'loaded' end as status
+    from workbook_files left join sheets using (delivery_id)
+), typed as (
+    select delivery_id, received_at, row_id,
+        {", ".join(_typed_cell(name, kind) for name, kind in LANDING.columns.items())}
+    from workbook_rows join files using (delivery_id)
+    where status = 'loaded' and sheet_no = 1 and row_id > header_id and list_bool_or(
+        [header[n] != '' and cells[n].value != '' for n in generate_series(1, len(header))]
+    )
+), judged as (
+    select delivery_id, {IS_VALID} as is_valid, row_number() over (
+        partition by trans_id, is_valid order by received_at, delivery_id, row_id
+    ) as turn
+    from typed
+)
+select delivery_id, file_name, status, count(turn) as data_rows,
+    count(*) filter (not is_valid) as invalid_rows,
+    count(*) filter (is_valid and turn = 1) as new_facts
+from files left join judged using (delivery_id)
+group by delivery_id, file_name, status"""
+
+
+def _rolled_back(dimension: Dimension) -> str:
+    ranked = ("end_date", "start_date", *dimension.attributes)
+    image = " || '|' || ".join(
+        f"coalesce(cast(if(undone is null, c.{name}, h.{name}) as varchar), '')"
+        for name in dimension.attributes
+    )
+    return f"""
+    select '{dimension.name}' as dimension, {dimension.key} as dim_key, {image} as image, create_dt,
+        if(undone is null, update_dt, nullif(start_date, create_dt)) as update_dt,
+        coalesce(undone, 0) as undone
+    from {dimension.current.name} c left join (
+        select *, count(*) over (partition by {dimension.key}) as undone
+        from {dimension.history.name} where end_date >= '2024-02-26'
+        qualify row_number() over (
+            partition by {dimension.key}
+            order by {", ".join(f"{name} nulls first" for name in ranked)}
+        ) = 1
+    ) h using ({dimension.key})"""
+
+
+WAREHOUSE_ROLLBACK_SQL = union_all(map(_rolled_back, DIMENSIONS))

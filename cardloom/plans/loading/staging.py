@@ -13,12 +13,13 @@ from cardloom.operators.constraints import sole_violation
 from cardloom.operators.joins import lookup, stack
 from cardloom.operators.marks import IS_PAST_MARK, with_marks
 from cardloom.operators.picking import first_per_key
-from cardloom.plans.loading.facts import IdRange, id_range, quarantine_once
+from cardloom.plans.loading.facts import quarantine_once
 from cardloom.schema import DELIVERY_ORDER, LANDING, MARK, STAGING, Table
 from cardloom.sources.extracts import Extract, archived_extracts, read_archive, read_extract
 from cardloom.sources.replay import Replay
-from cardloom.sources.tables import Snapshot
-from cardloom.sources.transaction import Transaction
+from cardloom.sources.scratch import materialize
+from cardloom.sources.tables import IdRange, Snapshot
+from cardloom.sources.transaction import Transaction, Written
 from cardloom.sources.warehouse import Warehouse, open_tables
 
 LOOKBACK = timedelta(hours=48)
@@ -44,16 +45,16 @@ def advance_mark(txn: Transaction, rows: DataFrame, table: Table = MARK) -> None
     txn.replace(table, times.selectExpr("max(max_date) as max_date"))
 
 
-def land(txn: Transaction, extract: Extract) -> DataFrame:
-    """Replace the landing table by an extract, unchecked; gives the landed rows."""
-    return txn.replace(LANDING, extract.rows).result().rows
+def land(txn: Transaction, extract: Extract) -> Written:
+    """Replace the landing table by an extract, unchecked."""
+    return txn.replace(LANDING, extract.rows).result()
 
 
-def stage(txn: Transaction, rows: DataFrame) -> Staged:
+def stage(txn: Transaction, rows: DataFrame, however_late: bool = False) -> Staged:
     """Replace the staging table by one extract's rows past the stored mark, and advance it."""
-    mark = read_mark(txn.base)
+    mark = None if however_late else read_mark(txn.base)
     fresh = rows.withColumn("mark", instant(mark)).where(IS_PAST_MARK)
-    written = txn.replace(STAGING, fresh, ids=id_range(), latest=F.max("trans_date")).result()
+    written = txn.replace(STAGING, fresh, latest=F.max("trans_date")).result()
     advance_mark(txn, written.rows)
     return Staged(written.rows, IdRange(*written.figures["ids"]), written.figures["latest"] or mark)
 
@@ -74,8 +75,8 @@ def recover_late_rows(
         .withColumn("seconds_behind", seconds_between("trans_date", "mark"))
         .selectExpr("*", f"seconds_behind <= {lookback.total_seconds()} as recovered")
     )
+    late = materialize(late, "late-rows")
     with warehouse.transaction("recover-late") as txn:
-        late = txn.keep(late, "late_rows")
         txn.replace(STAGING, late.where("recovered"))
         too_late = sole_violation("trans_date", "too_late")
         quarantine_once(txn, late.where("not recovered").withColumn("violations", too_late))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.operators.joins import lookup
-from cardloom.operators.sequence import with_row_numbers
+from cardloom.operators.sequence import ordered_digests
 from cardloom.schema import EXTRACT_COLUMNS, EXTRACT_LINES, Table
 from cardloom.sources.office_files import describe_files, parse_lines
 from cardloom.sources.scratch import materialize
@@ -29,7 +29,8 @@ def classify_files(lines: DataFrame) -> DataFrame:
     loadable = files.where("status = 'new'")
     shared = loadable.groupBy("checksum").count().where("count > 1")
     suspects = lookup(loadable, shared, "checksum", "semi")
-    prints = _fingerprints(lookup(lines, suspects, "file_name", "semi"))
+    compared = lookup(lines, suspects, "file_name", "semi")
+    prints = ordered_digests(compared, "file_name", "line_id", "line_text")
     originals = prints.groupBy("fingerprint").agg(F.expr("min(file_name) as repeat_of"))
     repeats = lookup(prints, originals, "fingerprint", "inner", where="file_name != repeat_of")
     return files.join(repeats, "file_name", "left").selectExpr(
@@ -37,23 +38,6 @@ def classify_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def _fingerprints(lines: DataFrame) -> DataFrame:
-    """Per file, the sum of 180 bits of SHA-256 over each line and its position.
-
-    A sum can be added up in any order by many tasks, and the positions still make it depend on
-    the order of the lines.
-    """
-    digests = lines.selectExpr("file_name", "line_id", "unhex(sha2(line_text, 256)) as digest")
-    words = (f"conv(substr(hash, {at}, 15), 16, 10)" for at in (1, 16, 31))
-    sums = ", ".join(f"sum(cast({word} as decimal(20)))" for word in words)
-    return (
-        with_row_numbers(digests, ["file_name"], ["line_id"], "position")
-        .selectExpr("file_name", "sha2(concat(hex(digest), position), 256) as hash")
-        .groupBy("file_name")
-        .agg(F.expr(f"concat_ws(':', {sums}) as fingerprint"))
-    )
-
-
 def store_parsed_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """Type the lines of all usable files; store the readable ones and quarantine the others."""
     with warehouse.transaction("parse-office-lines") as txn:

@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.operators.constraints import RowChecks
-from cardloom.operators.dimensions import latest_images
-from cardloom.plans.fraud.feed_report import forget_recent_activity, report_rows, stored_activity
+from cardloom.plans.fraud.feed_report import report_on_late_load
 from cardloom.plans.fraud.rules import DEFAULT_RULES, Rules
-from cardloom.plans.loading.dimensions import upsert_images
-from cardloom.plans.loading.facts import IdRange, id_range, to_facts, unseen_transactions
+from cardloom.plans.loading.dimensions import upsert_dimensions
+from cardloom.plans.loading.facts import append_facts, unseen_transactions
 from cardloom.plans.offices.intake import REJECTED_LINES, TYPED_LINES
-from cardloom.schema import DIMENSIONS, FACTS, LANDING, REPORT, STAR_TABLES, Dimension, Table
-from cardloom.sources.extracts import DAY_IN_NAME
+from cardloom.schema import FACTS, LANDING, REPORT, STAR_TABLES, Table
+from cardloom.sources.extracts import named_day_of
 from cardloom.sources.office_files import (
     IS_EXTRACT_NAME,
     describe_files,
@@ -26,12 +25,14 @@ from cardloom.sources.office_files import (
 from cardloom.sources.replay import lay_out_office_files
 from cardloom.sources.report_files import export_report, read_export
 from cardloom.sources.scratch import scratch_folder
+from cardloom.sources.tables import IdRange
 from cardloom.sources.transaction import Transaction, Written
 from cardloom.sources.warehouse import Warehouse, open_tables
 
-# Every file ever seen, with its status; the refused ones are those that were not ``new``.
+# Every arrival of a file, with its status; the refused ones are those that were not ``new``.
 OFFICE_FILES = Table(
-    "office_files", {"file_name": "string", "status": "string", "data_lines": "bigint"}
+    "office_files",
+    {"file_name": "string", "status": "string", "data_lines": "bigint", "stamp": "bigint"},
 )
 # The fact table read with the name of the office file that a row came from, null for other rows.
 FACTS_WITH_FILE = Table(FACTS.name, {**FACTS.columns, "file_name": "string"})
@@ -47,28 +48,24 @@ def load_office_files(
     checked among the stored ones around them and the hits are appended to the fraud report.
     """
     with warehouse.transaction("load-office-files") as txn:
-        taken = txn.read(OFFICE_FILES).where("status = 'new'")
-        waiting = list_files(txn.spark, folder).join(taken, "file_name", "anti")
+        seen = txn.read(OFFICE_FILES).where("status != 'rolled_back'")
+        waiting = list_files(txn.spark, folder).join(seen, ["file_name", "stamp"], "anti")
         lines = read_lines(folder, waiting, line_break)
         good = _land_good_lines(txn, parse_lines(lines, _register_files(txn, waiting, lines)))
         unseen = unseen_transactions(
             good.rows.select(*TYPED_LINES.columns),
-            txn.read(FACTS),
+            txn.base,
             IdRange(*good.figures["ids"]),
             order=("file_name", "line_id"),
         )
-        named_day = f"try_cast(regexp_substr(file_name, '{DAY_IN_NAME}') as date)"
-        received = unseen.selectExpr(
-            "*", "line_id as row_id", f"coalesce({named_day}, to_date(trans_date)) as extract_date"
-        )
-        loaded = txn.keep(received, "loaded_rows")
+        day = F.coalesce(named_day_of(F.col("file_name")), F.to_date("trans_date"))
+        received = unseen.withColumns({"row_id": F.col("line_id"), "extract_date": day})
+        loaded = txn.keep(received)
 
-        txn.append(FACTS, to_facts(loaded, "file_name"))
-        for dimension in DIMENSIONS:
-            txn.start(_upsert_unless_outdated, txn, dimension, loaded)
-        forget_recent_activity(txn)
+        append_facts(txn, loaded, "file_name")
+        upsert_dimensions(txn, loaded, however_late=True)
         if rules is not None:
-            txn.append(REPORT, report_rows(loaded, stored_activity(txn.base, loaded, rules), rules))
+            report_on_late_load(txn, loaded, rules)
 
 
 def run_office_daily(
@@ -87,12 +84,12 @@ def run_office_daily(
 
 
 def _register_files(txn: Transaction, waiting: DataFrame, lines: DataFrame) -> DataFrame:
-    """Record and give the files whose status is news. A refused file may be sent again, mended."""
-    unread = waiting.where(f"not ({IS_EXTRACT_NAME})")
-    ignored = unread.selectExpr("file_name", "'ignored' as status")
-    files = describe_files(lines).unionByName(ignored, allowMissingColumns=True)
-    news = files.join(txn.read(OFFICE_FILES), ["file_name", "status"], "anti")
-    return txn.append(OFFICE_FILES, news).result().rows
+    """Record and give the waiting files. One without a single line has no header."""
+    unread = f"if({IS_EXTRACT_NAME}, 'bad_header', 'ignored')"
+    files = waiting.drop("path").distinct().join(describe_files(lines), "file_name", "left")
+    judged = files.withColumn("status", F.expr(f"coalesce(status, {unread})"))
+    txn.compact(OFFICE_FILES)
+    return txn.append(OFFICE_FILES, judged).result().rows
 
 
 def _land_good_lines(txn: Transaction, parsed: DataFrame) -> Written:
@@ -107,19 +104,7 @@ def _land_good_lines(txn: Transaction, parsed: DataFrame) -> Written:
     )
     txn.drop(TYPED_LINES)
     conditions = {TYPED_LINES: "reason is null", REJECTED_LINES: "reason is not null"}
-    return txn.distribute(checked, conditions, ids=id_range()).result()
-
-
-def _upsert_unless_outdated(txn: Transaction, dimension: Dimension, loaded: DataFrame) -> None:
-    """A file that comes days late must not undo what newer extracts have said since."""
-    stored = txn.read(dimension.current)
-    held_since = stored.selectExpr(dimension.key, "coalesce(update_dt, create_dt) as held_since")
-    images = (
-        latest_images(loaded, dimension)
-        .join(held_since, dimension.key, "left")
-        .where("(load_dt >= held_since) is not false")
-    )
-    upsert_images(txn, dimension, images)
+    return txn.distribute(checked, conditions, ids=IdRange.aggregate()).result()
 
 
 def extract_files_to_warehouse(spark: SparkSession, location: str) -> DataFrame:
@@ -136,7 +121,8 @@ def extract_files_to_warehouse(spark: SparkSession, location: str) -> DataFrame:
 def extract_files_to_report(spark: SparkSession, location: str) -> DataFrame:
     """The exported report after the office files are loaded into a copy of the warehouse.
 
-    Only the offices' new transactions are reported, but stored facts count as their predecessors.
+    Stored facts count as predecessors of the offices' new transactions. They are reported
+    themselves only where a new transaction has made them a hit.
     """
     tables = open_tables(spark, location)
     warehouse = Warehouse.scratch_copy(tables, STAR_TABLES)

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from cardloom.plans.fraud.sql import hits_in_activity
-from cardloom.plans.loading.sql import IS_VALID
+from cardloom.plans.loading.sql import IS_VALID, typed_text
 from cardloom.plans.sql import AS_FACT, FULL_NAME, STAR
 from cardloom.schema import EXTRACT_COLUMNS, HEADER_NAMES
-from cardloom.sources.office_files import CELL_FORMATS
 
 _FILES = f"""files as (
     select file_name, min(line_id) as header_id, list(line_text order by line_id) as lines,
@@ -33,11 +32,7 @@ def _cell(name: str) -> str:
 
 
 def _typed(name: str) -> str:
-    kind, cell = EXTRACT_COLUMNS[name], _cell(name)
-    if kind == "string":
-        return cell
-    value = f"try_cast(replace({cell}, ',', '.') as {kind.removesuffix('_ntz')})"
-    return f"if(regexp_full_match({cell}, '{CELL_FORMATS[kind]}'), {value}, null)"
+    return typed_text(_cell(name), EXTRACT_COLUMNS[name])
 
 
 _FAULTS = ", ".join(
@@ -76,6 +71,7 @@ EXTRACT_FILES_TO_WAREHOUSE_SQL = f"with {_GOOD} select {AS_FACT}, file_name from
 
 _ORDER = """trans_date, trans_id nulls first, city nulls first, oper_result nulls first,
     amt nulls first"""
+_HIT = "client_id, fraud_type, trans_date, trans_id, city, oper_result, amt"
 EXTRACT_FILES_TO_REPORT_SQL = f"""
 with {_GOOD}, {STAR}, loaded as (
     select *, coalesce(
@@ -83,18 +79,33 @@ with {_GOOD}, {STAR}, loaded as (
         cast(trans_date as date)
     ) as extract_date
     from good anti join fact_transactions f on f.trans_id = cast(good.trans_id as varchar)
-), activity as (
+), delivered as (
     select extract_date, trans_id, trans_date, client as client_id, city, oper_result,
-        amount as amt, passport_valid_to, account_valid_to as valid_to,
-        first(passport) over latest as passport, first({FULL_NAME}) over latest as fio,
-        first(phone) over latest as phone
+        amount as amt, passport_valid_to, account_valid_to as valid_to
     from loaded
-    window latest as (partition by client, extract_date order by trans_date desc, trans_id desc)
-    union all by name
+), stored as (
     select try_cast(trans_id as bigint) as trans_id, trans_date, client_id, terminal_city as city,
-        oper_result, cast(amt as double) as amt
+        oper_result, cast(amt as double) as amt, null::date as passport_valid_to,
+        null::date as valid_to
     from (select distinct * from star where trans_date is not null)
-), {hits_in_activity(_ORDER)}
+), hits_before as (
+    with activity as (from stored), {hits_in_activity(_ORDER)} from hits
+), hits_after as (
+    with activity as (from delivered union all by name from stored), {hits_in_activity(_ORDER)}
+    from hits
+), caused as (
+    select {_HIT} from hits_after where extract_date is null
+    except all select {_HIT} from hits_before
+), reported as (
+    select {_HIT}, extract_date from hits_after where extract_date is not null
+    union all
+    select *, (select max(extract_date) from loaded where client = client_id) from caused
+), contacts as (
+    select client as client_id, extract_date, passport, {FULL_NAME} as fio, phone from loaded
+    qualify row_number() over (
+        partition by client, extract_date order by trans_date desc, trans_id desc
+    ) = 1
+)
 select trans_date as fraud_dt, passport, fio, phone, fraud_type,
     cast(extract_date + 1 as timestamp) as report_dt
-from hits where extract_date is not null"""
+from reported join contacts using (client_id, extract_date)"""

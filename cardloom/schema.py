@@ -14,7 +14,8 @@ MAX_TEXT_LENGTH = 255
 class Table:
     """A table's columns (name to Spark type, in order) and its constraints.
 
-    ``references`` maps a column to the table whose key it holds.
+    ``references`` maps a column to the table whose key it holds. A table that ``is_external``
+    comes from elsewhere, so its absence does not mean that it is empty.
     """
 
     name: str
@@ -22,6 +23,7 @@ class Table:
     required: tuple[str, ...] = ()
     key: str | None = None
     references: dict[str, str] = field(default_factory=dict)
+    is_external: bool = False
 
     def __hash__(self) -> int:
         return hash(self.name)
@@ -54,6 +56,12 @@ class Dimension:
         columns = self._columns("create_dt", "update_dt")
         return Table(f"dim_{self.name}", columns, (self.key,), self.key, self.references)
 
+    @property
+    def tracked(self) -> Table:
+        """The current rows with ``seen``: the last transaction that described each, if known."""
+        seen = "struct<load_dt:timestamp_ntz,trans_date:timestamp_ntz,trans_id:bigint>"
+        return Table(self.current.name, {**self.current.columns, "seen": seen})
+
     @property
     def history(self) -> Table:
         columns = self._columns("start_date", "end_date")
@@ -178,7 +186,29 @@ STAR_TABLES = (
 WAREHOUSE_TABLES = (LANDING, STAGING, MARK, *STAR_TABLES, REPORT)
 
 EXTRACT_LINES = Table(
-    "extract_lines", {"line_id": "bigint", "file_name": "string", "line_text": "string"}
+    "extract_lines",
+    {"line_id": "bigint", "file_name": "string", "line_text": "string"},
+    is_external=True,
+)
+WORKBOOK_FILES = Table(
+    "workbook_files",
+    {
+        "delivery_id": "bigint",
+        "file_name": "string",
+        "received_at": "timestamp_ntz",
+        "date1904": "boolean",
+    },
+    is_external=True,
+)
+WORKBOOK_ROWS = Table(
+    "workbook_rows",
+    {
+        "row_id": "bigint",
+        "delivery_id": "bigint",
+        "sheet_no": "int",
+        "cells": "array<struct<kind:string,value:string>>",
+    },
+    is_external=True,
 )
 CHARGEBACKS = Table(
     "chargebacks",
@@ -188,7 +218,9 @@ CHARGEBACKS = Table(
         "filed_at": "timestamp_ntz",
         "reason": "string",
     },
+    is_external=True,
 )
+EXTERNAL_TABLES = (EXTRACT_LINES, WORKBOOK_FILES, WORKBOOK_ROWS, CHARGEBACKS)
 
 VIOLATIONS = {"violations": "array<struct<column_name:string,violation:string>>"}
 QUARANTINE = Table("quarantined_rows", {**RECEIVED.columns, **VIOLATIONS})

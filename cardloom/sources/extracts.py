@@ -1,30 +1,46 @@
-"""The daily extract files of the central feed.
+"""The extract files that bring the transactions.
 
-An extract is a Parquet file or an Excel workbook with its business day in its name, such as
-``extract_2024-03-01.parquet``. A large one may be a folder of ``part-*`` files under that name,
-moved into place once it is complete.
+An extract is a Parquet file or an Excel workbook of any name. A large one may be a folder of
+``part-*`` files under such a name, moved into place once it is complete. In both formats the
+time of a transaction may be called ``date``, as the sender does.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.text import decoded_path, empty_text_to_null
 from cardloom.schema import EXTRACT_COLUMNS, FACTS, HEADER_NAMES, LANDING, RECEIVED
-from cardloom.sources.filesystem import first_row_number, literal_path
+from cardloom.sources.filesystem import Entry, Folder, first_row_number, literal_path
+from cardloom.sources.scratch import materialize, readable_path
+from cardloom.sources.sheets import describe_sheets, parse_sheets
 from cardloom.sources.tables import Tables
-from cardloom.sources.workbooks import read_workbooks, write_workbooks
+from cardloom.sources.workbooks import read_sheet_rows, write_workbooks
 
-DAY_IN_NAME = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# The ways to write a day into a file name: its pattern, and its format for Python and for Spark.
+_DAYS_IN_NAMES = {
+    "[0-9]{4}-[0-9]{2}-[0-9]{2}": ("%Y-%m-%d", "yyyy-MM-dd"),
+    "(?<![0-9])[0-9]{4}20[0-9]{2}(?![0-9])": ("%d%m%Y", "ddMMyyyy"),
+}
+# Errors that a file's content causes. Any other may pass, and so is no reason to refuse the file.
+_BAD_CONTENT = re.compile(
+    "not a Parquet file|UNABLE_TO_INFER_SCHEMA|DATA_TYPE_MISMATCH|DATATYPE_MISMATCH"
+    "|COLUMN_ALREADY_EXISTS|PARQUET_TYPE_ILLEGAL|ParquetDecodingException|can not read class"
+    "|not a readable workbook"
+)
 
-# A file may number its rows in a row_id column; otherwise their places in the file count.
-_FILE_SCHEMA = f"row_id bigint, {LANDING.ddl}"
+
+class RefusedExtract(ValueError):
+    """A file of which no row can be loaded; the message says why."""
 
 
 @dataclass(frozen=True)
@@ -34,30 +50,62 @@ class Extract:
     name: str
     day: date
     rows: DataFrame
+    delivery_id: int = 0
+
+    def fingerprint(self) -> str:
+        """The same for two extracts just if they have the same name and the same rows in order."""
+        values = ", ".join(f"{name}, {name} is null" for name in ("row_id", *EXTRACT_COLUMNS))
+        with _refusing_bad_content():
+            total = self.rows.selectExpr(f"sum(cast(xxhash64({values}) as decimal(20)))").first()[0]
+        return f"{self.name}/{total}"
 
 
 def extract_name(day: date | str) -> str:
     return f"extract_{day}.parquet"
 
 
-def business_day(name: str) -> date:
-    """The day that a file name carries."""
-    found = re.search(DAY_IN_NAME, name)
-    if not found:
-        raise ValueError(f"the name of an extract must hold its business day (yyyy-MM-dd): {name}")
-    return date.fromisoformat(found.group())
+def is_extract_name(name: str) -> bool:
+    return name.lower().endswith((".parquet", ".xlsx"))
+
+
+def named_day(name: str) -> date | None:
+    """The day that a file name carries, if it carries a real one."""
+    for pattern, (layout, _) in _DAYS_IN_NAMES.items():
+        if found := re.search(pattern, name):
+            with suppress(ValueError):
+                return datetime.strptime(found.group(), layout).date()
+    return None
+
+
+def named_day_of(name: Column) -> Column:
+    """``named_day`` for a column of names."""
+    days = (
+        F.try_to_date(F.regexp_substr(name, F.lit(pattern)), layout)
+        for pattern, (_, layout) in _DAYS_IN_NAMES.items()
+    )
+    return F.coalesce(*days)
 
 
-def read_extract(spark: SparkSession, path: str) -> Extract:
-    """Read one extract with the declared types: a workbook if its name says so, else Parquet."""
-    name = path.rstrip("/").rpartition("/")[2]
-    day = business_day(name)
-    if name.endswith(".xlsx"):
-        headed = {HEADER_NAMES[column]: kind for column, kind in EXTRACT_COLUMNS.items()}
-        rows = read_workbooks(spark, path, headed).select("sheet_row", F.lit(day), *headed)
-        return Extract(name, day, rows.toDF(*RECEIVED.columns))
-    rows = spark.read.schema(_FILE_SCHEMA).parquet(literal_path(path))
-    return Extract(name, day, _received(rows, F.lit(day)))
+def arrival_at(spark: SparkSession, path: str) -> tuple[Folder, Entry]:
+    """The folder that a file lies in, and the file as it is just now."""
+    parent, _, name = Folder(spark, path).path.rpartition("/")
+    folder = Folder(spark, f"{parent}/")
+    return folder, folder.entry(name)
+
+
+def read_extract(spark: SparkSession, path: str, day: date | None = None) -> Extract:
+    """Read one extract with the declared types: a workbook if its name says so, else Parquet.
+
+    Its business day is ``day``, else the one in its name, else that of most of its transactions,
+    else that of its arrival. A file that is unreadable or lacks a column raises ``RefusedExtract``.
+    """
+    folder, file = arrival_at(spark, path)
+    read = _read_workbook if file.name.lower().endswith(".xlsx") else _read_parquet
+    with _refusing_bad_content():
+        rows = read(spark, readable_path(spark, folder, file.name))
+        usual_day = F.mode(F.to_date("trans_date"), deterministic=True)
+        day = day or named_day(file.name) or rows.agg(usual_day).first()[0] or file.modified.date()
+    return Extract(file.name, day, _received(rows, F.lit(day)), file.stamp)
 
 
 def write_extract_workbooks(extract: Extract, folder: str) -> str:
@@ -70,10 +118,16 @@ def write_extract_workbooks(extract: Extract, folder: str) -> str:
 def stream_extracts(
     spark: SparkSession, folder: str, columns: Collection[str] = tuple(EXTRACT_COLUMNS)
 ) -> DataFrame:
-    """The receipt columns and ``columns`` of the Parquet extracts that arrive in ``folder``."""
-    rows = spark.readStream.schema(_FILE_SCHEMA).parquet(_arrivals(folder, "parquet"))
-    received = _received(rows, F.to_date(F.regexp_extract(_arrived_name(), DAY_IN_NAME, 0)))
-    return received.drop(*(name for name in EXTRACT_COLUMNS if name not in columns))
+    """The receipt columns and ``columns`` of the Parquet extracts that arrive in ``folder``.
+
+    An extract without a day in its name belongs to the day of its arrival.
+    """
+    reader = spark.readStream.schema(f"row_id bigint, date timestamp_ntz, {LANDING.ddl}")
+    rows = reader.parquet(f"{literal_path(folder)}/*.parquet").withColumns(
+        {"row_id": _row_id(F.col("row_id")), "trans_date": F.coalesce("trans_date", "date")}
+    )
+    day = F.coalesce(named_day_of(_arrived_name()), F.to_date("_metadata.file_modification_time"))
+    return _received(rows, day).drop(*(name for name in EXTRACT_COLUMNS if name not in columns))
 
 
 def stream_facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,17 +135,6 @@ def stream_facts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.schema(FACTS.ddl).parquet(f"{literal_path(folder)}/*.parquet")
 
 
-def stream_extract_names(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``name`` of each extract that arrives in ``folder``, once per part; no content is read.
-
-    Subfolders, undated names and other types do not match the pattern and are never listed.
-    """
-    listing = "path string, modificationTime timestamp, length bigint, content binary"
-    files = spark.readStream.format("binaryFile").schema(listing)
-    arrived = files.load(_arrivals(folder, "parquet", "xlsx"))
-    return arrived.select(decoded_path(_arrived_name()).alias("name"))
-
-
 def read_archive(tables: Tables) -> DataFrame:
     """All extracts stacked in one table, with empty text as null."""
     return empty_text_to_null(tables.read(RECEIVED))
@@ -101,22 +144,51 @@ def archived_extracts(archive: DataFrame) -> list[Extract]:
     """The extracts of an archive in date order; only their dates are collected."""
     days = sorted(row.extract_date for row in archive.select("extract_date").distinct().collect())
     return [
-        Extract(extract_name(day), day, archive.where(f"extract_date = date'{day}'"))
-        for day in days
+        Extract(extract_name(day), day, archive.where(f"extract_date = date'{day}'"), number)
+        for number, day in enumerate(days)
     ]
 
 
-def _arrivals(folder: str, *types: str) -> str:
-    day = "-".join("[0-9]" * digits for digits in (4, 2, 2))
-    return f"{literal_path(folder)}/*{day}*.{{{','.join(types)}}}"
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    rows = spark.read.parquet(literal_path(path))
+    given = {name.lower() for name in rows.columns}
+    sent_as = {name: name if name in given else HEADER_NAMES[name] for name in EXTRACT_COLUMNS}
+    if missing := [name for name in sent_as.values() if name not in given]:
+        raise RefusedExtract(f"missing columns: {', '.join(missing)}")
+    row_id = _row_id(F.expr("try_cast(row_id as bigint)" if "row_id" in given else "null"))
+    typed = (F.col(sent_as[name]).try_cast(kind) for name, kind in EXTRACT_COLUMNS.items())
+    return rows.select(row_id, *typed).toDF("row_id", *EXTRACT_COLUMNS)
+
+
+def _read_workbook(spark: SparkSession, path: str) -> DataFrame:
+    cells = materialize(read_sheet_rows(spark, path), "cells")
+    sheets = materialize(describe_sheets(cells), "headers")
+    if fault := sheets.selectExpr("if(count(1) = 0, 'no header', min(fault))").first()[0]:
+        raise RefusedExtract(fault)
+    return parse_sheets(cells, sheets)
+
+
+@contextmanager
+def _refusing_bad_content() -> Iterator[None]:
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if cause := _BAD_CONTENT.search(str(error)):
+            raise RefusedExtract(f"unreadable: {cause.group()}") from error
+        raise
+
+
+def _row_id(own: Column) -> Column:
+    """A file may number its rows itself; otherwise their places in the file count."""
+    return F.coalesce(own, F.expr(f"{first_row_number()} + _metadata.row_index"))
 
 
 def _received(rows: DataFrame, day: Column) -> DataFrame:
-    row_id = F.expr(f"coalesce(row_id, {first_row_number()} + _metadata.row_index) as row_id")
-    return empty_text_to_null(rows.select(row_id, day.alias("extract_date"), *EXTRACT_COLUMNS))
+    return empty_text_to_null(rows.select("row_id", day.alias("extract_date"), *EXTRACT_COLUMNS))
 
 
 def _arrived_name() -> Column:
-    """The name of the scanned file or, for a part file, of its folder; still percent-encoded."""
+    """The name of the scanned file or, for a part file, of its folder."""
     folder = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-    return F.expr(f"if(startswith(_metadata.file_name, 'part-'), {folder}, _metadata.file_name)")
+    name = f"if(startswith(_metadata.file_name, 'part-'), {folder}, _metadata.file_name)"
+    return decoded_path(F.expr(name))

@@ -6,10 +6,13 @@ Nothing here overwrites a file.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -26,11 +29,32 @@ def first_row_number() -> str:
     return f"shiftleft(coalesce(if({is_part}, {part}, null), 0), 36)"
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers may pass over a file of this name, even when asked for it."""
+    return name.startswith(("_", "."))
+
+
+class Entry(NamedTuple):
+    """A file or folder as it is just now; ``modified`` is in UTC."""
+
+    name: str
+    size: int
+    modified: datetime
+    is_folder: bool
+
+    @property
+    def stamp(self) -> int:
+        """A number that changes when something else arrives under the name."""
+        described = f"{self.name}/{self.size}/{self.modified}"
+        return int.from_bytes(hashlib.sha256(described.encode()).digest()[:8]) >> 1
+
+
 class Folder:
     """A folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         given = self._path_class(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(given).toString()
@@ -65,13 +89,25 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the files and folders directly inside, sorted."""
-        folder = self._path_class(self.path)
-        if not self._fs.exists(folder):
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(folder))
+        return sorted(status.getPath().getName() for status in self._statuses(""))
 
-    def size_of(self, name: str) -> int:
-        return self._fs.getFileStatus(self._child(name)).getLen()
+    def entries(self, below: str = "") -> list[Entry]:
+        """The files and folders directly inside, or inside a subfolder given as "name/"."""
+        return sorted(_entry(status, below) for status in self._statuses(below))
+
+    def files(self, below: str = "") -> Iterator[Entry]:
+        """The files at any depth, hidden and empty ones too, named by their paths from here."""
+        for entry in self.entries(below):
+            yield from self.files(f"{entry.name}/") if entry.is_folder else [entry]
+
+    def entry(self, name: str) -> Entry:
+        return _entry(self._fs.getFileStatus(self._child(name)), "")
+
+    def copy(self, name: str, new_path: str) -> None:
+        """Copy a file or folder as one stream, which Spark's tasks take no part in."""
+        target, settings = self._path_class(new_path), self._fs.getConf()
+        ends = self._fs, self._child(name), target.getFileSystem(settings), target
+        getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy(*ends, False, False, settings)
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
@@ -99,3 +135,13 @@ class Folder:
 
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")
+
+    def _statuses(self, below: str):
+        folder = self._child(below)
+        return self._fs.listStatus(folder) if self._fs.exists(folder) else []
+
+
+def _entry(status, below: str) -> Entry:
+    modified = datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
+    name = below + status.getPath().getName()
+    return Entry(name, status.getLen(), modified, status.isDirectory())

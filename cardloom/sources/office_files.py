@@ -7,6 +7,7 @@ expressions. ``lines`` always means rows of ``line_id``, ``file_name`` and ``lin
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from cardloom.functions.text import decoded_path, matches
 from cardloom.operators.joins import lookup
 from cardloom.schema import EXTRACT_COLUMNS, HEADER_NAMES
 from cardloom.sources.filesystem import Folder, literal_path
-from cardloom.sources.scratch import materialize
+from cardloom.sources.scratch import materialize, readable_path
 
 # The form a non-empty cell must have, by its column's type. Years run from 1900 to 9999.
 _DAY = "(19|[2-9][0-9])[0-9]{2}-[0-9]{2}-[0-9]{2}"
@@ -29,14 +30,16 @@ IS_EXTRACT_NAME = "endswith(file_name, '.csv') and not contains(file_name, '/')"
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ``file_name`` below ``folder``, with the ``entry`` of the folder that holds it.
+    """The ``path`` below ``folder`` of each file, hidden and empty ones too; none is opened.
 
-    A large file may be uploaded in parts, as ``file_name=<name>/part-*``. No file is opened.
+    A large file may be uploaded in parts, as ``file_name=<name>/part-*``. All parts have its
+    ``file_name`` and its ``stamp``, which changes when it is sent anew.
     """
-    files = spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup=True)
-    entry = decoded_path(F.substring_index("path", "/", 1))
-    named = files.withColumn("path", _path_below(spark, folder))
-    return named.select(_file_name().alias("file_name"), entry.alias("entry")).distinct()
+    found = [{"path": file.name, "stamp": file.stamp} for file in Folder(spark, folder).files()]
+    layout = pa.schema({"path": pa.string(), "stamp": pa.int64()})
+    files = spark.createDataFrame(pa.Table.from_pylist(found, layout)).where("path != '_SUCCESS'")
+    stamp = F.bit_xor("stamp").over(Window.partitionBy("file_name"))
+    return files.withColumn("file_name", _file_name()).withColumn("stamp", stamp)
 
 
 def read_lines(folder: str, files: DataFrame, line_break: str | None = None) -> DataFrame:
@@ -48,24 +51,27 @@ def read_lines(folder: str, files: DataFrame, line_break: str | None = None) ->
     """
     spark = files.sparkSession
     # Only names are collected, which Spark's own listing of the files has to hold anyway.
-    entries = files.where(IS_EXTRACT_NAME).select("entry").collect()
-    paths = [literal_path(f"{folder}/{row.entry}") for row in entries]
-    scanned = spark.read.text(paths, lineSep=line_break, recursiveFileLookup=True).select(
-        _path_below(spark, folder).alias("path"),
-        F.expr("_metadata.file_block_start as split"),
-        F.expr("monotonically_increasing_id() as place"),
-        F.expr("value as line_text"),
+    wanted, inbox = files.where(IS_EXTRACT_NAME).select("path").toArrow(), Folder(spark, folder)
+    sources = [readable_path(spark, inbox, path) for path in wanted["path"].to_pylist()]
+    paths = spark.createDataFrame(wanted.append_column("source", pa.array(sources, pa.string())))
+    texts = spark.read.option("recursiveFileLookup", True)
+    scanned = texts.text(list(map(literal_path, sources)), lineSep=line_break).selectExpr(
+        "_metadata.file_path as uri",
+        "_metadata.file_block_start as split",
+        "monotonically_increasing_id() as place",
+        "value as line_text",
     )
     # Stored first, so that both uses below see the same places whatever tasks are retried.
     placed = materialize(scanned, "office-lines")
     splits_so_far = Window.partitionBy("file_name").orderBy(F.length("path"), "path", "split")
     shifts = (
-        placed.groupBy("path", "split")
+        placed.groupBy("uri", "split")
         .agg(F.expr("max(place) as last_place"), F.expr("count(1) as lines"))
+        .join(paths, decoded_path(F.col("uri")) == F.col("source"))
         .withColumn("file_name", _file_name())
         .withColumn("shift", F.sum("lines").over(splits_so_far) - F.col("last_place"))
     )
-    return lookup(placed, materialize(shifts, "splits"), ["path", "split"], "inner").selectExpr(
+    return lookup(placed, materialize(shifts, "splits"), ["uri", "split"], "inner").selectExpr(
         "place + shift as line_id", "file_name", "line_text"
     )
 
@@ -101,6 +107,7 @@ def parse_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     A readable line has the 20 extract columns and a null ``reason``. Any other has the reason
     ``cell_count``, or ``bad_value`` with the header names of the cells at fault in ``bad_columns``.
     """
+    columns = EXTRACT_COLUMNS.items()
     layouts = files.where("status = 'new'").select("file_name", "header_id", "places")
     typed = (
         lookup(lines, layouts, "file_name", "inner")
@@ -109,9 +116,9 @@ def parse_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
         .selectExpr(
             "*", "size(sent) as cell_count", "transform(places, at -> get(sent, at)) as cells"
         )
-        .withColumns({name: _typed_cell(name) for name in EXTRACT_COLUMNS})
+        .withColumns({name: F.expr(typed_text(_cell(name), kind)) for name, kind in columns})
     )
-    checked = [name for name, data_type in EXTRACT_COLUMNS.items() if data_type in CELL_FORMATS]
+    checked = [name for name, data_type in columns if data_type in CELL_FORMATS]
     at_fault = ", ".join(
         f"if({_cell(name)} != '' and {name} is null, '{HEADER_NAMES[name]}', null)"
         for name in sorted(checked, key=HEADER_NAMES.get)
@@ -128,26 +135,20 @@ def parse_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _cell(name: str) -> str:
-    return f"get(cells, {list(EXTRACT_COLUMNS).index(name)})"
-
-
-def _typed_cell(name: str) -> Column:
-    raw, data_type = _cell(name), EXTRACT_COLUMNS[name]
+def typed_text(raw: str, data_type: str) -> str:
+    """SQL for a cell's text as a value of this type; null if it is empty or not in its format."""
     if data_type not in CELL_FORMATS:
-        return F.expr(f"if({raw} = '', null, {raw})")
+        return f"if({raw} = '', null, {raw})"
     text = f"replace({raw}, ',', '.')" if data_type == "double" else raw
-    is_well_formed = matches(raw, CELL_FORMATS[data_type])
-    return F.expr(f"try_cast(if({is_well_formed}, {text}, null) as {data_type})")
+    return f"try_cast(if({matches(raw, CELL_FORMATS[data_type])}, {text}, null) as {data_type})"
 
 
-def _path_below(spark: SparkSession, folder: str) -> Column:
-    """The scanned file's path relative to ``folder``. Decoding it for every line would be slow."""
-    return F.expr(f"substr(_metadata.file_path, {len(Folder(spark, folder).uri) + 2})")
+def _cell(name: str) -> str:
+    return f"get(cells, {list(EXTRACT_COLUMNS).index(name)})"
 
 
 def _file_name() -> Column:
     """The office file that a ``path`` is, or is a part of."""
-    path = decoded_path(F.col("path"))
+    path = F.col("path")
     in_parts = F.regexp_extract(path, "^file_name=([^/]+)/part-[^/]*$", 1)
     return F.when(in_parts == "", path).otherwise(decoded_path(in_parts))

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardloom.sources.filesystem import Folder, literal_path
+from cardloom.sources.filesystem import Folder, is_hidden, literal_path
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -34,6 +34,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_own_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def readable_path(spark: SparkSession, folder: Folder, name: str) -> str:
+    """Where Spark can read a file: in its place or, if its name hides it, in a scratch copy."""
+    if not is_hidden(name):
+        return f"{folder.path}/{name}"
+    copy = f"{scratch_folder(spark, 'unhidden')}/copy{name}"
+    folder.copy(name, copy)
+    return copy
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
@@ -44,16 +53,20 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Store]:
-    """Give a job of many steps a function like ``materialize`` that leaves nothing behind.
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like ``materialize`` whose tables last until the block ends."""
+    with Folder(spark, _own_folder(spark)).temporary("work") as folder:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
 
-    The shuffle files of a step are freed when it ends, and the tables when the block ends.
-    """
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """``temporary_tables`` for many large steps, each of which also frees its shuffle files."""
     before = spark.conf.get(_FREE_SHUFFLE_FILES)
     spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        with Folder(spark, _own_folder(spark)).temporary("work") as folder:
-            yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+        with temporary_tables(spark) as store:
+            yield store
     finally:
         spark.conf.set(_FREE_SHUFFLE_FILES, before)
 

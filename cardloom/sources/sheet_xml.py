@@ -8,7 +8,6 @@ from __future__ import annotations
 import io
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from decimal import Decimal
 from xml.etree.ElementTree import Element, fromstring, iterparse
 from xml.sax.saxutils import escape
 from zipfile import ZIP_DEFLATED, ZipFile
@@ -90,15 +89,15 @@ class Workbook:
         settings = index.find("{*}workbookPr")
         self.is_1904 = settings is not None and settings.get("date1904") in ("1", "true")
 
-    def rows(self) -> Iterator[dict[str, str]]:
-        """The first sheet's rows that are not blank, as their cells' text by column letter."""
+    def rows(self) -> Iterator[list[tuple[str, str] | None]]:
+        """The first sheet's rows that are not blank, as each cell's kind and value from A on."""
         shared = [_text(item) for item in self._elements("xl/sharedStrings.xml", "si")]
         for row in self._elements(self._sheet, "row"):
-            cells = {
-                cell.get("r", _letters(place)).rstrip("0123456789"): _value(cell, shared)
-                for place, cell in enumerate(row)
-            }
-            if any(cells.values()):
+            cells = []
+            for cell in row:
+                cells += [None] * (_place(cell.get("r", "").rstrip("0123456789")) - len(cells))
+                cells.append(_value(cell, shared))
+            if any(cell and cell[1] for cell in cells):
                 yield cells
 
     def _elements(self, part: str, tag: str) -> Iterator[Element]:
@@ -110,15 +109,13 @@ class Workbook:
                     element.clear()
 
 
-def _value(cell: Element, shared: list[str]) -> str:
-    kind, value = cell.get("t", "n"), cell.findtext(f"{{{_MAIN}}}v")
+def _value(cell: Element, shared: list[str]) -> tuple[str, str]:
+    kind, value = cell.get("t", "n"), cell.findtext(f"{{{_MAIN}}}v", "")
     if kind == "inlineStr":
-        return _text(cell)
-    if not value or kind == "e":
-        return ""
-    if kind == "s":
-        return shared[int(value)]
-    return f"{Decimal(value):f}" if kind == "n" else value
+        value = _text(cell)
+    elif kind == "s" and value:
+        value = shared[int(value)]
+    return {"n": "number", "e": "error", "b": "boolean"}.get(kind, "text"), value
 
 
 def _text(holder: Element) -> str:
@@ -132,3 +129,7 @@ def _escaped(text: str) -> str:
 
 def _letters(place: int) -> str:
     return (_letters(place // 26 - 1) if place >= 26 else "") + chr(ord("A") + place % 26)
+
+
+def _place(letters: str) -> int:
+    return 26 * (_place(letters[:-1]) + 1) + ord(letters[-1]) - ord("A") if letters else -1

@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardloom.schema import Table
-from cardloom.sources.filesystem import literal_path
+from cardloom.sources.filesystem import Folder, literal_path
 
 
 def read_parquet(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
@@ -20,6 +23,35 @@ def read_parquet(spark: SparkSession, table: Table, paths: Sequence[str]) -> Dat
     return spark.sql(f"select {typed} where false")
 
 
+class IdRange(NamedTuple):
+    """The least and the greatest of some transaction numbers; of none, an inverted range."""
+
+    least: int
+    greatest: int
+
+    @staticmethod
+    def aggregate() -> Column:
+        number = "try_cast(trans_id as bigint)"
+        return F.expr(f"struct(coalesce(min({number}), 0), coalesce(max({number}), -1))")
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> IdRange:
+        return cls(*rows.agg(cls.aggregate()).first()[0])
+
+    def overlaps(self, other: IdRange) -> bool:
+        return max(self.least, other.least) <= min(self.greatest, other.greatest)
+
+    def condition(self) -> str:
+        """SQL that holds for these ids as text. Text sorts like numbers only within one length."""
+        spans = ["startswith(trans_id, '-')"] if self.least < 0 else []
+        first = max(self.least, 0)
+        while first <= self.greatest:
+            last = min(10 ** len(str(first)) - 1, self.greatest)
+            spans.append(f"(trans_id >= '{first}' and trans_id <= '{last}')")
+            first = last + 1
+        return " or ".join(spans) or "false"
+
+
 @dataclass(frozen=True)
 class TableFolder:
     """Read-only tables kept as ``<path>/<table name>.parquet``."""
@@ -27,32 +59,42 @@ class TableFolder:
     spark: SparkSession
     path: str
 
+    def has_table(self, table: Table) -> bool:
+        return Folder(self.spark, self.path).holds(f"{table.name}.parquet")
+
     def paths(self, table: Table) -> list[str]:
         return [f"{self.path}/{table.name}.parquet"]
 
     def read(self, table: Table) -> DataFrame:
         return read_parquet(self.spark, table, self.paths(table))
 
+    def read_near(self, table: Table, ids: IdRange) -> DataFrame:
+        return self.read(table).where(ids.condition())
+
 
 @dataclass(frozen=True)
 class Part:
     """One Parquet folder of a table, the run that added it and, if it holds one day, that day.
 
-    ``rows`` is None for a linked folder that was not counted.
+    ``rows`` and ``ids`` are None where they were not measured. ``without`` names the files of the
+    folder that have since been rewritten.
     """
 
     path: str
     rows: int | None
     run: str
     day: str | None = None
+    ids: IdRange | None = None
+    without: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A warehouse as one commit left it. A table that was never written reads as empty.
+    """A warehouse as one commit left it. Its own tables read as empty until they are written.
 
-    ``runs`` maps each committed run to its last step. ``epoch`` is the version of the last reset.
-    ``committed_at`` is in whole seconds and differs from commit to commit, so it can name exports.
+    ``runs`` maps each committed run, the latest last, to its last step. ``epoch`` is the version of
+    the last reset. ``committed_at`` is in whole seconds and differs from commit to commit, so it
+    can name exports.
     """
 
     spark: SparkSession
@@ -74,7 +116,10 @@ class Snapshot:
         return self.read(table).count() if None in counts else sum(counts)
 
     def paths(self, table: Table, wanted: Callable[[Part], bool] | None = None) -> list[str]:
-        return [part.path for part in filter(wanted, self.parts.get(table.name, []))]
+        if table.is_external and not self.has_table(table):
+            raise LookupError(f"the table {table.name} was never brought into this warehouse")
+        parts = filter(wanted, self.parts.get(table.name, []))
+        return [path for part in parts for path in self._remaining(table, part)]
 
     def read(self, table: Table, wanted: Callable[[Part], bool] | None = None) -> DataFrame:
         return read_parquet(self.spark, table, self.paths(table, wanted))
@@ -88,5 +133,21 @@ class Snapshot:
         labels = {day.isoformat() for day in days}
         return self.read(table, lambda part: part.day in labels)
 
+    def read_near(self, table: Table, ids: IdRange) -> DataFrame:
+        """At least the rows with these ids.
+
+        Ids are issued in sequence, so older parts are not even opened, and the cost of a day's
+        load does not grow with the years stored.
+        """
+        nearby = self.read(table, lambda part: part.ids is None or part.ids.overlaps(ids))
+        return nearby.where(ids.condition())
+
+    def _remaining(self, table: Table, part: Part) -> list[str]:
+        if not part.without:
+            return [part.path]
+        uris = read_parquet(self.spark, table, [part.path]).inputFiles()
+        files = (unquote(uri).replace(":///", ":/", 1) for uri in uris)
+        return sorted(file for file in files if not file.endswith(part.without))
+
 
 Tables = TableFolder | Snapshot

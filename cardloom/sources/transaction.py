@@ -5,16 +5,22 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import Executor, Future
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
+from cardloom.functions.text import decoded_path
 from cardloom.schema import Table
-from cardloom.sources.tables import Part, Snapshot, read_parquet
+from cardloom.sources.filesystem import literal_path
+from cardloom.sources.scratch import Store
+from cardloom.sources.tables import IdRange, Part, Snapshot, read_parquet
+
+# A table that is appended to all the time is compacted when it has more parts than this.
+MAX_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -29,12 +35,14 @@ class Transaction:
     """Changes to a warehouse; see ``Warehouse.transaction``.
 
     Reads see ``base``, the state at the start. Writes start at once and run side by side; a step
-    that needs another's output waits for it with ``.result()``.
+    that needs another's output waits for it with ``.result()``. ``keep`` stores an intermediate
+    result that several steps read, until the transaction ends.
     """
 
-    def __init__(self, base: Snapshot, location: str, run: str, pool: Executor):
+    def __init__(self, base: Snapshot, location: str, run: str, pool: Executor, keep: Store):
         self.base = base
         self.spark = base.spark
+        self.keep = keep
         self._location = location
         self._run = run
         self._pool = pool
@@ -63,6 +71,49 @@ class Transaction:
         for part in filter(unwanted, self.base.parts.get(table.name, [])):
             parts.remove(part)
 
+    def take_out(self, table: Table, found: DataFrame) -> DataFrame:
+        """Stop listing the files that hold the stored rows ``found``; gives all their rows.
+
+        The caller appends those that are to stay. Only the names of these files are collected.
+        """
+        if found.isEmpty():
+            return read_parquet(self.spark, table, [])
+        files = [row[0] for row in _rows_per_file(found)]
+        rows, parts = read_parquet(self.spark, table, files), self._open(table)
+        sizes = dict(_rows_per_file(rows))
+        for part in self.base.parts[table.name]:
+            if inside := [file for file in files if f"{file}/".startswith(f"{part.path}/")]:
+                parts.remove(part)
+                left = part.rows and part.rows - sum(map(sizes.get, inside))
+                without = (*part.without, *(file.removeprefix(part.path) for file in inside))
+                if left != 0 and inside != [part.path]:
+                    parts.append(replace(part, rows=left, without=without))
+        return rows
+
+    def compact(self, table: Table, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Merge a table's small parts once it has too many; ``reduce`` may drop outdated rows.
+
+        A part joins the merge only if the smaller ones together reach half its size, so a row is
+        rewritten a logarithmic number of times. Linked folders and those of a day stay as they are.
+        """
+        listed = self._parts.get(table.name, [])
+        own = [
+            part
+            for part in self.base.parts.get(table.name, [])
+            if not (part.day or part.without) and part.path.startswith(f"{self._location}/")
+        ]
+        loose = sorted((part for part in own if part in listed), key=lambda part: part.rows)
+        if len(loose) < MAX_PARTS:
+            return
+        merged = loose[:2]
+        for part in loose[2:]:
+            if part.rows <= 2 * sum(smaller.rows for smaller in merged):
+                merged.append(part)
+        paths = (literal_path(part.path) for part in merged)
+        rows = self.spark.read.parquet(*paths, mergeSchema=True)
+        self.drop_parts(table, merged.__contains__)
+        self.append(table, reduce(rows) if reduce else rows.hint("rebalance"))
+
     def drop_everything(self) -> None:
         """Start a new epoch, in which no table exists, no file is loaded and no stream has run."""
         for known in (self._tables, self._parts, self._runs):
@@ -90,8 +141,8 @@ class Transaction:
         parts, path = self._open(table), self._new_folder(table.name)
 
         def write() -> Written:
-            seen = _write(rows, path, {"rows": F.expr("count(1)"), **figures})
-            self._list(parts, path, seen["rows"])
+            seen = _write(rows, path, _part_figures(table) | figures)
+            self._list(parts, path, seen["rows"], ids=seen.get("ids"))
             return Written(_read_back(rows, [path]), seen)
 
         return self.start(write)
@@ -140,19 +191,14 @@ class Transaction:
             # Rebalancing gathers each day into files of a good size, and splits a large day.
             dated.hint("rebalance", "day").write.partitionBy("day").parquet(path)
             stored = _read_back(dated, [path])
-            counts = dict(stored.groupBy("day").count().collect())
-            for day, count in counts.items():
-                self._list(parts, f"{path}/day={day}", count, day)
-            return Written(stored.drop("day"), counts)
+            figures = (figure.alias(name) for name, figure in _part_figures(table).items())
+            days = stored.groupBy("day").agg(*figures).collect()
+            for day in days:
+                self._list(parts, f"{path}/day={day.day}", **day.asDict())
+            return Written(stored.drop("day"), {"rows": sum(day.rows for day in days)})
 
         return self.start(write)
 
-    def keep(self, rows: DataFrame, name: str) -> DataFrame:
-        """Write an intermediate result that several steps read; it belongs to no table."""
-        path = self._new_folder(name)
-        rows.write.parquet(path)
-        return _read_back(rows, [path])
-
     def start(self, step: Callable[..., Any], *arguments: Any) -> Future:
         """Run a step beside the others. It may start writes, but must not wait for them."""
         future = self._pool.submit(inheritable_thread_target(self.spark)(step), *arguments)
@@ -169,11 +215,12 @@ class Transaction:
         for future in self._started:
             future.result()
         now = datetime.now().replace(microsecond=0)
+        earlier = {run: last for run, last in self._runs.items() if run != self._run}
         return Snapshot(
             self.spark,
             version=self.base.version + 1,
             epoch=self._epoch,
-            runs={**self._runs, self._run: step},
+            runs={**earlier, self._run: step},
             tables=self._tables,
             parts=self._parts,
             committed_at=max(now, self.base.committed_at + timedelta(seconds=1)),
@@ -183,9 +230,16 @@ class Transaction:
         self._tables[table.name] = table
         return self._parts.setdefault(table.name, [])
 
-    def _list(self, parts: list[Part], path: str, rows: int | None, day: str | None = None) -> None:
+    def _list(
+        self,
+        parts: list[Part],
+        path: str,
+        rows: int | None,
+        day: str | None = None,
+        ids: tuple[int, int] | None = None,
+    ) -> None:
         if rows != 0:
-            parts.append(Part(path, rows, self._run, day))
+            parts.append(Part(path, rows, self._run, day, ids and IdRange(*ids)))
 
     def _new_folder(self, name: str) -> str:
         return f"{self._location}/tables/{name}/{self.base.version + 1}-{uuid.uuid4().hex}"
@@ -198,6 +252,16 @@ def _check_columns(table: Table, rows: DataFrame) -> None:
         raise ValueError(f"rows for {table.name} lack the columns: {', '.join(wrong)}")
 
 
+def _part_figures(table: Table) -> dict[str, Column]:
+    ids = {"ids": IdRange.aggregate()} if "trans_id" in table.columns else {}
+    return {"rows": F.expr("count(1)"), **ids}
+
+
+def _rows_per_file(rows: DataFrame) -> list[Row]:
+    files = rows.select("_metadata.file_path").groupBy("file_path").count()
+    return files.select(decoded_path(F.col("file_path")), "count").collect()
+
+
 def _write(
     rows: DataFrame, path: str, figures: dict[str, Column], partition_by: str | None = None
 ) -> dict[str, Any]:

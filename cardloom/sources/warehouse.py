@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cardloom.schema import Table
 from cardloom.session import CONCURRENT_JOBS
 from cardloom.sources.filesystem import Folder, literal_path
-from cardloom.sources.scratch import scratch_folder
-from cardloom.sources.tables import Part, Snapshot, TableFolder, Tables
+from cardloom.sources.scratch import scratch_folder, temporary_tables
+from cardloom.sources.tables import IdRange, Part, Snapshot, TableFolder, Tables
 from cardloom.sources.transaction import Transaction
 
 log = logging.getLogger(__name__)
@@ -95,8 +95,8 @@ class Warehouse:
     @contextmanager
     def transaction(self, run: str, step: int = 0) -> Iterator[Transaction]:
         """Commit the changes made in the block together, or none if it or any write fails."""
-        with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-            txn = Transaction(self.snapshot(), self.location, run, pool)
+        with temporary_tables(self.spark) as keep, ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+            txn = Transaction(self.snapshot(), self.location, run, pool, keep)
             try:
                 yield txn
             finally:
@@ -124,7 +124,9 @@ class Warehouse:
     def _read_commit(self, version: int) -> Snapshot:
         def located(part: dict[str, Any]) -> Part:
             is_own = part["path"].startswith("tables/")
-            return Part(**part | ({"path": f"{self.location}/{part['path']}"} if is_own else {}))
+            path = f"{self.location}/{part['path']}" if is_own else part["path"]
+            ids, without = part.get("ids") and IdRange(*part["ids"]), tuple(part.get("without", ()))
+            return Part(**part | {"path": path, "ids": ids, "without": without})
 
         commit = json.loads(self._commits.read_text(_commit_name(version)))
         tables = {

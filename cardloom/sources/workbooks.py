@@ -6,16 +6,24 @@ packed or unpacked by one task, and Spark converts between cells and typed colum
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator, Mapping
-from itertools import chain, islice
+from itertools import batched, chain, islice
+from xml.etree.ElementTree import ParseError
+from zipfile import BadZipFile
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cardloom.functions.text import matches
+from cardloom.operators.joins import lookup
+from cardloom.schema import WORKBOOK_ROWS
 from cardloom.sources import sheet_xml
 from cardloom.sources.filesystem import Folder, first_row_number, literal_path
+from cardloom.sources.scratch import materialize
 
 ROWS_PER_WORKBOOK = 500_000
 _ROWS_PER_BATCH = 5_000
@@ -29,34 +37,51 @@ _MILLISECONDS_A_DAY = 86_400_000
 cloudpickle.register_pickle_by_value(sheet_xml)
 
 
-def read_workbooks(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """The first sheet of a workbook, or of each one in a folder, as ``columns`` (header to type).
+def read_sheet_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The first sheet of a workbook, or of each one in a folder, as untyped cells.
 
-    ``sheet_row`` orders the rows. A missing column, an empty cell and a value that does not fit
-    its type all read as null.
+    Gives ``sheet``, which is the ``row_id`` of the sheet's first row, ``date1904`` and ``cells``.
     """
-    names = list(columns)
-    raw = "sheet_row bigint, is_1904 boolean, cells array<string>"
+    schema = f"sheet long, row_id long, date1904 boolean, cells {WORKBOOK_ROWS.columns['cells']}"
+    layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def unpack(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in chain.from_iterable(batch.to_pylist() for batch in files):
-            book = sheet_xml.Workbook(file["content"])
-            rows = book.rows()
-            letters = {name: letter for letter, name in next(rows, {}).items()}
-            cells = ([row.get(letters.get(name), "") for name in names] for row in rows)
-            numbered = enumerate(cells, start=file["first_row"])
-            while batch := list(islice(numbered, _ROWS_PER_BATCH)):
-                yield pa.RecordBatch.from_pylist(
-                    [{"sheet_row": n, "is_1904": book.is_1904, "cells": row} for n, row in batch]
-                )
-
-    files = spark.read.load(literal_path(path), "binaryFile", pathGlobFilter="*.xlsx")
-    typed = (
-        f"{_from_cell(f'cells[{place}]', kind)} as `{name}`"
-        for place, (name, kind) in enumerate(columns.items())
-    )
+            try:
+                book = sheet_xml.Workbook(file["content"])
+                sheet = {"sheet": file["first_row"], "date1904": book.is_1904}
+                for batch in batched(enumerate(book.rows(), file["first_row"]), _ROWS_PER_BATCH):
+                    rows = [sheet | {"row_id": number, "cells": cells} for number, cells in batch]
+                    yield pa.RecordBatch.from_pylist(rows, layout)
+            except (AttributeError, BadZipFile, LookupError, ParseError, zlib.error) as error:
+                raise ValueError("not a readable workbook") from error
+
+    files = spark.read.load(literal_path(path), "binaryFile")
     contents = files.selectExpr("content", f"{first_row_number()} as first_row")
-    return contents.mapInArrow(unpack, raw).selectExpr("sheet_row", *typed)
+    return contents.mapInArrow(unpack, schema)
+
+
+def read_workbooks(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """The rows of ``read_sheet_rows`` below their headers, as ``columns`` (header to type).
+
+    ``sheet_row`` orders the rows. A missing column, an empty cell and a value that does not fit
+    its type all read as null.
+    """
+    rows = materialize(read_sheet_rows(spark, path), "cells")
+    headers = rows.where("row_id = sheet").selectExpr("sheet", "cells.value as header")
+    decimal = "string(try_cast(cell.value as decimal(38,19)))"
+    plain = f"coalesce(nullif(rtrim('.', rtrim('0', {decimal})), '0'), cell.value)"
+    value = f"case cell.kind when 'error' then null when 'number' then {plain} else cell.value end"
+
+    def typed(name: str, kind: str) -> str:
+        values = "cells.value" if kind == "double" else "values"
+        cell = f"get({values}, int(array_position(header, '{name}')) - 1)"
+        return f"{_from_cell(cell, kind)} as `{name}`"
+
+    body = lookup(rows, headers, "sheet", "inner", where="row_id != sheet")
+    return body.selectExpr("*", f"transform(cells, cell -> {value}) as values").selectExpr(
+        "row_id - 1 as sheet_row", *(typed(name, kind) for name, kind in columns.items())
+    )
 
 
 def write_workbooks(rows: DataFrame, path: str, rows_each: int = ROWS_PER_WORKBOOK) -> None:
@@ -77,7 +102,7 @@ def write_workbooks(rows: DataFrame, path: str, rows_each: int = ROWS_PER_WORKBO
 
     folder = Folder(rows.sparkSession, path)
     parts = [name for name in folder.names() if name.endswith(".txt")]
-    filled = [name for name in parts if folder.size_of(name)]
+    filled = [name for name in parts if folder.entry(name).size]
     for name in parts:
         final = name.replace(".txt", ".xlsx") if name in filled else f"_{name}"
         folder.publish(f"{folder.path}/{name}", final)
@@ -107,7 +132,7 @@ def _from_cell(cell: str, kind: str) -> str:
         whole = f"if({matches(cell, '-?[0-9]+([.]0*)?')}, substring_index({cell}, '.', 1), null)"
         return f"try_cast({whole} as bigint)"
     if kind in ("date", "timestamp_ntz"):
-        days = f"(double({cell}) + if(is_1904, 1462, 0))"
+        days = f"(double({cell}) + if(date1904, 1462, 0))"
         counted = f"{_DAY_ZERO} + {_MILLISECOND} * bigint(round({days} * {_MILLISECONDS_A_DAY}))"
         is_number = f"{matches(cell, '[0-9]+([.][0-9]+)?')} and double({cell}) < 2958466"
         return f"if({is_number}, cast({counted} as {kind}), try_cast({cell} as {kind}))"

@@ -10,19 +10,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.functions.times import time_slice
+from cardloom.operators.joins import lookup
 from cardloom.operators.marks import past_key_marks
 from cardloom.operators.picking import last_per_key
-from cardloom.operators.sequence import with_previous
+from cardloom.operators.sequence import with_next, with_previous
 from cardloom.schema import Table
 from cardloom.sources.extracts import stream_extracts
 from cardloom.sources.replay import Replay
+from cardloom.sources.tables import Snapshot
 from cardloom.sources.transaction import Transaction
 from cardloom.sources.warehouse import open_tables
+from cardloom.streaming.client_state import ClientState, clients_in
 from cardloom.streaming.runner import StreamJob
 
 _FOLLOWED = {"passport": "bigint", "passport_valid_to": "date", "phone": "string"}
 _NEEDED = ["client", "trans_date", *_FOLLOWED]
+_TIMES = ("start_date", "trans_date")
 _VERSION = {
     "client_id": "string",
     **_FOLLOWED,
@@ -30,44 +33,49 @@ _VERSION = {
     "end_date": "timestamp_ntz",
 }
 
-CURRENT_CONTACTS = Table("client_contacts", _VERSION)
 PAST_CONTACTS = Table("client_contacts_history", _VERSION)
-_LAST_SEEN = Table("client_contacts_state", {"client": "string", "trans_date": "timestamp_ntz"})
+# Each client's current version, with the time at which the client was last seen.
+_LATEST = ClientState(
+    Table(
+        "client_contacts",
+        {"client": "string", **_FOLLOWED, **dict.fromkeys(_TIMES, "timestamp_ntz")},
+    ),
+    order=["trans_date"],
+)
+
+
+def current_contacts(stored: Snapshot) -> DataFrame:
+    """Each client's current version, in the columns of ``PAST_CONTACTS``."""
+    return _LATEST.current(stored.read(_LATEST.table)).selectExpr(
+        "client as client_id", *_FOLLOWED, "start_date", "cast(null as timestamp_ntz) as end_date"
+    )
 
 
 def _apply_sightings(txn: Transaction, rows: DataFrame) -> None:
-    usable, seen = rows.dropna(subset=_NEEDED), txn.read(_LAST_SEEN)
-    times = usable.select(*_LAST_SEEN.columns).unionByName(seen)
-    txn.replace(_LAST_SEEN, times.groupBy("client").agg(F.expr("max(trans_date) as trans_date")))
-
-    fresh = past_key_marks(usable, "client", seen)
-    sightings = last_per_key(fresh, ["client", "trans_date"], ["row_id"]).select(_NEEDED)
-    current = txn.read(CURRENT_CONTACTS).selectExpr(
-        "client_id as client", "start_date as trans_date", *_FOLLOWED
+    """A sighting that differs from the one before opens a version, which the next such one ends."""
+    usable = rows.dropna(subset=_NEEDED)
+    latest = _LATEST.of(txn, clients_in(txn, usable))
+    fresh = past_key_marks(usable, "client", latest)
+    sightings = last_per_key(fresh, ["client", "trans_date"], ["row_id"]).selectExpr(
+        "client", *_FOLLOWED, "trans_date as start_date", "trans_date", "true as is_new"
     )
-    txn.drop(CURRENT_CONTACTS)
-    txn.distribute(
-        _versions(sightings.unionByName(current)),
-        {CURRENT_CONTACTS: "end_date is null", PAST_CONTACTS: "end_date is not null"},
+    known = txn.keep(sightings.unionByName(latest, allowMissingColumns=True))
+
+    compared = with_previous(known, ["client"], ["trans_date"], list(_FOLLOWED))
+    openings = compared.where(f"not (prev1 <=> struct({', '.join(_FOLLOWED)}))")
+    versions = with_next(openings.drop("trans_date"), ["client"], "start_date", ["start_date"])
+    last_seen = known.where("is_new").groupBy("client").agg(F.expr("max(trans_date) as trans_date"))
+    changed = lookup(versions, last_seen, "client", "inner").selectExpr(
+        *_LATEST.table.columns, "client as client_id", "next.start_date as end_date"
     )
-
-
-def _versions(sightings: DataFrame) -> DataFrame:
-    """A sighting that differs from the one before opens a version, which the next such one ends."""
-    slices = time_slice("trans_date")
-    openings = with_previous(sightings, ["client"], ["trans_date"], slices, list(_FOLLOWED))
-    openings = openings.where(f"not (prev1 <=> struct({', '.join(_FOLLOWED)}))").select(_NEEDED)
-    backwards = with_previous(openings, ["client"], [F.desc("trans_date")], -slices, ["trans_date"])
-    return backwards.selectExpr(
-        "client as client_id",
-        *_FOLLOWED,
-        "trans_date as start_date",
-        "prev1.trans_date as end_date",
+    txn.distribute(
+        changed, {_LATEST.table: "end_date is null", PAST_CONTACTS: "end_date is not null"}
     )
+    txn.compact(PAST_CONTACTS)
 
 
 def client_versions() -> StreamJob:
-    """Keep ``CURRENT_CONTACTS`` and ``PAST_CONTACTS`` up to date; late rows rewrite no history."""
+    """Keep ``current_contacts`` and ``PAST_CONTACTS`` up to date; late rows rewrite no history."""
     return StreamJob("client-versions", partial(stream_extracts, columns=_NEEDED), _apply_sightings)
 
 
@@ -77,4 +85,4 @@ def stream_client_versions(spark: SparkSession, location: str) -> DataFrame:
     A version starts at the transaction that first shows it, and ends where the next one starts.
     """
     warehouse = client_versions().replay(Replay.of_extracts(open_tables(spark, location)))
-    return warehouse.read(PAST_CONTACTS).unionByName(warehouse.read(CURRENT_CONTACTS))
+    return warehouse.read(PAST_CONTACTS).unionByName(current_contacts(warehouse.snapshot()))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardloom.operators.constraints import RowChecks
-from cardloom.plans.loading.facts import fact_side, to_facts, unseen_transactions
+from cardloom.plans.loading.facts import append_facts, fact_side, unseen_transactions
 from cardloom.schema import FACTS, LANDING, QUARANTINE, Table
 from cardloom.sources.extracts import stream_extracts
 from cardloom.sources.replay import Replay
@@ -20,8 +20,9 @@ FACTS_WITH_EXTRACT = Table(FACTS.name, {**FACTS.columns, "extract_date": "date"}
 def _append_facts(txn: Transaction, rows: DataFrame) -> None:
     complete, incomplete = RowChecks(LANDING, ("trans_id", "trans_date", "card")).split(rows)
     txn.append(QUARANTINE, incomplete)
-    unseen = unseen_transactions(fact_side(complete), txn.read(FACTS))
-    txn.append(FACTS, to_facts(unseen, "extract_date"))
+    append_facts(txn, unseen_transactions(fact_side(complete), txn.base), "extract_date")
+    txn.compact(QUARANTINE)
+    txn.compact(FACTS)
 
 
 def fact_ingest() -> StreamJob:

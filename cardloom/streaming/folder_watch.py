@@ -1,21 +1,31 @@
-"""Watch a folder and run the daily job on each extract that arrives."""
+"""Watch a folder and run the daily job on each extract that arrives.
+
+Spark's file stream takes a path only once and passes over hidden names, so it would lose a mended
+file. The folder is listed instead, and the ledger of deliveries tells what is new.
+"""
 
 from __future__ import annotations
 
-from datetime import timedelta
-from functools import partial
+import logging
+import time
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
 from cardloom.plans.fraud.rules import DEFAULT_RULES, Rules
 from cardloom.plans.loading.daily import run_daily
+from cardloom.plans.loading.increment import is_load
+from cardloom.plans.loading.ledger import settled_deliveries
 from cardloom.schema import REPORT
-from cardloom.sources.extracts import business_day, stream_extract_names
+from cardloom.sources.extracts import RefusedExtract, is_extract_name, named_day, read_extract
+from cardloom.sources.filesystem import Entry, Folder
 from cardloom.sources.replay import Replay
+from cardloom.sources.report_files import export_report
 from cardloom.sources.scratch import scratch_folder
 from cardloom.sources.warehouse import Warehouse, open_tables
-from cardloom.streaming.runner import deliver_with_restart, start_stream
+
+log = logging.getLogger(__name__)
 
 
 def watch_folder(
@@ -25,27 +35,49 @@ def watch_folder(
     rules: Rules = DEFAULT_RULES,
     poll: timedelta | None = None,
     export_as: str = "csv",
-) -> StreamingQuery:
+) -> None:
     """Take each new extract file through load, fraud report and export, once and oldest first.
 
-    Every file is a commit of its own, so after a stop the watch goes on with the first file that
-    was not completed. See ``start_stream`` for ``poll``.
+    Looks again every ``poll``, or without it takes what has arrived and then ends. Every file is a
+    commit of its own, so after a stop the watch goes on with the first that was not completed. A
+    refused file is recorded and holds up no other. Subfolders and other types are passed over.
     """
-
-    def load_arrivals(arrivals: DataFrame, _batch_id: int) -> None:
-        # One name for each extract that has come since the last batch.
-        names = [row.name for row in arrivals.distinct().collect()]
-        for name in sorted(names, key=lambda name: (business_day(name), name)):
-            run_daily(f"{folder}/{name}", warehouse, report_folder, rules, export_as=export_as)
-
-    arrivals = stream_extract_names(warehouse.spark, folder)
-    return start_stream(arrivals, warehouse, "folder-watch", load_arrivals, poll)
+    stored = warehouse.snapshot()
+    if is_load(next(reversed(stored.runs), "")):
+        export_report(stored.read(REPORT), report_folder, stored.committed_at, export_as)
+    while True:
+        for path in _new_extracts(Folder(warehouse.spark, folder), warehouse):
+            try:
+                run_daily(path, warehouse, report_folder, rules, export_as=export_as)
+            except RefusedExtract as refusal:
+                log.warning("%s is refused: %s", path, refusal)
+        if poll is None:
+            return
+        time.sleep(poll.total_seconds())
 
 
 def folder_watch_report(spark: SparkSession, location: str) -> DataFrame:
-    """The fraud report after the archived extracts arrive in a watched folder, across a restart."""
+    """The fraud report after the archived extracts arrive in a watched folder, across restarts."""
     files = Replay.of_extracts(open_tables(spark, location))
     warehouse, reports = Warehouse.scratch(spark), scratch_folder(spark, "reports")
-    watch = partial(watch_folder, files.inbox, warehouse, reports, DEFAULT_RULES)
-    deliver_with_restart(files, watch)
+    for _ in files:
+        watch_folder(files.inbox, Warehouse(spark, warehouse.location), reports)
     return warehouse.read(REPORT)
+
+
+def _new_extracts(folder: Folder, warehouse: Warehouse) -> list[str]:
+    """The paths of the extracts that the ledger does not know, by business day and arrival."""
+
+    def turn(file: Entry) -> tuple:
+        try:
+            path = f"{folder.path}/{file.name}"
+            day = named_day(file.name) or read_extract(warehouse.spark, path).day
+        except RefusedExtract:
+            day = date.min
+        return day, file.modified, file.name
+
+    present = {file.stamp: file for file in folder.entries() if is_extract_name(file.name)}
+    recorded = settled_deliveries(warehouse.snapshot()).select("delivery_id")
+    for row in recorded.where(F.col("delivery_id").isin(list(present))).collect():
+        present.pop(row.delivery_id, None)
+    return [f"{folder.path}/{file.name}" for file in sorted(present.values(), key=turn)]

@@ -34,7 +34,11 @@ class StreamJob:
     def start(
         self, folder: str, warehouse: Warehouse, poll: timedelta | None = None
     ) -> StreamingQuery:
-        """Start or resume the job; see ``start_stream`` for ``poll``."""
+        """Start or resume the job.
+
+        It looks for new files every ``poll``, or without it takes what has arrived and then ends.
+        The checkpoint lies in the warehouse and belongs to its epoch, so a reset forgets it.
+        """
 
         def commit_batch(rows: DataFrame, batch_id: int) -> None:
             run = f"stream:{self.name}"
@@ -42,40 +46,21 @@ class StreamJob:
                 with warehouse.transaction(run, batch_id) as txn:
                     self.apply(txn, rows)
 
-        rows = self.read(warehouse.spark, folder)
-        return start_stream(rows, warehouse, self.name, commit_batch, poll)
+        checkpoint = f"{warehouse.location}/streams/{warehouse.snapshot().epoch}/{self.name}"
+        writer = self.read(warehouse.spark, folder).writeStream.foreachBatch(commit_batch)
+        writer = writer.option("checkpointLocation", checkpoint)
+        if poll is None:
+            return writer.trigger(availableNow=True).start()
+        return writer.trigger(processingTime=f"{poll.total_seconds():.3f} seconds").start()
 
     def replay(self, files: Replay) -> Warehouse:
-        """A scratch warehouse after the job has taken these files as they arrive."""
+        """A scratch warehouse after the job has taken these files one by one, across a restart."""
         warehouse = Warehouse.scratch(files.spark)
-        deliver_with_restart(files, lambda poll: self.start(files.inbox, warehouse, poll))
+        for share in (len(files) // 2, len(files)):
+            query = self.start(files.inbox, warehouse, timedelta(0))
+            try:
+                for _ in islice(files, share):
+                    query.processAllAvailable()
+            finally:
+                query.stop()
         return warehouse
-
-
-def start_stream(
-    rows: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    on_batch: Callable[[DataFrame, int], None],
-    poll: timedelta | None,
-) -> StreamingQuery:
-    """Look for new files every ``poll``, or without it take what has arrived and then end.
-
-    The checkpoint lies in the warehouse and belongs to its epoch, so a reset forgets it.
-    """
-    checkpoint = f"{warehouse.location}/streams/{warehouse.snapshot().epoch}/{name}"
-    writer = rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    if poll is None:
-        return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=f"{poll.total_seconds():.3f} seconds").start()
-
-
-def deliver_with_restart(files: Replay, start: Callable[[timedelta], StreamingQuery]) -> None:
-    """Hand a stream the files one by one, stopping it half way and resuming from its checkpoint."""
-    for share in (len(files) // 2, len(files)):
-        query = start(timedelta(0))
-        try:
-            for _ in islice(files, share):
-                query.processAllAvailable()
-        finally:
-            query.stop()

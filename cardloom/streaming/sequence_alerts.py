@@ -17,13 +17,14 @@ from cardloom.functions.money import finite
 from cardloom.operators.constraints import RowChecks
 from cardloom.operators.marks import past_key_marks
 from cardloom.operators.picking import first_per_key
-from cardloom.operators.sequence import with_previous_in_time
+from cardloom.operators.sequence import with_previous
 from cardloom.plans.fraud.rules import DEFAULT_RULES, Rules
 from cardloom.schema import RECEIVED, Table
 from cardloom.sources.extracts import stream_extracts
 from cardloom.sources.replay import Replay
 from cardloom.sources.transaction import Transaction
 from cardloom.sources.warehouse import open_tables
+from cardloom.streaming.client_state import ClientState, clients_in
 from cardloom.streaming.runner import StreamJob
 
 _ORDER = ["trans_date", "trans_id"]
@@ -76,25 +77,22 @@ class _SequenceAlerts:
 
     def _apply(self, txn: Transaction, rows: DataFrame) -> None:
         needed = {name: RECEIVED.columns[name] for name in (*_TRANSACTION, *self.inputs)}
-        tails = Table(f"{self.alerts.name}_state", needed)
-        stored = txn.read(tails)
+        tails = ClientState(Table(f"{self.alerts.name}_state", needed), _ORDER, self.depth)
         # Not dropna: an amount that is not a number keeps its place, and so breaks a run.
         usable = rows.where(RowChecks(RECEIVED, list(needed)).passed())
+        stored = tails.of(txn, clients_in(txn, usable))
         fresh = past_key_marks(usable, "client", stored)
-        known = (
-            first_per_key(fresh, ["client", *_ORDER], ["row_id"])
-            .unionByName(stored, allowMissingColumns=True)
-            .withColumns({name: F.expr(sql) for name, sql in self.compared.items()})
-        )
+        firsts = first_per_key(fresh, ["client", *_ORDER], ["row_id"])
+        known = txn.keep(firsts.unionByName(stored, allowMissingColumns=True))
+        is_new = F.expr("extract_date is not null")
+        txn.append(tails.table, tails.current(known.where(is_new).select(*needed)))
+
+        compared = known.withColumns({name: F.expr(sql) for name, sql in self.compared.items()})
         carry = [*_ORDER, *self.compared]
-        examined = with_previous_in_time(known, rows, ["client"], _ORDER, carry, self.depth).select(
-            *needed,
-            *(F.expr(sql).alias(name) for name, sql in self.evidence.items()),
-            (self.rule() & F.expr("extract_date is not null")).alias("is_new_alert"),
-            "is_tail",
-        )
-        txn.drop(tails)
-        txn.distribute(examined, {self.alerts: "is_new_alert", tails: "is_tail"})
+        examined = with_previous(compared, ["client"], _ORDER, carry, self.depth)
+        evidence = (F.expr(sql).alias(name) for name, sql in self.evidence.items())
+        txn.append(self.alerts, examined.where(self.rule() & is_new).select(*needed, *evidence))
+        txn.compact(self.alerts)
 
 
 def city_hop_alerts(rules: Rules = DEFAULT_RULES) -> StreamJob:

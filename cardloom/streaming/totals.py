@@ -60,7 +60,7 @@ def terminal_hours() -> StreamJob:
 
 def _add_to_hours(txn: Transaction, rows: DataFrame) -> None:
     usable = rows.dropna(subset=["trans_id", "trans_date", "terminal"])
-    unseen = unseen_transactions(usable, txn.read(_COUNTED_IDS)).select(
+    unseen = unseen_transactions(usable, txn.base, stored=_COUNTED_IDS).select(
         F.expr("string(trans_id) as trans_id"),
         "trans_date",
         "terminal",
@@ -81,6 +81,7 @@ def _add_to_hours(txn: Transaction, rows: DataFrame) -> None:
         )
     )
     txn.append_by_day(TERMINAL_HOURS, totals, "hour_start", replacing=days)
+    txn.compact(_COUNTED_IDS)
 
 
 def expiry_alerts(dimensions: Tables) -> StreamJob:
@@ -121,6 +122,7 @@ def _add_to_alerts(holders: DataFrame, txn: Transaction, facts: DataFrame) -> No
         )
     )
     txn.append_by_day(EXPIRY_ALERTS, alerts, "fraud_day", replacing=days)
+    txn.compact(_COUNTED_FACTS)
 
 
 def stream_terminal_hours(spark: SparkSession, location: str) -> DataFrame:

@@ -19,6 +19,12 @@ _BAD_CELLS = [
     *("NaN", "4.53E+09", "1,5", "-0", "007", " 1", "1.234", "9" * 19, "٣", "5\r"),
     *("2025-02-29", "1899-12-31", "2024-3-1", "2024-03-01 24:00:00", "2024-03-01 10:00:60"),
 ]
+_NUMERALS = ["4.53E+09", "12.0", "1.5", "-0", "1E-30", "1E+15", "60", "60.999999", "2958465.999999"]
+_ODD_CELLS = [
+    *(("number", numeral) for numeral in [*_NUMERALS, "45352.503472222219", "9" * 15]),
+    *(("text", text) for text in ["", *_BAD_CELLS[:5]]),
+    *(None, (None, None), ("error", "#N/A"), ("boolean", "1")),
+]
 _NUDGES = [timedelta(0)] * 6 + [timedelta(seconds=1), timedelta(microseconds=1)]
 _GAPS = [timedelta(minutes=minutes) + nudge for minutes in (0, 10, 60) for nudge in _NUDGES[-3:]]
 
@@ -63,6 +69,7 @@ def odd_rows(seed):
         tables[dimension.current.name] = maker.current_rows(dimension)
         tables[dimension.history.name] = maker.history_rows(dimension)
     tables["src_increment"] += maker.resent(tables["fact_transactions"][:80])
+    tables["workbook_files"], tables["workbook_rows"] = maker.workbooks()
     for rows in tables.values():
         maker.shuffle(rows)
     return tables
@@ -153,6 +160,45 @@ class _Maker(random.Random):
         line_ids = sorted(self.sample(range(-100, 10**6), len(named)))
         return [(line_id, *line) for line_id, line in zip(line_ids, named)]
 
+    def sheet(self, size):
+        """Columns in any order, one of them without a name."""
+        columns = self.sample([*HEADER_NAMES, None], len(HEADER_NAMES) + 1)
+        rows = [[name and ("text", HEADER_NAMES[name]) for name in columns]]
+        for _ in range(size):
+            row = self.delivery(datetime(2024, 3, 10), 0.005) | {None: "a note"}
+            row["trans_date"] = row["trans_date"] and row["trans_date"].replace(microsecond=0)
+            row["trans_id"] = self.randrange(150)
+            cells = [("text", office_line(row, [name])) for name in columns]
+            cells[self.randrange(len(cells))] = self.choice(_ODD_CELLS)
+            rows.append(cells)
+        beside = [None if name else ("text", "only a note") for name in columns]
+        return [*rows, [], beside, rows[0], rows[-1], rows[-1][:7]]
+
+    def workbooks(self):
+        first, other = self.sheet(300), self.sheet(60)
+        deliveries = [
+            ("Книга 2024-02-30.xlsx", False, first),
+            ("Книга 2024-02-30.xlsx", False, first),
+            ("Книга 2024-02-30.xlsx", True, first),
+            ("Книга 2024-02-30.xlsx", False, [first[0], *reversed(first[1:])]),
+            ("_copy 10032024.XLSX", False, first),
+            ("mended.xlsx", False, [other[0][2:], *other[1:]]),
+            ("mended.xlsx", False, [[*other[0], ("text", "city")], *other[1:]]),
+            ("mended.xlsx", False, other),
+            ("mended.xlsx", False, other),
+            ("header only.xlsx", False, other[:1]),
+            ("~$no rows.xlsx", False, []),
+            ("old/a.xlsx", False, self.sheet(3)),
+            ("a.xlsx.part", False, self.sheet(3)),
+        ]
+        files, rows = [], []
+        for number, (name, date1904, sheet) in zip(self.sample(range(99), 99), deliveries):
+            files.append((number, name, datetime(2024, 3, self.choice([11, 12, 14])), date1904))
+            rows += [(number, 2, cells) for cells in self.sheet(1)]
+            rows += [(number, 1, cells) for cells in sheet]
+        row_ids = sorted(self.sample(range(-100, 10**6), len(rows)))
+        return files, [(row_id, *row) for row_id, row in zip(row_ids, rows)]
+
     def facts(self):
         rows = [
             {name: self.pick(name, 0.05) for name in FACTS.columns if name in _POOL_OF}

@@ -10,26 +10,23 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from cardloom.schema import (
-    CHARGEBACKS,
-    EXTRACT_LINES,
-    HEADER_NAMES,
-    LANDING,
-    RECEIVED,
-    STAR_TABLES,
-    Table,
-)
-
-GIVEN_TABLES = (RECEIVED, EXTRACT_LINES, CHARGEBACKS, *STAR_TABLES)
+from cardloom.schema import EXTERNAL_TABLES, HEADER_NAMES, LANDING, RECEIVED, STAR_TABLES, Table
+
+GIVEN_TABLES = (RECEIVED, *EXTERNAL_TABLES, *STAR_TABLES)
 HEADER = ";".join(HEADER_NAMES.values())
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "boolean": pa.bool_(),
+    "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(18,2)": pa.decimal128(18, 2),
+    "array<struct<kind:string,value:string>>": pa.list_(
+        pa.struct({"kind": pa.string(), "value": pa.string()})
+    ),
 }
 
 

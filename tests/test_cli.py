@@ -34,9 +34,12 @@ def test_queries_are_listed_with_their_purpose(capsys):
     assert all(len(line.split()) > 3 for line in lines)
 
 
-def test_an_extract_without_a_day_in_its_name_is_refused(warehouse, reports):
-    with pytest.raises(ValueError, match="business day"):
-        run("daily", "extract.parquet", warehouse.location, reports)
+def test_a_refused_extract_fails_the_command_and_is_shown(warehouse, inbox, reports, capsys):
+    (inbox / "cut.parquet").write_text("made-up content that is no Parquet")
+    with pytest.raises(ValueError, match="unreadable"):
+        run("daily", inbox / "cut.parquet", warehouse.location, reports)
+    run("deliveries", warehouse.location)
+    assert "|cut.parquet|refused|" in capsys.readouterr().out
 
 
 def test_a_query_takes_its_arguments_by_name(spark, tmp_path):
@@ -75,7 +78,7 @@ def test_from_a_backfill_through_daily_runs_to_a_query(warehouse, inbox, reports
     run("ledger", warehouse.location)
     run("unused", warehouse.location, "--keep-versions", 1)
     shown = capsys.readouterr().out
-    assert "2024-03-02" in shown and "/tables/loaded_rows/" in shown
+    assert "2024-03-02" in shown and "/tables/meta_increment/" in shown
 
 
 def test_from_adopted_tables_through_repairs_to_alerts(warehouse, inbox, reports, tmp_path):
@@ -85,7 +88,8 @@ def test_from_adopted_tables_through_repairs_to_alerts(warehouse, inbox, reports
     correction = write_extract(tmp_path, "03-01", [delivery(1, "02-02", amount=7.0)])
     run("correct", correction, warehouse.location)
     assert values(warehouse.read(FACTS), "trans_id", "amt") == [("1", 7)]
-    run("report", warehouse.location, warehouse.location, reports)
+    for _ in range(2):
+        run("report", warehouse.location, warehouse.location, reports)
     assert values(warehouse.read(REPORT), "fraud_type") == ["expired_passport"]
 
     pq.write_table(arrow_table(FACTS.columns, [fact(2, "03-05")]), inbox / "facts.parquet")

@@ -7,6 +7,7 @@ import pytest
 from cardloom.plans.fraud.rules import Rules
 from cardloom.plans.loading.backfill import backfill
 from cardloom.plans.loading.daily import run_daily
+from cardloom.plans.loading.facts import merge_corrections
 from cardloom.plans.loading.increment import load_extract
 from cardloom.plans.loading.reset import adopt_tables, reset_warehouse
 from cardloom.plans.loading.restart import DrillFailure, fail_before_facts
@@ -188,6 +189,24 @@ def test_rules_look_back_into_adopted_facts_also_after_their_limits_change(
     ]
 
 
+def test_the_next_load_sees_a_correction(spark, warehouse, files, inbox, reports):
+    run_daily(files[0], warehouse, str(reports))
+    correction = write_extract(inbox, "03-01", [delivery(2, "03-01 23:30", amount=500.0)])
+    merge_corrections(warehouse, read_extract(spark, correction).rows)
+    run_daily(files[1], warehouse, str(reports))
+    assert values(warehouse.read(REPORT), "fraud_type") == ["city_hop", "expired_account"]
+
+
+def test_an_infinite_amount_can_fall_but_one_that_is_no_number_cannot(warehouse, inbox, reports):
+    rows = []
+    for first in ("inf", "nan"):
+        for amount, result in ((float(first), "REJECT"), (500.0, "REJECT"), (100.0, "SUCCESS")):
+            attempt = {"client": first, "phone": first, "amount": amount, "oper_result": result}
+            rows.append(delivery(len(rows), "03-01", **attempt))
+    run_daily(write_extract(inbox, "03-01", rows), warehouse, str(reports))
+    assert values(warehouse.read(REPORT), "fraud_type", "phone") == [("decline_run", "inf")]
+
+
 def test_a_placeholder_for_an_unknown_time_stops_no_load(warehouse, inbox, reports):
     for number, day in enumerate(("03-01", "03-02")):
         row = delivery(number, None, trans_date=datetime(1, 1, 1, number), city=day, terminal=day)

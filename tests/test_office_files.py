@@ -2,6 +2,9 @@
 
 from datetime import date
 
+import pytest
+
+from cardloom.plans.history.timelines import history_interval_audit
 from cardloom.plans.loading.reset import adopt_tables
 from cardloom.plans.offices.intake import REJECTED_LINES
 from cardloom.plans.offices.load import (
@@ -93,3 +96,35 @@ def test_the_exported_report_looks_back_into_stored_facts(spark, tmp_path):
         ("decline_run", at("03-01 00:10")),
         ("expired_account", at("03-01 12:00")),
     ]
+
+
+def test_a_late_row_that_makes_a_stored_transaction_a_hop_reports_it(spark, tmp_path):
+    stored = [fact(1, "02-28 00:20"), fact(2, "02-28 00:30", terminal="T2")]
+    texts = [HEADER, office_line(delivery(3, "02-27 23:50", terminal="T2", city="South"))]
+    lines = [(number, "2024-03-01.csv", text) for number, text in enumerate(texts)]
+    location = write_tables(tmp_path, extract_lines=lines, **star_of(stored))
+    report = extract_files_to_report(spark, location)
+    assert values(report, "fraud_dt", "report_dt") == [(at("02-28 00:20"), at("03-02"))]
+
+
+def test_hidden_empty_and_mended_files_are_not_lost(warehouse, inbox):
+    write_file(inbox / "_b_2024-03-01.csv", HEADER, delivery(1, "03-01"))
+    write_file(inbox / "zero.csv")
+    load_office_files(str(inbox), warehouse)
+    files = values(warehouse.read(OFFICE_FILES), "file_name", "status")
+    assert files == [("_b_2024-03-01.csv", "new"), ("zero.csv", "bad_header")]
+    write_file(inbox / "_b_2024-03-01.csv", HEADER, delivery(1, "03-01"), delivery(2, "03-01"))
+    load_office_files(str(inbox), warehouse)
+    facts = values(warehouse.read(FACTS_WITH_FILE), "trans_id", "file_name")
+    assert facts == [("1", "_b_2024-03-01.csv"), ("2", "_b_2024-03-01.csv")]
+
+
+@pytest.mark.parametrize("hours", [(8, 18), (18, 8)])
+def test_the_later_transaction_of_a_day_wins_in_either_order(spark, warehouse, inbox, hours):
+    for hour in hours:
+        sent = delivery(hour, f"03-01 {hour:02}:00", phone=f"+0 {hour}")
+        write_file(inbox / f"2024-03-01 office {hour}.csv", HEADER, sent)
+        load_office_files(str(inbox), warehouse)
+    current = values(warehouse.read(CLIENTS.current), "phone", "create_dt", "update_dt")
+    assert current == [("+0 18", at("03-01"), None)]
+    assert history_interval_audit(spark, warehouse.location).isEmpty()

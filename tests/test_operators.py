@@ -12,7 +12,13 @@ from cardloom.operators.components import component_roots
 from cardloom.operators.joins import lookup
 from cardloom.operators.periods import merge_periods
 from cardloom.operators.picking import first_per_key, last_per_key
-from cardloom.operators.sequence import last_rows, running_totals, with_previous, with_row_numbers
+from cardloom.operators.sequence import (
+    last_rows,
+    running_totals,
+    with_next,
+    with_previous,
+    with_row_numbers,
+)
 from cardloom.operators.similarity import near_rows
 from cardloom.operators.temporal_joins import VersionIndex, intersect_periods
 from tests.support import assert_same_rows, at, frame, values
@@ -37,18 +43,27 @@ def sequence(spark):
     return frame(spark, columns, [*rows, ("lone", 5, 300)])
 
 
+def flat(rows, *neighbours):
+    return rows.selectExpr("number", *(f"{name}.number as {name}" for name in neighbours))
+
+
 @pytest.mark.parametrize("depth", [1, 2, 3])
 def test_sliced_lags_equal_the_plain_window(sequence, depth):
     order = ["position", "number"]
     plain = Window.partitionBy("key").orderBy(*order)
     lags = {f"prev{n}": F.lag(F.struct("number"), n).over(plain) for n in range(1, depth + 1)}
-    is_tail = F.lead("number", depth).over(plain).isNull()
-    expected = sequence.withColumns(lags | {"is_tail": is_tail})
-    sliced = with_previous(sequence, ["key"], order, F.expr("position div 10"), ["number"], depth)
-    flat = ["number", "is_tail", *(f"{name}.number as {name}" for name in lags)]
-    assert_same_rows(sliced.selectExpr(*flat), expected.selectExpr(*flat))
-    tails = expected.where("is_tail").select(sequence.columns)
-    assert_same_rows(last_rows(sequence, ["key"], order, depth), tails)
+    sliced = with_previous(sequence, ["key"], order, ["number"], depth)
+    assert_same_rows(flat(sliced, *lags), flat(sequence.withColumns(lags), *lags))
+    tails = sequence.withColumn("later", F.lead("number", depth).over(plain)).where("later is null")
+    assert_same_rows(last_rows(sequence, ["key"], order, depth), tails.drop("later"))
+
+
+def test_sliced_leads_equal_the_plain_window(sequence):
+    moment = "timestamp_ntz'2024-03-01' + make_dt_interval(0, 0, 0, position * 30 + number / 1000)"
+    timed = sequence.withColumn("moment", F.expr(moment))
+    plain = F.lead(F.struct("number")).over(Window.partitionBy("key").orderBy("moment"))
+    sliced = with_next(timed, ["key"], "moment", ["number"])
+    assert_same_rows(flat(sliced, "next"), flat(timed.withColumn("next", plain), "next"))
 
 
 def test_sliced_running_totals_equal_the_plain_window(sequence):

@@ -16,11 +16,13 @@ from cardloom.plans.history import sql as history_sql
 from cardloom.plans.loading import (
     backfill,
     daily,
+    deliveries,
     dimensions,
     facts,
     increment,
     reset,
     restart,
+    rollback,
     staging,
     upkeep,
 )
@@ -56,6 +58,8 @@ STATEMENTS = {
     increment.warehouse_increment_load: loading_sql.WAREHOUSE_INCREMENT_LOAD_SQL,
     reset.warehouse_reset: loading_sql.WAREHOUSE_RESET_SQL,
     restart.load_restart_recovery: loading_sql.LOAD_RESTART_RECOVERY_SQL,
+    deliveries.delivery_ledger_load: loading_sql.DELIVERY_LEDGER_LOAD_SQL,
+    rollback.warehouse_rollback: loading_sql.WAREHOUSE_ROLLBACK_SQL,
     staging.landing_replace: loading_sql.LANDING_REPLACE_SQL,
     staging.increment_staging: loading_sql.INCREMENT_STAGING_SQL,
     staging.increment_mark_ledger: loading_sql.INCREMENT_MARK_LEDGER_SQL,

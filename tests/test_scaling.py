@@ -9,14 +9,9 @@ from pyspark.sql import functions as F
 
 from cardloom.catalog import all_queries
 from cardloom.operators.joins import lookup
-from cardloom.operators.sequence import (
-    last_rows,
-    running_totals,
-    with_previous,
-    with_previous_in_time,
-)
+from cardloom.operators.sequence import last_rows, running_totals, with_previous
 from cardloom.plans.loading.facts import unseen_transactions
-from cardloom.schema import FACTS
+from cardloom.plans.star import client_transactions
 from cardloom.sources.extracts import read_archive
 from cardloom.sources.warehouse import open_tables
 
@@ -56,25 +51,46 @@ def plan_of(result, capsys):
     return capsys.readouterr().out
 
 
+def large_shuffles(result):
+    """The numbers of rows in those shuffles that move at least half as many as the result has."""
+
+    def moved(node):
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from moved(node.plan())
+        for place in range(node.children().size()):
+            yield from moved(node.children().apply(place))
+
+    rows = len(result.collect())
+    plan = result._jdf.queryExecution().executedPlan().executedPlan()
+    return [count for count in moved(plan) if count >= rows / 2]
+
+
 def test_a_hot_key_is_spread_in_sequence_rules(skewed):
-    slices = F.expr("position div 200")
-    sequenced = with_previous(skewed, ["key"], ["position"], slices, ["position"], depth=2)
+    sequenced = with_previous(skewed, ["key"], ["position"], ["position"], depth=2)
     assert largest_share(sequenced) < 0.08
 
 
 @pytest.mark.parametrize("hot_second", ["position", "45000"])
-def test_a_hot_key_is_spread_even_if_posted_at_one_instant(skewed, capsys, hot_second):
+def test_a_hot_key_is_spread_even_if_posted_at_one_instant(skewed, hot_second):
     elapsed = f"make_dt_interval(0, 0, 0, if(key = 0, {hot_second}, position))"
     rows = skewed.selectExpr("*", f"timestamp_ntz'2024-03-01' + {elapsed} as moment")
     order = ["moment", "position"]
-    sequenced = with_previous_in_time(rows, rows, ["key"], order, ["position"], depth=2)
+    sequenced = with_previous(rows, ["key"], order, ["position"], depth=2)
     found = sequenced.selectExpr(*rows.columns, "prev2.position as earlier")
-    assert ("rangepartitioning" in plan_of(found, capsys)) == (hot_second != "position")
     assert largest_share(found) < 0.08
     plain = F.lag("position", 2).over(Window.partitionBy("key").orderBy(*order))
     assert found.exceptAll(rows.withColumn("earlier", plain)).isEmpty()
 
 
+def test_the_sequence_rules_shuffle_the_facts_four_times_at_most(cluster_like, sample, skewed):
+    activity = client_transactions(open_tables(cluster_like, sample))
+    assert len(large_shuffles(activity)) == 3
+    (only,) = large_shuffles(with_previous(skewed, ["key"], ["position"], ["position"], depth=2))
+    assert only < 1.05 * ROWS
+
+
 def test_a_hot_key_is_spread_in_running_totals(skewed):
     slices = F.expr("position div 200")
     assert largest_share(running_totals(skewed, ["key"], ["position"], slices, n=F.lit(1))) < 0.08
@@ -93,7 +109,7 @@ def test_the_last_rows_of_a_key_are_chosen_before_the_shuffle(skewed, capsys):
 
 def test_a_load_reads_only_the_nearby_ids_of_the_stored_facts(spark, sample, capsys):
     tables = open_tables(spark, sample)
-    plan = plan_of(unseen_transactions(read_archive(tables), tables.read(FACTS)), capsys)
+    plan = plan_of(unseen_transactions(read_archive(tables), tables), capsys)
     assert "GreaterThanOrEqual(trans_id," in plan
     assert "ReadSchema: struct<trans_id:string>" in plan
 
@@ -112,4 +128,6 @@ def test_a_load_reads_only_the_nearby_ids_of_the_stored_facts(spark, sample, cap
 )
 def test_joins_go_by_key_and_force_no_broadcast(cluster_like, sample, capsys, name):
     plan = plan_of(all_queries()[name](cluster_like, sample), capsys)
-    assert not re.search("Broadcast|CartesianProduct|EvalPython", plan)
+    assert not re.search("NestedLoop|CartesianProduct|EvalPython", plan)
+    # The places at which busy keys are cut are a few per task, however many rows there are.
+    assert all("_cuts" in sent for sent in re.findall(r"\) BroadcastExchange\n(.*)", plan))

@@ -7,13 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardloom.plans.loading.reset import reset_warehouse
-from cardloom.schema import FACTS, QUARANTINE, RECEIVED, REPORT
+from cardloom.schema import FACTS, LANDING, QUARANTINE, RECEIVED, REPORT
+from cardloom.sources import transaction
 from cardloom.sources.extracts import Extract, write_extract_workbooks
 from cardloom.sources.replay import Replay
 from cardloom.sources.report_files import read_export
 from cardloom.sources.warehouse import Warehouse, open_tables
 from cardloom.streaming import sql
-from cardloom.streaming.client_versions import CURRENT_CONTACTS, PAST_CONTACTS, client_versions
+from cardloom.streaming.client_versions import PAST_CONTACTS, client_versions, current_contacts
 from cardloom.streaming.facts import FACTS_WITH_EXTRACT, fact_ingest
 from cardloom.streaming.folder_watch import watch_folder
 from cardloom.streaming.runner import StreamJob
@@ -52,7 +53,7 @@ def catch_up(job, folder, warehouse):
         (fact_ingest(), [FACTS_WITH_EXTRACT], sql.STREAM_FACT_INGEST_SQL),
         (city_hop_alerts(), [HOP_ALERTS], sql.STREAM_CITY_HOP_SQL),
         (decline_run_alerts(), [RUN_ALERTS], sql.STREAM_DECLINE_RUN_SQL),
-        (client_versions(), [CURRENT_CONTACTS, PAST_CONTACTS], sql.STREAM_CLIENT_VERSIONS_SQL),
+        (client_versions(), [current_contacts, PAST_CONTACTS], sql.STREAM_CLIENT_VERSIONS_SQL),
         (terminal_hours(), [TERMINAL_HOURS], sql.STREAM_TERMINAL_HOURS_SQL),
     ],
     ids=["facts", "hops", "runs", "versions", "hours"],
@@ -61,8 +62,9 @@ def test_extracts_that_arrive_together_give_the_same(spark, warehouse, odd, job,
     files = Replay.of_extracts(open_tables(spark, odd))
     assert len(list(files)) > 1
     catch_up(job, files.inbox, warehouse)
-    assert warehouse.snapshot().version == 1
-    first, *others = (bag(warehouse.read(table)) for table in tables)
+    stored = warehouse.snapshot()
+    assert stored.version == 1
+    first, *others = (bag(each(stored) if callable(each) else stored.read(each)) for each in tables)
     assert sum(others, first) == bag(run_sql(odd, statement))
 
 
@@ -114,6 +116,32 @@ def test_a_late_row_rewrites_only_its_own_day(warehouse, inbox):
     assert [part.day for part in after if part in before] == ["2024-03-02"]
 
 
+@pytest.mark.parametrize(
+    ("job", "state"),
+    [(city_hop_alerts(), "city_hop_alerts_state"), (client_versions(), "client_contacts")],
+    ids=["hops", "versions"],
+)
+def test_a_batch_writes_only_its_own_clients_state(warehouse, inbox, monkeypatch, job, state):
+    monkeypatch.setattr(transaction, "MAX_PARTS", 3)
+    write_extract(inbox, "03-01", [delivery(n, "03-01", client=f"C{n}") for n in range(50)])
+    catch_up(job, inbox, warehouse)
+    (of_all,) = warehouse.snapshot().parts[state]
+    for day in range(2, 7):
+        sent = delivery(100 + day, f"03-01 00:0{day}", city=f"City {day}", phone=f"+0{day}")
+        write_extract(inbox, f"03-0{day}", [sent])
+        catch_up(job, inbox, warehouse)
+        first, *later = warehouse.snapshot().parts[state]
+        assert first == of_all and {part.rows for part in later} == {1} and len(later) <= 2
+    assert warehouse.read(HOP_ALERTS).count() + warehouse.read(PAST_CONTACTS).count() == 5
+
+
+def test_a_stream_takes_an_undated_extract_with_the_senders_column_name(warehouse, inbox):
+    rows = arrow_table(LANDING.columns, [delivery(1, "03-01 10:00")])
+    pq.write_table(rows.rename_columns({"trans_date": "date"}), inbox / "sent 2024-02-30.parquet")
+    catch_up(fact_ingest(), inbox, warehouse)
+    assert values(warehouse.read(FACTS), "trans_id", "trans_date") == [("1", at("03-01 10:00"))]
+
+
 def test_a_copy_of_a_fact_counts_once_however_much_later_it_comes(spark, warehouse, inbox):
     tables = write_tables(inbox / "tables", **star_of([], passport_valid_to=at("01-31").date()))
     job = expiry_alerts(open_tables(spark, tables))
@@ -130,7 +158,7 @@ def test_a_copy_of_a_fact_counts_once_however_much_later_it_comes(spark, warehou
 
 def test_the_watch_takes_extracts_of_both_types_in_date_order(spark, warehouse, inbox, reports):
     def watch():
-        watch_folder(str(inbox), warehouse, str(reports), export_as="xlsx").awaitTermination()
+        watch_folder(str(inbox), warehouse, str(reports), export_as="xlsx")
 
     hop = archive_rows({"03-02": [delivery(2, "03-02 00:10", terminal="T2", city="South")]})
     second = Extract("", at("03-02").date(), frame(spark, RECEIVED.columns, hop))

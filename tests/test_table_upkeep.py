@@ -15,6 +15,7 @@ from cardloom.plans.loading.upkeep import add_missing_members
 from cardloom.plans.quality.constraints import check_foreign_keys
 from cardloom.plans.quality.feed import ACCEPTED, QUARANTINED, screen_extracts
 from cardloom.schema import CLIENTS, FACTS, QUARANTINE, RECEIVED, STAGING, STAR_TABLES, Table
+from cardloom.sources.tables import IdRange
 from cardloom.sources.warehouse import Warehouse, open_tables
 from tests.support import archive_rows, assert_same_rows, at, bag, delivery, fact, frame, values
 
@@ -86,6 +87,30 @@ def test_corrections_reach_adopted_files_without_changing_them(spark, odd):
     assert given.read(FACTS).count() == before
 
 
+def test_a_correction_rewrites_one_file_of_an_adopted_folder(spark, warehouse, inbox):
+    rows = frame(spark, FACTS.columns, [fact(n, f"02-{n % 3 + 1:02}") for n in range(10, 50)])
+    rows.repartitionByRange(4, "trans_id").write.parquet(str(inbox / "fact_transactions.parquet"))
+    with warehouse.transaction("adopt") as txn:
+        txn.link(FACTS, open_tables(spark, str(inbox)).paths(FACTS))
+    files = set(warehouse.read(FACTS).inputFiles())
+    for number, trans_id in enumerate((11, 48), start=1):
+        sent = [delivery(trans_id, "02-09", amount=5.0)]
+        merge_corrections(warehouse, archive(spark, {"03-01": sent}))
+        stored = Warehouse(spark, warehouse.location).snapshot()
+        assert len(files - set(stored.read(FACTS).inputFiles())) == number
+    assert values(stored.read(FACTS), "trans_id") == [str(n) for n in range(10, 50)]
+    assert values(stored.read(FACTS).where("amt = 5"), "trans_id") == ["11", "48"]
+    assert stored.row_count(FACTS) == 40
+    assert sum(part.day is None for part in stored.parts[FACTS.name]) == 1
+
+
+def test_the_search_for_stored_ids_opens_only_parts_that_may_have_them(warehouse):
+    store_facts(warehouse, *([fact(n, "02-01")] for n in (-3, 200, 999, 1000, 5000)))
+    nearby = warehouse.snapshot().read_near(FACTS, IdRange(998, 1001))
+    assert (values(nearby, "trans_id"), len(nearby.inputFiles())) == (["1000", "999"], 2)
+    assert values(warehouse.snapshot().read_near(FACTS, IdRange(-5, 0)), "trans_id") == ["-3"]
+
+
 def test_deduplication_accounts_for_every_row(spark, odd):
     given = open_tables(spark, odd)
     warehouse = Warehouse.scratch_copy(given, [FACTS])

@@ -41,7 +41,7 @@ def test_every_value_survives_writing_and_reading(spark, tmp_path):
 def test_an_empty_table_is_one_workbook_with_the_header(spark, tmp_path):
     write_workbooks(frame(spark, COLUMNS, []), str(tmp_path / "empty"))
     (book,) = (tmp_path / "empty").glob("part-*")
-    assert [list(row.values()) for row in Workbook(book.read_bytes()).rows()] == [list(COLUMNS)]
+    assert list(Workbook(book.read_bytes()).rows()) == [[("text", name) for name in COLUMNS]]
 
 
 @pytest.mark.parametrize(("is_1904", "day_number"), [(0, 45352), (1, 43890)])
