@@ -43,7 +43,8 @@ def with_previous(
     for step in (1 << power for power in reversed(range(slices.bit_length()))):
         is_passed = f"get(_cuts, _slice + {step - 1}) <= _place"
         sliced = sliced.withColumn("_slice", F.expr(f"_slice + if({is_passed}, {step}, 0)"))
-    ends = sliced.where("_slice < array_size(_cuts)").select(*rows.columns, "_slice")
+    # A filter on the slice would be pushed through that binary search, doubling at each step.
+    ends = sliced.where("_place < element_at(_cuts, -1)").select(*rows.columns, "_slice")
     visitors = last_rows(ends, [*keys, "_slice"], order, depth).selectExpr(
         *rows.columns, f"explode(sequence(_slice + 1, _slice + {depth})) as _slice", "true _visits"
     )

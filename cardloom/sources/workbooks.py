@@ -68,7 +68,7 @@ def read_workbooks(spark: SparkSession, path: str, columns: Mapping[str, str]) -
     its type all read as null.
     """
     rows = materialize(read_sheet_rows(spark, path), "cells")
-    headers = rows.where("row_id = sheet").selectExpr("sheet", "cells.value as header")
+    headers = rows.where("row_id = sheet").selectExpr("sheet", "cells.value as header").distinct()
     decimal = "string(try_cast(cell.value as decimal(38,19)))"
     plain = f"coalesce(nullif(rtrim('.', rtrim('0', {decimal})), '0'), cell.value)"
     value = f"case cell.kind when 'error' then null when 'number' then {plain} else cell.value end"
