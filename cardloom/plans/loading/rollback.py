@@ -44,8 +44,8 @@ def roll_back(warehouse: Warehouse, cutoff: datetime) -> DataFrame:
 
         reaches = (F.col("latest") >= moment) | (F.col("extract_date") >= cutoff.date())
         undone = {
-            DELIVERIES: F.col("status").isin("loaded", "repeat") & reaches,
-            OFFICE_FILES: F.col("status") == "new",
+            DELIVERIES: (F.expr("status = 'loaded'") & reaches) | F.expr("status = 'repeat'"),
+            OFFICE_FILES: F.expr("status = 'new'"),
         }
         for files in filter(txn.base.has_table, undone):
             status = F.when(undone[files], "rolled_back").otherwise(F.col("status"))
