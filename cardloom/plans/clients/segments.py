@@ -83,7 +83,9 @@ def _best_centres(features: DataFrame, scales: list[float], segments: int) -> li
     """Cluster all clients; those with equal features are one point with their joint weight."""
     distinct = features.groupBy(F.array(*_scaled(scales)).alias("point"))
     points = materialize(distinct.agg(F.expr("count(1) as weight")), "points")
-    return [] if points.isEmpty() else sorted(_k_means(points, segments))
+    # With no more points than segments there is nothing to fit: each is its own centre.
+    some = [row.point for row in points.take(segments + 1)]
+    return sorted(_k_means(points, segments) if len(some) > segments else some)
 
 
 def _k_means(points: DataFrame, segments: int) -> list[list[float]]:
