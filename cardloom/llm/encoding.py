@@ -120,6 +120,8 @@ class Encoder:
         new = np.flatnonzero(entries < 0)
         entries[new] = len(self._words) + np.arange(len(new))
         self._learn(words.take(new))
+        # Arrow would keep the room of its hash tables, which NumPy cannot use.
+        pa.default_memory_pool().release_unused()
         return entries
 
     def _learn(self, words: pa.Array) -> None:

@@ -18,7 +18,7 @@ from cardloom.llm.tasks import Columns, map_texts
 from cardloom.operators.sequence import running_totals
 from cardloom.sources.scratch import materialize
 
-_ENCODED_BYTES = 4 << 20
+_ENCODED_BYTES = 2 << 20
 # The pieces of one length are ranked in this many independent slices.
 _RANK_SLICES = 1 << 16
 
