@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cardloom.llm.arrays import GOLDEN, bounds_of, owners, ranges, scramble, sums
 from cardloom.llm.edit_distance import is_within
-from cardloom.llm.linking import Cells, Linker, Pairs
+from cardloom.llm.linking import Cells, Linker, Pairs, probably_among
 from cardloom.llm.tasks import Columns, map_texts
 from cardloom.llm.words import Words, in_range
 from cardloom.operators.joins import lookup
@@ -131,7 +131,12 @@ def _kept_lines(docs: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     known = docs.where("doc_id is not null and text is not null")
     versions = known.selectExpr("doc_id", "hash(text) as version", "text")
     node = "struct(doc_id, version, line) as node"
-    split = versions.selectExpr("doc_id", "version", r"posexplode(split(text, '\n')) (line, text)")
+
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        holders = probably_among(versions, nodes.select("node.*"), "doc_id, version")
+        split = holders.selectExpr("*", r"posexplode(split(text, '\n')) as (line, content)")
+        return probably_among(split.selectExpr(node, "content as text"), nodes, "node")
+
     lines = map_texts(versions, fingerprint, "line int, digest long, sketch array<int>")
     blocks = ", ".join(f"{n << _BLOCK_BITS}L + sketch[{n}]" for n in range(fuzzy.blocks))
     with workspace(docs.sparkSession) as store:
@@ -140,9 +145,9 @@ def _kept_lines(docs: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
             "digest", "sketch", F.expr("if(digest = 0, node, null)")
         )
         firsts = groups.agg(F.expr("min(node) as first"))
-        firsts = store(firsts.selectExpr("first as node", "if(digest = 0, null, sketch) as sketch"))
-        items = firsts.dropna(subset="sketch").selectExpr("*", f"array({blocks}) as buckets")
-        linker = Linker(fuzzy.search, fuzzy.confirm, split.selectExpr(node, "text"), store)
+        firsts = store(firsts.selectExpr("first as node", "digest as tag", "sketch"))
+        items = firsts.where("tag != 0").selectExpr("*", f"array({blocks}) as buckets")
+        linker = Linker(fuzzy.search, fuzzy.confirm, texts_of, store)
         kept = firsts.join(linker.roots(items), "node", "anti").select("node.*")
         numbers = F.expr("sort_array(collect_list(line)) as kept")
         return materialize(kept.groupBy("doc_id", "version").agg(numbers), "kept-lines")

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.llm.arrays import portions, ranges
@@ -71,34 +71,39 @@ class Linker:
 
     ``search`` gives the pairs that the sketches allow, all those of an asking row at once. It may
     be shown items that have no bucket in common.
-    ``confirm`` judges pairs of texts, which it gets from ``texts`` (``node`` and ``text``).
+    ``confirm`` judges pairs of texts. ``texts_of`` gives the ``text`` of at least each ``node``
+    that it is asked for.
     """
 
     search: Callable[[Cells], Iterator[Pairs]]
     confirm: Callable[[pa.Array, pa.Array], np.ndarray]
-    texts: DataFrame
+    texts_of: Callable[[DataFrame], DataFrame]
     store: Store
 
     def roots(self, items: DataFrame, known: DataFrame | None = None) -> DataFrame:
         """Map each ``node`` to ``root``, the least node of its group; roots get no row.
 
-        ``items`` is a stored table of ``node``, ``sketch`` and ``buckets``, an array of numbers.
-        ``known`` has links (``node`` and ``other``) that need no proof.
+        ``items`` is a stored table of ``node``, ``sketch``, ``buckets`` (an array of numbers) and
+        ``tag``, a hash of the content. ``known`` has links (``node``, ``other``) that are certain.
         """
         members = self.store(self._members(items))
         proposed = _proposals(_first_cells(members), self.search, np.greater, 1)
         best = proposed.groupBy("node").agg(F.expr("max(struct(promise, other)).other as other"))
-        links = self._confirmed(self.store(best))
+        tried = self.store(best.select(*_ends()))
+        links = self._confirmed(tried)
         roots = connected_roots(self.store(links if known is None else links.unionByName(known)))
 
         allowance, has_more = FIRST_ALLOWANCE, True
         while has_more:
             proposed = _proposals(_open_tiles(members, roots), self.search, np.not_equal, allowance)
-            ends = F.expr("least(node, other) as node"), F.expr("greatest(node, other) as other")
-            pairs = self.store(proposed.groupBy(*ends).agg(F.expr("any(has_more) as has_more")))
-            count, has_more = pairs.selectExpr("count(1)", "any(has_more)").first()
-            if count:
-                roots = connected_roots(self.store(roots.union(self._confirmed(pairs))))
+            distinct = proposed.groupBy(*_ends()).agg(F.expr("any(has_more) as has_more"))
+            earlier = tried.selectExpr("*", "true as is_tried")
+            pairs = self.store(distinct.join(earlier, tried.columns, "left"))
+            has_news, has_more = pairs.selectExpr("any(is_tried is null)", "any(has_more)").first()
+            if has_news:
+                news = pairs.where("is_tried is null").select(tried.columns)
+                roots = connected_roots(self.store(roots.union(self._confirmed(news))))
+                tried = tried.union(news)
             allowance *= _ALLOWANCE_GROWTH
         return roots
 
@@ -108,23 +113,22 @@ class Linker:
         Near copies share hundreds of buckets. So that a sketch is not sent to each, all buckets
         with the same ``anchor``, their item of the least hash, are merged into one.
         """
-        tagged = items.withColumn("tag", F.xxhash64("node", "sketch"))
-        entries = tagged.select("node", "tag", F.explode("buckets").alias("bucket"))
+        entries = items.select("node", "tag", F.explode("buckets").alias("bucket"))
         figures = "count(1) as items", "min(tag) as anchor", "bit_xor(tag) as roll"
         shared = entries.groupBy("bucket").agg(*map(F.expr, figures)).where("items > 1")
         distinct = shared.groupBy("items", "anchor", "roll").agg(F.expr("min(bucket) as bucket"))
         buckets = self.store(distinct.select("bucket", "anchor"))
-        wanted = _probably_among(entries.drop("tag"), buckets, "bucket")
+        wanted = probably_among(entries.drop("tag"), buckets, "bucket")
         anchored = lookup(wanted, buckets, "bucket", "inner")
         merged = self.store(anchored.selectExpr("anchor as bucket", "node").distinct())
         placed = lookup(merged, merged.groupBy("bucket").agg(F.expr("count(1) as items")), "bucket")
-        return lookup(placed, tagged.select("node", "tag", "sketch"), "node", "inner")
+        return lookup(placed, items.select("node", "tag", "sketch"), "node", "inner")
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
         ends = pairs.selectExpr("explode(array(node, other)) as node")
-        texts = _probably_among(self.texts, ends, "node").distinct()
+        texts = self.texts_of(ends).distinct()
         others = texts.selectExpr("node as other", "text as other_text")
-        halves = lookup(pairs.select("node", "other"), texts, "node")
+        halves = lookup(pairs, texts, "node")
         confirm = self.confirm
         judged = map_texts(
             lookup(halves, others, "other"),
@@ -135,6 +139,10 @@ class Linker:
         return judged.where("is_link").drop("is_link")
 
 
+def _ends() -> list[Column]:
+    return [F.expr("least(node, other) as node"), F.expr("greatest(node, other) as other")]
+
+
 def _first_cells(members: DataFrame) -> DataFrame:
     """Each item in one cell of its bucket; the anchor is in all, and so connects them."""
     cells = f"ceil(items / {CELL_ITEMS})"
@@ -203,7 +211,7 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from unfinished
 
 
-def _probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Spare a join the shuffle of most rows that it will not match; no match is ever dropped.
 
     This is a Bloom filter, broadcast as at most ``_FILTER_WORDS`` rows however many are wanted.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.llm.arrays import rows_to_binary, scramble, sums
-from cardloom.llm.linking import Cells, Linker, Pairs
+from cardloom.llm.linking import Cells, Linker, Pairs, probably_among
 from cardloom.llm.tasks import Columns, map_texts
 from cardloom.llm.words import Likeness
 from cardloom.operators.joins import lookup
@@ -42,10 +43,12 @@ def group_near_copies(
     with workspace(docs.sparkSession) as store:
         sets = store(map_texts(texts, summarise, schema))
         linkable = sets.where("node is not null and n_shingles > 0").drop("n_shingles")
-        items = store(first_per_key(linkable, ["digest"], ["node"], copies=F.count("*")))
+        distinct = first_per_key(linkable, ["digest"], ["node"], copies=F.count("*"))
+        items = store(distinct.withColumn("tag", F.xxhash64("digest")))
         copied = items.where("copies > 1").selectExpr("digest", "node as other")
         equal = lookup(linkable, copied, "digest", "inner").select("node", "other")
-        roots = Linker(search, likeness.holds, texts, store).roots(items, equal)
+        texts_of = partial(probably_among, texts, key="node")
+        roots = Linker(search, likeness.holds, texts_of, store).roots(items, equal)
         sizes = materialize(sets.select("node", "n_shingles"), "set-sizes")
     component = "coalesce(root, node) as component_id"
     return lookup(sizes, roots, "node").selectExpr("node as doc_id", "n_shingles", component)
