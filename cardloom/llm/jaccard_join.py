@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cardloom.llm.arrays import GOLDEN, bounds_of, from_binary, ranges, sort_each, to_binary
 from cardloom.llm.count_tree import MAX_COUNT, CountTree, Points
 from cardloom.llm.linking import Cells, Pairs
-from cardloom.llm.near_copies import group_near_copies
+from cardloom.llm.near_copies import NearCopies
 from cardloom.llm.tasks import Columns, map_texts
 from cardloom.llm.words import Likeness
 
@@ -40,11 +40,23 @@ def jaccard_components(docs: DataFrame, likeness: Likeness = Likeness()) -> Data
     word is linked with nothing. So is a row without an id, whose component is null. Rows with the
     same id are in one component. Other columns are ignored, and an empty table gives no rows.
     """
+    return _join(docs, likeness).components(docs)
+
+
+def jaccard_pairs(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """The links of ``jaccard_components`` themselves, in the form of ``NearCopies.pairs``.
+
+    A crowd of near copies has quadratically many; where the groups suffice, ask for those.
+    """
+    return _join(docs, likeness).pairs(docs)
+
+
+def _join(docs: DataFrame, likeness: Likeness) -> NearCopies:
     if likeness.threshold <= 0.5:
         raise ValueError("the buckets hold all links only for a threshold above a half")
     describe = partial(_describe, likeness, _commonness(docs, likeness))
     sketch_type = "struct<size: long, counts: binary>"
-    return group_near_copies(docs, likeness, describe, sketch_type, partial(_search, likeness))
+    return NearCopies(likeness, describe, sketch_type, partial(_search, likeness))
 
 
 def _commonness(docs: DataFrame, likeness: Likeness) -> np.ndarray:

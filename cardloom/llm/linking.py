@@ -15,6 +15,7 @@ the groups are exactly the connected components of all links.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -107,6 +108,13 @@ class Linker:
             allowance *= _ALLOWANCE_GROWTH
         return roots
 
+    def links(self, items: DataFrame) -> DataFrame:
+        """Every link, as ``node`` and a greater ``other``: the tiles with all items as strays."""
+        members = self.store(self._members(items))
+        tiles = _open_tiles(members, items.selectExpr("node", "node as root").where("false"))
+        proposed = _proposals(tiles, self.search, np.not_equal, sys.maxsize)
+        return self._confirmed(self.store(proposed.select(*_ends()).distinct()))
+
     def _members(self, items: DataFrame) -> DataFrame:
         """The items of the shared buckets, with their sketches.
 

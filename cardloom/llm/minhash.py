@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cardloom.llm.arrays import GOLDEN, from_binary, portions, rows_to_binary, scramble
 from cardloom.llm.linking import Cells, Pairs
-from cardloom.llm.near_copies import group_near_copies
+from cardloom.llm.near_copies import NearCopies
 from cardloom.llm.tasks import Columns, map_texts
 from cardloom.llm.words import Likeness
 
@@ -97,7 +97,7 @@ def minhash_components(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFra
     Odd rows are treated as in ``jaccard_components``.
     """
     describe, search = partial(_describe, minhash), partial(_search, minhash)
-    return group_near_copies(docs, minhash.likeness, describe, "binary", search)
+    return NearCopies(minhash.likeness, describe, "binary", search).components(docs)
 
 
 def _describe(minhash: MinHash, shingles: np.ndarray, bounds: np.ndarray) -> Columns:

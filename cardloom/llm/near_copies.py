@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -16,42 +17,61 @@ from cardloom.llm.tasks import Columns, map_texts
 from cardloom.llm.words import Likeness
 from cardloom.operators.joins import lookup
 from cardloom.operators.picking import first_per_key
-from cardloom.sources.scratch import materialize, workspace
+from cardloom.sources.scratch import Store, materialize, workspace
 
 
-def group_near_copies(
-    docs: DataFrame,
-    likeness: Likeness,
-    describe: Callable[[np.ndarray, np.ndarray], Columns],
-    sketch_type: str,
-    search: Callable[[Cells], Iterator[Pairs]],
-) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links reach.
+@dataclass(frozen=True)
+class NearCopies:
+    """A search for near copies. Of documents with equal sets only the least is searched for.
 
     ``describe`` turns shingle sets, with their bounds, into a ``sketch`` and ``buckets`` each.
-    Documents with equal sets are linked at once, and only one of them is searched for.
     """
 
-    def summarise(texts: pa.Array) -> Columns:
-        shingles, bounds = likeness.sets(texts)
-        halves = [sums(values, bounds, np.uint64) for values in (shingles, scramble(shingles))]
-        digest = rows_to_binary(np.stack(halves, axis=1))
-        return {"n_shingles": np.diff(bounds), "digest": digest, **describe(shingles, bounds)}
+    likeness: Likeness
+    describe: Callable[[np.ndarray, np.ndarray], Columns]
+    sketch_type: str
+    search: Callable[[Cells], Iterator[Pairs]]
+
+    def components(self, docs: DataFrame) -> DataFrame:
+        """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id in reach."""
+        with workspace(docs.sparkSession) as store:
+            sets, items, equal = self._sets(docs, store)
+            roots = self._linker(docs, store).roots(items, equal)
+            sizes = materialize(sets.select("node", "n_shingles"), "set-sizes")
+        component = "coalesce(root, node) as component_id"
+        return lookup(sizes, roots, "node").selectExpr("node as doc_id", "n_shingles", component)
+
+    def pairs(self, docs: DataFrame) -> DataFrame:
+        """Links from a ``doc_id`` to a greater ``other_id``, and whether their sets ``are_equal``.
+
+        The least of some documents with equal sets stands for them all in the other links.
+        """
+        with workspace(docs.sparkSession) as store:
+            _, items, equal = self._sets(docs, store)
+            near = self._linker(docs, store).links(items).selectExpr("*", "false")
+            same = equal.distinct().selectExpr("other", "node", "true")
+            return materialize(near.union(same).toDF("doc_id", "other_id", "are_equal"), "pairs")
 
-    schema = f"n_shingles long, digest binary, sketch {sketch_type}, buckets array<long>"
-    texts = docs.selectExpr("doc_id as node", "text")
-    with workspace(docs.sparkSession) as store:
-        sets = store(map_texts(texts, summarise, schema))
+    def _sets(self, docs: DataFrame, store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """All sets, the distinct ones, and a link to these from each of their copies."""
+        schema = f"n_shingles long, digest binary, sketch {self.sketch_type}, buckets array<long>"
+        sets = store(map_texts(docs.selectExpr("doc_id as node", "text"), self._summarise, schema))
         linkable = sets.where("node is not null and n_shingles > 0").drop("n_shingles")
         distinct = first_per_key(linkable, ["digest"], ["node"], copies=F.count("*"))
         items = store(distinct.withColumn("tag", F.xxhash64("digest")))
         copied = items.where("copies > 1").selectExpr("digest", "node as other")
-        equal = lookup(linkable, copied, "digest", "inner").select("node", "other")
-        texts_of = partial(probably_among, texts, key="node")
-        roots = Linker(search, likeness.holds, texts_of, store).roots(items, equal)
-        sizes = materialize(sets.select("node", "n_shingles"), "set-sizes")
-    component = "coalesce(root, node) as component_id"
-    return lookup(sizes, roots, "node").selectExpr("node as doc_id", "n_shingles", component)
+        equal = lookup(linkable, copied, "digest", "inner", where="node != other")
+        return sets, items, equal.select("node", "other")
+
+    def _summarise(self, texts: pa.Array) -> Columns:
+        shingles, bounds = self.likeness.sets(texts)
+        halves = [sums(values, bounds, np.uint64) for values in (shingles, scramble(shingles))]
+        digest = rows_to_binary(np.stack(halves, axis=1))
+        return {"n_shingles": np.diff(bounds), "digest": digest, **self.describe(shingles, bounds)}
+
+    def _linker(self, docs: DataFrame, store: Store) -> Linker:
+        texts_of = partial(probably_among, docs.selectExpr("doc_id as node", "text"), key="node")
+        return Linker(self.search, self.likeness.holds, texts_of, store)
 
 
 def keep_one_of_each(docs: DataFrame, components: DataFrame) -> DataFrame:

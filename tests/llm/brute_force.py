@@ -35,16 +35,22 @@ def least_reachable(nodes, links):
     return {node: root(node) for node in parent}
 
 
-def jaccard_groups(texts, width, percent):
-    """``doc_id``, ``n_shingles`` and ``component_id`` for texts by id, from all pairs."""
-    sets = {doc_id: set(map(" ".join, shingles_of(text, width))) for doc_id, text in texts.items()}
+def shingle_sets(texts, width):
+    return {key: frozenset(map(" ".join, shingles_of(text, width))) for key, text in texts.items()}
 
+
+def jaccard_links(sets, percent):
     def is_link(ours, theirs):
         shared = len(ours & theirs)
         return shared and 100 * shared >= percent * (len(ours) + len(theirs) - shared)
 
-    links = [pair for pair in combinations(sets, 2) if is_link(*map(sets.get, pair))]
-    roots = least_reachable(sets, links)
+    return [pair for pair in combinations(sorted(sets), 2) if is_link(*map(sets.get, pair))]
+
+
+def jaccard_groups(texts, width, percent):
+    """``doc_id``, ``n_shingles`` and ``component_id`` for texts by id, from all pairs."""
+    sets = shingle_sets(texts, width)
+    roots = least_reachable(sets, jaccard_links(sets, percent))
     return sorted((doc_id, len(sets[doc_id]), roots[doc_id]) for doc_id in sets)
 
 

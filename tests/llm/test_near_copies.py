@@ -9,11 +9,17 @@ import pytest
 from cardloom.llm import linking
 from cardloom.llm.components import connected_roots
 from cardloom.llm.count_tree import CountTree, Points
-from cardloom.llm.jaccard_join import jaccard_components
+from cardloom.llm.jaccard_join import jaccard_components, jaccard_pairs
 from cardloom.llm.minhash import MinHash, add_fingerprints, estimated_similarity, minhash_components
 from cardloom.llm.near_copies import keep_one_of_each
 from cardloom.llm.words import Likeness
-from tests.llm.brute_force import jaccard_groups, least_reachable, shingles_of
+from tests.llm.brute_force import (
+    jaccard_groups,
+    jaccard_links,
+    least_reachable,
+    shingle_sets,
+    shingles_of,
+)
 from tests.llm.support import ODD_TEXTS, documents, edited, prose
 from tests.support import frame, values
 
@@ -61,10 +67,15 @@ def test_the_join_misses_no_link(spark, corpus, tiny_cells):
     assert values(found, *found.columns) == jaccard_groups(corpus, 4, 85)
 
 
-def test_the_join_misses_no_link_between_tiny_sets(spark):
-    texts = {n: prose(1 + n % 9, n, vocabulary=40) for n in range(300)}
-    found = jaccard_components(documents(spark, texts.items()), Likeness(1, 0.55))
-    assert values(found, *found.columns) == jaccard_groups(texts, 1, 55)
+@pytest.mark.parametrize(("width", "percent"), [(4, 85), (1, 55)])
+def test_the_pairs_are_all_links_between_different_sets(spark, corpus, width, percent):
+    texts = corpus | {9000 + n: prose(1 + n % 9, n, vocabulary=40) for n in range(300)}
+    sets = {doc_id: shingles for doc_id, shingles in shingle_sets(texts, width).items() if shingles}
+    least = {sets[doc_id]: doc_id for doc_id in sorted(sets, reverse=True)}
+    near = jaccard_links({doc_id: shingles for shingles, doc_id in least.items()}, percent)
+    same = [(least[sets[n]], n, True) for n in sets if least[sets[n]] != n]
+    found = jaccard_pairs(documents(spark, texts.items()), Likeness(width, percent / 100))
+    assert values(found, *found.columns) == sorted([*((*pair, False) for pair in near), *same])
 
 
 def test_bands_find_the_same_groups(spark, corpus, tiny_cells):
