@@ -64,6 +64,9 @@ class Folder:
         """The path percent-encoded, as Spark shows it in ``_metadata.file_path``."""
         return self._path_class(self.path).toUri().toString()
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._path_class(self.path))
+
     def create(self) -> None:
         self._fs.mkdirs(self._path_class(self.path))
 
