@@ -81,14 +81,11 @@ def _scaled(scales: list[float]) -> list[Column]:
 
 def _best_centres(features: DataFrame, scales: list[float], segments: int) -> list[list[float]]:
     """Cluster all clients; those with equal features are one point with their joint weight."""
+    if not any(scales):
+        # Features without any spread all scale to the origin, and k-means refuses a lone point.
+        return [[0.0] * len(FEATURES)]
     distinct = features.groupBy(F.array(*_scaled(scales)).alias("point"))
     points = materialize(distinct.agg(F.expr("count(1) as weight")), "points")
-    # With no more points than segments there is nothing to fit: each is its own centre.
-    some = [row.point for row in points.take(segments + 1)]
-    return sorted(_k_means(points, segments) if len(some) > segments else some)
-
-
-def _k_means(points: DataFrame, segments: int) -> list[list[float]]:
     vectors = points.withColumn("features", array_to_vector("point"))
 
     def fit(numbered_start: tuple[int, str]) -> KMeansModel:
@@ -98,4 +95,4 @@ def _k_means(points: DataFrame, segments: int) -> list[list[float]]:
 
     models = concurrently(points.sparkSession, fit, enumerate(_STARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return [centre.tolist() for centre in best.clusterCenters()]
+    return sorted(centre.tolist() for centre in best.clusterCenters())

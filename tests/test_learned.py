@@ -133,7 +133,7 @@ def test_segments_are_tight_and_stable(request, spark, tables):
     assert ((points - means[segments]) ** 2).sum() <= 1.4 * best
 
 
-@pytest.mark.parametrize("different", [1, 4])
+@pytest.mark.parametrize("different", [1, 2, 4])
 def test_few_different_clients_get_a_segment_each_and_new_ones_join(spark, warehouse, different):
     columns = dict.fromkeys(FEATURES, "double")
     clients = [(0.0, 5.0, 0.5)] * 200 + [(float(n), 5.0, 0.5) for n in range(different)]
