@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 # Elements that do not end a block.
 _INLINE = frozenset(
@@ -33,6 +35,8 @@ _FURNITURE_WORDS = frozenset(
     "modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
     "share sidebar social sponsor sponsored subscribe widget".split()
 )
+# A block of fewer unlinked words may be a site's motto, and is no sign of an article.
+_PROSE_WORDS = 30
 
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)"""
@@ -67,8 +71,10 @@ FEATURES = (
 
 @dataclass(slots=True)
 class _Element:
-    """An open element with what it inherits; ``container`` numbers the box that its text is in."""
+    """An element with what it inherits. ``container`` is the ``place`` of its text's box."""
 
+    place: int
+    parent: _Element | None
     tag: str
     block_tag: str
     container: int
@@ -76,6 +82,24 @@ class _Element:
     is_link: bool
     is_unread: bool
 
+    def lineage(self) -> Iterator[int]:
+        """The places of this element and of all around it."""
+        element: _Element | None = self
+        while element:
+            yield element.place
+            element = element.parent
+
+
+class _Block(NamedTuple):
+    text: str
+    words: int
+    link_density: float
+    element: _Element
+
+    @property
+    def unlinked_words(self) -> float:
+        return self.words * (1 - self.link_density)
+
 
 def page_blocks(html: str) -> list[tuple[str, list[float]]]:
     """The text and the ``FEATURES`` of each block, in page order.
@@ -83,9 +107,12 @@ def page_blocks(html: str) -> list[tuple[str, list[float]]]:
     ``container_share`` compares the unlinked words in the block's box with the page's fullest box.
     """
     blocks = _Reader(html).blocks
+    if frames := _frames(blocks):
+        blocks = _Reader(html, frames).blocks
     prose: Counter[int] = Counter()
-    for _, words, density, element in blocks:
-        prose[element.container] += words * (1 - density) * (element.zone != Zone.FURNITURE)
+    for block in blocks:
+        if block.element.zone != Zone.FURNITURE:
+            prose[block.element.container] += block.unlinked_words
     fullest = max([1, *prose.values()])
     has_article = any(element.zone == Zone.ARTICLE for *_, element in blocks)
     shallow = [(0, 0.0), *((words, density) for _, words, density, _ in blocks), (0, 0.0)]
@@ -103,12 +130,28 @@ def page_blocks(html: str) -> list[tuple[str, list[float]]]:
     return described
 
 
+def _frames(blocks: list[_Block]) -> set[int]:
+    """The places of the elements whose names would make furniture of the article itself.
+
+    Whole pages come inside a ``<form>`` or a box named "sidebar-left". If the names leave no
+    headline and no prose, those around both the last headline and the longest block are wrong.
+    """
+    headlines = [block for block in blocks if block.element.block_tag == "h1"]
+    prose = [block for block in blocks if block.unlinked_words >= _PROSE_WORDS]
+    is_any_left = any(block.element.zone != Zone.FURNITURE for block in headlines + prose)
+    if is_any_left or not (headlines and prose):
+        return set()
+    longest = max(prose, key=lambda block: block.unlinked_words)
+    return set(headlines[-1].element.lineage()).intersection(longest.element.lineage())
+
+
 class _Reader:
     """One forgiving pass over a page. Tags may be left open, and end tags may match nothing."""
 
-    def __init__(self, html: str):
-        self.blocks: list[tuple[str, int, float, _Element]] = []
-        self._stack = [_Element("", "", 0, Zone.UNMARKED, False, False)]
+    def __init__(self, html: str, frames: Container[int] = ()):
+        self.blocks: list[_Block] = []
+        self._frames = frames
+        self._stack = [_Element(0, None, "", "", 0, Zone.UNMARKED, False, False)]
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._linked = 0
@@ -156,14 +199,17 @@ class _Reader:
         if tag in _VOID or (is_inline and tag != "a" and attributes.endswith("/")):
             return
         names, is_hidden = _read_attributes(attributes)
+        marks = frozenset() if place in self._frames else _furniture_marks(tag, names)
         is_prose = is_inline or tag in _HEADINGS or tag in _PARAGRAPHS or tag in _GROUPING
         self._open[tag] += 1
         self._stack.append(
             _Element(
+                place,
+                parent,
                 tag,
                 parent.block_tag if is_inline else tag,
                 parent.container if is_prose else place,
-                parent.zone if is_inline else _zone(tag, names, parent.zone),
+                parent.zone if is_inline else _zone(tag, marks, parent.zone),
                 parent.is_link or (tag == "a" and "href" in attributes.lower()),
                 parent.is_unread or is_hidden or tag in _UNREAD,
             )
@@ -183,15 +229,18 @@ class _Reader:
     def _flush(self) -> None:
         if words := "".join(self._parts).split():
             density = min(self._linked / len(words), 1.0)
-            self.blocks.append((" ".join(words), len(words), density, self._stack[-1]))
+            self.blocks.append(_Block(" ".join(words), len(words), density, self._stack[-1]))
         self._parts.clear()
         self._linked, self._after_break = 0, False
 
 
-def _zone(tag: str, names: frozenset[str], around: Zone) -> Zone:
+def _furniture_marks(tag: str, names: frozenset[str]) -> frozenset[str]:
+    return names & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
+
+
+def _zone(tag: str, marks: frozenset[str], around: Zone) -> Zone:
     if tag in ("html", "body", "main"):
         return Zone.UNMARKED if around == Zone.FURNITURE else around
-    marks = names & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
     is_headline = around == Zone.ARTICLE and marks == {"header"}
     if around == Zone.FURNITURE or (marks and not is_headline):
         return Zone.FURNITURE

@@ -70,6 +70,20 @@ def test_an_unseen_layout_is_read_with_and_without_telling_markup(spark, tree):
     assert values(found, "text") == ["\n".join(STORY)] * 3
 
 
+def test_a_name_around_the_whole_article_does_not_hide_it(spark, tree):
+    frames = ['<form id="site">', '<div class="sidebar-left">', "<form><div id=ad-layout>"]
+    variants = [_FULL_PAGE.replace("<header>", f"{frame}<header>") for frame in frames]
+    variants.append(_FULL_PAGE.replace("<article>", '<article class="post comments-open">'))
+    found = extract_main_text(pages(spark, [(1, None, page) for page in variants]), tree)
+    assert values(found, "text") == ["\n".join(STORY)] * 4
+
+
+def test_a_page_of_nothing_but_furniture_has_no_main_text(spark, tree):
+    page = f"""<form><header><h1>{prose(3, "site")}</h1></header><nav><ul>{_MENU}</ul></nav>
+        <div id=comments><p>{prose(80, "comment")}</div><footer>{prose(40, "legal")}</footer>"""
+    assert values(extract_main_text(pages(spark, [(1, None, page)]), tree), "text") == [""]
+
+
 def test_the_sample_pages_give_exactly_their_articles(spark, large_sample, tree):
     def article(page):
         parts = re.split("</?p>|</?h1>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
