@@ -2,32 +2,74 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 _ANCHOR_CHARS = 12
 _ANCHOR_TRIES = 8
+_STRIPE_COLUMNS = 1024
 
 
 def is_within(left: str, right: str, edits: int) -> bool:
-    """Exact. A quick alignment settles most near copies, and the full distance the rest."""
+    """Exact. A quick alignment settles most near copies, and the table of distances the rest."""
     if abs(len(left) - len(right)) > edits:
         return False
-    return _aligns_within(left, right, edits) or edit_distance(left, right) <= edits
-
-
-def edit_distance(left: str, right: str) -> int:
-    """The Levenshtein distance, by Myers' algorithm with a column of the table in two integers."""
-    places: dict[str, int] = {}
-    for place, char in enumerate(left):
-        places[char] = places.get(char, 0) | 1 << place
-    column = (1 << len(left)) - 1
-    rises, falls = column, 0
-    for char in right:
-        matches = places.get(char, 0) | falls
+    return _aligns_within(left, right, edits) or edit_distance(left, right, edits) <= edits
+
+
+def edit_distance(
+    left: str, right: str, limit: int | None = None, stripe: int = _STRIPE_COLUMNS
+) -> int:
+    """The Levenshtein distance if it is ``limit`` at most, and otherwise some greater number.
+
+    This is Myers' algorithm, with the rises and falls down a column of the table in two integers.
+    Each ``stripe`` of columns keeps only the rows that a path within the limit can touch. Distances
+    never fall along the diagonal into the last cell, so the first one over the limit ends the work.
+    """
+    shorter, longer = sorted((left, right), key=len)
+    limit = len(longer) if limit is None else limit
+    surplus = len(longer) - len(shorter)
+    slack = max(limit - surplus, 0) // 2
+    points = np.frombuffer(longer.encode("utf-32-le"), "<u4")
+    top = bottom = at_top = rises = falls = 0
+    distance = surplus
+    for start in range(0, len(shorter), stripe):
+        if distance > limit:
+            break
+        chars = shorter[start : start + stripe]
+        diagonal = start + len(chars) + surplus
+        passed, reached = max(start - slack, 0) - top, min(diagonal + slack, len(longer)) - bottom
+        rises |= _ones(reached) << bottom - top
+        at_top += _climb(rises, falls, passed) + len(chars)
+        top, bottom = top + passed, bottom + reached
+        rises, falls = _advance(rises >> passed, falls >> passed, points[top:bottom], chars)
+        distance = at_top + _climb(rises, falls, diagonal - top)
+    return distance
+
+
+def _advance(rises: int, falls: int, rows: np.ndarray, chars: str) -> tuple[int, int]:
+    """The column that follows after ``chars``; ``rows`` has a code point for each of its bits."""
+    places = {
+        char: int.from_bytes(np.packbits(rows == ord(char), bitorder="little"), "little")
+        for char in set(chars)
+    }
+    column = _ones(len(rows))
+    for char in chars:
+        matches = places[char] | falls
         level = (((matches & rises) + rises) ^ rises) | matches
-        gains = (falls | ~(level | rises)) << 1 | 1
+        gains = (falls | (level | rises) ^ column) << 1 | 1
         losses = (level & rises) << 1
-        rises = (losses | ~(level | gains)) & column
+        rises = (losses | (level | gains) ^ column) & column
         falls = level & gains & column
-    return len(right) + rises.bit_count() - falls.bit_count()
+    return rises, falls
+
+
+def _climb(rises: int, falls: int, rows: int) -> int:
+    """By how much the distance grows over the first rows of a column."""
+    return (rises & _ones(rows)).bit_count() - (falls & _ones(rows)).bit_count()
+
+
+def _ones(count: int) -> int:
+    return (1 << count) - 1
 
 
 def _aligns_within(left: str, right: str, edits: int) -> bool:

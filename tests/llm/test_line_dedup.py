@@ -25,6 +25,27 @@ def test_edit_distances_equal_those_of_the_full_table():
         assert is_within(left, right, distance) and not is_within(left, right, distance - 1)
 
 
+@pytest.mark.parametrize("stripe", [1, 3, 16])
+def test_a_limit_changes_no_distance_within_it(stripe):
+    chance = random.Random(stripe)
+    for _ in range(150):
+        left = right = "".join(chance.choices("ab𝔘", k=chance.randrange(60)))
+        for _ in range(chance.randrange(6)):
+            place, new = chance.randrange(60), chance.choice("ab𝔘") * chance.randrange(7)
+            right = right[:place] + new + right[place + chance.randrange(7) :]
+        distance = levenshtein(left, right)
+        for limit in range(distance + 4):
+            found = edit_distance(left, right, limit, stripe)
+            assert min(found, limit + 1) == min(distance, limit + 1)
+
+
+def test_very_long_lines_of_one_vocabulary_are_refuted_early():
+    left, right = (prose(20_000, seed, vocabulary=500) for seed in (1, 2))
+    limit = len(left) // 5
+    assert limit < edit_distance(left, right, limit, stripe=1000) <= limit + 1000
+    assert not is_within(left, right, limit)
+
+
 @pytest.mark.parametrize(("words", "recall"), [(20, 0.4), (50, 0.85), (100, 0.96), (600, 1)])
 def test_a_line_with_one_other_word_usually_shares_a_block(words, recall):
     lines = [prose(words, n, 10**6) for n in range(400)]
