@@ -4,10 +4,15 @@ Every stage is a function of the session, the documents that the stage before it
 folder of tables. Its result is written as Parquet to the session's shared folder and read back,
 so a lost executor never sends the run back further than the stage it is in. Columns beyond those
 of the documents pass through the first four stages, and an empty table gives no rows.
+
+    spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py CORPUS OUTPUT
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +21,12 @@ from cardloom.llm.jaccard_join import jaccard_components
 from cardloom.llm.line_dedup import without_repeated_lines
 from cardloom.llm.mixing import mix_documents
 from cardloom.llm.near_copies import keep_one_of_each
-from cardloom.llm.packing import cut_pieces, pack_pieces
+from cardloom.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from cardloom.llm.quality import filter_quality
 from cardloom.llm.queries import MIX, SEQUENCE_TOKENS, WORD_TOKENIZER, read_table
 from cardloom.llm.words import Likeness
+from cardloom.session import session_builder
+from cardloom.sources.filesystem import Folder
 from cardloom.sources.scratch import materialize
 
 
@@ -78,3 +85,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write a corpus's training sequences. An output that exists is refused before any work."""
+    parser = ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or session_builder("corpus-pipeline").getOrCreate()
+    if Folder(spark, args.output).exists():
+        raise FileExistsError(args.output)
+    assemble_sequences(run(spark, args.corpus)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
