@@ -50,6 +50,19 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
 
 
+def test_the_command_writes_sequences_and_overwrites_nothing(spark, tmp_path):
+    rows = [(n, prose(300, n), "web") for n in range(8)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    arguments = [str(tmp_path), str(tmp_path / "sequences")]
+    corpus_pipeline.main(arguments)
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main(arguments)
+    sequences = records(spark.read.parquet(arguments[1]))
+    copies = Counter(doc_id for sequence in sequences for doc_id in sequence["doc_ids"])
+    assert (set(copies), copies.total()) == (set(range(8)), 12)
+    assert all(len(sequence["ids"]) <= 4 * 2048 for sequence in sequences)
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
