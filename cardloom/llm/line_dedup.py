@@ -105,7 +105,8 @@ def _cleaned(docs: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     whole = docs.selectExpr("struct(*) as doc", "doc_id", "hash(text) as version")
     split = lookup(whole, _kept_lines(docs, fuzzy), ["doc_id", "version"]).selectExpr(
         "doc",
-        r"split(doc.text, '\n') as lines",
+        # A filter is not pushed past a generator, where it would split the text anew for each line.
+        r"explode(array(split(doc.text, '\n'))) as lines",
         "if(doc_id is null, null, coalesce(kept, array())) as kept",
     )
     rebuilt = r"array_join(transform(kept, line -> lines[line]), '\n')"

@@ -97,6 +97,13 @@ def test_odd_rows_have_their_stated_results(spark):
     assert values(result, "doc_id", "text", "kept") == expected
 
 
+def test_a_text_of_very_many_lines_is_split_once(spark):
+    lines = [f"line{n}" for n in range(30_000)]
+    result = without_repeated_lines(documents(spark, [(1, "\n".join([*lines, lines[0]]))]))
+    assert result._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert values(result, "text") == ["\n".join(lines)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "\n")]])
 def test_tables_without_words_stay_as_they_are(spark, rows):
     assert values(dedup_lines(documents(spark, rows)), "doc_id", "text") == rows
