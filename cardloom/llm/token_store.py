@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardloom.llm.arrays import to_binary
-from cardloom.llm.encoding import encoder_for, read_definition
+from cardloom.llm.arrays import bounds_of, to_binary
+from cardloom.llm.encoding import Encoder, encoder_for, read_definition
 from cardloom.llm.tasks import Columns, map_batches, text_slices
 from cardloom.llm.wavelet import WaveletMatrix
 from cardloom.sources.filesystem import literal_path
@@ -29,6 +29,7 @@ _SHARDS = (
     "matrix binary"
 )
 _SECTIONS = "section int, section_start long"
+_ENCODED_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ class TokenStore:
         path: str,
         tokenizer_path: str,
         end_id: int = 0,
-        shard_text_bytes: int = 4 << 20,
+        shard_text_bytes: int = 16 << 20,
     ) -> TokenStore:
         """Store the ids of all texts, each followed by ``end_id``, in the order of ``doc_id``.
 
@@ -67,7 +68,7 @@ class TokenStore:
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             offset = 0
             for shard in text_slices(batches, ["text"], shard_text_bytes):
-                ids, bounds = encoder_for(definition).encode(shard["text"], end_id)
+                ids, bounds = _encode(encoder_for(definition), shard, end_id)
                 yield {
                     "section": shard["section"][:1],
                     "offset": [offset],
@@ -151,3 +152,10 @@ class TokenStore:
 
     def _read(self, folder: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(literal_path(f"{self.path}/{folder}"))
+
+
+def _encode(encoder: Encoder, shard: pa.RecordBatch, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """Slice by slice, so that the encoder's working arrays do not limit the size of a shard."""
+    slices = text_slices([shard], ["text"], _ENCODED_BYTES)
+    ids, bounds = zip(*(encoder.encode(part["text"], end_id) for part in slices))
+    return np.concatenate(ids), bounds_of(np.concatenate(list(map(np.diff, bounds))))

@@ -54,6 +54,15 @@ def test_a_store_gives_back_and_searches_all_ids_in_order(spark, inbox):
     assert dict(values(store.counts(wanted), "doc_id", "count")) == Counter(dict(found).values())
 
 
+def test_a_shard_of_several_megabytes_keeps_its_documents_apart(spark, inbox):
+    text, tokenizer = prose(100_000, "large"), tokenizer_file(BYTE_TOKENIZER)
+    store = TokenStore.write(documents(spark, [(1, text)] * 9), str(inbox), tokenizer)
+    assert pq.read_table(inbox / "shards").num_rows == 1
+    ids = [*token_ids(BYTE_TOKENIZER, text), 0]
+    expected = [(place * len(ids), id_bytes(ids)) for place in range(9)]
+    assert values(store.documents(), "start", "ids") == expected
+
+
 def test_an_empty_table_gives_an_empty_store(spark, inbox):
     store = TokenStore.write(documents(spark, []), str(inbox), tokenizer_file(BYTE_TOKENIZER))
     assert store.documents().isEmpty()
