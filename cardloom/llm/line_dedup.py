@@ -10,7 +10,6 @@ by ``doc_id`` and line number, stays.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +19,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.llm.arrays import GOLDEN, bounds_of, owners, ranges, scramble, sums
+from cardloom.llm.arrays import (
+    GOLDEN,
+    bounds_of,
+    from_binary,
+    owners,
+    ranges,
+    scramble,
+    sums,
+    to_binary,
+)
 from cardloom.llm.edit_distance import is_within
 from cardloom.llm.linking import Cells, Linker, Pairs, probably_among
 from cardloom.llm.tasks import Columns, map_texts
@@ -30,10 +38,11 @@ from cardloom.sources.scratch import materialize, workspace
 
 # Latin-1 punctuation, general punctuation, and the ideographic space, comma and full stop.
 _WIDE_PUNCTUATION = r"[\xA0\xA1\xAB\xB7\xBB\xBF\x{2000}-\x{206F}\x{3000}-\x{3002}]"
-_WORD = re.compile(r"[a-z0-9\x80-\U0010FFFF]+")
 _BLOCK_BITS = 32
-_LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
-_VOTES_PER_BYTE = 255
+_LOW_BIT_OF_EACH_NIBBLE = np.uint64(0x1111111111111111)
+_LOW_NIBBLE_OF_EACH_BYTE = np.uint64(0x0F0F0F0F0F0F0F0F)
+_VOTES_PER_BALLOT = 15
+_BALLOTS_PER_TURN = 17
 
 
 @dataclass(frozen=True)
@@ -78,7 +87,9 @@ class FuzzyLines:
 
 
 def normalised(lines: pa.Array) -> list[str]:
-    return [" ".join(_WORD.findall(line)) for line in _lowered(lines).to_pylist()]
+    data, bounds = from_binary(_lowered(lines))
+    spaced = to_binary(np.where(_is_letter_or_digit(data), data, ord(" ")), bounds)
+    return [b" ".join(line.split()).decode() for line in spaced.to_pylist()]
 
 
 def dedup_lines(docs: DataFrame, fuzzy: FuzzyLines = FuzzyLines()) -> DataFrame:
@@ -165,22 +176,31 @@ def _is_letter_or_digit(data: np.ndarray) -> np.ndarray:
 def _simhash(features: np.ndarray, counts: np.ndarray, blocks: int) -> np.ndarray:
     """Each bit is the majority of that bit in hashes of a line's features.
 
-    The votes for eight bits are added at once, in the bytes of one number. So that none
-    overflows, the features of a long line vote in several turns.
+    The votes for sixteen bits are added at once, in the nibbles of one number, and these sums in
+    bytes. So that none overflows, the features of a long line vote in several turns.
     """
-    turns = -(-counts // _VOTES_PER_BYTE)
-    line, turn = owners(turns), ranges(0, turns)
-    firsts = bounds_of(counts)[line] + _VOTES_PER_BYTE * turn
+    ballots, ballot_starts = _runs(counts, _VOTES_PER_BALLOT)
+    turns, turn_starts = _runs(ballots, _BALLOTS_PER_TURN)
     salts = np.arange(1, (blocks + 1) // 2 + 1, dtype=np.uint64) * GOLDEN
-    votes = np.empty((len(firsts), len(salts), 8), "<u8")
+    votes = np.empty((len(turn_starts), len(salts), 8), "<u8")
     for place, salt in enumerate(salts):
         hashes = scramble(features + salt)
-        for bit in range(8):
-            votes[:, place, bit] = np.add.reduceat(hashes & _LOW_BIT_OF_EACH_BYTE, firsts)
+        for bit in range(4):
+            nibbles = np.add.reduceat(hashes & _LOW_BIT_OF_EACH_NIBBLE, ballot_starts)
+            for half in (0, 4):
+                spread = nibbles >> half & _LOW_NIBBLE_OF_EACH_BYTE
+                votes[:, place, bit + half] = np.add.reduceat(spread, turn_starts)
             hashes >>= 1
-    votes = votes.view(np.uint8).reshape(len(firsts), 64 * len(salts))
-    ones = np.zeros((len(counts), votes.shape[1]), np.int32)
-    ones[line[turn == 0]] = votes[turn == 0]
-    np.add.at(ones, line[turn > 0], votes[turn > 0])
-    bits = ones[:, : blocks * _BLOCK_BITS] > (counts // 2).astype(np.int32)[:, None]
+    votes = votes.view(np.uint8).reshape(-1, 64 * len(salts))[:, : blocks * _BLOCK_BITS]
+    bits = np.zeros((len(counts), blocks * _BLOCK_BITS), bool)
+    edges, short = bounds_of(turns), np.flatnonzero(turns == 1)
+    bits[short] = votes[edges[short]] > (counts[short, None] // 2).astype(np.uint8)
+    for line in np.flatnonzero(turns > 1):
+        bits[line] = votes[edges[line] : edges[line + 1]].sum(axis=0) > counts[line] // 2
     return np.packbits(bits, axis=1).view("<i4")
+
+
+def _runs(counts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut lists into runs of ``length`` at most; gives how many each has, and where all start."""
+    runs = -(-counts // length)
+    return runs, np.repeat(bounds_of(counts)[:-1], runs) + length * ranges(0, runs)

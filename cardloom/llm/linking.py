@@ -130,7 +130,8 @@ class Linker:
         anchored = lookup(wanted, buckets, "bucket", "inner")
         merged = self.store(anchored.selectExpr("anchor as bucket", "node").distinct())
         placed = lookup(merged, merged.groupBy("bucket").agg(F.expr("count(1) as items")), "bucket")
-        return lookup(placed, items.select("node", "tag", "sketch"), "node", "inner")
+        sketches = probably_among(items.select("node", "tag", "sketch"), merged, "node")
+        return lookup(placed, sketches, "node", "inner")
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
         ends = pairs.selectExpr("explode(array(node, other)) as node")

@@ -46,6 +46,17 @@ def test_very_long_lines_of_one_vocabulary_are_refuted_early():
     assert not is_within(left, right, limit)
 
 
+@pytest.mark.parametrize("blocks", [3, 16])
+def test_each_bit_is_the_majority_of_the_words_bits(blocks):
+    def bits(lines):
+        simhash = FuzzyLines(blocks=blocks).fingerprints(pa.array(lines))[1]
+        return np.unpackbits(simhash.view(np.uint8), axis=1)
+
+    words, sizes = [f"word{n}" for n in range(900)], [2, 0, 15, 16, 255, 256, 900, 0]
+    majorities = [2 * bits(words)[:size].sum(axis=0) > size for size in sizes]
+    assert np.array_equal(bits([" ".join(words[:size]) for size in sizes]), majorities)
+
+
 @pytest.mark.parametrize(("words", "recall"), [(20, 0.4), (50, 0.85), (100, 0.96), (600, 1)])
 def test_a_line_with_one_other_word_usually_shares_a_block(words, recall):
     lines = [prose(words, n, 10**6) for n in range(400)]
