@@ -25,8 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.llm.arrays import portions, ranges
+from cardloom.llm.buckets import shared_buckets
 from cardloom.llm.components import connected_roots
-from cardloom.llm.tasks import Columns, map_batches, map_texts
+from cardloom.llm.tasks import Columns, map_batches, map_texts, whole_groups
 from cardloom.operators.joins import lookup
 from cardloom.sources.scratch import Store
 
@@ -121,12 +122,10 @@ class Linker:
         Near copies share hundreds of buckets. So that a sketch is not sent to each, all buckets
         with the same ``anchor``, their item of the least hash, are merged into one.
         """
-        entries = items.select("node", "tag", F.explode("buckets").alias("bucket"))
-        figures = "count(1) as items", "min(tag) as anchor", "bit_xor(tag) as roll"
-        shared = entries.groupBy("bucket").agg(*map(F.expr, figures)).where("items > 1")
-        distinct = shared.groupBy("items", "anchor", "roll").agg(F.expr("min(bucket) as bucket"))
-        buckets = self.store(distinct.select("bucket", "anchor"))
-        wanted = probably_among(entries.drop("tag"), buckets, "bucket")
+        alike = shared_buckets(items).groupBy("anchor", "others")
+        buckets = self.store(alike.agg(F.expr("min(bucket) as bucket")).drop("others"))
+        entries = items.select("node", F.explode("buckets").alias("bucket"))
+        wanted = probably_among(entries, buckets, "bucket")
         anchored = lookup(wanted, buckets, "bucket", "inner")
         merged = self.store(anchored.selectExpr("anchor as bucket", "node").distinct())
         placed = lookup(merged, merged.groupBy("bucket").agg(F.expr("count(1) as items")), "bucket")
@@ -188,7 +187,7 @@ def _proposals(
     """For each asking row, the ``allowance`` most promising partners that the labels permit."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows in _whole_cells(batches):
+        for rows in whole_groups(batches, "cell"):
             cell, labels, nodes = rows["cell"].to_numpy(), rows["label"].to_numpy(), rows["node"]
             roles = (np.flatnonzero(rows[role]) for role in ("asks", "answers"))
             for ours, theirs, promise in search(Cells(cell, rows["sketch"], *roles)):
@@ -208,18 +207,6 @@ def _proposals(
     return map_batches(cells.repartition("cell").sortWithinPartitions("cell"), task, schema)
 
 
-def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches sorted by cell, cut anew so that no cell is split."""
-    unfinished = []
-    for batch in batches:
-        rows = pa.concat_batches([*unfinished, batch])
-        cells = rows["cell"].to_numpy()
-        if last_begins := np.searchsorted(cells, cells[-1]):
-            yield rows[:last_begins]
-        unfinished = [rows[last_begins:]]
-    yield from unfinished
-
-
 def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Spare a join the shuffle of most rows that it will not match; no match is ever dropped.
 

@@ -110,6 +110,18 @@ def text_slices(
         yield pa.concat_batches(pending)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Batches sorted by the number ``key``, cut anew so that no group is split."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        keys = rows[key].to_numpy()
+        if last_begins := np.searchsorted(keys, keys[-1]):
+            yield rows[:last_begins]
+        unfinished = [rows[last_begins:]]
+    yield from unfinished
+
+
 def _supply_package(spark: SparkSession) -> None:
     """Send the library to the executors, once, so that they need not have it installed."""
     context = spark.sparkContext

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from cardloom.llm import linking
+from cardloom.llm.buckets import shared_buckets
 from cardloom.llm.components import connected_roots
 from cardloom.llm.count_tree import CountTree, Points
 from cardloom.llm.jaccard_join import jaccard_components, jaccard_pairs
@@ -62,6 +63,17 @@ def test_the_tree_keeps_exactly_the_pairs_that_the_bound_allows():
     assert sorted(np.column_stack([query, point]).tolist()) == expected.tolist()
 
 
+@pytest.mark.parametrize("sizes", [{}, {"at_once": 20, "deal_bits": 2}], ids=["once", "thrice"])
+def test_shared_buckets_are_the_same_however_often_they_are_dealt(spark, sizes):
+    chance = random.Random(0)
+    tags = chance.sample(range(-(2**50), 2**50), 200)
+    rows = [(tag, [7, *chance.sample(range(-900, 0), chance.randrange(8))]) for tag in tags]
+    holders = {n: [tag for tag, buckets in rows if n in buckets] for n in range(-900, 8)}
+    expected = [(n, min(own), sum(own) - min(own)) for n, own in holders.items() if len(own) > 1]
+    items = spark.createDataFrame(rows, "tag long, buckets array<long>").repartition(3)
+    assert values(shared_buckets(items, **sizes), "bucket", "anchor", "others") == expected
+
+
 def test_the_join_misses_no_link(spark, corpus, tiny_cells):
     found = jaccard_components(documents(spark, corpus.items()), Likeness(4, 0.85))
     assert values(found, *found.columns) == jaccard_groups(corpus, 4, 85)
