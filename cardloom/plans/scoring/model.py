@@ -88,7 +88,8 @@ def transaction_features(tables: Tables, cutoff: datetime) -> DataFrame:
         "client_id", F.expr("coalesce(client_id, 'card ' || card_num)")
     )
     values = ", ".join(f"coalesce(double({sql}), 0)" for sql in FEATURES.values())
-    return with_flags(activity, placed, ["trans_date", "trans_id"], DEFAULT_RULES).selectExpr(
+    stored = materialize(activity, "activity")
+    return with_flags(stored, ["trans_date", "trans_id"], DEFAULT_RULES).selectExpr(
         "trans_id", "trans_date", f"array({values}) as features"
     )
 
