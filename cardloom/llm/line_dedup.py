@@ -3,9 +3,10 @@
 A line is normalised to its words in lower case, without punctuation. Lines that are then equal
 are copies. Each distinct line gets a SimHash of its set of words, cut into blocks of 32 bits. By
 the pigeonhole principle two SimHashes that differ in fewer bits than there are blocks agree in a
-block, and those somewhat further apart usually do. Lines that share a block are linked if their
-SimHashes are close and their edit similarity is high. Of each connected group the first line,
-by ``doc_id`` and line number, stays.
+block. Most near copies are further apart than that, so lines also meet by the passages they have
+in common (see ``passages``). Lines that meet are linked if their SimHashes are close and their
+edit similarity is high. Of each connected group the first line, by ``doc_id`` and line number,
+stays.
 """
 
 from __future__ import annotations
@@ -29,8 +30,10 @@ from cardloom.llm.arrays import (
     sums,
     to_binary,
 )
+from cardloom.llm.buckets import shared_buckets
 from cardloom.llm.edit_distance import is_within
 from cardloom.llm.linking import Cells, Linker, Pairs, probably_among
+from cardloom.llm.passages import passage_keys
 from cardloom.llm.tasks import Columns, map_texts
 from cardloom.llm.words import Words, in_range
 from cardloom.operators.joins import lookup
@@ -49,33 +52,49 @@ _BALLOTS_PER_TURN = 17
 class FuzzyLines:
     """When two normalised lines are near copies.
 
-    They must share one of ``blocks`` blocks and differ in at most ``max_bit_share`` of all bits.
-    One minus their edit distance over the longer length must reach ``similarity``. With 16 blocks
-    a line of 50 distinct words, one of them replaced, is found nearly nine times in ten, and one
-    of 20 words about half of the time. More blocks find more, at a proportional cost.
+    One minus their edit distance over the longer length must reach ``similarity``. To be compared
+    they must share a passage or one of ``blocks`` blocks, and differ in at most ``max_bit_share``
+    of all bits. Replacing a fifth of the words flips 0.205 of the bits on average, and more in
+    short lines, so that share must lie well above it. Both tests see whole words: lines that
+    differ a little in many of their words, as "page 1" and "page 2" do, are not compared.
     """
 
     similarity: float = 0.8
     blocks: int = 16
-    max_bit_share: float = 0.2
+    max_bit_share: float = 0.3
 
     def fingerprints(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A digest of each normalised line, 0 if it has no word, and the blocks of its SimHash."""
-        words = Words(_lowered(lines), _is_letter_or_digit)
+        return self._fingerprints(_words(lines))
+
+    def describe(self, lines: pa.Array) -> Columns:
+        """Each line's ``digest``, its ``passages``, and as ``sketch`` its blocks and its length."""
+        words = _words(lines)
+        digest, simhash = self._fingerprints(words)
+        lengths, passages = passage_keys(words, self.similarity)
+        numbers = np.column_stack([simhash, lengths.astype(np.int32)]).ravel()
+        sketch = pa.FixedSizeListArray.from_arrays(numbers, self.blocks + 1)
+        return {"digest": digest, "sketch": sketch, "passages": passages}
+
+    def _fingerprints(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         hashes = words.hashes()
         in_place = scramble(hashes + ranges(1, words.counts).view(np.uint64) * GOLDEN)
         keys = np.sort(owners(words.counts).view(np.uint64) << 32 | hashes >> 32)
         keys = np.append(keys[:1], keys[1:][keys[1:] != keys[:-1]])
-        distinct = np.bincount((keys >> 32).view(np.int64), minlength=len(lines))
+        distinct = np.bincount((keys >> 32).view(np.int64), minlength=len(words.counts))
         simhash = _simhash(keys & 0xFFFFFFFF, distinct, self.blocks)
         return sums(in_place, words.bounds, np.uint64).view(np.int64), simhash
 
     def search(self, cells: Cells) -> Iterator[Pairs]:
-        blocks = cells.sketches.flatten().to_numpy().view(np.uint32).reshape(-1, self.blocks)
+        sketches = cells.sketches.flatten().to_numpy().view(np.uint32).reshape(-1, self.blocks + 1)
+        blocks, lengths = sketches[:, :-1].copy(), sketches[:, -1].astype(np.int64)
+        least = self.similarity * lengths - 1e-6
         for ours, theirs in cells.encounters():
-            flips = np.bitwise_count(blocks[ours] ^ blocks[theirs])
+            may_fit = (lengths[ours] >= least[theirs]) & (lengths[theirs] >= least[ours])
+            ours, theirs = ours[may_fit], theirs[may_fit]
+            flips = np.bitwise_count(blocks.take(ours, axis=0) ^ blocks.take(theirs, axis=0))
             differing = flips.mean(axis=1) / _BLOCK_BITS
-            is_near = (differing <= self.max_bit_share) & ~flips.all(axis=1)
+            is_near = differing <= self.max_bit_share
             yield ours[is_near], theirs[is_near], 1 - differing[is_near]
 
     def confirm(self, left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -135,10 +154,7 @@ def _kept_lines(docs: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     def fingerprint(texts: pa.Array) -> Columns:
         split = pc.split_pattern(texts, "\n")
         counts = split.value_lengths().to_numpy()
-        digest, simhash = fuzzy.fingerprints(split.flatten())
-        sketch = pa.FixedSizeListArray.from_arrays(simhash.ravel(), fuzzy.blocks)
-        where = {"row": owners(counts), "line": ranges(0, counts)}
-        return {**where, "digest": digest, "sketch": sketch}
+        return {"row": owners(counts), "line": ranges(0, counts), **fuzzy.describe(split.flatten())}
 
     known = docs.where("doc_id is not null and text is not null")
     versions = known.selectExpr("doc_id", "hash(text) as version", "text")
@@ -149,22 +165,36 @@ def _kept_lines(docs: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
         split = holders.selectExpr("*", r"posexplode(split(text, '\n')) as (line, content)")
         return probably_among(split.selectExpr(node, "content as text"), nodes, "node")
 
-    lines = map_texts(versions, fingerprint, "line int, digest long, sketch array<int>")
+    schema = "line int, digest long, sketch array<int>, passages array<long>"
+    lines = map_texts(versions, fingerprint, schema)
     blocks = ", ".join(f"{n << _BLOCK_BITS}L + sketch[{n}]" for n in range(fuzzy.blocks))
+    kinds = f"array({blocks})", "passages"
     with workspace(docs.sparkSession) as store:
+
+        def tally(items: DataFrame) -> DataFrame:
+            # One kind after the other, so that their shuffle files are never on disk together.
+            parts = (items.selectExpr("tag", f"{kind} as buckets") for kind in kinds)
+            filled = (part.where("size(buckets) > 0") for part in parts)
+            by_block, by_passage = (store(shared_buckets(part)) for part in filled)
+            return by_block.union(by_passage)
+
         # A line without words is a group of its own.
-        groups = lines.selectExpr(node, "digest", "sketch").groupBy(
-            "digest", "sketch", F.expr("if(digest = 0, node, null)")
+        groups = lines.selectExpr(node, "digest", "sketch", "passages").groupBy(
+            "digest", "sketch", "passages", F.expr("if(digest = 0, node, null)")
         )
         firsts = groups.agg(F.expr("min(node) as first"))
-        firsts = store(firsts.selectExpr("first as node", "digest as tag", "sketch"))
-        items = firsts.where("tag != 0").selectExpr("*", f"array({blocks}) as buckets")
-        linker = Linker(fuzzy.search, fuzzy.confirm, texts_of, store)
+        firsts = store(firsts.selectExpr("first as node", "digest as tag", "sketch", "passages"))
+        items = firsts.where("tag != 0").selectExpr("*", f"concat({', '.join(kinds)}) as buckets")
+        linker = Linker(fuzzy.search, fuzzy.confirm, texts_of, store, tally)
         kept = firsts.join(linker.roots(items), "node", "anti").select("node.*")
         numbers = F.expr("sort_array(collect_list(line)) as kept")
         return materialize(kept.groupBy("doc_id", "version").agg(numbers), "kept-lines")
 
 
+def _words(lines: pa.Array) -> Words:
+    return Words(_lowered(lines), _is_letter_or_digit)
+
+
 def _lowered(lines: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(lines), _WIDE_PUNCTUATION, " ")
 

@@ -74,13 +74,14 @@ class Linker:
     ``search`` gives the pairs that the sketches allow, all those of an asking row at once. It may
     be shown items that have no bucket in common.
     ``confirm`` judges pairs of texts. ``texts_of`` gives the ``text`` of at least each ``node``
-    that it is asked for.
+    that it is asked for. ``tally`` gives the ``shared_buckets`` of the items.
     """
 
     search: Callable[[Cells], Iterator[Pairs]]
     confirm: Callable[[pa.Array, pa.Array], np.ndarray]
     texts_of: Callable[[DataFrame], DataFrame]
     store: Store
+    tally: Callable[[DataFrame], DataFrame] = shared_buckets
 
     def roots(self, items: DataFrame, known: DataFrame | None = None) -> DataFrame:
         """Map each ``node`` to ``root``, the least node of its group; roots get no row.
@@ -122,7 +123,7 @@ class Linker:
         Near copies share hundreds of buckets. So that a sketch is not sent to each, all buckets
         with the same ``anchor``, their item of the least hash, are merged into one.
         """
-        alike = shared_buckets(items).groupBy("anchor", "others")
+        alike = self.tally(items).groupBy("anchor", "others")
         buckets = self.store(alike.agg(F.expr("min(bucket) as bucket")).drop("others"))
         entries = items.select("node", F.explode("buckets").alias("bucket"))
         wanted = probably_among(entries, buckets, "bucket")

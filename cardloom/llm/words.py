@@ -40,6 +40,12 @@ class Words:
         self.bounds = np.searchsorted(self._starts, text_bounds)
         self.counts = np.diff(self.bounds)
 
+    def characters(self) -> np.ndarray:
+        """The code points of each word, given that all bytes beyond ASCII are word bytes."""
+        continuing = np.flatnonzero(self._data & 0xC0 == 0x80)
+        word = np.searchsorted(self._starts, continuing) - 1
+        return self._lengths - np.bincount(word, minlength=len(self._lengths))
+
     def hashes(self) -> np.ndarray:
         """A hash of each word, which reads it eight bytes at a time."""
         padded = np.concatenate([self._data, np.zeros(8, np.uint8)])

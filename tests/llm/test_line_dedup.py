@@ -74,13 +74,11 @@ def test_the_first_line_of_each_connected_group_stays(spark):
     grid = [[chance.choice(pool) for _ in range(5)] for _ in range(40)]
 
     lines = pa.array([line for row in grid for line in row])
-    texts, blocks = normalised(lines), FuzzyLines().fingerprints(lines)[1].view(np.uint32)
+    texts = normalised(lines)
     links = [
         (a, b)
         for a, b in combinations(range(len(lines)), 2)
-        if (blocks[a] == blocks[b]).any()
-        and np.bitwise_count(blocks[a] ^ blocks[b]).sum() <= 0.2 * 512
-        and 5 * edit_distance(texts[a], texts[b]) <= max(len(texts[a]), len(texts[b]))
+        if 5 * edit_distance(texts[a], texts[b]) <= max(len(texts[a]), len(texts[b]))
     ]
     firsts = set(least_reachable(range(len(lines)), links).values())
     assert len(firsts) < len(set(texts)) - 20
@@ -90,6 +88,32 @@ def test_the_first_line_of_each_connected_group_stays(spark):
     assert values(result, "doc_id", "text", "n_lines", "n_removed") == expected
 
 
+def test_lines_go_as_edit_similarity_alone_demands(spark):
+    lines = []
+    for seed, words in enumerate([5, 6, 10, 11, 20, 27, 50, 100] * 3):
+        for share in (20, 10, 5, 4):
+            base = prose(words, f"{seed}/{share}")
+            lines += [base, edited(base, max(words // share, 1), seed)]
+        base = prose(words, seed).replace("a", "я").split()
+        lines += [" ".join(base), " ".join(word for n, word in enumerate(base) if n % 6 != 2)]
+
+    links = [
+        (a, b)
+        for (a, ours), (b, theirs) in combinations(enumerate(lines), 2)
+        if is_within(ours, theirs, max(len(ours), len(theirs)) // 5)
+    ]
+    assert len(links) > 80
+    firsts = set(least_reachable(range(len(lines)), links).values())
+    result = without_repeated_lines(documents(spark, enumerate(lines)))
+    assert values(result, "doc_id") == sorted(firsts)
+
+
+def test_a_sketch_ends_with_the_length_of_the_normalised_line():
+    lines = pa.array(["«École» —  1!", "漢字 𝔘x, y", "a", prose(90, 0)])
+    lengths = [sketch[-1] for sketch in FuzzyLines().describe(lines)["sketch"].to_pylist()]
+    assert lengths == list(map(len, normalised(lines)))
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long = prose(20_000, "long")
     given_and_left = [
