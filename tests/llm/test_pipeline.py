@@ -9,7 +9,7 @@ import corpus_pipeline
 from cardloom.llm import queries, sql
 from cardloom.sources.scratch import materialize
 from tests.llm.brute_force import filled_sequences
-from tests.llm.support import documents, prose
+from tests.llm.support import documents, edited, prose
 from tests.support import assert_same_rows, records, values
 
 
@@ -45,6 +45,20 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert filled_sequences(pieces, 2048) <= sum(piece["length"] for piece in pieces) / 2048 + 2
 
 
+def test_near_copies_with_edited_lines_leave_no_fragments(spark):
+    rows = []
+    for n in range(20):
+        lines = [prose(words, f"{n}/{words}") for words in (12, 20, 30, 45, 60)]
+        copied = [edited(line, changes, line) for line, changes in zip(lines, (1, 2, 0, 5, 0))]
+        rows += [(n, "\n".join(lines)), (100 + n, "\n".join(copied))]
+    docs, stages = documents(spark, rows), dict(corpus_pipeline.STAGES)
+    docs = materialize(stages["quality_rules"](spark, docs, ""), "sound")
+    assert docs.count() == len(rows)
+    for name in ("line_dedup", "near_duplicates"):
+        docs = materialize(stages[name](spark, docs, ""), name)
+    assert values(docs, "doc_id", "text") == rows[::2]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
