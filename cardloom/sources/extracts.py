@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cardloom.functions.text import decoded_path, empty_text_to_null
 from cardloom.schema import EXTRACT_COLUMNS, FACTS, HEADER_NAMES, LANDING, RECEIVED
 from cardloom.sources.filesystem import Entry, Folder, first_row_number, literal_path
-from cardloom.sources.scratch import materialize, readable_path
+from cardloom.sources.scratch import materialize, readable_paths
 from cardloom.sources.sheets import describe_sheets, parse_sheets
 from cardloom.sources.tables import Tables
 from cardloom.sources.workbooks import read_sheet_rows, write_workbooks
@@ -102,7 +102,7 @@ def read_extract(spark: SparkSession, path: str, day: date | None = None) -> Ext
     folder, file = arrival_at(spark, path)
     read = _read_workbook if file.name.lower().endswith(".xlsx") else _read_parquet
     with _refusing_bad_content():
-        rows = read(spark, readable_path(spark, folder, file.name))
+        rows = read(spark, readable_paths(spark, folder, [file.name])[0])
         usual_day = F.mode(F.to_date("trans_date"), deterministic=True)
         day = day or named_day(file.name) or rows.agg(usual_day).first()[0] or file.modified.date()
     return Extract(file.name, day, _received(rows, F.lit(day)), file.stamp)

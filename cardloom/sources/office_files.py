@@ -15,7 +15,7 @@ from cardloom.functions.text import decoded_path, matches
 from cardloom.operators.joins import lookup
 from cardloom.schema import EXTRACT_COLUMNS, HEADER_NAMES
 from cardloom.sources.filesystem import Folder, literal_path
-from cardloom.sources.scratch import materialize, readable_path
+from cardloom.sources.scratch import materialize, readable_paths
 
 # The form a non-empty cell must have, by its column's type. Years run from 1900 to 9999.
 _DAY = "(19|[2-9][0-9])[0-9]{2}-[0-9]{2}-[0-9]{2}"
@@ -52,7 +52,7 @@ def read_lines(folder: str, files: DataFrame, line_break: str | None = None) ->
     spark = files.sparkSession
     # Only names are collected, which Spark's own listing of the files has to hold anyway.
     wanted, inbox = files.where(IS_EXTRACT_NAME).select("path").toArrow(), Folder(spark, folder)
-    sources = [readable_path(spark, inbox, path) for path in wanted["path"].to_pylist()]
+    sources = readable_paths(spark, inbox, wanted["path"].to_pylist())
     paths = spark.createDataFrame(wanted.append_column("source", pa.array(sources, pa.string())))
     texts = spark.read.option("recursiveFileLookup", True)
     scanned = texts.text(list(map(literal_path, sources)), lineSep=line_break).selectExpr(

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import re
+import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,8 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The folder that this application has made for itself, by the shared folder it lies in.
 _own_folders: dict[str, str] = {}
+# The finished copies of hidden files, by that folder and the file's path and stamp.
+_copies: dict[tuple[str, str, int], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,13 +38,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_own_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def readable_path(spark: SparkSession, folder: Folder, name: str) -> str:
-    """Where Spark can read a file: in its place or, if its name hides it, in a scratch copy."""
-    if not is_hidden(name):
-        return f"{folder.path}/{name}"
-    copy = f"{scratch_folder(spark, 'unhidden')}/copy{name}"
-    folder.copy(name, copy)
-    return copy
+def readable_paths(spark: SparkSession, folder: Folder, names: Iterable[str]) -> list[str]:
+    """Where Spark can read each file: in its place or, if its name hides it, in a scratch copy.
+
+    A delivery is copied once. A folder of parts needs no copy, as only the parts' names count.
+    """
+    paths, new, targets = [], {}, {}
+    for name in names:
+        path = f"{folder.path}/{name}"
+        if is_hidden(name) and not (file := folder.entry(name)).is_folder:
+            delivery = _own_folder(spark), path, file.stamp
+            if not (path := _copies.get(delivery) or new.get(delivery)):
+                path = f"{scratch_folder(spark, 'unhidden')}/copy{name}"
+                new[delivery] = targets[name] = path
+        paths.append(path)
+    if targets:
+        _copy_files(spark, folder, targets)
+        _copies.update(new)
+    return paths
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -78,6 +93,23 @@ def _own_folder(spark: SparkSession) -> str:
     return _own_folders[shared]
 
 
+def _copy_files(spark: SparkSession, folder: Folder, targets: dict[str, str]) -> None:
+    """One task copies each mounted file. Python tasks cannot reach Hadoop's other file systems."""
+
+    def copy(ends: tuple[str, str]) -> None:
+        source, target = (end.removeprefix("file:") for end in ends)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        # Two attempts at a task may run at once, so each writes a draft of its own.
+        os.replace(shutil.copyfile(source, f"{os.path.dirname(target)}/.{uuid.uuid4()}"), target)
+
+    pairs = [(f"{folder.path}/{name}", target) for name, target in targets.items()]
+    if all(end.startswith("file:") for pair in pairs for end in pair):
+        spark.sparkContext.parallelize(pairs, len(pairs)).foreach(copy)
+    else:
+        for name, target in targets.items():
+            folder.copy(name, target)
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
