@@ -26,7 +26,7 @@ def connected_roots(links: DataFrame, links_per_task: int = 500_000) -> DataFram
         if gathered := list(batches):
             ends = pa.concat_arrays(pa.concat_batches(gathered).columns)
             nodes, numbers = _number(ends)
-            roots = _least_connected(len(nodes), *np.split(numbers, 2))
+            roots = least_connected(len(nodes), *np.split(numbers, 2))
             is_leaf = roots != np.arange(len(nodes))
             yield {"node": nodes.filter(is_leaf), "root": nodes.take(roots[is_leaf])}
 
@@ -45,7 +45,7 @@ def _number(nodes: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return nodes.take(order[is_new]), numbers
 
 
-def _least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Hook every tree onto its least neighbour and flatten, until no link is left between trees."""
     roots = np.arange(count)
     while (apart := left != right).any():

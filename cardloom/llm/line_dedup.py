@@ -25,13 +25,14 @@ from cardloom.llm.arrays import (
     bounds_of,
     from_binary,
     owners,
+    portions,
     ranges,
     scramble,
     sums,
     to_binary,
 )
 from cardloom.llm.buckets import shared_buckets
-from cardloom.llm.edit_distance import is_within
+from cardloom.llm.edit_distance import are_within
 from cardloom.llm.linking import Cells, Linker, Pairs, probably_among
 from cardloom.llm.passages import passage_keys
 from cardloom.llm.tasks import Columns, map_texts
@@ -46,6 +47,8 @@ _LOW_BIT_OF_EACH_NIBBLE = np.uint64(0x1111111111111111)
 _LOW_NIBBLE_OF_EACH_BYTE = np.uint64(0x0F0F0F0F0F0F0F0F)
 _VOTES_PER_BALLOT = 15
 _BALLOTS_PER_TURN = 17
+_PAIRS_AT_ONCE = 1 << 16
+_JUDGED_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -87,22 +90,31 @@ class FuzzyLines:
 
     def search(self, cells: Cells) -> Iterator[Pairs]:
         sketches = cells.sketches.flatten().to_numpy().view(np.uint32).reshape(-1, self.blocks + 1)
-        blocks, lengths = sketches[:, :-1].copy(), sketches[:, -1].astype(np.int64)
+        lengths = sketches[:, -1].astype(np.int64)
+        hashes = np.pad(sketches[:, :-1], ((0, 0), (0, self.blocks % 2))).view(np.uint64).T.copy()
         least = self.similarity * lengths - 1e-6
-        for ours, theirs in cells.encounters():
-            may_fit = (lengths[ours] >= least[theirs]) & (lengths[theirs] >= least[ours])
-            ours, theirs = ours[may_fit], theirs[may_fit]
-            flips = np.bitwise_count(blocks.take(ours, axis=0) ^ blocks.take(theirs, axis=0))
-            differing = flips.mean(axis=1) / _BLOCK_BITS
-            is_near = differing <= self.max_bit_share
-            yield ours[is_near], theirs[is_near], 1 - differing[is_near]
+        shares = np.arange(self.blocks * _BLOCK_BITS + 1) / self.blocks / _BLOCK_BITS
+        too_many = int(np.searchsorted(shares, self.max_bit_share, "right"))
+
+        # In the order of cells and lengths, the lines that may fit a line lie side by side.
+        cell = np.searchsorted(cells.cell, cells.cell) << 32
+        place, lowest = cell + lengths, cell + np.ceil(least).clip(0).astype(np.int64)
+        asking = cells.asking[np.argsort(place[cells.asking])]
+        answering = cells.answering[np.argsort(place[cells.answering])]
+        firsts = np.searchsorted(place[answering], lowest[asking])
+        ends = np.searchsorted(lowest[answering], place[asking], "right").clip(firsts)
+        offered = hashes.take(answering, axis=1)
+        for some in portions(np.arange(len(asking)), ends - firsts, _PAIRS_AT_ONCE):
+            wanted = hashes.take(asking[some], axis=1)
+            ours, theirs, flips = _close_pairs(wanted, offered, firsts[some], ends[some], too_many)
+            yield asking[some[ours]], answering[theirs], 1 - shares[flips]
 
     def confirm(self, left: pa.Array, right: pa.Array) -> np.ndarray:
-        def is_similar(ours: str, theirs: str) -> bool:
-            edits = (1 - self.similarity) * max(len(ours), len(theirs))
-            return is_within(ours, theirs, int(edits + 1e-6))
-
-        return np.array(list(map(is_similar, normalised(left), normalised(right))), bool)
+        both = pa.concat_arrays([left, right]).dictionary_encode()
+        lines, (ours, theirs) = normalised(both.dictionary), np.split(both.indices.to_numpy(), 2)
+        lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+        edits = (1 - self.similarity) * np.maximum(lengths[ours], lengths[theirs])
+        return are_within(lines, ours, theirs, (edits + 1e-6).astype(np.int64))
 
 
 def normalised(lines: pa.Array) -> list[str]:
@@ -185,12 +197,35 @@ def _kept_lines(docs: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
         firsts = groups.agg(F.expr("min(node) as first"))
         firsts = store(firsts.selectExpr("first as node", "digest as tag", "sketch", "passages"))
         items = firsts.where("tag != 0").selectExpr("*", f"concat({', '.join(kinds)}) as buckets")
-        linker = Linker(fuzzy.search, fuzzy.confirm, texts_of, store, tally)
+        linker = Linker(fuzzy.search, fuzzy.confirm, texts_of, store, tally, _JUDGED_BYTES)
         kept = firsts.join(linker.roots(items), "node", "anti").select("node.*")
         numbers = F.expr("sort_array(collect_list(line)) as kept")
         return materialize(kept.groupBy("doc_id", "version").agg(numbers), "kept-lines")
 
 
+def _close_pairs(
+    wanted: np.ndarray, offered: np.ndarray, firsts: np.ndarray, ends: np.ndarray, too_many: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of columns that differ in fewer than ``too_many`` bits, and in how many.
+
+    Each wanted column has its own range of offered ones. Ranges that mostly overlap are compared
+    as one table, which spares gathering the columns of every pair.
+    """
+    counts, first, end = ends - firsts, firsts.min(), ends.max()
+    if len(counts) * (end - first) > 3 * counts.sum():
+        ours, theirs = owners(counts), ranges(firsts, counts)
+        flips = np.bitwise_count(wanted.take(ours, axis=1) ^ offered.take(theirs, axis=1)).sum(0)
+        is_close = flips < too_many
+    else:
+        table = np.zeros((len(counts), end - first), np.min_scalar_type(64 * len(wanted)))
+        for our_bits, their_bits in zip(wanted, offered[:, first:end]):
+            table += np.bitwise_count(our_bits[:, None] ^ their_bits)
+        ours, theirs = np.divmod(np.flatnonzero(table < too_many), end - first)
+        flips, theirs = table[ours, theirs], theirs + first
+        is_close = (firsts[ours] <= theirs) & (theirs < ends[ours])
+    return ours[is_close], theirs[is_close], flips[is_close]
+
+
 def _words(lines: pa.Array) -> Words:
     return Words(_lowered(lines), _is_letter_or_digit)
 

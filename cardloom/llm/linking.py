@@ -6,11 +6,13 @@ A group of a million near copies has half a trillion links, but a million suffic
 1. Buckets are cut into small cells, and every item proposes its one most promising partner.
    That connects nearly all of each group.
 2. Only items outside their bucket's largest group have anything left to prove. They meet the
-   whole bucket, tile by tile, and propose their best partners in other groups. If any had more
-   to propose, this is repeated with a far higher allowance.
+   whole bucket, tile by tile, to find the items whose sketches allow a link between two groups.
+3. These items meet again, now with their texts. A text thus travels once for each tile, however
+   many partners it has there, and a tile gives only links.
 
-It ends when every pair that the sketches allow is either connected or refuted by its texts, so
-the groups are exactly the connected components of all links.
+Then every pair that the sketches allow is either connected or refuted by its texts, so the groups
+are exactly the connected components of all links. Items that are alike but not alike enough must
+all be refuted, so the time for such a crowd grows with its square.
 """
 
 from __future__ import annotations
@@ -18,23 +20,26 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.llm.arrays import portions, ranges
 from cardloom.llm.buckets import shared_buckets
-from cardloom.llm.components import connected_roots
-from cardloom.llm.tasks import Columns, map_batches, map_texts, whole_groups
+from cardloom.llm.components import connected_roots, least_connected
+from cardloom.llm.tasks import SLICE_BYTES, Columns, map_batches, map_texts, whole_groups
 from cardloom.operators.joins import lookup
+from cardloom.session import shuffle_partitions
 from cardloom.sources.scratch import Store
 
 CELL_ITEMS = 256
 TILE_ITEMS = 2048
+TILE_BYTES = 8 << 20
 FIRST_ALLOWANCE = 16
-_ALLOWANCE_GROWTH = 64
 _PAIRS_AT_ONCE = 1 << 16
 _FILTER_WORDS = 1 << 20
 
@@ -51,6 +56,11 @@ class Cells:
     asking: np.ndarray
     answering: np.ndarray
 
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> Cells:
+        roles = (np.flatnonzero(rows[role]) for role in ("asks", "answers"))
+        return cls(rows["cell"].to_numpy(), rows["sketch"], *roles)
+
     def askers(self) -> Iterator[np.ndarray]:
         """The asking rows, in portions with a bounded number of answering rows in their cells."""
         return portions(self.asking, self._answers(self.asking)[1], _PAIRS_AT_ONCE)
@@ -72,9 +82,10 @@ class Linker:
     """One kind of near copies.
 
     ``search`` gives the pairs that the sketches allow, all those of an asking row at once. It may
-    be shown items that have no bucket in common.
-    ``confirm`` judges pairs of texts. ``texts_of`` gives the ``text`` of at least each ``node``
-    that it is asked for. ``tally`` gives the ``shared_buckets`` of the items.
+    be shown items that have no bucket in common, and must not mind which of two asks.
+    ``confirm`` judges pairs of texts, about ``slice_bytes`` of them at once. ``texts_of`` gives
+    the ``text`` of at least each ``node`` that it is asked for.
+    ``tally`` gives the ``shared_buckets`` of the items.
     """
 
     search: Callable[[Cells], Iterator[Pairs]]
@@ -82,6 +93,7 @@ class Linker:
     texts_of: Callable[[DataFrame], DataFrame]
     store: Store
     tally: Callable[[DataFrame], DataFrame] = shared_buckets
+    slice_bytes: int = SLICE_BYTES
 
     def roots(self, items: DataFrame, known: DataFrame | None = None) -> DataFrame:
         """Map each ``node`` to ``root``, the least node of its group; roots get no row.
@@ -92,29 +104,24 @@ class Linker:
         members = self.store(self._members(items))
         proposed = _proposals(_first_cells(members), self.search, np.greater, 1)
         best = proposed.groupBy("node").agg(F.expr("max(struct(promise, other)).other as other"))
-        tried = self.store(best.select(*_ends()))
-        links = self._confirmed(tried)
+        links = self._confirmed(self.store(best.select(*_ends())))
         roots = connected_roots(self.store(links if known is None else links.unionByName(known)))
 
-        allowance, has_more = FIRST_ALLOWANCE, True
-        while has_more:
-            proposed = _proposals(_open_tiles(members, roots), self.search, np.not_equal, allowance)
-            distinct = proposed.groupBy(*_ends()).agg(F.expr("any(has_more) as has_more"))
-            earlier = tried.selectExpr("*", "true as is_tried")
-            pairs = self.store(distinct.join(earlier, tried.columns, "left"))
-            has_news, has_more = pairs.selectExpr("any(is_tried is null)", "any(has_more)").first()
-            if has_news:
-                news = pairs.where("is_tried is null").select(tried.columns)
-                roots = connected_roots(self.store(roots.union(self._confirmed(news))))
-                tried = tried.union(news)
-            allowance *= _ALLOWANCE_GROWTH
-        return roots
+        doubtful = self.store(_doubtful(_tiles(_labelled(members, roots)), self.search))
+        if doubtful.isEmpty():
+            return roots
+        texts = self.texts_of(doubtful.select("node")).distinct()
+        written = self.store(lookup(doubtful, texts, "node").fillna("", "text"))
+        weight = f"greatest(1, octet_length(text) div {max(TILE_BYTES // TILE_ITEMS, 1)})"
+        task = partial(_bridges, self.search, self.confirm, self.slice_bytes, FIRST_ALLOWANCE)
+        bridges = map_batches(_dealt(_tiles(written, weight)), task, roots.schema)
+        return connected_roots(self.store(roots.union(bridges)))
 
     def links(self, items: DataFrame) -> DataFrame:
         """Every link, as ``node`` and a greater ``other``: the tiles with all items as strays."""
         members = self.store(self._members(items))
-        tiles = _open_tiles(members, items.selectExpr("node", "node as root").where("false"))
-        proposed = _proposals(tiles, self.search, np.not_equal, sys.maxsize)
+        apart = _labelled(members, items.selectExpr("node", "node as root").where("false"))
+        proposed = _proposals(_tiles(apart), self.search, np.not_equal, sys.maxsize)
         return self._confirmed(self.store(proposed.select(*_ends()).distinct()))
 
     def _members(self, items: DataFrame) -> DataFrame:
@@ -144,6 +151,7 @@ class Linker:
             lambda left, right: {"is_link": confirm(left, right)},
             "is_link boolean",
             texts=["text", "other_text"],
+            slice_bytes=self.slice_bytes,
         )
         return judged.where("is_link").drop("is_link")
 
@@ -161,24 +169,110 @@ def _first_cells(members: DataFrame) -> DataFrame:
     return spread.selectExpr("xxhash64(bucket, part) cell", "node", "tag label", "sketch", *roles)
 
 
-def _open_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Tiles in which the strays of each bucket, those outside its largest group, meet all of it."""
-    label = F.xxhash64(F.coalesce("root", "node"))
-    labelled = lookup(members, roots, "node").withColumn("label", label)
-    groups = labelled.groupBy("bucket", "label").count()
-    figures = "max(struct(count, label)).label as largest", "sum(count) - max(count) as strays"
-    unsettled = groups.groupBy("bucket").agg(*map(F.expr, figures)).where("strays > 0")
-    rows, columns = f"ceil(strays / {TILE_ITEMS})", f"ceil(items / {TILE_ITEMS})"
-    row, column = f"if(asks, pmod(tag, {rows}), part)", f"if(asks, part, pmod(tag, {columns}))"
-    cell = f"xxhash64(bucket, {row}, {column}) as cell"
+def _labelled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    label = F.xxhash64(F.coalesce("root", "node")).alias("label")
+    return lookup(members, roots, "node").select("bucket", "node", label, "sketch")
+
+
+def _tiles(labelled: DataFrame, weight: str = "1") -> DataFrame:
+    """Tiles in which the strays of each bucket, those outside its largest group, meet all of it.
+
+    A bucket that weighs more than ``TILE_ITEMS`` is cut into parts of about that weight, those of
+    the strays first. A tile is a part of strays with itself or a later part.
+    """
+    groups = labelled.groupBy("bucket", "label").agg(F.expr(f"sum({weight}) as weight"))
+    figures = "max(struct(weight, label)) as largest", "sum(weight) - max(weight) as strays"
+    is_small = f"strays + largest.weight <= {TILE_ITEMS}"
+    unsettled = (
+        groups.groupBy("bucket")
+        .agg(*map(F.expr, figures))
+        .where("strays > 0")
+        .selectExpr(
+            "bucket",
+            "largest.label as largest",
+            f"ceil(strays / {TILE_ITEMS}) as first_parts",
+            f"if({is_small}, 0, ceil(largest.weight / {TILE_ITEMS})) as later_parts",
+        )
+    )
+    first, later = "pmod(hash(node), first_parts)", "first_parts + pmod(hash(node), later_parts)"
+    own = f"if(label != largest or later_parts = 0, {first}, {later}) as own"
+    met = "explode(sequence(0, first_parts + if(label = largest, 0, later_parts) - 1)) as met"
     return (
         lookup(labelled, unsettled, "bucket", "inner")
-        .selectExpr("*", "explode(if(label = largest, array(false), array(false, true))) as asks")
-        .selectExpr("*", f"explode(sequence(0, if(asks, {columns}, {rows}) - 1)) as part")
-        .selectExpr(cell, "node", "label", "sketch", "asks", "not asks as answers")
+        .selectExpr("*", own, met)
+        .selectExpr(
+            *labelled.columns,
+            "xxhash64(bucket, least(own, met), greatest(own, met)) as cell",
+            "label != largest and own <= met as asks",
+            "own >= met as answers",
+        )
     )
 
 
+def _dealt(tiles: DataFrame) -> DataFrame:
+    """A tile's work is not told by its size, so Spark must not merge small partitions."""
+    tasks = shuffle_partitions(tiles.sparkSession)
+    return tiles.repartition(tasks, "cell").sortWithinPartitions("cell")
+
+
+def _open_pairs(
+    rows: pa.RecordBatch, search: Callable[[Cells], Iterator[Pairs]], groups: np.ndarray
+) -> Iterator[Pairs]:
+    """Each allowed pair of rows in different ``groups`` once, many at a time."""
+    asks, found, count = np.asarray(rows["asks"]), [], 0
+    for ours, theirs, promise in search(Cells.of(rows)):
+        is_open = (groups[ours] != groups[theirs]) & ((ours < theirs) | ~asks[theirs])
+        found.append((ours[is_open], theirs[is_open], promise[is_open]))
+        if (count := count + is_open.sum()) >= _PAIRS_AT_ONCE:
+            yield tuple(map(np.concatenate, zip(*found)))
+            found, count = [], 0
+    if count:
+        yield tuple(map(np.concatenate, zip(*found)))
+
+
+def _doubtful(tiles: DataFrame, search: Callable[[Cells], Iterator[Pairs]]) -> DataFrame:
+    """The items of each bucket whose sketches allow a link to another of its groups."""
+    schema = tiles.select("bucket", "node", "label", "sketch").schema
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows in whole_groups(batches, "cell"):
+            has_partner = np.zeros(len(rows), bool)
+            for ours, theirs, _ in _open_pairs(rows, search, rows["label"].to_numpy()):
+                has_partner[ours] = has_partner[theirs] = True
+            yield {name: rows[name].filter(has_partner) for name in schema.names}
+
+    return map_batches(_dealt(tiles), task, schema).distinct()
+
+
+def _bridges(
+    search: Callable[[Cells], Iterator[Pairs]],
+    confirm: Callable[[pa.Array, pa.Array], np.ndarray],
+    slice_bytes: int,
+    allowance: int,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[Columns]:
+    """Links that connect the groups of some tiles as all their links would.
+
+    The ``allowance`` best partners of each item come first, and what they connect is not judged.
+    """
+    for rows in whole_groups(batches, "cell"):
+        nodes, texts = rows["node"], rows["text"]
+        sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
+        _, envoys, groups = np.unique(rows["label"], return_index=True, return_inverse=True)
+        for ours, theirs, promise in _open_pairs(rows, search, groups):
+            order = np.lexsort((-promise, ours))
+            is_first = ranges(0, np.bincount(ours)) < allowance
+            order = np.append(order[is_first], order[~is_first])
+            for pairs in portions(order, sizes[ours[order]] + sizes[theirs[order]], slice_bytes):
+                pairs = pairs[groups[ours[pairs]] != groups[theirs[pairs]]]
+                if len(pairs):
+                    pairs = pairs[confirm(texts.take(ours[pairs]), texts.take(theirs[pairs]))]
+                    ends = groups[ours[pairs]], groups[theirs[pairs]]
+                    groups[:] = least_connected(len(envoys), *ends)[groups]
+        joined = envoys[envoys[groups[envoys]] != envoys]
+        yield {"node": nodes.take(joined), "root": nodes.take(envoys[groups[joined]])}
+
+
 def _proposals(
     cells: DataFrame,
     search: Callable[[Cells], Iterator[Pairs]],
@@ -189,22 +283,19 @@ def _proposals(
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in whole_groups(batches, "cell"):
-            cell, labels, nodes = rows["cell"].to_numpy(), rows["label"].to_numpy(), rows["node"]
-            roles = (np.flatnonzero(rows[role]) for role in ("asks", "answers"))
-            for ours, theirs, promise in search(Cells(cell, rows["sketch"], *roles)):
+            labels, nodes = rows["label"].to_numpy(), rows["node"]
+            for ours, theirs, promise in search(Cells.of(rows)):
                 kept = np.flatnonzero(may_pair(labels[ours], labels[theirs]))
                 kept = kept[np.lexsort((labels[theirs[kept]], -promise[kept], ours[kept]))]
                 counts = np.unique(ours[kept], return_counts=True)[1]
-                is_allowed = ranges(0, counts) < allowance
-                kept = kept[is_allowed]
+                kept = kept[ranges(0, counts) < allowance]
                 yield {
                     "node": nodes.take(ours[kept]),
                     "other": nodes.take(theirs[kept]),
                     "promise": promise[kept],
-                    "has_more": np.repeat(counts > allowance, counts)[is_allowed],
                 }
 
-    schema = cells.selectExpr("node", "node as other", "0d as promise", "true as has_more").schema
+    schema = cells.selectExpr("node", "node as other", "0d as promise").schema
     return map_batches(cells.repartition("cell").sortWithinPartitions("cell"), task, schema)
 
 

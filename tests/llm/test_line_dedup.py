@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cardloom.llm.edit_distance import edit_distance, is_within
+from cardloom.llm import linking
+from cardloom.llm.edit_distance import are_within, edit_distance, is_within
 from cardloom.llm.line_dedup import FuzzyLines, dedup_lines, normalised, without_repeated_lines
 from tests.llm.brute_force import least_reachable, levenshtein
 from tests.llm.support import documents, edited, prose
@@ -39,6 +40,58 @@ def test_a_limit_changes_no_distance_within_it(stripe):
             assert min(found, limit + 1) == min(distance, limit + 1)
 
 
+def test_pairs_side_by_side_are_judged_as_they_are_one_by_one():
+    chance = random.Random(0)
+    lines = ["", *("".join(chance.choices("ab𝔘\n", k=chance.randrange(140))) for _ in range(40))]
+    lines += [edited(prose(60, "base"), n % 20, n)[n % 7 * 9 :] for n in range(40)]
+    left, right = np.array(list(combinations(range(len(lines)), 2))).T
+    distances = np.array([edit_distance(lines[a], lines[b]) for a, b in zip(left, right)])
+    for spare in (-9, -1, 0, 1, 30):
+        assert set(are_within(lines, left, right, distances + spare)) == {spare >= 0}
+
+
+@pytest.mark.parametrize(("blocks", "cells"), [(16, 1), (3, 2), (16, 60)])
+def test_the_search_gives_the_pairs_that_lengths_and_bits_allow(blocks, cells):
+    fuzzy, chance = FuzzyLines(blocks=blocks), np.random.default_rng(0)
+    lines = pa.array([f"{prose(20, 'passage')} {prose(1 + n % 25, n)}" for n in range(600)])
+    cell, asking = np.sort(chance.integers(cells, size=600)), np.arange(0, 600, 2)
+    given = linking.Cells(cell, fuzzy.describe(lines)["sketch"], asking, np.arange(600))
+    found = [pair for ours, theirs, _ in fuzzy.search(given) for pair in zip(ours, theirs)]
+
+    hashes = fuzzy.fingerprints(lines)[1].view(np.uint32)
+    lengths = np.array(list(map(len, normalised(lines))))
+    fits = 5 * lengths[:, None] >= 4 * lengths
+    is_near = np.bitwise_count(hashes[:, None] ^ hashes).mean(axis=2) <= 0.3 * 32
+    allowed = np.argwhere(fits & fits.T & is_near & (cell[:, None] == cell))
+    assert sorted(found) == [(ours, theirs) for ours, theirs in allowed if ours % 2 == 0]
+
+
+def test_lines_around_one_passage_are_not_shuffled_pair_by_pair(spark, monkeypatch):
+    paired, confirmed = [], linking.Linker._confirmed
+
+    def counted(linker, pairs):
+        paired.append(pairs.count())
+        return confirmed(linker, pairs)
+
+    monkeypatch.setattr(linking.Linker, "_confirmed", counted)
+    monkeypatch.setattr(linking, "TILE_ITEMS", 40)
+    owns = [prose(24, n) for n in range(60)]
+    # The same words in another order promise most, and so hide the true near copy at first.
+    owns += [edited(own, 5, own) for own in owns[:20]]
+    owns += [" ".join(random.Random(own).sample(own.split(), 24)) for own in owns]
+    lines = [f"{prose(30, 'passage')} {own}" for own in owns]
+    links = [
+        (a, b)
+        for (a, ours), (b, theirs) in combinations(enumerate(lines), 2)
+        if is_within(ours, theirs, max(len(ours), len(theirs)) // 5)
+    ]
+    assert 20 <= len(links) < len(lines)
+    firsts = set(least_reachable(range(len(lines)), links).values())
+    result = without_repeated_lines(documents(spark, enumerate(lines)))
+    assert values(result, "doc_id") == sorted(firsts)
+    assert sum(paired) < len(lines)
+
+
 def test_very_long_lines_of_one_vocabulary_are_refuted_early():
     left, right = (prose(20_000, seed, vocabulary=500) for seed in (1, 2))
     limit = len(left) // 5
