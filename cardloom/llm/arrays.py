@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -72,6 +73,11 @@ def rows_to_binary(matrix: np.ndarray) -> pa.Array:
     return to_binary(matrix, np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
+def lists_to_binary(lists: pa.Array) -> pa.Array:
+    counts = pc.list_value_length(lists).to_numpy()
+    return to_binary(lists.flatten().to_numpy(), bounds_of(counts))
+
+
 def from_binary(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of binary or text values, and their bounds."""
     _, offsets, data = values.cast(pa.binary()).buffers()

@@ -8,18 +8,26 @@ further bits until all tallies with the same bits are few enough to be merged at
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardloom.llm.arrays import from_binary, portions, scramble, to_binary
 from cardloom.llm.tasks import Columns, map_batches, whole_groups
 
 _PACKS = "part long, bucket binary, anchor binary, others binary"
+_AT_ONCE = 1 << 19
+_DEAL_BITS = 12
+_FEWEST_BITS = 9
+_FILTER_WORDS = 1 << 22
+
+# Gives the buckets of some items in bounded portions, and beside each bucket its item's tag.
+Entries = Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
 class _Tallies(NamedTuple):
@@ -32,12 +40,13 @@ class _Tallies(NamedTuple):
         return cls(*(from_binary(packs[name])[0].view(np.int64) for name in cls._fields))
 
     def merged(self) -> _Tallies:
-        """One tally for each bucket, in the order of their hashes."""
+        """One tally per bucket, in the order of their hashes; copies of its anchor drop out."""
         order = np.argsort(self._hashes())
         bucket, anchor, others = (column[order] for column in self)
         firsts = _run_starts(bucket)
         least = np.minimum.reduceat(anchor, firsts)
-        return _Tallies(bucket[firsts], least, np.add.reduceat(anchor + others, firsts) - least)
+        others += anchor * (anchor != np.repeat(least, np.diff(firsts, append=len(bucket))))
+        return _Tallies(bucket[firsts], least, np.add.reduceat(others, firsts))
 
     def packed(self, bits: int) -> Columns:
         merged = self.merged()
@@ -50,33 +59,87 @@ class _Tallies(NamedTuple):
         return scramble(self.bucket.view(np.uint64))
 
 
-def shared_buckets(items: DataFrame, at_once: int = 1 << 19, deal_bits: int = 12) -> DataFrame:
+def shared_buckets(
+    items: DataFrame, at_once: int = _AT_ONCE, deal_bits: int = _DEAL_BITS
+) -> DataFrame:
     """Each such ``bucket``, its least tag as ``anchor``, and the wrapping sum of the ``others``.
 
     ``items`` is a stored table with ``tag``, a 64-bit hash, and ``buckets``, an array of one or
     more numbers. Buckets with the same items thus have the same anchor and sum.
     """
     entries = items.selectExpr("sum(size(buckets))").first()[0] or 0
-    bits = deal_bits
-    packs = map_batches(items.select("tag", "buckets"), partial(_pack, at_once, bits), _PACKS)
+    listed = items.select("tag", "buckets")
+    return tally(listed, partial(_listed, at_once), entries, at_once, deal_bits)
+
+
+def tally(
+    items: DataFrame,
+    entries_of: Entries,
+    entries: int,
+    at_once: int = _AT_ONCE,
+    deal_bits: int = _DEAL_BITS,
+) -> DataFrame:
+    """``shared_buckets`` for items of any form, which have about ``entries`` buckets in all.
+
+    Items may repeat: a bucket that holds only copies of one is not shared.
+    """
+    bits = min(max((4 * entries // at_once).bit_length(), _FEWEST_BITS), deal_bits)
+    packs = map_batches(items, partial(_pack, entries_of, bits), _PACKS)
     while entries >> bits > at_once:
         bits += deal_bits
         packs = map_batches(_dealt(packs), partial(_repack, bits), _PACKS)
     return map_batches(_dealt(packs), _shared, "bucket long, anchor long, others long")
 
 
+def probable_entries(items: DataFrame, entries_of: Entries, wanted: DataFrame) -> DataFrame:
+    """``bucket`` and ``tag`` of all entries in the stored buckets ``wanted``, and of a few others.
+
+    A Bloom filter of at most ``_FILTER_WORDS`` numbers keeps the rest from ever becoming rows.
+    """
+    size = min(1 << (wanted.count() // 4).bit_length(), _FILTER_WORDS)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            yield dict(zip(("word", "bits"), _filter_bits(batch["bucket"].to_numpy(), size)))
+
+    marks = map_batches(wanted.select("bucket"), mark, "word long, bits long")
+    filled = marks.groupBy("word").agg(F.expr("bit_or(bits) as bits")).toArrow()
+    words = np.zeros(size, np.int64)
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    sent = items.sparkSession.sparkContext.broadcast(words)
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for buckets, tags in entries_of(batch):
+                word, bits = _filter_bits(buckets, size)
+                passed = np.flatnonzero(sent.value[word] & bits == bits)
+                yield {"bucket": buckets[passed], "tag": tags[passed]}
+
+    return map_batches(items, sift, "bucket long, tag long")
+
+
+def _filter_bits(buckets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    hashes = scramble(buckets.view(np.uint64)).view(np.int64)
+    bits = 1 << (hashes & 63) | 1 << (hashes >> 6 & 63) | 1 << (hashes >> 12 & 63)
+    return hashes >> 18 & size - 1, bits
+
+
 def _dealt(packs: DataFrame) -> DataFrame:
     return packs.repartition("part").sortWithinPartitions("part")
 
 
-def _pack(at_once: int, bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _listed(at_once: int, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    counts = batch["buckets"].value_lengths().to_numpy()
+    for rows in portions(np.arange(len(batch)), counts, at_once):
+        some = batch.slice(rows[0], len(rows))
+        yield some["buckets"].flatten().to_numpy(), np.repeat(some["tag"].to_numpy(), counts[rows])
+
+
+def _pack(entries_of: Entries, bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        counts = batch["buckets"].value_lengths().to_numpy()
-        for rows in portions(np.arange(len(batch)), counts, at_once):
-            some = batch.slice(rows[0], len(rows))
-            tags = np.repeat(some["tag"].to_numpy(), counts[rows])
-            buckets = some["buckets"].flatten().to_numpy()
-            yield _Tallies(buckets, tags, np.zeros_like(tags)).packed(bits)
+        for buckets, tags in entries_of(batch):
+            if len(buckets):
+                yield _Tallies(buckets, tags, np.zeros_like(tags)).packed(bits)
 
 
 def _repack(bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from cardloom.llm.arrays import (
     GOLDEN,
     bounds_of,
     from_binary,
+    lists_to_binary,
     owners,
     portions,
     ranges,
@@ -31,14 +33,22 @@ from cardloom.llm.arrays import (
     sums,
     to_binary,
 )
-from cardloom.llm.buckets import shared_buckets
+from cardloom.llm.buckets import probable_entries, tally
 from cardloom.llm.edit_distance import are_within
-from cardloom.llm.linking import Cells, Linker, Pairs, probably_among
+from cardloom.llm.linking import (
+    Cells,
+    Linker,
+    Pairs,
+    bucket_members,
+    by_anchor,
+    probably_among,
+    unlike_buckets,
+)
 from cardloom.llm.passages import passage_keys
 from cardloom.llm.tasks import Columns, map_texts
 from cardloom.llm.words import Words, in_range
-from cardloom.operators.joins import lookup
-from cardloom.sources.scratch import materialize, workspace
+from cardloom.operators.joins import lookup, stack
+from cardloom.sources.scratch import Store, materialize, temporary_tables, workspace
 
 # Latin-1 punctuation, general punctuation, and the ideographic space, comma and full stop.
 _WIDE_PUNCTUATION = r"[\xA0\xA1\xAB\xB7\xBB\xBF\x{2000}-\x{206F}\x{3000}-\x{3002}]"
@@ -49,6 +59,7 @@ _VOTES_PER_BALLOT = 15
 _BALLOTS_PER_TURN = 17
 _PAIRS_AT_ONCE = 1 << 16
 _JUDGED_BYTES = 4 << 20
+_TALLY_SHARES = 3
 
 
 @dataclass(frozen=True)
@@ -89,7 +100,8 @@ class FuzzyLines:
         return sums(in_place, words.bounds, np.uint64).view(np.int64), simhash
 
     def search(self, cells: Cells) -> Iterator[Pairs]:
-        sketches = cells.sketches.flatten().to_numpy().view(np.uint32).reshape(-1, self.blocks + 1)
+        """The pairs whose sketches, given as bytes, allow a link."""
+        sketches = from_binary(cells.sketches)[0].view(np.uint32).reshape(-1, self.blocks + 1)
         lengths = sketches[:, -1].astype(np.int64)
         hashes = np.pad(sketches[:, :-1], ((0, 0), (0, self.blocks % 2))).view(np.uint64).T.copy()
         least = self.similarity * lengths - 1e-6
@@ -166,7 +178,13 @@ def _kept_lines(docs: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     def fingerprint(texts: pa.Array) -> Columns:
         split = pc.split_pattern(texts, "\n")
         counts = split.value_lengths().to_numpy()
-        return {"row": owners(counts), "line": ranges(0, counts), **fuzzy.describe(split.flatten())}
+        described = fuzzy.describe(split.flatten())
+        return {
+            "row": owners(counts),
+            "line": ranges(0, counts),
+            "tag": described["digest"],
+            **{name: lists_to_binary(described[name]) for name in ("sketch", "passages")},
+        }
 
     known = docs.where("doc_id is not null and text is not null")
     versions = known.selectExpr("doc_id", "hash(text) as version", "text")
@@ -177,32 +195,50 @@ def _kept_lines(docs: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
         split = holders.selectExpr("*", r"posexplode(split(text, '\n')) as (line, content)")
         return probably_among(split.selectExpr(node, "content as text"), nodes, "node")
 
-    schema = "line int, digest long, sketch array<int>, passages array<long>"
-    lines = map_texts(versions, fingerprint, schema)
-    blocks = ", ".join(f"{n << _BLOCK_BITS}L + sketch[{n}]" for n in range(fuzzy.blocks))
-    kinds = f"array({blocks})", "passages"
+    schema = "line int, tag long, sketch binary, passages binary"
     with workspace(docs.sparkSession) as store:
-
-        def tally(items: DataFrame) -> DataFrame:
-            # One kind after the other, so that their shuffle files are never on disk together.
-            parts = (items.selectExpr("tag", f"{kind} as buckets") for kind in kinds)
-            filled = (part.where("size(buckets) > 0") for part in parts)
-            by_block, by_passage = (store(shared_buckets(part)) for part in filled)
-            return by_block.union(by_passage)
-
-        # A line without words is a group of its own.
-        groups = lines.selectExpr(node, "digest", "sketch", "passages").groupBy(
-            "digest", "sketch", "passages", F.expr("if(digest = 0, node, null)")
-        )
-        firsts = groups.agg(F.expr("min(node) as first"))
-        firsts = store(firsts.selectExpr("first as node", "digest as tag", "sketch", "passages"))
-        items = firsts.where("tag != 0").selectExpr("*", f"concat({', '.join(kinds)}) as buckets")
-        linker = Linker(fuzzy.search, fuzzy.confirm, texts_of, store, tally, _JUDGED_BYTES)
-        kept = firsts.join(linker.roots(items), "node", "anti").select("node.*")
+        # The keys outweigh the texts. They stay where they were made, and go before linking starts.
+        with temporary_tables(docs.sparkSession) as briefly:
+            lines = briefly(map_texts(versions, fingerprint, schema))
+            merged = store(_anchored_tags(lines.where("tag != 0"), fuzzy, briefly))
+            # A line without words is a group of its own.
+            groups = lines.selectExpr(node, "tag", "sketch").groupBy(
+                "tag", "sketch", F.expr("if(tag = 0, node, null)")
+            )
+            firsts = groups.agg(F.expr("min(node) as first"))
+            firsts = store(firsts.selectExpr("first as node", "tag", "sketch"))
+        linker = Linker(fuzzy.search, fuzzy.confirm, texts_of, store, _JUDGED_BYTES)
+        roots = linker.connect(store(bucket_members(merged, firsts, "tag")))
+        kept = firsts.join(roots, "node", "anti").select("node.*")
         numbers = F.expr("sort_array(collect_list(line)) as kept")
         return materialize(kept.groupBy("doc_id", "version").agg(numbers), "kept-lines")
 
 
+def _anchored_tags(lines: DataFrame, fuzzy: FuzzyLines, store: Store) -> DataFrame:
+    """The tags of stored ``lines`` that share a block or a passage, ``by_anchor``."""
+    keys = lines.select("tag", "sketch", "passages")
+    entries = keys.selectExpr(f"sum({fuzzy.blocks} + length(passages) div 8)").first()[0] or 0
+    # One share after the other, so that their shuffle files are never on disk together.
+    shared = [
+        store(tally(keys, partial(_entries, share), entries // _TALLY_SHARES))
+        for share in range(_TALLY_SHARES)
+    ]
+    buckets = store(unlike_buckets(stack(shared)))
+    return by_anchor(probable_entries(keys, partial(_entries, None), buckets), buckets, "tag")
+
+
+def _entries(share: int | None, lines: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The blocks and passages of ``lines`` as buckets, all or one share, beside the lines' tags."""
+    tags = lines["tag"].to_numpy()
+    blocks = from_binary(lines["sketch"])[0].view(np.int32).reshape(len(lines), -1)[:, :-1]
+    numbered = blocks + (np.arange(blocks.shape[1]) << _BLOCK_BITS)
+    passages, bounds = from_binary(lines["passages"])
+    buckets = np.append(numbered, passages.view(np.int64))
+    tags = np.append(tags.repeat(blocks.shape[1]), tags.repeat(np.diff(bounds) // 8))
+    taken = slice(None) if share is None else np.flatnonzero(buckets % _TALLY_SHARES == share)
+    yield buckets[taken], tags[taken]
+
+
 def _close_pairs(
     wanted: np.ndarray, offered: np.ndarray, firsts: np.ndarray, ends: np.ndarray, too_many: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -85,14 +85,12 @@ class Linker:
     be shown items that have no bucket in common, and must not mind which of two asks.
     ``confirm`` judges pairs of texts, about ``slice_bytes`` of them at once. ``texts_of`` gives
     the ``text`` of at least each ``node`` that it is asked for.
-    ``tally`` gives the ``shared_buckets`` of the items.
     """
 
     search: Callable[[Cells], Iterator[Pairs]]
     confirm: Callable[[pa.Array, pa.Array], np.ndarray]
     texts_of: Callable[[DataFrame], DataFrame]
     store: Store
-    tally: Callable[[DataFrame], DataFrame] = shared_buckets
     slice_bytes: int = SLICE_BYTES
 
     def roots(self, items: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -101,7 +99,10 @@ class Linker:
         ``items`` is a stored table of ``node``, ``sketch``, ``buckets`` (an array of numbers) and
         ``tag``, a hash of the content. ``known`` has links (``node``, ``other``) that are certain.
         """
-        members = self.store(self._members(items))
+        return self.connect(self.store(self._members(items)), known)
+
+    def connect(self, members: DataFrame, known: DataFrame | None = None) -> DataFrame:
+        """``roots`` for a stored table of ``bucket_members``."""
         proposed = _proposals(_first_cells(members), self.search, np.greater, 1)
         best = proposed.groupBy("node").agg(F.expr("max(struct(promise, other)).other as other"))
         links = self._confirmed(self.store(best.select(*_ends())))
@@ -125,20 +126,10 @@ class Linker:
         return self._confirmed(self.store(proposed.select(*_ends()).distinct()))
 
     def _members(self, items: DataFrame) -> DataFrame:
-        """The items of the shared buckets, with their sketches.
-
-        Near copies share hundreds of buckets. So that a sketch is not sent to each, all buckets
-        with the same ``anchor``, their item of the least hash, are merged into one.
-        """
-        alike = self.tally(items).groupBy("anchor", "others")
-        buckets = self.store(alike.agg(F.expr("min(bucket) as bucket")).drop("others"))
+        buckets = self.store(unlike_buckets(shared_buckets(items)))
         entries = items.select("node", F.explode("buckets").alias("bucket"))
         wanted = probably_among(entries, buckets, "bucket")
-        anchored = lookup(wanted, buckets, "bucket", "inner")
-        merged = self.store(anchored.selectExpr("anchor as bucket", "node").distinct())
-        placed = lookup(merged, merged.groupBy("bucket").agg(F.expr("count(1) as items")), "bucket")
-        sketches = probably_among(items.select("node", "tag", "sketch"), merged, "node")
-        return lookup(placed, sketches, "node", "inner")
+        return bucket_members(self.store(by_anchor(wanted, buckets, "node")), items, "node")
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
         ends = pairs.selectExpr("explode(array(node, other)) as node")
@@ -156,6 +147,28 @@ class Linker:
         return judged.where("is_link").drop("is_link")
 
 
+def unlike_buckets(shared: DataFrame) -> DataFrame:
+    """Of the ``shared_buckets`` with the same items one ``bucket``, and its ``anchor``."""
+    return shared.groupBy("anchor", "others").agg(F.expr("min(bucket) as bucket")).drop("others")
+
+
+def by_anchor(entries: DataFrame, buckets: DataFrame, key: str) -> DataFrame:
+    """The ``key`` of each item in ``buckets``, once for each anchor, which becomes its ``bucket``.
+
+    Near copies share hundreds of buckets. So that a sketch is not sent to each, all buckets with
+    the same ``anchor``, their item of the least hash, are merged into one.
+    """
+    anchored = lookup(entries, buckets, "bucket", "inner")
+    return anchored.selectExpr("anchor as bucket", key).distinct()
+
+
+def bucket_members(merged: DataFrame, items: DataFrame, key: str) -> DataFrame:
+    """The stored rows of ``by_anchor``, with their items and the number of ``items`` per bucket."""
+    placed = lookup(merged, merged.groupBy("bucket").agg(F.expr("count(1) as items")), "bucket")
+    sketches = probably_among(items.select("node", "tag", "sketch"), merged, key)
+    return lookup(placed, sketches, key, "inner")
+
+
 def _ends() -> list[Column]:
     return [F.expr("least(node, other) as node"), F.expr("greatest(node, other) as other")]
 

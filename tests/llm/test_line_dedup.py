@@ -2,12 +2,15 @@
 
 import random
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from cardloom.llm import linking
+from cardloom.llm.arrays import lists_to_binary
 from cardloom.llm.edit_distance import are_within, edit_distance, is_within
 from cardloom.llm.line_dedup import FuzzyLines, dedup_lines, normalised, without_repeated_lines
 from tests.llm.brute_force import least_reachable, levenshtein
@@ -55,7 +58,8 @@ def test_the_search_gives_the_pairs_that_lengths_and_bits_allow(blocks, cells):
     fuzzy, chance = FuzzyLines(blocks=blocks), np.random.default_rng(0)
     lines = pa.array([f"{prose(20, 'passage')} {prose(1 + n % 25, n)}" for n in range(600)])
     cell, asking = np.sort(chance.integers(cells, size=600)), np.arange(0, 600, 2)
-    given = linking.Cells(cell, fuzzy.describe(lines)["sketch"], asking, np.arange(600))
+    sketches = lists_to_binary(fuzzy.describe(lines)["sketch"])
+    given = linking.Cells(cell, sketches, asking, np.arange(600))
     found = [pair for ours, theirs, _ in fuzzy.search(given) for pair in zip(ours, theirs)]
 
     hashes = fuzzy.fingerprints(lines)[1].view(np.uint32)
@@ -92,6 +96,23 @@ def test_lines_around_one_passage_are_not_shuffled_pair_by_pair(spark, monkeypat
     assert sum(paired) < len(lines)
 
 
+def test_neither_keys_nor_mere_copies_are_kept_for_the_linking(spark, monkeypatch):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    first_cells, seen = linking._first_cells, {}
+
+    def watched(members):
+        files = shared.glob("*/work*/*/*.parquet")
+        seen["columns"] = {name for file in files for name in pq.read_schema(file).names}
+        seen["lines"] = {row.node.line for row in members.collect()}
+        return first_cells(members)
+
+    monkeypatch.setattr(linking, "_first_cells", watched)
+    texts = [f"{prose(40, 'copied')}\n{edited(prose(40, 'near'), 1, n)}" for n in range(9)]
+    assert values(without_repeated_lines(documents(spark, enumerate(texts))), "doc_id") == [0]
+    assert "sketch" in seen["columns"] and "passages" not in seen["columns"]
+    assert seen["lines"] == {1}
+
+
 def test_very_long_lines_of_one_vocabulary_are_refuted_early():
     left, right = (prose(20_000, seed, vocabulary=500) for seed in (1, 2))
     limit = len(left) // 5
