@@ -68,6 +68,41 @@ def apply_images(
     )
 
 
+def apply_extract(stored: DataFrame, rows: DataFrame, dimension: Dimension) -> DataFrame:
+    """``apply_images`` for the ``rows`` of a single extract; ``stored`` must have ``seen``.
+
+    A key then has one image at most. So its stored row is joined to where that image was picked,
+    which spares the images a second shuffle and sort, and all rows the windows.
+    """
+    # Card and account numbers start alike. With a hash in front, a sort seldom has to read them.
+    keys, hashed = ["_hash", dimension.key], {"_hash": F.xxhash64(dimension.key)}
+    order = ["extract_date", "trans_date", "trans_id", "row_id"]
+    image = f"struct({', '.join(dimension.attributes)})"
+    described = split_off(rows, dimension, *order).withColumns(hashed)
+    new = last_per_key(described, keys, order).selectExpr(
+        *keys, *order, f"{image} as new", "cast(extract_date as timestamp_ntz) as load_dt"
+    )
+    old = stored.withColumns(hashed).selectExpr(
+        *keys, f"{image} as old", "create_dt", "update_dt", "seen"
+    )
+    create_dt = "if(old is null, load_dt, create_dt)"
+    update_dt = "if(changes and is_new, load_dt, update_dt)"
+    return (
+        old.join(new, keys, "full")
+        .selectExpr("*", "(old != new) is true as changes")
+        .selectExpr("*", "explode(if(changes, array(false, true), array(old is null))) as is_new")
+        .selectExpr(
+            dimension.key,
+            *(f"if(is_new, new.{name}, old.{name}) as {name}" for name in dimension.attributes),
+            f"{create_dt} as create_dt",
+            f"{update_dt} as update_dt",
+            f"coalesce({update_dt}, {create_dt}) as start_date",
+            "if(changes and not is_new, load_dt, null) as end_date",
+            "if(new is null, seen, struct(load_dt, trans_date, trans_id)) as seen",
+        )
+    )
+
+
 def apply_late_images(stored: DataFrame, images: DataFrame, dimension: Dimension) -> DataFrame:
     """``apply_images`` for images that come in any order; ``stored`` must have ``seen``.
 

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardloom.functions.text import image_text
-from cardloom.operators.dimensions import apply_images, apply_late_images, latest_images, timeline
+from cardloom.operators.dimensions import (
+    apply_extract,
+    apply_images,
+    apply_late_images,
+    latest_images,
+    timeline,
+)
 from cardloom.operators.joins import stack
 from cardloom.operators.marks import past_marks
 from cardloom.plans.loading.staging import advance_mark, read_mark
@@ -41,6 +47,16 @@ def upsert_dimensions(txn: Transaction, rows: DataFrame, however_late: bool = Fa
         txn.start(upsert, dimension)
 
 
+def upsert_from_extract(txn: Transaction, rows: DataFrame) -> None:
+    """``upsert_dimensions`` for the rows of one extract that is not late."""
+
+    def upsert(dimension: Dimension) -> None:
+        _store_versions(txn, dimension, apply_extract(txn.read(dimension.tracked), rows, dimension))
+
+    for dimension in DIMENSIONS:
+        txn.start(upsert, dimension)
+
+
 def merge_extracts(
     warehouse: Warehouse,
     archive: DataFrame,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardloom.operators.constraints import RowChecks
 from cardloom.plans.fraud.feed_report import report_on_late_load, report_on_load
 from cardloom.plans.fraud.rules import Rules
-from cardloom.plans.loading.dimensions import upsert_dimensions
+from cardloom.plans.loading.dimensions import upsert_dimensions, upsert_from_extract
 from cardloom.plans.loading.facts import append_facts, unseen_transactions
 from cardloom.plans.loading.ledger import COUNTS, ledger_rows, record, record_unloaded, standing_of
 from cardloom.plans.loading.reset import adopt_tables
@@ -63,7 +63,10 @@ def load_extract(
         loaded = txn.keep(unseen_transactions(staged.rows, txn.base, staged.ids))
 
         on_step("dimensions")
-        upsert_dimensions(txn, loaded, standing.is_late)
+        if standing.is_late:
+            upsert_dimensions(txn, loaded, however_late=True)
+        else:
+            upsert_from_extract(txn, loaded)
 
         on_step("facts")
         appended = append_facts(txn, loaded)

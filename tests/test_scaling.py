@@ -8,12 +8,17 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cardloom.catalog import all_queries
+from cardloom.operators.dimensions import apply_extract, apply_images, latest_images
 from cardloom.operators.joins import lookup
 from cardloom.operators.sequence import last_rows, running_totals, with_previous
 from cardloom.plans.loading.facts import unseen_transactions
 from cardloom.plans.star import client_transactions
+from cardloom.schema import CLIENTS, RECEIVED
 from cardloom.sources.extracts import read_archive
+from cardloom.sources.scratch import materialize
+from cardloom.sources.tables import read_parquet
 from cardloom.sources.warehouse import open_tables
+from tests.support import archive_rows, assert_same_rows, delivery, frame
 
 ROWS = 90_000
 
@@ -107,6 +112,26 @@ def test_the_last_rows_of_a_key_are_chosen_before_the_shuffle(skewed, capsys):
     assert "row_number(), 2, Partial" in plan
 
 
+def test_one_extract_meets_a_dimension_in_one_shuffle_of_each(spark, capsys):
+    earlier = [delivery(n, "03-01 09:00", client=f"C{n}") for n in range(4)]
+    later = [
+        delivery(5, "03-02 09:00", client="C1"),
+        delivery(6, "03-02 09:00", client="C2", patronymic="Пробовна"),
+        delivery(7, "03-02 10:00", client="C3", phone="+0003"),
+        delivery(8, "03-02 09:00", client="C3", phone="+0002"),
+        delivery(9, "03-02 09:00", client="C9"),
+    ]
+    stored = read_parquet(spark, CLIENTS.tracked, [])
+    for day, deliveries in {"03-01": earlier, "03-02": later, "03-03": earlier[:3]}.items():
+        rows = frame(spark, RECEIVED.columns, archive_rows({day: deliveries}))
+        versions = apply_extract(stored, rows, CLIENTS)
+        plan = plan_of(versions, capsys)
+        assert plan.count(") Exchange") <= 2 and "Window" not in plan
+        both = versions, apply_images(stored, latest_images(rows, CLIENTS), CLIENTS)
+        assert_same_rows(*(each.selectExpr("* except (seen)", "seen.*") for each in both))
+        stored = materialize(versions.where("end_date is null").select(stored.columns), "clients")
+
+
 def test_a_load_reads_only_the_nearby_ids_of_the_stored_facts(spark, sample, capsys):
     tables = open_tables(spark, sample)
     plan = plan_of(unseen_transactions(read_archive(tables), tables), capsys)
