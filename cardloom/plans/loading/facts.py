@@ -21,6 +21,10 @@ from cardloom.sources.warehouse import Warehouse, open_tables
 
 REMOVED_FACTS = Table("removed_facts", {**FACTS.columns, "copies": "bigint", "reason": "string"})
 
+# Fewer rows than this are moved faster than the jobs run that would find out which need to be.
+FEW_ROWS = 50_000
+MOST_BROADCAST_IDS = 500_000
+
 _WHOLE_FACT = f"struct({', '.join(FACTS.columns)})"
 
 
@@ -52,6 +56,24 @@ def unseen_transactions(
     return first.join(known, F.expr("string(trans_id) = known_id"), "anti")
 
 
+def keep_unseen(txn: Transaction, rows: DataFrame, ids: IdRange, count: int) -> DataFrame:
+    """The ``unseen_transactions`` among ``count`` stored rows with ids, cheap to read again.
+
+    Most ids come once and are new. Their rows stay where they are, and only the ids are shuffled.
+    """
+    if count >= FEW_ROWS:
+        known = txn.base.read_near(FACTS, ids).selectExpr("try_cast(trans_id as bigint)")
+        copies = rows.select("trans_id").union(known).groupBy("trans_id").count()
+        repeated = txn.keep(copies.where("count > 1").selectExpr("trans_id as repeated_id"))
+        if repeated.count() <= MOST_BROADCAST_IDS:
+            sole, contested = (
+                rows.join(F.broadcast(repeated), F.expr("trans_id = repeated_id"), how)
+                for how in ("anti", "semi")
+            )
+            return sole.unionByName(txn.keep(unseen_transactions(contested, txn.base, ids)))
+    return txn.keep(unseen_transactions(rows, txn.base, ids))
+
+
 def append_facts(txn: Transaction, rows: DataFrame, *keep: str) -> Future[Written]:
     """Append extract rows as facts, with the further columns ``keep``."""
     forget_recent_activity(txn)

@@ -12,7 +12,7 @@ from cardloom.operators.constraints import RowChecks
 from cardloom.plans.fraud.feed_report import report_on_late_load, report_on_load
 from cardloom.plans.fraud.rules import Rules
 from cardloom.plans.loading.dimensions import upsert_dimensions, upsert_from_extract
-from cardloom.plans.loading.facts import append_facts, unseen_transactions
+from cardloom.plans.loading.facts import append_facts, keep_unseen
 from cardloom.plans.loading.ledger import COUNTS, ledger_rows, record, record_unloaded, standing_of
 from cardloom.plans.loading.reset import adopt_tables
 from cardloom.plans.loading.staging import land, stage
@@ -60,7 +60,7 @@ def load_extract(
 
         on_step("staging")
         staged = stage(txn, valid, standing.is_late)
-        loaded = txn.keep(unseen_transactions(staged.rows, txn.base, staged.ids))
+        loaded = keep_unseen(txn, staged.rows, staged.ids, staged.count)
 
         on_step("dimensions")
         if standing.is_late:

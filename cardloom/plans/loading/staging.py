@@ -27,9 +27,10 @@ LOOKBACK = timedelta(hours=48)
 
 @dataclass(frozen=True)
 class Staged:
-    """The staged rows of one extract, the range of their ids, and the mark after them."""
+    """The staged rows of one extract, their number, their ids' range and the mark after them."""
 
     rows: DataFrame
+    count: int
     ids: IdRange
     mark: datetime | None
 
@@ -56,7 +57,8 @@ def stage(txn: Transaction, rows: DataFrame, however_late: bool = False) -> Stag
     fresh = rows.withColumn("mark", instant(mark)).where(IS_PAST_MARK)
     written = txn.replace(STAGING, fresh, latest=F.max("trans_date")).result()
     advance_mark(txn, written.rows)
-    return Staged(written.rows, IdRange(*written.figures["ids"]), written.figures["latest"] or mark)
+    seen = written.figures
+    return Staged(written.rows, seen["rows"], IdRange(*seen["ids"]), seen["latest"] or mark)
 
 
 def recover_late_rows(

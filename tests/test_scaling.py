@@ -11,12 +11,13 @@ from cardloom.catalog import all_queries
 from cardloom.operators.dimensions import apply_extract, apply_images, latest_images
 from cardloom.operators.joins import lookup
 from cardloom.operators.sequence import last_rows, running_totals, with_previous
+from cardloom.plans.loading import facts
 from cardloom.plans.loading.facts import unseen_transactions
 from cardloom.plans.star import client_transactions
 from cardloom.schema import CLIENTS, RECEIVED
 from cardloom.sources.extracts import read_archive
 from cardloom.sources.scratch import materialize
-from cardloom.sources.tables import read_parquet
+from cardloom.sources.tables import IdRange, read_parquet
 from cardloom.sources.warehouse import open_tables
 from tests.support import archive_rows, assert_same_rows, delivery, frame
 
@@ -132,6 +133,23 @@ def test_one_extract_meets_a_dimension_in_one_shuffle_of_each(spark, capsys):
         stored = materialize(versions.where("end_date is null").select(stored.columns), "clients")
 
 
+@pytest.mark.parametrize(("most_ids", "stay_in_place"), [(2, True), (1, False)])
+def test_rows_with_new_ids_are_not_rewritten(warehouse, monkeypatch, most_ids, stay_in_place):
+    def extract(ids):
+        rows = [delivery(n, "03-01 09:00", amount=float(turn)) for turn, n in enumerate(ids)]
+        return frame(warehouse.spark, RECEIVED.columns, archive_rows({"03-01": rows}))
+
+    monkeypatch.setattr(facts, "FEW_ROWS", 0)
+    monkeypatch.setattr(facts, "MOST_BROADCAST_IDS", most_ids)
+    facts.append_new_facts(warehouse, extract([2, 4]))
+    staged = materialize(extract([1, 2, 3, 3, 5]), "staged")
+    with warehouse.transaction("load") as txn:
+        unseen = facts.keep_unseen(txn, staged, IdRange(1, 5), 5)
+        assert unseen.count() == 3
+        assert_same_rows(unseen, unseen_transactions(staged, txn.base))
+        assert (set(staged.inputFiles()) < set(unseen.inputFiles())) == stay_in_place
+
+
 def test_a_load_reads_only_the_nearby_ids_of_the_stored_facts(spark, sample, capsys):
     tables = open_tables(spark, sample)
     plan = plan_of(unseen_transactions(read_archive(tables), tables), capsys)
