@@ -15,9 +15,16 @@ from cardloom.sources.warehouse import open_tables
 FACT_ORDER = ("trans_date", *(name for name in FACTS.columns if name != "trans_date"))
 
 
-def transactions(tables: Tables) -> DataFrame:
-    """The dated facts, exact copies counted once."""
-    return tables.read(FACTS).where("trans_date is not null").distinct()
+def transactions(tables: Tables, rows_per_task: int | None = None) -> DataFrame:
+    """The dated facts, exact copies counted once.
+
+    To find copies a task holds all its rows: about ``rows_per_task``, else as many as it reads.
+    """
+    facts = tables.read(FACTS)
+    if rows_per_task:
+        cores = facts.sparkSession.sparkContext.defaultParallelism
+        facts = facts.repartition(max(facts.count() // rows_per_task + 1, cores), *facts.columns)
+    return facts.where("trans_date is not null").distinct()
 
 
 def card_accounts(tables: Tables) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardloom.functions.money import traffic_figures
@@ -15,23 +15,42 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
 # At this size a KLL sketch misplaces a quantile by less than 0.01% of the rows, 99 times in 100.
 _SKETCH_SIZE = 32768
 
+_ROWS_PER_TASK = 250_000
+
 
 def turnover_rollup(spark: SparkSession, location: str) -> DataFrame:
     """Traffic, refusals, cards and turnover by day, city and operation type, with subtotals.
 
     ``depth`` is the number of columns grouped by, which tells a subtotal from an unknown city.
+
+    A distinct count in the rollup would hold every transaction in memory once for each level.
+    Instead a card is counted in the first of its groups within each subtotal, and so adds up.
     """
     tables = open_tables(spark, location)
     levels = ["trans_day", "city", "oper_type"]
+    of_card = Window.partitionBy("card_num").orderBy("trans_day", "city")
+    # The least depth at which a card's group is not also the group before it.
+    new_from = """case when before is null then 0 when before.trans_day != trans_day then 1
+        when not (before.city <=> city) then 2 else 3 end"""
+    depths = range(len(levels) + 1)
+    cards = (f"count(if(new_from <= {depth}, card_num, null)) as cards{depth}" for depth in depths)
+    sums = [F.sum(name).alias(name) for name in ("transactions", "rejected", "success_amt")]
     return (
-        with_terminal(transactions(tables), tables)
+        with_terminal(transactions(tables, _ROWS_PER_TASK), tables)
         .withColumn("trans_day", F.to_date("trans_date"))
+        .groupBy("card_num", *levels)
+        .agg(*traffic_figures())
+        .withColumn("before", F.lag(F.struct("trans_day", "city")).over(of_card))
+        .withColumn("new_from", F.expr(new_from))
+        .groupBy(levels)
+        .agg(*sums, *map(F.expr, cards))
         .rollup(levels)
         .agg(
             F.expr(f"{len(levels)} - bit_count(grouping_id()) as depth"),
-            F.expr("count(distinct card_num) as cards"),
-            *traffic_figures(),
+            F.array(*(F.sum(f"cards{depth}") for depth in depths)).alias("cards"),
+            *sums,
         )
+        .withColumn("cards", F.expr("cards[depth]"))
         .select("depth", *levels, "transactions", "rejected", "cards", "success_amt")
     )
 

@@ -14,12 +14,22 @@ from cardloom.operators.sequence import last_rows, running_totals, with_previous
 from cardloom.plans.loading import facts
 from cardloom.plans.loading.facts import unseen_transactions
 from cardloom.plans.star import client_transactions
+from cardloom.plans.traffic.sql import TURNOVER_ROLLUP_SQL
 from cardloom.schema import CLIENTS, RECEIVED
 from cardloom.sources.extracts import read_archive
 from cardloom.sources.scratch import materialize
 from cardloom.sources.tables import IdRange, read_parquet
 from cardloom.sources.warehouse import open_tables
-from tests.support import archive_rows, assert_same_rows, delivery, frame
+from tests.support import (
+    archive_rows,
+    assert_same_rows,
+    delivery,
+    fact,
+    frame,
+    run_sql,
+    star_of,
+    write_tables,
+)
 
 ROWS = 90_000
 
@@ -150,6 +160,18 @@ def test_rows_with_new_ids_are_not_rewritten(warehouse, monkeypatch, most_ids, s
         assert (set(staged.inputFiles()) < set(unseen.inputFiles())) == stay_in_place
 
 
+def test_subtotals_do_not_multiply_the_transactions(cluster_like, tmp_path):
+    rows = [
+        fact(n, f"03-0{1 + n % 7 % 2} 09:00", card_num=str(n // 4), terminal=f"T{n % 3}")
+        | {"oper_type": "PAYMENT" if n % 5 else None}
+        for n in range(1, 400)
+    ]
+    location = write_tables(tmp_path, **star_of(rows))
+    result = all_queries()["turnover_rollup"](cluster_like, location)
+    assert max(large_shuffles(result)) <= len(rows)
+    assert_same_rows(result, run_sql(location, TURNOVER_ROLLUP_SQL))
+
+
 def test_a_load_reads_only_the_nearby_ids_of_the_stored_facts(spark, sample, capsys):
     tables = open_tables(spark, sample)
     plan = plan_of(unseen_transactions(read_archive(tables), tables), capsys)
