@@ -13,6 +13,7 @@ from cardloom.operators.joins import lookup
 from cardloom.operators.sequence import last_rows, running_totals, with_previous
 from cardloom.plans.loading import facts
 from cardloom.plans.loading.facts import unseen_transactions
+from cardloom.plans.loading.sql import DAILY_LOAD_REPORT_SQL
 from cardloom.plans.star import client_transactions
 from cardloom.plans.traffic.sql import TURNOVER_ROLLUP_SQL
 from cardloom.schema import CLIENTS, RECEIVED
@@ -160,6 +161,12 @@ def test_rows_with_new_ids_are_not_rewritten(warehouse, monkeypatch, most_ids, s
         assert (set(staged.inputFiles()) < set(unseen.inputFiles())) == stay_in_place
 
 
+def test_the_daily_job_reports_the_same_from_rows_left_in_place(spark, odd, monkeypatch):
+    monkeypatch.setattr(facts, "FEW_ROWS", 0)
+    report = all_queries()["daily_load_report"](spark, odd)
+    assert_same_rows(report, run_sql(odd, DAILY_LOAD_REPORT_SQL))
+
+
 def test_subtotals_do_not_multiply_the_transactions(cluster_like, tmp_path):
     rows = [
         fact(n, f"03-0{1 + n % 7 % 2} 09:00", card_num=str(n // 4), terminal=f"T{n % 3}")
