@@ -35,19 +35,11 @@ from cardloom.llm.arrays import (
 )
 from cardloom.llm.buckets import probable_entries, tally
 from cardloom.llm.edit_distance import are_within
-from cardloom.llm.linking import (
-    Cells,
-    Linker,
-    Pairs,
-    bucket_members,
-    by_anchor,
-    probably_among,
-    unlike_buckets,
-)
+from cardloom.llm.linking import Cells, Linker, Pairs, bucket_members, by_anchor, unlike_buckets
 from cardloom.llm.passages import passage_keys
 from cardloom.llm.tasks import Columns, map_texts
 from cardloom.llm.words import Words, in_range
-from cardloom.operators.joins import lookup, stack
+from cardloom.operators.joins import lookup, probably_among, stack
 from cardloom.sources.scratch import Store, materialize, temporary_tables, workspace
 
 # Latin-1 punctuation, general punctuation, and the ideographic space, comma and full stop.

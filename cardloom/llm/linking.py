@@ -32,7 +32,7 @@ from cardloom.llm.arrays import portions, ranges
 from cardloom.llm.buckets import shared_buckets
 from cardloom.llm.components import connected_roots, least_connected
 from cardloom.llm.tasks import SLICE_BYTES, Columns, map_batches, map_texts, whole_groups
-from cardloom.operators.joins import lookup
+from cardloom.operators.joins import lookup, probably_among
 from cardloom.session import shuffle_partitions
 from cardloom.sources.scratch import Store
 
@@ -41,7 +41,6 @@ TILE_ITEMS = 2048
 TILE_BYTES = 8 << 20
 FIRST_ALLOWANCE = 16
 _PAIRS_AT_ONCE = 1 << 16
-_FILTER_WORDS = 1 << 20
 
 # The rows that ask, the rows that answer, and how promising each pair is.
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -310,15 +309,3 @@ def _proposals(
 
     schema = cells.selectExpr("node", "node as other", "0d as promise").schema
     return map_batches(cells.repartition("cell").sortWithinPartitions("cell"), task, schema)
-
-
-def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Spare a join the shuffle of most rows that it will not match; no match is ever dropped.
-
-    This is a Bloom filter, broadcast as at most ``_FILTER_WORDS`` rows however many are wanted.
-    """
-    word = f"pmod(shiftright(xxhash64({key}), 18), {_FILTER_WORDS})"
-    places = (f"int(shiftright(xxhash64({key}), {shift}) & 63)" for shift in (0, 6, 12))
-    bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
-    words = wanted.groupBy(F.expr(f"{word} as word")).agg(F.expr(f"bit_or({bits}) as bits"))
-    return rows.join(F.broadcast(words), F.expr(f"{word} = word and ({bits}) & ~bits = 0"), "semi")

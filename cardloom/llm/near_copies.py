@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.llm.arrays import rows_to_binary, scramble, sums
-from cardloom.llm.linking import Cells, Linker, Pairs, probably_among
+from cardloom.llm.linking import Cells, Linker, Pairs
 from cardloom.llm.tasks import Columns, map_texts
 from cardloom.llm.words import Likeness
-from cardloom.operators.joins import lookup
+from cardloom.operators.joins import lookup, probably_among
 from cardloom.operators.picking import first_per_key
 from cardloom.sources.scratch import Store, materialize, workspace
 

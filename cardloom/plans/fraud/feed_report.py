@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.text import full_name
 from cardloom.functions.times import duration, instant, on_days
-from cardloom.operators.joins import lookup
+from cardloom.operators.joins import lookup, probably_among
 from cardloom.operators.picking import last_per_key
 from cardloom.operators.sequence import last_rows
 from cardloom.plans.fraud.rules import Rules, hits, with_flags
@@ -48,7 +48,7 @@ def report_on_load(
         earlier = txn.read(recent)
     else:
         earlier = _stored_activity(txn, loaded, rules)
-    txn.start(lambda: txn.append(REPORT, _report_rows(_hits_among(loaded, earlier, rules), loaded)))
+    txn.start(lambda: _append_hits(txn, _hits_among(loaded, earlier, rules), loaded))
     if mark is not None:
         horizon = F.expr(duration(rules.horizon))
         activity = _feed_activity(loaded).select(*recent.columns).unionByName(earlier)
@@ -69,7 +69,7 @@ def report_on_late_load(txn: Transaction, loaded: DataFrame, rules: Rules) -> No
     caused = found.where("extract_date is null").select(hit).exceptAll(before)
     last_days = loaded.groupBy(F.expr("client as client_id")).agg(F.expr("max(extract_date)"))
     dated = lookup(caused, last_days.toDF("client_id", "extract_date"), "client_id")
-    txn.append(REPORT, _report_rows(found.select(dated.columns).union(dated), loaded))
+    _append_hits(txn, found.select(dated.columns).union(dated), loaded)
 
 
 def forget_recent_activity(txn: Transaction) -> None:
@@ -104,24 +104,28 @@ def _hits_among(loaded: DataFrame, stored: DataFrame, rules: Rules) -> DataFrame
     return hits(with_flags(activity, _ORDER, rules))
 
 
-def _report_rows(found: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The report rows for those hits that have an ``extract_date``.
+def _append_hits(txn: Transaction, found: DataFrame, loaded: DataFrame) -> None:
+    """Append the report rows for those hits that have an ``extract_date``.
 
     Contact details are those of the client's last transaction in the same extract, and the report
-    time is the midnight that ends the extract's day.
+    time is the midnight that ends the extract's day. Few clients have hits, so these are found
+    first, and the details of the others are neither sorted nor shuffled.
     """
     of_client = ["client_id", "extract_date"]
-    described = loaded.withColumnRenamed("client", "client_id").select(
+    timed = txn.keep(
+        found.where("extract_date is not null").selectExpr(
+            *of_client,
+            "trans_date as fraud_dt",
+            "fraud_type",
+            "cast(extract_date + 1 as timestamp_ntz) as report_dt",
+        )
+    )
+    named = loaded.withColumnRenamed("client", "client_id")
+    described = probably_among(named, timed, ", ".join(of_client)).select(
         *of_client, "trans_date", "trans_id", "passport", full_name().alias("fio"), "phone"
     )
     contacts = last_per_key(described, of_client, ["trans_date", "trans_id"])
-    timed = found.where("extract_date is not null").selectExpr(
-        *of_client,
-        "trans_date as fraud_dt",
-        "fraud_type",
-        "cast(extract_date + 1 as timestamp_ntz) as report_dt",
-    )
-    return lookup(timed, contacts, of_client).select(*REPORT.columns)
+    txn.append(REPORT, lookup(timed, contacts, of_client).select(*REPORT.columns))
 
 
 def _feed_activity(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from cardloom.catalog import all_queries
 from cardloom.operators.dimensions import apply_extract, apply_images, latest_images
 from cardloom.operators.joins import lookup
 from cardloom.operators.sequence import last_rows, running_totals, with_previous
+from cardloom.plans.fraud.feed_report import report_on_load
+from cardloom.plans.fraud.rules import DEFAULT_RULES
 from cardloom.plans.loading import facts
 from cardloom.plans.loading.facts import unseen_transactions
 from cardloom.plans.loading.sql import DAILY_LOAD_REPORT_SQL
@@ -20,7 +22,7 @@ from cardloom.schema import CLIENTS, RECEIVED
 from cardloom.sources.extracts import read_archive
 from cardloom.sources.scratch import materialize
 from cardloom.sources.tables import IdRange, read_parquet
-from cardloom.sources.warehouse import open_tables
+from cardloom.sources.warehouse import Warehouse, open_tables
 from tests.support import (
     archive_rows,
     assert_same_rows,
@@ -167,6 +169,23 @@ def test_the_daily_job_reports_the_same_from_rows_left_in_place(spark, odd, monk
     assert_same_rows(report, run_sql(odd, DAILY_LOAD_REPORT_SQL))
 
 
+def test_only_the_contacts_of_reported_clients_are_shuffled(cluster_like, tmp_path, monkeypatch):
+    def note(table, report):
+        moved.extend(large_shuffles(report))
+        reported.extend(report.select("fraud_type", "phone").collect())
+
+    rows = [delivery(n, "03-01 09:00", client=f"C{n}") for n in range(200)]
+    rows.append(delivery(200, "03-01 09:30", client="C7", city="Elsewhere"))
+    rows.append(delivery(201, "03-01 20:00", client="C7", phone="+0007"))
+    loaded = frame(cluster_like, RECEIVED.columns, archive_rows({"03-01": rows}))
+    moved, reported = [], []
+    with Warehouse(cluster_like, str(tmp_path)).transaction("load") as txn:
+        monkeypatch.setattr(txn, "append", note)
+        report_on_load(txn, loaded, None, DEFAULT_RULES)
+    assert reported == [("city_hop", "+0007")]
+    assert max(moved) <= 3
+
+
 def test_subtotals_do_not_multiply_the_transactions(cluster_like, tmp_path):
     rows = [
         fact(n, f"03-0{1 + n % 7 % 2} 09:00", card_num=str(n // 4), terminal=f"T{n % 3}")
