@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -46,12 +46,45 @@ def sort_each(values: np.ndarray, bounds: np.ndarray) -> None:
         values[start:end].sort()
 
 
+def order_of(values: np.ndarray) -> np.ndarray:
+    """The stable ``argsort`` of unsigned 64-bit numbers, most of which differ in their first bits.
+
+    Plain sorting is much faster, so the numbers carry their places instead of their last bits.
+    """
+    places = np.uint64((1 << len(values).bit_length()) - 1)
+    unused = 64 - int(values.max(initial=1)).bit_length()
+    order = values << unused
+    order &= ~places
+    order |= np.arange(len(values), dtype=np.uint64)
+    order.sort()
+    tied = np.flatnonzero(order[1:] ^ order[:-1] <= places)
+    order &= places
+    order = order.view(np.int64)
+    if (values[order[tied]] > values[order[tied + 1]]).any():
+        return order[np.argsort(values[order], kind="stable")]
+    return order
+
+
 def portions(items: np.ndarray, weights: np.ndarray, limit: int) -> Iterator[np.ndarray]:
     """``items`` in order, in portions that weigh ``limit`` plus one item at most."""
     numbers = bounds_of(weights)[:-1] // limit
     return filter(len, np.split(items, np.flatnonzero(np.diff(numbers)) + 1))
 
 
+def gathered(
+    tables: Iterable[tuple[np.ndarray, ...]], rows: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The same columns in portions that end as soon as they have so many ``rows``."""
+    pending, count = [], 0
+    for columns in tables:
+        pending.append(columns)
+        if (count := count + len(columns[0])) >= rows:
+            yield tuple(map(np.concatenate, zip(*pending)))
+            pending, count = [], 0
+    if count:
+        yield tuple(map(np.concatenate, zip(*pending)))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of unsigned 64-bit numbers."""
     values = values ^ (values >> 30)

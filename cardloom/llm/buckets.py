@@ -4,12 +4,16 @@ Nearly all hold just one, so an aggregation would shuffle a row for each and com
 Here tallies travel in packs instead. A task merges a bounded number of them, which reduces a hot
 bucket to one, and packs them by the first bits of the bucket's hash. Packs are dealt out again by
 further bits until all tallies with the same bits are few enough to be merged at once.
+
+Where the buckets outweigh their items, reading them again to find the members costs too much.
+Then the entries themselves travel in such packs, and the members are found in the same pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -17,14 +21,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.llm.arrays import from_binary, portions, scramble, to_binary
+from cardloom.llm.arrays import (
+    GOLDEN,
+    bounds_of,
+    from_binary,
+    gathered,
+    order_of,
+    portions,
+    ranges,
+    scramble,
+    to_binary,
+)
 from cardloom.llm.tasks import Columns, map_batches, whole_groups
+from cardloom.operators.joins import lookup
 
 _PACKS = "part long, bucket binary, anchor binary, others binary"
+_ENTRY_PACKS = "part long, hashes binary, tags binary, surplus binary"
 _AT_ONCE = 1 << 19
 _DEAL_BITS = 12
 _FEWEST_BITS = 9
-_FILTER_WORDS = 1 << 22
+_PORTIONS_PER_TASK = 4
+_SORTED_BYTES = 1 << 18
+_CROWD = 16
 
 # Gives the buckets of some items in bounded portions, and beside each bucket its item's tag.
 Entries = Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]]
@@ -68,64 +86,58 @@ def shared_buckets(
     more numbers. Buckets with the same items thus have the same anchor and sum.
     """
     entries = items.selectExpr("sum(size(buckets))").first()[0] or 0
-    listed = items.select("tag", "buckets")
-    return tally(listed, partial(_listed, at_once), entries, at_once, deal_bits)
+    bits, *further = _deals(entries, at_once, deal_bits)
+    packs = map_batches(items.select("tag", "buckets"), partial(_pack, at_once, bits), _PACKS)
+    for bits in further:
+        packs = map_batches(_dealt(packs), partial(_repack, bits), _PACKS)
+    return map_batches(_dealt(packs), _shared, "bucket long, anchor long, others long")
 
 
-def tally(
+def shared_entries(
     items: DataFrame,
     entries_of: Entries,
     entries: int,
     at_once: int = _AT_ONCE,
     deal_bits: int = _DEAL_BITS,
 ) -> DataFrame:
-    """``shared_buckets`` for items of any form, which have about ``entries`` buckets in all.
+    """What ``anchored_tags`` needs of stored ``items``, which have about ``entries`` buckets.
 
-    Items may repeat: a bucket that holds only copies of one is not shared.
+    Most rows have a ``tag`` and a lesser ``anchor``, the least tag in one of its buckets. No task
+    gets all of a crowded bucket: its tags and its anchor come in separate rows, with one ``crowd``.
     """
-    bits = min(max((4 * entries // at_once).bit_length(), _FEWEST_BITS), deal_bits)
-    packs = map_batches(items, partial(_pack, entries_of, bits), _PACKS)
-    while entries >> bits > at_once:
-        bits += deal_bits
-        packs = map_batches(_dealt(packs), partial(_repack, bits), _PACKS)
-    return map_batches(_dealt(packs), _shared, "bucket long, anchor long, others long")
+    bits, *further = _deals(entries, at_once, deal_bits)
+    # Starting a task costs Python as much as a portion does, so each gets several.
+    cores = items.sparkSession.sparkContext.defaultParallelism
+    tasks = max(entries // (_PORTIONS_PER_TASK * _AT_ONCE), cores)
+    pack = partial(_pack_entries, entries_of, at_once, bits)
+    packs = map_batches(items.coalesce(tasks), pack, _ENTRY_PACKS)
+    for bits in further:
+        packs = map_batches(_dealt(packs, tasks), partial(_repack_entries, bits), _ENTRY_PACKS)
+    return map_batches(_dealt(packs, tasks), _beside_anchors, "tag long, anchor long, crowd long")
 
 
-def probable_entries(items: DataFrame, entries_of: Entries, wanted: DataFrame) -> DataFrame:
-    """``bucket`` and ``tag`` of all entries in the stored buckets ``wanted``, and of a few others.
+def anchored_tags(shared: DataFrame) -> DataFrame:
+    """Each ``tag`` in stored ``shared_entries``, once for each anchor, its new ``bucket``.
 
-    A Bloom filter of at most ``_FILTER_WORDS`` numbers keeps the rest from ever becoming rows.
+    Items may repeat: a bucket that holds only copies of one is not shared.
     """
-    size = min(1 << (wanted.count() // 4).bit_length(), _FILTER_WORDS)
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            yield dict(zip(("word", "bits"), _filter_bits(batch["bucket"].to_numpy(), size)))
-
-    marks = map_batches(wanted.select("bucket"), mark, "word long, bits long")
-    filled = marks.groupBy("word").agg(F.expr("bit_or(bits) as bits")).toArrow()
-    words = np.zeros(size, np.int64)
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    sent = items.sparkSession.sparkContext.broadcast(words)
+    anchors = shared.where("tag is null").select("crowd", "anchor")
+    crowds = lookup(shared.where("anchor is null").drop("anchor"), anchors, "crowd", "inner")
+    pairs = shared.where("crowd is null").unionByName(crowds)
+    return pairs.selectExpr("anchor as bucket", "explode(array(anchor, tag)) as tag").distinct()
 
-    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for buckets, tags in entries_of(batch):
-                word, bits = _filter_bits(buckets, size)
-                passed = np.flatnonzero(sent.value[word] & bits == bits)
-                yield {"bucket": buckets[passed], "tag": tags[passed]}
 
-    return map_batches(items, sift, "bucket long, tag long")
+def _deals(entries: int, at_once: int, deal_bits: int) -> list[int]:
+    """By how many bits the packs are dealt out each time."""
+    bits = [min(max((4 * entries // at_once).bit_length(), _FEWEST_BITS), deal_bits)]
+    while entries >> bits[-1] > at_once:
+        bits.append(bits[-1] + deal_bits)
+    return bits
 
 
-def _filter_bits(buckets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    hashes = scramble(buckets.view(np.uint64)).view(np.int64)
-    bits = 1 << (hashes & 63) | 1 << (hashes >> 6 & 63) | 1 << (hashes >> 12 & 63)
-    return hashes >> 18 & size - 1, bits
-
-
-def _dealt(packs: DataFrame) -> DataFrame:
-    return packs.repartition("part").sortWithinPartitions("part")
+def _dealt(packs: DataFrame, tasks: int | None = None) -> DataFrame:
+    spread = packs.repartition(tasks, "part") if tasks else packs.repartition("part")
+    return spread.sortWithinPartitions("part")
 
 
 def _listed(at_once: int, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -135,9 +147,9 @@ def _listed(at_once: int, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, n
         yield some["buckets"].flatten().to_numpy(), np.repeat(some["tag"].to_numpy(), counts[rows])
 
 
-def _pack(entries_of: Entries, bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _pack(at_once: int, bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        for buckets, tags in entries_of(batch):
+        for buckets, tags in _listed(at_once, batch):
             if len(buckets):
                 yield _Tallies(buckets, tags, np.zeros_like(tags)).packed(bits)
 
@@ -154,5 +166,85 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield {name: column[shared] for name, column in tallies._asdict().items()}
 
 
+def _pack_entries(
+    entries_of: Entries, at_once: int, bits: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    for buckets, tags in gathered(chain.from_iterable(map(entries_of, batches)), at_once):
+        yield _entry_packs(bits, buckets.view(np.uint64) * GOLDEN, tags, np.empty((0, 2), np.int64))
+
+
+def _repack_entries(bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for packs in batches:
+        yield _entry_packs(bits, *_unpacked_entries(packs))
+
+
+def _entry_packs(bits: int, hashes: np.ndarray, tags: np.ndarray, surplus: np.ndarray) -> Columns:
+    """A crowd is cut down to ``_CROWD`` entries of its least tag; the others go into any pack."""
+    order = order_of(hashes)
+    hashes, tags = hashes[order], tags[order]
+    crowded, counts, least = _long_runs(hashes, tags.take, _CROWD)
+    if len(crowded):
+        others = crowded[tags[crowded] != least.repeat(counts)]
+        surplus = np.vstack([surplus, np.stack([hashes[others].view(np.int64), tags[others]], 1)])
+        tags[crowded] = least.repeat(counts)
+        stays = np.ones(len(tags), bool)
+        stays[crowded] = ranges(0, counts) < _CROWD
+        hashes, tags = hashes[stays], tags[stays]
+    part = (hashes >> 64 - bits).view(np.int64)
+    bounds = np.append(_run_starts(part), len(part))
+    shares = np.arange(len(bounds)) * len(surplus) // (len(bounds) - 1)
+    return {
+        "part": part[bounds[:-1]],
+        "hashes": to_binary(hashes, bounds),
+        "tags": to_binary(tags, bounds),
+        "surplus": to_binary(surplus, 2 * shares),
+    }
+
+
+def _unpacked_entries(packs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    hashes, tags, surplus = (from_binary(packs[name])[0] for name in ("hashes", "tags", "surplus"))
+    return hashes.view(np.uint64), tags.view(np.int64), surplus.view(np.int64).reshape(-1, 2)
+
+
+def _beside_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for packs in whole_groups(batches, "part"):
+        hashes, tags, surplus = _unpacked_entries(packs)
+        firsts = np.append(_run_starts(packs["part"].to_numpy()), len(packs))
+        bounds = from_binary(packs["tags"])[1][firsts]
+        parts = portions(np.arange(len(bounds) - 1), np.diff(bounds), _SORTED_BYTES)
+        spans = (slice(bounds[some[0]] // 8, bounds[some[-1] + 1] // 8) for some in parts)
+        found = [_anchored(hashes[span], tags[span]) for span in spans]
+        tag, anchor, crowd, least = map(np.concatenate, zip(*found))
+        order = order_of(anchor.view(np.uint64) * GOLDEN + tag.view(np.uint64))
+        is_new = np.ones(len(order), bool)
+        is_new[1:] = np.diff(tag[order]) | np.diff(anchor[order]) != 0
+        once = order[is_new]
+        yield {"tag": tag[once], "anchor": anchor[once], "crowd": pa.nulls(len(once))}
+        yield {"tag": pa.nulls(len(crowd)), "anchor": least, "crowd": crowd}
+        yield {"tag": surplus[:, 1], "anchor": pa.nulls(len(surplus)), "crowd": surplus[:, 0]}
+
+
+def _anchored(hashes: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The tags beside their buckets' lesser anchors, and the crowds beside their anchors."""
+    order = order_of(hashes - hashes.min())
+    hashes = hashes[order]
+    shared, counts, least = _long_runs(hashes, lambda places: tags[order[places]], 2)
+    members, anchors = tags[order[shared]], least.repeat(counts)
+    is_other, is_crowd = members != anchors, counts >= _CROWD
+    crowds = hashes[shared[bounds_of(counts)[:-1][is_crowd]]].view(np.int64)
+    return members[is_other], anchors[is_other], crowds, least[is_crowd]
+
+
+def _long_runs(
+    hashes: np.ndarray, tags_at: Callable[[np.ndarray], np.ndarray], length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places in runs of ``length`` or more sorted hashes, and each run's size and least tag."""
+    starts = np.flatnonzero(hashes[length - 1 :] == hashes[: 1 - length])
+    firsts = np.flatnonzero(np.diff(starts, prepend=-2) > 1)
+    counts = np.diff(firsts, append=len(starts)) + length - 1
+    places = ranges(starts[firsts], counts)
+    return places, counts, np.minimum.reduceat(tags_at(places), bounds_of(counts)[:-1])
+
+
 def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, values[1:] != values[:-1]))

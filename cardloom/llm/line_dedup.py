@@ -25,7 +25,6 @@ from cardloom.llm.arrays import (
     GOLDEN,
     bounds_of,
     from_binary,
-    lists_to_binary,
     owners,
     portions,
     ranges,
@@ -33,25 +32,38 @@ from cardloom.llm.arrays import (
     sums,
     to_binary,
 )
-from cardloom.llm.buckets import probable_entries, tally
+from cardloom.llm.buckets import anchored_tags, shared_entries
 from cardloom.llm.edit_distance import are_within
-from cardloom.llm.linking import Cells, Linker, Pairs, bucket_members, by_anchor, unlike_buckets
+from cardloom.llm.linking import Cells, Linker, Pairs, bucket_members
 from cardloom.llm.passages import passage_keys
 from cardloom.llm.tasks import Columns, map_texts
 from cardloom.llm.words import Words, in_range
 from cardloom.operators.joins import lookup, probably_among, stack
 from cardloom.sources.scratch import Store, materialize, temporary_tables, workspace
 
-# Latin-1 punctuation, general punctuation, and the ideographic space, comma and full stop.
-_WIDE_PUNCTUATION = r"[\xA0\xA1\xAB\xB7\xBB\xBF\x{2000}-\x{206F}\x{3000}-\x{3002}]"
+# Latin-1 punctuation, general punctuation, and the ideographic space, comma and full stop:
+# how they start in UTF-8, and their last bytes.
+_WIDE_PUNCTUATION = {
+    b"\xc2": [0xA0, 0xA1, 0xAB, 0xB7, 0xBB, 0xBF],
+    b"\xe2\x80": range(0x80, 0xC0),
+    b"\xe2\x81": range(0x80, 0xB0),
+    b"\xe3\x80": range(0x80, 0x83),
+}
 _BLOCK_BITS = 32
-_LOW_BIT_OF_EACH_NIBBLE = np.uint64(0x1111111111111111)
-_LOW_NIBBLE_OF_EACH_BYTE = np.uint64(0x0F0F0F0F0F0F0F0F)
-_VOTES_PER_BALLOT = 15
-_BALLOTS_PER_TURN = 17
+_LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
+_INTO_HIGHEST_BYTE = np.uint64(0x8040201008040201)
+_VOTES_AT_ONCE = 1 << 13
+_LINES_PER_ROW = 16
+_RUNS_AT_ONCE = 512
 _PAIRS_AT_ONCE = 1 << 16
+_DESCRIBED_BYTES = 1 << 19
 _JUDGED_BYTES = 4 << 20
-_TALLY_SHARES = 3
+# Hashes gain nothing from a dictionary.
+_PLAIN = {"parquet.enable.dictionary": "false"}
+_RUNS = """
+    first_line int, tags array<long>, sketches binary, n_passages long,
+    passages struct<even_counts binary, even binary, odd_counts binary, odd binary>
+"""
 
 
 @dataclass(frozen=True)
@@ -71,24 +83,28 @@ class FuzzyLines:
 
     def fingerprints(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A digest of each normalised line, 0 if it has no word, and the blocks of its SimHash."""
-        return self._fingerprints(_words(lines))
+        words = _words(lines)
+        return self._fingerprints(words, words.hashes())
 
     def describe(self, lines: pa.Array) -> Columns:
         """Each line's ``digest``, its ``passages``, and as ``sketch`` its blocks and its length."""
         words = _words(lines)
-        digest, simhash = self._fingerprints(words)
-        lengths, passages = passage_keys(words, self.similarity)
+        hashes = words.hashes()
+        digest, simhash = self._fingerprints(words, hashes)
+        lengths, passages = passage_keys(words, hashes, self.similarity)
         numbers = np.column_stack([simhash, lengths.astype(np.int32)]).ravel()
         sketch = pa.FixedSizeListArray.from_arrays(numbers, self.blocks + 1)
         return {"digest": digest, "sketch": sketch, "passages": passages}
 
-    def _fingerprints(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        hashes = words.hashes()
+    def _fingerprints(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         in_place = scramble(hashes + ranges(1, words.counts).view(np.uint64) * GOLDEN)
-        keys = np.sort(owners(words.counts).view(np.uint64) << 32 | hashes >> 32)
-        keys = np.append(keys[:1], keys[1:][keys[1:] != keys[:-1]])
-        distinct = np.bincount((keys >> 32).view(np.int64), minlength=len(words.counts))
-        simhash = _simhash(keys & 0xFFFFFFFF, distinct, self.blocks)
+        keys = owners(words.counts).view(np.uint64) << 32 | hashes >> 32
+        keys.sort()
+        is_new = np.ones(len(keys), bool)
+        is_new[1:] = keys[1:] != keys[:-1]
+        distinct = np.flatnonzero(is_new)
+        counts = np.diff(np.searchsorted(distinct, words.bounds))
+        simhash = _simhash(keys[distinct] & 0xFFFFFFFF, counts, self.blocks)
         return sums(in_place, words.bounds, np.uint64).view(np.int64), simhash
 
     def search(self, cells: Cells) -> Iterator[Pairs]:
@@ -122,9 +138,7 @@ class FuzzyLines:
 
 
 def normalised(lines: pa.Array) -> list[str]:
-    data, bounds = from_binary(_lowered(lines))
-    spaced = to_binary(np.where(_is_letter_or_digit(data), data, ord(" ")), bounds)
-    return [b" ".join(line.split()).decode() for line in spaced.to_pylist()]
+    return _words(lines).joined().to_pylist()
 
 
 def dedup_lines(docs: DataFrame, fuzzy: FuzzyLines = FuzzyLines()) -> DataFrame:
@@ -166,69 +180,103 @@ def _cleaned(docs: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
 
 def _kept_lines(docs: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     """Per ``doc_id`` and ``version``, a hash of the text: the numbers of the lines ``kept``."""
-
-    def fingerprint(texts: pa.Array) -> Columns:
-        split = pc.split_pattern(texts, "\n")
-        counts = split.value_lengths().to_numpy()
-        described = fuzzy.describe(split.flatten())
-        return {
-            "row": owners(counts),
-            "line": ranges(0, counts),
-            "tag": described["digest"],
-            **{name: lists_to_binary(described[name]) for name in ("sketch", "passages")},
-        }
-
     known = docs.where("doc_id is not null and text is not null")
     versions = known.selectExpr("doc_id", "hash(text) as version", "text")
-    node = "struct(doc_id, version, line) as node"
 
     def texts_of(nodes: DataFrame) -> DataFrame:
-        holders = probably_among(versions, nodes.select("node.*"), "doc_id, version")
+        holders = probably_among(versions, nodes.select("node.*"), "doc_id")
         split = holders.selectExpr("*", r"posexplode(split(text, '\n')) as (line, content)")
-        return probably_among(split.selectExpr(node, "content as text"), nodes, "node")
+        lines = split.selectExpr("struct(doc_id, version, line) as node", "content as text")
+        return probably_among(lines, nodes, "node")
 
-    schema = "line int, tag long, sketch binary, passages binary"
-    with workspace(docs.sparkSession) as store:
+    with workspace(docs.sparkSession, **_PLAIN) as store:
         # The keys outweigh the texts. They stay where they were made, and go before linking starts.
-        with temporary_tables(docs.sparkSession) as briefly:
-            lines = briefly(map_texts(versions, fingerprint, schema))
-            merged = store(_anchored_tags(lines.where("tag != 0"), fuzzy, briefly))
-            # A line without words is a group of its own.
-            groups = lines.selectExpr(node, "tag", "sketch").groupBy(
-                "tag", "sketch", F.expr("if(tag = 0, node, null)")
-            )
-            firsts = groups.agg(F.expr("min(node) as first"))
-            firsts = store(firsts.selectExpr("first as node", "tag", "sketch"))
+        with temporary_tables(docs.sparkSession, compression="none", **_PLAIN) as briefly:
+            describe = partial(_described_runs, fuzzy)
+            runs = briefly(map_texts(versions, describe, _RUNS, slice_bytes=_DESCRIBED_BYTES))
+            merged = store(_merged_buckets(runs, fuzzy, briefly))
+            firsts = store(_first_copies(runs, fuzzy))
         linker = Linker(fuzzy.search, fuzzy.confirm, texts_of, store, _JUDGED_BYTES)
-        roots = linker.connect(store(bucket_members(merged, firsts, "tag")))
-        kept = firsts.join(roots, "node", "anti").select("node.*")
-        numbers = F.expr("sort_array(collect_list(line)) as kept")
-        return materialize(kept.groupBy("doc_id", "version").agg(numbers), "kept-lines")
-
-
-def _anchored_tags(lines: DataFrame, fuzzy: FuzzyLines, store: Store) -> DataFrame:
-    """The tags of stored ``lines`` that share a block or a passage, ``by_anchor``."""
-    keys = lines.select("tag", "sketch", "passages")
-    entries = keys.selectExpr(f"sum({fuzzy.blocks} + length(passages) div 8)").first()[0] or 0
-    # One share after the other, so that their shuffle files are never on disk together.
-    shared = [
-        store(tally(keys, partial(_entries, share), entries // _TALLY_SHARES))
-        for share in range(_TALLY_SHARES)
-    ]
-    buckets = store(unlike_buckets(stack(shared)))
-    return by_anchor(probable_entries(keys, partial(_entries, None), buckets), buckets, "tag")
-
-
-def _entries(share: int | None, lines: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The blocks and passages of ``lines`` as buckets, all or one share, beside the lines' tags."""
-    tags = lines["tag"].to_numpy()
-    blocks = from_binary(lines["sketch"])[0].view(np.int32).reshape(len(lines), -1)[:, :-1]
-    numbered = blocks + (np.arange(blocks.shape[1]) << _BLOCK_BITS)
-    passages, bounds = from_binary(lines["passages"])
-    buckets = np.append(numbered, passages.view(np.int64))
-    tags = np.append(tags.repeat(blocks.shape[1]), tags.repeat(np.diff(bounds) // 8))
-    taken = slice(None) if share is None else np.flatnonzero(buckets % _TALLY_SHARES == share)
-    yield buckets[taken], tags[taken]
+        roots = linker.connect(bucket_members(merged, firsts, "tag", store))
+        return materialize(_numbers_left(firsts, roots), "kept-lines")
+
+
+def _described_runs(fuzzy: FuzzyLines, texts: pa.Array) -> Columns:
+    """``describe`` with a row for each run of a text's lines, as a row costs more than its keys."""
+    split = pc.split_pattern(texts, "\n")
+    runs, starts = _runs(split.value_lengths().to_numpy(), _LINES_PER_ROW)
+    described = fuzzy.describe(split.flatten())
+    tags, sketches, passages = described["digest"], described["sketch"], described["passages"]
+    bounds = np.append(starts, len(tags))
+    keys, key_bounds = passages.flatten().to_numpy(), passages.offsets.to_numpy()
+    halves = {}
+    for bit, name in enumerate(("even", "odd")):
+        taken = np.flatnonzero(keys & 1 == bit)
+        ends = np.searchsorted(taken, key_bounds)
+        halves[f"{name}_counts"] = to_binary(np.diff(ends).astype(np.uint16), bounds)
+        halves[name] = to_binary(keys[taken], ends[bounds])
+    return {
+        "row": owners(runs),
+        "first_line": _LINES_PER_ROW * ranges(0, runs),
+        "tags": pa.ListArray.from_arrays(bounds, tags),
+        "sketches": to_binary(sketches.flatten().to_numpy(), bounds * (fuzzy.blocks + 1)),
+        "n_passages": np.diff(key_bounds[bounds]),
+        "passages": pa.StructArray.from_arrays(halves.values(), list(halves)),
+    }
+
+
+def _first_copies(runs: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
+    """The ``node``, ``tag`` and ``sketch`` of each line that equals no earlier one."""
+    width = 4 * (fuzzy.blocks + 1)
+    lines = runs.selectExpr("*", "posexplode(tags) as (place, tag)").selectExpr(
+        "struct(doc_id, version, first_line + place as line) as node",
+        "tag",
+        f"substring(sketches, 1 + place * {width}, {width}) as sketch",
+    )
+    # A line without words is a group of its own.
+    groups = lines.groupBy("tag", "sketch", F.expr("if(tag = 0, node, null)"))
+    return groups.agg(F.expr("min(node) as first")).selectExpr("first as node", "tag", "sketch")
+
+
+def _numbers_left(lines: DataFrame, gone: DataFrame) -> DataFrame:
+    """Per text the numbers of its ``lines`` but for those of them that are ``gone``.
+
+    Each line flips its bit in a mask, and one that is gone flips it back.
+    """
+    both = lines.select("node.*").union(gone.select("node.*"))
+    words = both.groupBy("doc_id", "version", F.expr("line - line % 64 as start"))
+    masks = words.agg(F.expr("bit_xor(shiftleft(1L, line % 64)) as mask"))
+    is_set = "line -> getbit(mask, line - start) = 1"
+    numbers = f"filter(sequence(start, start + length(bin(mask)) - 1), {is_set})"
+    kept = F.expr(f"sort_array(flatten(collect_list({numbers}))) as kept")
+    return masks.groupBy("doc_id", "version").agg(kept)
+
+
+def _merged_buckets(runs: DataFrame, fuzzy: FuzzyLines, store: Store) -> DataFrame:
+    """The ``anchored_tags`` of the lines in stored ``runs`` that share a block or a passage."""
+    lines, passages = runs.selectExpr("sum(size(tags))", "sum(n_passages)").fillna(0).first()
+    # One share after the other, so that their shuffle files are never on disk together. Each has
+    # columns of its own, so that no key is read twice.
+    blocks = runs.select("tags", "sketches")
+    shared = [store(shared_entries(blocks, _block_entries, lines * fuzzy.blocks))]
+    for half in ("even", "odd"):
+        keys = runs.selectExpr("tags", f"passages.{half}_counts counts", f"passages.{half} keys")
+        shared.append(store(shared_entries(keys, _passage_entries, passages // 2)))
+    return anchored_tags(stack(shared))
+
+
+def _block_entries(runs: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for some in pa.table(runs).to_batches(_RUNS_AT_ONCE):
+        tags = some["tags"].flatten().to_numpy()
+        blocks = from_binary(some["sketches"])[0].view(np.int32).reshape(len(tags), -1)[:, :-1]
+        numbered = blocks[tags != 0] + (np.arange(blocks.shape[1]) << _BLOCK_BITS)
+        yield numbered.ravel(), tags[tags != 0].repeat(blocks.shape[1])
+
+
+def _passage_entries(runs: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for some in pa.table(runs).to_batches(_RUNS_AT_ONCE):
+        keys, counts = from_binary(some["keys"])[0], from_binary(some["counts"])[0]
+        yield keys.view(np.int64), some["tags"].flatten().to_numpy().repeat(counts.view(np.uint16))
 
 
 def _close_pairs(
@@ -259,7 +307,15 @@ def _words(lines: pa.Array) -> Words:
 
 
 def _lowered(lines: pa.Array) -> pa.Array:
-    return pc.replace_substring_regex(pc.utf8_lower(lines), _WIDE_PUNCTUATION, " ")
+    """The lines in lower case, with a space for each byte of ``_WIDE_PUNCTUATION``."""
+    data, bounds = from_binary(pc.utf8_lower(lines))
+    data = data.copy()
+    for start, endings in _WIDE_PUNCTUATION.items():
+        found = np.flatnonzero(data == start[0])
+        found = found[data[found + len(start) - 1] == start[-1]]
+        found = found[np.isin(data[found + len(start)], endings)]
+        data[found[:, None] + np.arange(len(start) + 1)] = ord(" ")
+    return to_binary(data, bounds).view(pa.string())
 
 
 def _is_letter_or_digit(data: np.ndarray) -> np.ndarray:
@@ -269,28 +325,51 @@ def _is_letter_or_digit(data: np.ndarray) -> np.ndarray:
 def _simhash(features: np.ndarray, counts: np.ndarray, blocks: int) -> np.ndarray:
     """Each bit is the majority of that bit in hashes of a line's features.
 
-    The votes for sixteen bits are added at once, in the nibbles of one number, and these sums in
-    bytes. So that none overflows, the features of a long line vote in several turns.
+    Lines with about as many features vote side by side, filled up with votes for no bit.
+    """
+    salts = np.arange(1, (blocks + 1) // 2 + 1, dtype=np.uint64)[:, None] * GOLDEN
+    bits = np.zeros((len(counts), len(salts)), np.uint64)
+    starts, voting = bounds_of(counts), np.flatnonzero(counts)
+    voting = voting[np.argsort(counts[voting])]
+    for alike in np.split(voting, np.flatnonzero(np.diff(np.frexp(counts[voting])[1])) + 1):
+        for lines in portions(alike, counts[alike], _VOTES_AT_ONCE):
+            turns = np.arange(counts[lines[-1]])[:, None]
+            votes = scramble(features.take(starts[lines] + turns, mode="clip")[:, None] + salts)
+            fewest = counts[lines[0]]
+            votes[fewest:] &= -(turns[fewest:, None] < counts[lines]).astype(np.uint64)
+            bits[lines] = _more_than(votes, counts[lines] // 2).T
+    packed = np.empty((*bits.shape, 8), np.uint8)
+    for bit in range(8):
+        packed[..., bit] = (bits >> bit & _LOW_BIT_OF_EACH_BYTE) * _INTO_HIGHEST_BYTE >> 56
+    return packed.reshape(len(counts), 8 * len(salts)).view("<i4")[:, :blocks]
+
+
+def _more_than(votes: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """The bits that are set in more rows of ``votes`` than their column's limit.
+
+    The rows are added to the limit's complement digit by digit, all bits side by side, and the
+    answer is whether that overflows. Only the carries of a digit are needed for the next.
     """
-    ballots, ballot_starts = _runs(counts, _VOTES_PER_BALLOT)
-    turns, turn_starts = _runs(ballots, _BALLOTS_PER_TURN)
-    salts = np.arange(1, (blocks + 1) // 2 + 1, dtype=np.uint64) * GOLDEN
-    votes = np.empty((len(turn_starts), len(salts), 8), "<u8")
-    for place, salt in enumerate(salts):
-        hashes = scramble(features + salt)
-        for bit in range(4):
-            nibbles = np.add.reduceat(hashes & _LOW_BIT_OF_EACH_NIBBLE, ballot_starts)
-            for half in (0, 4):
-                spread = nibbles >> half & _LOW_NIBBLE_OF_EACH_BYTE
-                votes[:, place, bit + half] = np.add.reduceat(spread, turn_starts)
-            hashes >>= 1
-    votes = votes.view(np.uint8).reshape(-1, 64 * len(salts))[:, : blocks * _BLOCK_BITS]
-    bits = np.zeros((len(counts), blocks * _BLOCK_BITS), bool)
-    edges, short = bounds_of(turns), np.flatnonzero(turns == 1)
-    bits[short] = votes[edges[short]] > (counts[short, None] // 2).astype(np.uint8)
-    for line in np.flatnonzero(turns > 1):
-        bits[line] = votes[edges[line] : edges[line + 1]].sum(axis=0) > counts[line] // 2
-    return np.packbits(bits, axis=1).view("<i4")
+    for digit in range(len(votes).bit_length()):
+        carries, done = np.empty(((len(votes) + 1) // 2, *votes.shape[1:]), np.uint64), 0
+        while third := len(votes) // 3:
+            _add(*votes[: 3 * third].reshape(3, third, *votes.shape[1:]), carries[done:][:third])
+            votes, done = votes[2 * third :], done + third
+        complement = ((limits >> digit & 1) - 1).view(np.uint64)
+        if len(votes) == 2:
+            _add(complement, *votes, carries[done])
+        else:
+            np.bitwise_and(complement, votes[0], out=carries[done])
+        votes = carries
+    return votes[0]
+
+
+def _add(first: np.ndarray, second: np.ndarray, total: np.ndarray, carry: np.ndarray) -> None:
+    """Add each bit of ``first`` and ``second``, which is used up, to that of ``total``."""
+    np.bitwise_and(first, second, out=carry)
+    second ^= first
+    carry |= second & total
+    total ^= second
 
 
 def _runs(counts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -4,7 +4,7 @@ Two items are linked if they share a bucket, their sketches allow it, and their
 A group of a million near copies has half a trillion links, but a million suffice to connect it:
 
 1. Buckets are cut into small cells, and every item proposes its one most promising partner.
-   That connects nearly all of each group.
+   That connects nearly all of each group. Items without a partner in a small bucket are done.
 2. Only items outside their bucket's largest group have anything left to prove. They meet the
    whole bucket, tile by tile, to find the items whose sketches allow a link between two groups.
 3. These items meet again, now with their texts. A text thus travels once for each tile, however
@@ -17,7 +17,6 @@ all be refuted, so the time for such a crowd grows with its square.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -28,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.llm.arrays import portions, ranges
+from cardloom.llm.arrays import gathered, portions, ranges
 from cardloom.llm.buckets import shared_buckets
 from cardloom.llm.components import connected_roots, least_connected
 from cardloom.llm.tasks import SLICE_BYTES, Columns, map_batches, map_texts, whole_groups
@@ -98,16 +97,17 @@ class Linker:
         ``items`` is a stored table of ``node``, ``sketch``, ``buckets`` (an array of numbers) and
         ``tag``, a hash of the content. ``known`` has links (``node``, ``other``) that are certain.
         """
-        return self.connect(self.store(self._members(items)), known)
+        return self.connect(self._members(items), known)
 
     def connect(self, members: DataFrame, known: DataFrame | None = None) -> DataFrame:
-        """``roots`` for a stored table of ``bucket_members``."""
-        proposed = _proposals(_first_cells(members), self.search, np.greater, 1)
-        best = proposed.groupBy("node").agg(F.expr("max(struct(promise, other)).other as other"))
+        """``roots`` for ``bucket_members``, which are read once."""
+        met = self.store(_first_meeting(_first_cells(members), self.search))
+        proposed = met.where("promise is not null").groupBy("node")
+        best = proposed.agg(F.expr("max(struct(promise, other)).other as other"))
         links = self._confirmed(self.store(best.select(*_ends())))
         roots = connected_roots(self.store(links if known is None else links.unionByName(known)))
 
-        doubtful = self.store(_doubtful(_tiles(_labelled(members, roots)), self.search))
+        doubtful = self.store(_doubtful(_tiles(_labelled(met, roots)), self.search))
         if doubtful.isEmpty():
             return roots
         texts = self.texts_of(doubtful.select("node")).distinct()
@@ -121,14 +121,15 @@ class Linker:
         """Every link, as ``node`` and a greater ``other``: the tiles with all items as strays."""
         members = self.store(self._members(items))
         apart = _labelled(members, items.selectExpr("node", "node as root").where("false"))
-        proposed = _proposals(_tiles(apart), self.search, np.not_equal, sys.maxsize)
+        proposed = _allowed_pairs(_tiles(apart), self.search)
         return self._confirmed(self.store(proposed.select(*_ends()).distinct()))
 
     def _members(self, items: DataFrame) -> DataFrame:
         buckets = self.store(unlike_buckets(shared_buckets(items)))
         entries = items.select("node", F.explode("buckets").alias("bucket"))
         wanted = probably_among(entries, buckets, "bucket")
-        return bucket_members(self.store(by_anchor(wanted, buckets, "node")), items, "node")
+        merged = self.store(by_anchor(wanted, buckets, "node"))
+        return bucket_members(merged, probably_among(items, merged, "node"), "node", self.store)
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
         ends = pairs.selectExpr("explode(array(node, other)) as node")
@@ -161,11 +162,11 @@ def by_anchor(entries: DataFrame, buckets: DataFrame, key: str) -> DataFrame:
     return anchored.selectExpr("anchor as bucket", key).distinct()
 
 
-def bucket_members(merged: DataFrame, items: DataFrame, key: str) -> DataFrame:
-    """The stored rows of ``by_anchor``, with their items and the number of ``items`` per bucket."""
-    placed = lookup(merged, merged.groupBy("bucket").agg(F.expr("count(1) as items")), "bucket")
-    sketches = probably_among(items.select("node", "tag", "sketch"), merged, key)
-    return lookup(placed, sketches, key, "inner")
+def bucket_members(merged: DataFrame, items: DataFrame, key: str, store: Store) -> DataFrame:
+    """The stored rows of ``by_anchor``, with their items and the number of ``cells`` per bucket."""
+    sizes = merged.groupBy("bucket").agg(F.expr(f"ceil(count(1) / {CELL_ITEMS}) as cells"))
+    placed = lookup(merged, store(sizes.where("cells > 1")), "bucket").fillna(1, "cells")
+    return placed.join(items.select("node", "tag", "sketch"), key)
 
 
 def _ends() -> list[Column]:
@@ -174,11 +175,46 @@ def _ends() -> list[Column]:
 
 def _first_cells(members: DataFrame) -> DataFrame:
     """Each item in one cell of its bucket; the anchor is in all, and so connects them."""
-    cells = f"ceil(items / {CELL_ITEMS})"
-    own = f"if(tag = bucket, sequence(0, {cells} - 1), array(pmod(xxhash64(tag, bucket), {cells})))"
-    roles = "true as asks", "true as answers"
-    spread = members.selectExpr("*", f"explode({own}) as part")
-    return spread.selectExpr("xxhash64(bucket, part) cell", "node", "tag label", "sketch", *roles)
+    own = "if(tag = bucket, sequence(0, cells - 1), array(pmod(xxhash64(tag, bucket), cells)))"
+    return members.selectExpr("*", f"explode({own}) as part").selectExpr(
+        "xxhash64(bucket, part) as cell",
+        "bucket",
+        "node",
+        "tag",
+        "sketch",
+        "cells > 1 as is_cut",
+        "tag = bucket and part > 0 as is_guest",
+    )
+
+
+def _first_meeting(cells: DataFrame, search: Callable[[Cells], Iterator[Pairs]]) -> DataFrame:
+    """The members that may have a link, each with the best ``other`` of a lesser tag, if any.
+
+    Most share a bucket by chance. One that has met all of it without a partner is left out.
+    """
+    carried = "bucket", "node", "sketch"
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows in whole_groups(batches, "cell"):
+            tags, everyone = rows["tag"].to_numpy(), np.arange(len(rows))
+            stays, best, promises = np.array(rows["is_cut"]), everyone.copy(), np.zeros(len(rows))
+            whole = Cells(rows["cell"].to_numpy(), rows["sketch"], everyone, everyone)
+            for ours, theirs, promise in search(whole):
+                stays[ours[ours != theirs]] = stays[theirs[ours != theirs]] = True
+                kept = np.flatnonzero(tags[ours] > tags[theirs])
+                kept = kept[np.lexsort((tags[theirs[kept]], -promise[kept], ours[kept]))]
+                kept = kept[np.diff(ours[kept], prepend=-1) != 0]
+                best[ours[kept]], promises[ours[kept]] = theirs[kept], promise[kept]
+            left = np.flatnonzero(stays & ~np.asarray(rows["is_guest"]))
+            is_silent = best[left] == left
+            yield {
+                **{name: rows[name].take(left) for name in carried},
+                "other": rows["node"].take(best[left]),
+                "promise": pa.array(promises[left], mask=is_silent),
+            }
+
+    schema = cells.selectExpr(*carried, "node as other", "0d as promise").schema
+    return map_batches(cells.repartition("cell").sortWithinPartitions("cell"), task, schema)
 
 
 def _labelled(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -222,8 +258,12 @@ def _tiles(labelled: DataFrame, weight: str = "1") -> DataFrame:
 
 
 def _dealt(tiles: DataFrame) -> DataFrame:
-    """A tile's work is not told by its size, so Spark must not merge small partitions."""
-    tasks = shuffle_partitions(tiles.sparkSession)
+    """A tile's work is not told by its size, so Spark must not merge small partitions.
+
+    Few items get this far, and their pairs are judged faster the more of them a task has.
+    """
+    usual, context = shuffle_partitions(tiles.sparkSession), tiles.sparkSession.sparkContext
+    tasks = min(usual, max(usual // 4, 2 * context.defaultParallelism))
     return tiles.repartition(tasks, "cell").sortWithinPartitions("cell")
 
 
@@ -231,15 +271,13 @@ def _open_pairs(
     rows: pa.RecordBatch, search: Callable[[Cells], Iterator[Pairs]], groups: np.ndarray
 ) -> Iterator[Pairs]:
     """Each allowed pair of rows in different ``groups`` once, many at a time."""
-    asks, found, count = np.asarray(rows["asks"]), [], 0
-    for ours, theirs, promise in search(Cells.of(rows)):
+    asks = np.asarray(rows["asks"])
+
+    def still_open(ours: np.ndarray, theirs: np.ndarray, promise: np.ndarray) -> Pairs:
         is_open = (groups[ours] != groups[theirs]) & ((ours < theirs) | ~asks[theirs])
-        found.append((ours[is_open], theirs[is_open], promise[is_open]))
-        if (count := count + is_open.sum()) >= _PAIRS_AT_ONCE:
-            yield tuple(map(np.concatenate, zip(*found)))
-            found, count = [], 0
-    if count:
-        yield tuple(map(np.concatenate, zip(*found)))
+        return ours[is_open], theirs[is_open], promise[is_open]
+
+    return gathered((still_open(*pairs) for pairs in search(Cells.of(rows))), _PAIRS_AT_ONCE)
 
 
 def _doubtful(tiles: DataFrame, search: Callable[[Cells], Iterator[Pairs]]) -> DataFrame:
@@ -285,27 +323,13 @@ def _bridges(
         yield {"node": nodes.take(joined), "root": nodes.take(envoys[groups[joined]])}
 
 
-def _proposals(
-    cells: DataFrame,
-    search: Callable[[Cells], Iterator[Pairs]],
-    may_pair: np.ufunc,
-    allowance: int,
-) -> DataFrame:
-    """For each asking row, the ``allowance`` most promising partners that the labels permit."""
+def _allowed_pairs(tiles: DataFrame, search: Callable[[Cells], Iterator[Pairs]]) -> DataFrame:
+    """Each ``node`` and ``other`` of different groups whose sketches allow a link."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in whole_groups(batches, "cell"):
-            labels, nodes = rows["label"].to_numpy(), rows["node"]
-            for ours, theirs, promise in search(Cells.of(rows)):
-                kept = np.flatnonzero(may_pair(labels[ours], labels[theirs]))
-                kept = kept[np.lexsort((labels[theirs[kept]], -promise[kept], ours[kept]))]
-                counts = np.unique(ours[kept], return_counts=True)[1]
-                kept = kept[ranges(0, counts) < allowance]
-                yield {
-                    "node": nodes.take(ours[kept]),
-                    "other": nodes.take(theirs[kept]),
-                    "promise": promise[kept],
-                }
-
-    schema = cells.selectExpr("node", "node as other", "0d as promise").schema
-    return map_batches(cells.repartition("cell").sortWithinPartitions("cell"), task, schema)
+            for ours, theirs, _ in _open_pairs(rows, search, rows["label"].to_numpy()):
+                yield {"node": rows["node"].take(ours), "other": rows["node"].take(theirs)}
+
+    schema = tiles.selectExpr("node", "node as other").schema
+    return map_batches(tiles.repartition("cell").sortWithinPartitions("cell"), task, schema)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from cardloom.llm.arrays import GOLDEN, bounds_of, owners, ranges, scramble
+from cardloom.llm.arrays import GOLDEN, bounds_of, order_of, owners, ranges, scramble, sums
 from cardloom.llm.words import Words
 
 KEYS = 32
@@ -21,33 +21,49 @@ _SHORT_LINE = 32
 _SPANS = {(0, _SHORT_LINE): 1, (_SHORT_LINE, 64): 11, (64, 160): 17, (160, np.inf): 21}
 
 
-def passage_keys(words: Words, similarity: float) -> tuple[np.ndarray, pa.Array]:
+def passage_keys(
+    words: Words, hashes: np.ndarray, similarity: float
+) -> tuple[np.ndarray, pa.Array]:
     """Each line's length with single spaces, and its keys for all spans a near copy may have."""
-    hashes, line = words.hashes(), owners(words.counts)
-    places = bounds_of(words.characters() + 1)
-    lengths = np.diff(places[words.bounds]) - 1
+    sizes, starts, ends = words.characters() + 1, words.bounds[:-1], words.bounds[1:]
+    lengths = sums(sizes, words.bounds) - 1
+    sizes = np.minimum(sizes, max(_SPANS.values())).astype(np.int16)
     steps = np.zeros(len(hashes), np.uint64)
     np.cumsum(scramble(hashes[:-1] * GOLDEN + hashes[1:]), out=steps[1:])
 
-    first = np.flatnonzero((line[:-2] == line[2:]) & (lengths < _SHORT_LINE)[line[2:]])
-    found = [_least(line[first], hashes[first] * GOLDEN + hashes[first + 2])]
+    counts = (words.counts - 2).clip(0) * (lengths < _SHORT_LINE)
+    first = ranges(starts, counts)
+    found = [_least(hashes[first] * GOLDEN + hashes[first + 2], counts)]
+    openings = hashes - steps
     for (shortest, longest), span in _SPANS.items():
-        first = np.flatnonzero(((lengths >= shortest * similarity) & (lengths < longest))[line])
-        last = np.maximum(np.searchsorted(places, places[first] + span) - 1, first + 1)
-        is_whole = last < words.bounds[1:][line[first]]
-        first, last = first[is_whole], last[is_whole]
-        keys = hashes[first] + steps[last] - steps[first] + np.uint64(span)
-        found.append(_least(line[first], keys))
+        counts = words.counts * ((lengths >= shortest * similarity) & (lengths < longest))
+        first = ranges(starts, counts)
+        last = first + _further_words(sizes[first], span)
+        is_whole = last < np.repeat(ends, counts)
+        keys = openings[first] + steps.take(last, mode="clip") + np.uint64(span)
+        found.append(_least(keys[is_whole], sums(is_whole, bounds_of(counts))))
     line, keys = map(np.concatenate, zip(*found))
     bounds = bounds_of(np.bincount(line, minlength=len(lengths)))
     keys = keys[np.argsort(line, kind="stable")].view(np.int64)
     return lengths, pa.ListArray.from_arrays(bounds, keys)
 
 
-def _least(line: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ``KEYS`` least distinct keys of each line; ``line`` ascends."""
-    keys = keys[np.argsort(line.view(np.uint64) << 32 | keys >> 32)]
+def _further_words(sizes: np.ndarray, span: int) -> np.ndarray:
+    """How many words must follow each to fill ``span``. With its space, a word takes 2 or more."""
+    further, filled = np.ones_like(sizes), sizes.copy()
+    for ahead in range(1, span // 2):
+        filled[:-ahead] += sizes[ahead:]
+        further += filled < span
+    return further
+
+
+def _least(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``KEYS`` least distinct keys of lines that have ``counts`` of them, after their lines."""
+    line = owners(counts)
+    keys = keys[order_of(line.view(np.uint64) << 32 | keys >> 32)]
     is_new = np.ones(len(keys), bool)
     is_new[1:] = (keys[1:] != keys[:-1]) | (line[1:] != line[:-1])
-    kept = np.flatnonzero(is_new)[ranges(0, np.bincount(line[is_new])) < KEYS]
+    distinct = np.flatnonzero(is_new)
+    bounds = np.searchsorted(distinct, bounds_of(counts))
+    kept = distinct[ranges(bounds[:-1], np.minimum(np.diff(bounds), KEYS))]
     return line[kept], keys[kept]

@@ -11,7 +11,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cardloom.llm.arrays import GOLDEN, bounds_of, from_binary, ranges, scramble, sort_each, sums
+from cardloom.llm.arrays import (
+    GOLDEN,
+    bounds_of,
+    from_binary,
+    ranges,
+    scramble,
+    sort_each,
+    sums,
+    to_binary,
+)
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -33,8 +42,8 @@ class Words:
 
     def __init__(self, texts: pa.Array, is_word: Callable[[np.ndarray], np.ndarray] = is_word_byte):
         data, text_bounds = from_binary(pc.binary_join_element_wise(texts, "", " "))
-        edges = np.flatnonzero(np.diff(is_word(data), prepend=False))
-        self._data = data
+        self._data, self._is_word = data, is_word(data)
+        edges = np.flatnonzero(np.diff(self._is_word, prepend=False))
         self._starts = np.ascontiguousarray(edges[::2])
         self._lengths = edges[1::2] - self._starts
         self.bounds = np.searchsorted(self._starts, text_bounds)
@@ -46,18 +55,28 @@ class Words:
         word = np.searchsorted(self._starts, continuing) - 1
         return self._lengths - np.bincount(word, minlength=len(self._lengths))
 
+    def joined(self) -> pa.Array:
+        """Each text as its words with single spaces between them."""
+        data, ends = self._data.copy(), self._starts + self._lengths
+        data[ends] = ord(" ")
+        is_kept = self._is_word.copy()
+        is_kept[ends] = True
+        spaced = to_binary(data[is_kept], bounds_of(self._lengths + 1)[self.bounds])
+        return pc.ascii_rtrim(spaced.view(pa.string()), " ")
+
     def hashes(self) -> np.ndarray:
         """A hash of each word, which reads it eight bytes at a time."""
         padded = np.concatenate([self._data, np.zeros(8, np.uint8)])
-        eights = np.ndarray(len(self._data), "<u8", padded, strides=1)
-        heads = eights[self._starts] & _FIRST_BYTES[np.minimum(self._lengths, 8)]
+        # As numbers these would be unaligned, which NumPy gathers slowly.
+        eights = np.ndarray(len(self._data), "V8", padded, strides=1)
+        heads = eights[self._starts].view("<u8") & _FIRST_BYTES.take(self._lengths, mode="clip")
         hashes = scramble(heads - self._lengths.view(np.uint64) * GOLDEN)
 
         longer = np.flatnonzero(self._lengths > 8)
         further = (self._lengths[longer] - 1) // 8
         word, place = np.repeat(longer, further), 8 * ranges(1, further)
         unread = np.minimum(self._lengths[word] - place, 8)
-        tails = eights[self._starts[word] + place] & _FIRST_BYTES[unread]
+        tails = eights[self._starts[word] + place].view("<u8") & _FIRST_BYTES[unread]
         tails = scramble(tails + place.view(np.uint64) * GOLDEN)
         hashes[longer] += sums(tails, bounds_of(further), np.uint64)
         return hashes

@@ -68,19 +68,22 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[Store]:
-    """Give a function like ``materialize`` whose tables last until the block ends."""
+def temporary_tables(spark: SparkSession, **options: str) -> Iterator[Store]:
+    """Give a function like ``materialize`` whose tables last until the block ends.
+
+    The ``options`` are those of Spark's Parquet writer.
+    """
     with Folder(spark, _own_folder(spark)).temporary("work") as folder:
-        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}", **options)
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Store]:
+def workspace(spark: SparkSession, **options: str) -> Iterator[Store]:
     """``temporary_tables`` for many large steps, each of which also frees its shuffle files."""
     before = spark.conf.get(_FREE_SHUFFLE_FILES)
     spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        with temporary_tables(spark) as store:
+        with temporary_tables(spark, **options) as store:
             yield store
     finally:
         spark.conf.set(_FREE_SHUFFLE_FILES, before)
@@ -110,6 +113,6 @@ def _copy_files(spark: SparkSession, folder: Folder, targets: dict[str, str]) ->
             folder.copy(name, target)
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _written(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))

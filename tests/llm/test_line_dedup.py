@@ -1,6 +1,7 @@
 """Fuzzy line deduplication against the comparison of all pairs of lines."""
 
 import random
+import re
 from itertools import combinations
 from pathlib import Path
 
@@ -9,8 +10,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from cardloom.llm import linking
-from cardloom.llm.arrays import lists_to_binary
+from cardloom.llm import line_dedup, linking
+from cardloom.llm.arrays import lists_to_binary, order_of
+from cardloom.llm.buckets import anchored_tags, shared_entries
 from cardloom.llm.edit_distance import are_within, edit_distance, is_within
 from cardloom.llm.line_dedup import FuzzyLines, dedup_lines, normalised, without_repeated_lines
 from tests.llm.brute_force import least_reachable, levenshtein
@@ -113,6 +115,79 @@ def test_neither_keys_nor_mere_copies_are_kept_for_the_linking(spark, monkeypatc
     assert seen["lines"] == {1}
 
 
+def test_lines_that_only_share_a_phrase_take_no_part_in_the_tiles(spark, monkeypatch):
+    labelled, seen = linking._labelled, set()
+
+    def watched(members, roots):
+        seen.update(row.node.doc_id for row in members.collect())
+        return labelled(members, roots)
+
+    monkeypatch.setattr(linking, "_labelled", watched)
+    lines = [f"{prose(5, 'phrase')} {prose(25, n)}" for n in range(40)]
+    result = without_repeated_lines(documents(spark, enumerate([*lines, f"{lines[7]} more"])))
+    assert values(result, "doc_id") == list(range(40))
+    assert seen == {7, 40}
+
+
+def test_each_key_is_read_once_from_rows_of_many_lines(spark, monkeypatch):
+    read = []
+
+    def watched(items, entries_of, entries):
+        batches = items.toArrow().to_batches()
+        keys = sum(len(tags) for batch in batches for _, tags in entries_of(batch))
+        read.append((sum(map(len, batches)), keys))
+        return shared_entries(items, entries_of, entries)
+
+    monkeypatch.setattr(line_dedup, "shared_entries", watched)
+    lines = [prose(30, n % 70) for n in range(160)]
+    result = dedup_lines(documents(spark, [(1, "\n".join(lines))]))
+    assert values(result, "text") == ["\n".join(lines[:70])]
+    passages = FuzzyLines().describe(pa.array(lines))["passages"].flatten()
+    assert sum(keys for _, keys in read) == 16 * len(lines) + len(passages)
+    assert {rows for rows, _ in read} == {10}
+
+
+@pytest.mark.parametrize("sizes", [{}, {"at_once": 100, "deal_bits": 2}])
+def test_members_find_their_anchors_in_crowded_buckets_too(spark, sizes):
+    def entries_of(batch):
+        yield batch["bucket"].to_numpy(), batch["tag"].to_numpy()
+
+    chance = random.Random(0)
+    tags = chance.sample(range(-(2**50), 2**50), 200)
+    holders = {n: chance.choices(tags, k=chance.choice([1, 2, 3, 16, 50])) for n in range(-60, 0)}
+    holders |= {0: tags, 1: [5] * 90, 2: [6] * 90 + [7], 3: [9] * 90 + [8]}
+    rows = [(bucket, tag) for bucket, own in holders.items() for tag in own]
+    items = spark.createDataFrame(rows, "bucket long, tag long").repartition(3)
+    found = anchored_tags(shared_entries(items, entries_of, len(rows), **sizes).localCheckpoint())
+    expected = {(min(own), tag) for own in holders.values() if len(set(own)) > 1 for tag in own}
+    assert values(found, "bucket", "tag") == sorted(expected)
+
+
+def test_pairs_of_very_different_lengths_are_judged_exactly_together():
+    chance, lines = random.Random(0), []
+    for n in range(300):
+        base = prose(chance.choice([4, 12, 40, 150, 400]), n, vocabulary=30)
+        other = edited(base, chance.randrange(len(base.split())), n)
+        lines += [base, other[chance.choice([0, 0, 3, 70]) :]]
+    left, right = np.arange(0, 600, 2), np.arange(1, 600, 2)
+    distances = np.array([edit_distance(lines[a], lines[b]) for a, b in zip(left, right)])
+    for spare in (-40, -1, 0, 40):
+        assert set(are_within(lines, left, right, distances + spare)) == {spare >= 0}
+
+
+def test_numbers_that_differ_only_in_their_last_bits_are_ordered_too():
+    numbers = np.random.default_rng(0).integers(9, size=500).astype(np.uint64)
+    for some in (numbers[:0], numbers, numbers + np.uint64(2**63), numbers << 60):
+        assert np.array_equal(order_of(some), np.argsort(some, kind="stable"))
+
+
+def test_exactly_the_wide_punctuation_parts_words():
+    lines = [f"a{chr(point)}b" for point in range(0x80, 0x3100)]
+    parted = [line for line, text in zip(lines, normalised(pa.array(lines))) if text == "a b"]
+    marks = "[\xa0\xa1\xab\xb7\xbb\xbf\u2000-\u206f\u3000-\u3002]"
+    assert parted == [line for line in lines if re.search(marks, line)]
+
+
 def test_very_long_lines_of_one_vocabulary_are_refuted_early():
     left, right = (prose(20_000, seed, vocabulary=500) for seed in (1, 2))
     limit = len(left) // 5
